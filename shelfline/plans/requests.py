@@ -1,0 +1,20 @@
+"""Reports on the feed of change requests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.operators.frames import first_per_key
+from shelfline.operators.graphs import follow_chains
+from shelfline.sources.database import Source, open_tables
+
+
+def resolve_rekey_chains(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each renumbered book id ends up, following every id's earliest ``rekey_book`` request.
+
+    Gives the ``final_id`` and the ``hops`` to it, or ``looped`` if the ids go round in a circle.
+    """
+    requests = open_tables(spark, source)["change_requests"].where("op = 'rekey_book'")
+    moves = requests.selectExpr("book_id AS node", "new_book_id AS target", "changed_at", "change_id").dropna()
+    links = first_per_key(moves, ["node"], ["changed_at", "change_id"])
+    return follow_chains(links).toDF("book_id", "final_id", "hops", "looped")
