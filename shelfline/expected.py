@@ -22,6 +22,10 @@ def expected_sql(function: Callable) -> str | None:
     return _read(path) if path.exists() else None
 
 
+def expand(sql: str) -> str:
+    """``sql`` with every ``{{package/name}}`` replaced by that statement, in parentheses."""
+    return _INCLUDE.sub(lambda match: f"(\n{_read(_PACKAGE / match[1] / 'sql' / f'{match[2]}.sql')})", sql)
+
+
 def _read(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: f"(\n{_read(_PACKAGE / match[1] / 'sql' / f'{match[2]}.sql')})", text)
+    return expand(path.read_text(encoding="utf-8"))

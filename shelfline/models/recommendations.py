@@ -45,7 +45,8 @@ def recommend_books(
     with Scratch(spark) as scratch:
         purchases = scratch.table(_purchases(db, cutoff))
         owned = purchases.where("earlier")
-        shelves = number_in_order(_per_shelf(owned, "book_id", "buyers"), [*_SHELF, F.desc("buyers"), "book_id"], "place")
+        popularity = _per_shelf(owned, "book_id", "buyers")
+        shelves = number_in_order(popularity, [*_SHELF, F.desc("buyers"), "book_id"], "place", scratch)
         extents = scratch.table(
             shelves.groupBy(_SHELF).agg(
                 F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("shelf_buyers")

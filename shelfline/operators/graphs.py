@@ -13,11 +13,12 @@ from shelfline.operators.joins import attach
 from shelfline.sources.scratch import Scratch
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
+def follow_chains(links: DataFrame, until: Scratch | None = None) -> DataFrame:
     """Follow ``node → target`` links, one per node, to the first target that has no link.
 
     Returns ``node``, that ``target``, the ``hops`` taken, and ``looped``. A walk that never ends has
-    null ``target`` and ``hops``. Every pass doubles the distance that a link spans.
+    null ``target`` and ``hops``. Every pass doubles the distance that a link spans. The result can be
+    read for as long as ``until`` lasts, or for good.
     """
     with Scratch(links.sparkSession) as scratch:
         walks = scratch.table(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
@@ -29,7 +30,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             # walk on it. When none ends, only loops and the ways into them are left.
             if walking == before:
                 break
-        return scratch.keep(walks).selectExpr(
+        return scratch.keep(walks, until).selectExpr(
             "node", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops", "NOT ended AS looped"
         )
 

@@ -13,11 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import literal_table
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import Scratch, materialize
 
 
-def number_in_order(rows: DataFrame, order_by: Sequence[str | Column], name: str = "row_num") -> DataFrame:
-    """Add ``name``, counting from 1 in the given order. The other columns break ties.
+def number_in_order(
+    rows: DataFrame,
+    order_by: Sequence[str | Column],
+    name: str = "row_num",
+    scratch: Scratch | None = None,
+    first: int = 1,
+) -> DataFrame:
+    """Add ``name``, counting from ``first`` in the given order. The other columns break ties.
 
     The sorted rows are written first. A sort picks its ranges from a sample, so computing it again,
     for a second use or after losing an executor, could move rows between blocks.
@@ -26,7 +32,7 @@ def number_in_order(rows: DataFrame, order_by: Sequence[str | Column], name: str
     placed = rows.orderBy(*order_by, *tie_breakers).withColumns(
         {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     )
-    return _add_numbers(materialize(placed), name, first=1)
+    return _add_numbers(scratch.table(placed) if scratch else materialize(placed), name, first)
 
 
 def number_as_stored(table: DataFrame, name: str, first: int = 1) -> DataFrame:

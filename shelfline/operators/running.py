@@ -48,3 +48,17 @@ def running(
         for name, (kind, _) in aggregates.items()
     }
     return segmented.join(carried, cell).withColumns(combined).select(*rows.columns, *aggregates)
+
+
+def highest_before(marks: DataFrame, probes: DataFrame, segment_bits: int = 20) -> DataFrame:
+    """An as-of lookup: give each probe the highest ``value`` marked for its ``key`` at a lower ``seq``.
+
+    ``seq`` is a whole number, and ``2 ** segment_bits`` consecutive ones share a window.
+    """
+    timeline = probes.selectExpr("*", "false AS _is_mark").unionByName(
+        marks.selectExpr("key", "seq", "value AS _marked", "true AS _is_mark"), allowMissingColumns=True
+    )
+    scanned = running(
+        timeline, ["key"], F.shiftright("seq", segment_bits), ["seq", "_is_mark"], {"value": ("max", "_marked")}
+    )
+    return scanned.where("NOT _is_mark").select(*probes.columns, "value")

@@ -9,9 +9,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import run_concurrently
 from shelfline.sources.files import Folder
 
 
@@ -59,7 +61,14 @@ class Scratch:
         self._tables[name] = self._spark.read.schema(rows.schema).parquet(self._folder / name)
         return self._tables[name]
 
-    def keep(self, table: DataFrame) -> DataFrame:
-        """Spare a table written here, because a result that leaves the block still reads it."""
-        self._tables = {name: other for name, other in self._tables.items() if other is not table}
+    def tables(self, frames: Sequence[DataFrame]) -> list[DataFrame]:
+        """``table`` for several frames, written side by side."""
+        return run_concurrently(self._spark, self.table, frames)
+
+    def keep(self, table: DataFrame, until: Scratch | None = None) -> DataFrame:
+        """Let a table written here outlive the block: for as long as ``until`` lasts, or for good."""
+        (name,) = [name for name, other in self._tables.items() if other is table]
+        del self._tables[name]
+        if until is not None:
+            until._tables[name] = table
         return table

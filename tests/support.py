@@ -32,6 +32,10 @@ _ARROW_TYPES = {
 _FILLERS = {"bigint": 1, "int": 1, "timestamp_ntz": NOON, "decimal(6,2)": Decimal(10), "decimal(18,0)": Decimal(10)}
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def data_folder(name: str) -> str:
     """One of the folders of generated tables under ``TEST_DATA_DIR``."""
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
