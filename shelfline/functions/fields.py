@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from shelfline.functions.text import sql_string
 
-# A field is wholly quoted, inner quotes doubled, or holds no quote and no comma. \G makes each match
-# start where the last one ended; possessive quantifiers keep long fields off the JVM's stack.
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# A field is wholly quoted, inner quotes doubled, or holds no quote and no comma. Possessive
+# quantifiers keep long fields off the JVM's stack.
+_QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_RECORD = rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'
+_FIELD = rf'"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
 # How each type is spelt. The cast that follows checks ranges and that the day exists.
 _INTEGER = r"[+-]?[0-9]+"
@@ -26,18 +28,16 @@ _SPELLINGS = {
 
 
 def split_record(record: str) -> str:
-    """The record's fields, still quoted, up to the first badly formed one.
+    """The record's fields without their outer quotes; null if it is badly formed."""
+    closed = f"concat({record}, ',')"
+    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',', -1)
+                    WHEN {closed} RLIKE {sql_string(_RECORD)}
+                    THEN regexp_extract_all({closed}, {sql_string(_FIELD)}, 1) END"""
 
-    The record is well formed exactly if joining them with commas gives it back.
-    """
-    return f"regexp_extract_all(concat({record}, ','), {sql_string(_FIELD_AND_COMMA)}, 1)"
 
-
-def unquote(field: str) -> str:
-    """The text of a well-formed field; null if it is empty, quoted or not."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+def read_field(field: str, sql_type: str) -> str:
+    """The value of one of those fields; null if it is empty or isn't of ``sql_type``."""
+    return f"""IF({field} = '', NULL, replace({field}, '""', '"'))""" if sql_type == "string" else read_as(field, sql_type)
 
 
 def read_as(text: str, sql_type: str) -> str:

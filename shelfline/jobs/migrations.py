@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from shelfline.sources.database import Append, Database, Replace, open_for_chang
 from shelfline.sources.feeds import first_broken_rule
 from shelfline.sources.scratch import Scratch
 
-# The text widths of the compact catalogue, which also prices in whole money.
-COMPACT_BOOK_WIDTHS = {"title": 45, "author": 35, "genre": 35, "publisher": 45}
+# The text widths of the short catalogue, which also prices in whole money.
+SHORT_BOOK_WIDTHS = {"title": 45, "author": 35, "genre": 35, "publisher": 45}
 
 
 def add_column(db: Database, table: str, name: str, sql_type: str) -> None:
@@ -26,6 +24,11 @@ def add_column(db: Database, table: str, name: str, sql_type: str) -> None:
     db.commit({table: Append(db[table].limit(0).withColumn(name, F.lit(None).cast(sql_type)))})
 
 
+def compact(db: Database, table: str) -> None:
+    """Rewrite a table that has been appended to many times as one folder of evenly sized files."""
+    db.commit({table: Replace(db[table].hint("rebalance"))})
+
+
 def backfill_primary_key(
     spark: SparkSession, source: str, output: str | None = None, table: str = "book_promotions", key: str = PROMOTION_KEY
 ) -> DataFrame:
@@ -67,25 +70,25 @@ def migrate_reviews(spark: SparkSession, source: str, output: str | None = None,
 def migrate_books(
     spark: SparkSession, source: str, output: str | None = None, isbn_width: int = 13
 ) -> DataFrame:
-    """Rebuild the books as the compact catalogue: narrow text, prices rounded to whole money, unique keys.
+    """Rebuild the books as the short catalogue: narrow text, prices rounded to whole money, unique keys.
 
-    The result is written as ``compact_books``, and the others as ``unmigrated_compact_books``; ``books``
+    The result is written as ``short_books``, and the others as ``unmigrated_short_books``; ``books``
     stays, as other tables refer to it. Of books that share a title or ISBN, the lowest id is migrated.
     Returns every book's ``outcome``: ``length``, ``unique`` or ``migrated``.
     """
-    db, compact = open_for_change(spark, source, output), BOOKS
-    for column, width in {**COMPACT_BOOK_WIDTHS, "isbn": isbn_width}.items():
-        compact = compact.alter_column(column, width=width)
+    db, short = open_for_change(spark, source, output), BOOKS
+    for column, width in {**SHORT_BOOK_WIDTHS, "isbn": isbn_width}.items():
+        short = short.alter_column(column, width=width)
     books = db["books"].withColumns(
-        {"price": F.col("price").cast("decimal(18,0)"), "outcome": F.expr(first_broken_rule(compact))}
+        {"price": F.col("price").cast("decimal(18,0)"), "outcome": F.expr(first_broken_rule(short))}
     )
     with Scratch(spark) as scratch:
         fitting = books.where("outcome IS NULL")
-        repeats = union_all(latecomers(fitting, rule, books.limit(0), "id") for rule in compact.unique)
+        repeats = union_all(latecomers(fitting, rule, books.limit(0), "id") for rule in short.unique)
         repeats = scratch.table(repeats.selectExpr("id", "'unique' AS repeat").distinct())
         outcome = F.coalesce("outcome", "repeat", F.lit("migrated"))
         judged = books.join(repeats, "id", "left").withColumn("outcome", outcome).drop("repeat")
-        return _split(db, "compact_books", judged, Replace).select("id", "title", "price", "outcome")
+        return _split(db, "short_books", judged, Replace).select("id", "title", "price", "outcome")
 
 
 def _split(db: Database, table: str, judged: DataFrame, set_aside: type[Append | Replace]) -> DataFrame:

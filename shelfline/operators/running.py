@@ -50,15 +50,16 @@ def running(
     return segmented.join(carried, cell).withColumns(combined).select(*rows.columns, *aggregates)
 
 
-def highest_before(marks: DataFrame, probes: DataFrame, segment_bits: int = 20) -> DataFrame:
-    """An as-of lookup: give each probe the highest ``value`` marked for its ``key`` at a lower ``seq``.
+def highest_before(marks: DataFrame, probes: DataFrame, segment_bits: int = 16) -> DataFrame:
+    """An as-of lookup: give each probe the highest value marked for its ``key`` at a lower ``seq``.
 
-    ``seq`` is a whole number, and ``2 ** segment_bits`` consecutive ones share a window.
+    Every other column of ``marks`` is such a value. ``seq`` is a whole number, and ``2 ** segment_bits``
+    consecutive ones share a window.
     """
+    values = {name: f"_marked_{name}" for name in marks.columns if name not in ("key", "seq")}
     timeline = probes.selectExpr("*", "false AS _is_mark").unionByName(
-        marks.selectExpr("key", "seq", "value AS _marked", "true AS _is_mark"), allowMissingColumns=True
+        marks.withColumnsRenamed(values).selectExpr("*", "true AS _is_mark"), allowMissingColumns=True
     )
-    scanned = running(
-        timeline, ["key"], F.shiftright("seq", segment_bits), ["seq", "_is_mark"], {"value": ("max", "_marked")}
-    )
-    return scanned.where("NOT _is_mark").select(*probes.columns, "value")
+    highest = {name: ("max", marked) for name, marked in values.items()}
+    scanned = running(timeline, ["key"], F.shiftright("seq", segment_bits), ["seq", "_is_mark"], highest)
+    return scanned.where("NOT _is_mark").select(*probes.columns, *values)

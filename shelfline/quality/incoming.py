@@ -15,7 +15,7 @@ from shelfline.operators.frames import union_all
 from shelfline.schema import ColumnSpec, RowRule
 from shelfline.shop import BOOKS, ONE_REVIEW_PER_BOOK, RATING_CHECK, REVIEWS, STORED_TABLES, TABLES
 from shelfline.sources.database import Replace, Source, open_for_change, open_tables
-from shelfline.sources.feeds import is_readable, is_sound, read_records, records_for, rows_for
+from shelfline.sources.feeds import by_table, is_readable, is_sound, read_records, records_for, rows_for
 from shelfline.sources.scratch import Scratch, materialize
 
 
@@ -152,10 +152,10 @@ def _cells(spark: SparkSession, source: Source, wanted: Callable[[ColumnSpec], b
         return f"struct('{column.name}' AS column_name, {', '.join(members)})"
 
     specs = [spec for spec in STORED_TABLES if any(map(wanted, spec.columns))]
-    branches = [f"WHEN '{spec.name}' THEN array({', '.join(map(cell, filter(wanted, spec.columns)))})" for spec in specs]
+    cells = by_table({spec: f"array({', '.join(map(cell, filter(wanted, spec.columns)))})" for spec in specs})
     return (
         records_for(open_tables(spark, source)["import_rows"], *specs)
         .where(is_readable())
-        .selectExpr("row_id", "table_name", "listed", "fault", f"inline(CASE table_name {' '.join(branches)} END)")
+        .selectExpr("row_id", "table_name", "listed", "fault", f"inline({cells})")
         .selectExpr("*", "NOT array_contains(listed, column_name) AS omitted")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.constraints import flagged, missing_parents, repeated_values
+from shelfline.operators.constraints import changed_rows, flagged, missing_parents, repeated_values
 from shelfline.operators.frames import literal_table, union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.referential import blocking_rows
@@ -41,6 +41,12 @@ def validate_payment_method(spark: SparkSession, source: Source, allowed: Sequen
     return open_tables(spark, source)["payments"].where(payment_method_rule(allowed).broken)
 
 
+def edited_reviews(spark: SparkSession, source: str, since: int = 0) -> DataFrame:
+    """Reviews that were updated, against the rules, after version ``since``. Following a book doesn't count."""
+    db = Database(spark, source)
+    return changed_rows(db.at(since)["reviews"].drop("book_id"), db["reviews"], ["id"])
+
+
 def restrict_parent_change(spark: SparkSession, source: Source) -> DataFrame:
     """For each request to delete or re-key a stored book, the tables that block it and with how many rows.
 

@@ -26,7 +26,7 @@ from shelfline.replay.script import Script
 from shelfline.schema import TableSpec
 from shelfline.shop import BOOKS, DEFAULT_BOOK, REVIEWS, STORED_TABLES, payment_method_rule, with_business_rules
 from shelfline.sources.database import Tables
-from shelfline.sources.feeds import is_sound, rows_for
+from shelfline.sources.feeds import by_table, is_sound, rows_for
 from shelfline.sources.scratch import Scratch
 
 ROW_TOKEN = "concat('row:', row_id)"
@@ -170,9 +170,6 @@ def _asked_for(rows: DataFrame, questions: DataFrame) -> DataFrame:
 
 def _per_record(records: DataFrame, pairs: Callable[[TableSpec], list[tuple[str, str]]], name: str) -> DataFrame:
     """``seq``, ``key`` and ``name`` for each pair of SQL expressions that a record's table gives."""
-    branches = [
-        f"WHEN '{spec.name}' THEN array({', '.join(f'struct({key} AS key, {value} AS {name})' for key, value in found)})"
-        for spec in STORED_TABLES
-        if (found := pairs(spec))
-    ]
-    return records.selectExpr("seq", f"inline(CASE table_name {' '.join(branches)} END)").where("key IS NOT NULL")
+    structs = {spec: [f"struct({key} AS key, {value} AS {name})" for key, value in pairs(spec)] for spec in STORED_TABLES}
+    arrays = by_table({spec: f"array({', '.join(members)})" for spec, members in structs.items() if members})
+    return records.selectExpr("seq", f"inline({arrays})").where("key IS NOT NULL")

@@ -53,6 +53,8 @@ def replay_change_script(
         )
         for first in range(done + 1, done + script.statements.count() + 1, statements_per_commit):
             _replay(db, script.between(first, first + statements_per_commit - 1))
+    if not db.version:
+        db.commit({})
     return db["replay_log"]
 
 

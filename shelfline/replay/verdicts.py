@@ -61,19 +61,29 @@ class History:
 
 def settle(script: Script, facts: Facts, scratch: Scratch) -> tuple[DataFrame, History]:
     """The ``seq`` and ``reason`` of the statements that change nothing, and the history without them."""
-    barred = facts.faults.where("reason <> 'no_match'").select("seq").distinct()
+    assumed = facts.faults.where("reason <> 'no_match'").selectExpr("seq", "true AS barred").distinct()
+    rekeyings = script.requests.where("op = 'rekey_book'").select("seq")
     while True:
-        history = _trace(script, facts, barred, scratch)
-        failures = scratch.table(_failures(facts, history, barred, scratch))
-        assumed, barred = barred, failures.where("barred").select("seq")
-        if assumed.union(barred).groupBy("seq").count().where("count = 1").isEmpty():
+        history = _trace(script, facts, assumed, scratch)
+        failures = scratch.table(_failures(facts, history, assumed.where("barred"), scratch))
+        idle_moves = failures.where("NOT barred").join(rekeyings, "seq", "left_semi")
+        previous, assumed = assumed, failures.where("barred").union(idle_moves).select("seq", "barred")
+        if previous.union(assumed).groupBy("seq", "barred").count().where("count = 1").isEmpty():
             return failures.select("seq", "reason"), history
 
 
-def _trace(script: Script, facts: Facts, barred: DataFrame, scratch: Scratch) -> History:
-    placed = facts.placements.join(barred, "seq", "left_anti")
-    latest = highest_before(placed.selectExpr("key", "seq", "struct(seq, token) AS value"), facts.lookups)
-    seen = scratch.table(latest.select("seq", "key", "role", "value.token"))
+def _trace(script: Script, facts: Facts, assumed: DataFrame, scratch: Scratch) -> History:
+    """The history in which the ``assumed`` statements are ``barred`` or else expected to move nothing."""
+    barred = assumed.where("barred")
+    placed = facts.placements.join(assumed, "seq", "left").where("barred IS NOT TRUE")
+    # A move that is expected to carry nothing mustn't hide the row that was in the slot before it.
+    marks = placed.selectExpr(
+        "key", "seq", "struct(seq, token) AS latest", "IF(barred IS NULL OR token IS NULL, struct(seq, token), NULL) AS firm"
+    )
+    placed = placed.drop("barred")
+    seen = scratch.table(
+        highest_before(marks, facts.lookups).selectExpr("seq", "key", "role", "coalesce(firm.token, latest.token) AS token")
+    )
 
     moves = placed.where("token LIKE 'move:%'").selectExpr("seq", "token AS node")
     carried = seen.where("role = 'target'").selectExpr("seq", "coalesce(token, '') AS target")

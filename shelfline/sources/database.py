@@ -87,6 +87,9 @@ class Database:
         if base is not None and (uri := Folder(spark, base).uri) != self.folder.uri:
             self._state["base"] = uri
         self._base = Database(spark, self._state["base"]) if self._state["base"] else None
+        self._layers = [self.folder.uri, *(self._base._layers if self._base else [])]
+        if self.folder.uri in self._layers[1:]:
+            raise ValueError(f"{base} is itself laid over {folder}")
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._table(name)
@@ -162,6 +165,16 @@ class Database:
         }
         self._publish({"base": None, "tables": tables, "progress": {}})
 
+    def unused_folders(self) -> list[str]:
+        """Folders that only older versions or stopped runs wrote.
+
+        Nothing here deletes them. They can go once no reader, and no database laid over this one, needs an
+        older version.
+        """
+        used = {folder.partition("/_bucket=")[0] for table in self._state["tables"].values() for folder in table["folders"]}
+        written = [*self.folder.matching("tables/*/*"), *self.folder.matching("builds/*/tables/*/*")]
+        return [self.folder / folder for folder in written if folder not in used]
+
     def _table(self, name: str) -> dict:
         if name in self._state["tables"]:
             return self._state["tables"][name]

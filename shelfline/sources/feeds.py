@@ -6,12 +6,12 @@ side, so a row that is redelivered without end costs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.fields import read_as, split_record, unquote
+from shelfline.functions.fields import read_field, split_record
 from shelfline.functions.text import sql_string
 from shelfline.schema import ColumnSpec, TableSpec
 from shelfline.shop import STORED_TABLES
@@ -19,6 +19,8 @@ from shelfline.shop import STORED_TABLES
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
 
+_COLUMNS_PER_METHOD = 10
+
 
 def requests_for(change_requests: DataFrame, ops: Sequence[str], *columns: str) -> DataFrame:
     """``change_id`` and ``columns`` of each request whose op is exactly one of ``ops``, once."""
@@ -59,37 +61,32 @@ def read_records(import_rows: DataFrame, specs: Sequence[TableSpec] = STORED_TAB
       has the column. An empty field is null, and an omitted column takes its default.
     """
     columns = _columns_by_name(specs)
-    all_names = _by_table({spec: f"array({', '.join(map(sql_string, spec.column_names))})" for spec in specs})
-    split = import_rows.selectExpr(
-        "*",
-        f"{all_names} AS _names",
-        f"coalesce(split(column_list, ',', -1), {all_names}) AS listed",
-        f"{split_record('csv_text')} AS _fields",
-    )
-    placed = split.selectExpr(
-        "*",
-        """(size(array_intersect(listed, _names)) = size(listed)
-            AND size(_fields) = size(listed)
-            AND array_join(_fields, ',') = csv_text) IS TRUE AS _well_formed""",
-        *[f"get(_fields, int(array_position(listed, '{name}')) - 1) AS _field_{name}" for name in columns],
-    )
-    unquoted = placed.selectExpr("*", *[f"{unquote(f'_field_{name}')} AS _text_{name}" for name in columns])
-    typed = unquoted.selectExpr("*", *[f"{_value(column, specs)} AS {name}" for name, column in columns.items()])
-    checked = typed.selectExpr(
-        "*", f"IF(_well_formed, {_by_table({spec: _first_mistyped(spec) for spec in specs})}, NULL) AS bad_column"
-    )
+    # Whole-stage code generation would put the columns of many tables into one method too large for the
+    # JVM to compile, at a third of the speed. A projection with a lambda is compiled as small methods.
+    listed = "listed" if len(columns) <= _COLUMNS_PER_METHOD else "filter(listed, name -> true)"
+
+    def extended(rows: DataFrame, added: Mapping[str, str]) -> DataFrame:
+        return rows.selectExpr("* EXCEPT (listed)", *[f"{sql} AS {name}" for name, sql in {"listed": listed, **added}.items()])
+
+    rows = extended(_split(import_rows, specs), {f"_field_{name}": _field(name, held) for name, held in columns.items()})
+    rows = extended(rows, {name: _value(name, held) for name, held in columns.items()})
+    rows = extended(rows, {"bad_column": f"IF(_well_formed, {by_table({s: _first_mistyped(s) for s in specs})}, NULL)"})
     derived = {
-        "listed": "listed",
+        "listed": listed,
         "fault": f"""CASE WHEN NOT _well_formed THEN '{MALFORMED}'
                           WHEN bad_column IS NOT NULL THEN '{MISTYPED}'
-                          ELSE {_by_table({spec: first_broken_rule(spec) for spec in specs})} END""",
+                          ELSE {by_table({spec: first_broken_rule(spec) for spec in specs})} END""",
         "bad_column": "bad_column",
         **{name: f"IF(_well_formed AND bad_column IS NULL, {name}, NULL)" for name in columns},
     }
+    members = ", ".join(f"{sql} AS {name}" for name, sql in derived.items())
     # Emitted through a generator, which filters can't be pushed below. Pushed down, a filter on
     # ``fault`` would get its own copy of the record splitting for each mention of a field.
-    members = ", ".join(f"'{name}', {expression}" for name, expression in derived.items())
-    return checked.selectExpr(*import_rows.columns, f"inline(array(named_struct({members})))")
+    return (
+        rows.selectExpr(*import_rows.columns, f"struct({members}) AS _derived")
+        .selectExpr(*import_rows.columns, "explode(array(_derived)) AS _record")
+        .select(*import_rows.columns, "_record.*")
+    )
 
 
 def first_broken_rule(spec: TableSpec) -> str:
@@ -97,20 +94,38 @@ def first_broken_rule(spec: TableSpec) -> str:
     return _first_of([(rule.broken, rule.name) for rule in spec.row_rules])
 
 
-def _first_mistyped(spec: TableSpec) -> str:
-    typed = [column.name for column in spec.columns if column.type != "string"]
-    return _first_of([(f"_text_{name} IS NOT NULL AND {name} IS NULL", name) for name in typed])
+def by_table(expressions: Mapping[TableSpec, str]) -> str:
+    """SQL that picks the expression for a record's table; null for any other table."""
+    branches = " ".join(f"WHEN {sql_string(spec.name)} THEN {sql}" for spec, sql in expressions.items())
+    return f"CASE table_name {branches} END"
 
 
-def _value(column: ColumnSpec, specs: Sequence[TableSpec]) -> str:
-    given = read_as(f"_text_{column.name}", column.type)
-    defaults = {
-        spec: str(declared.default)
-        for spec in specs
-        for declared in spec.columns
-        if declared.name == column.name and declared.default is not None
-    }
-    return f"IF(_field_{column.name} IS NULL, {_by_table(defaults)}, {given})" if defaults else given
+def _split(import_rows: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    names = by_table({spec: f"array({', '.join(map(sql_string, spec.column_names))})" for spec in specs})
+    split = import_rows.selectExpr(
+        "*", f"coalesce(split(column_list, ',', -1), {names}) AS listed", f"{split_record('csv_text')} AS _fields"
+    )
+    known_once_each = f"column_list IS NULL OR size(array_intersect(listed, {names})) = size(listed)"
+    return split.selectExpr("*", f"(array_size(_fields) = array_size(listed) AND ({known_once_each})) IS TRUE AS _well_formed")
+
+
+def _field(name: str, held: Mapping[TableSpec, ColumnSpec]) -> str:
+    tables = ", ".join(sql_string(spec.name) for spec in held)
+    return f"IF(table_name IN ({tables}), get(_fields, int(array_position(listed, '{name}')) - 1), NULL)"
+
+
+def _value(name: str, held: Mapping[TableSpec, ColumnSpec]) -> str:
+    types = {column.type for column in held.values()}
+    if len(types) > 1:
+        raise ValueError(f"tables that are read together disagree on the type of {name}")
+    given = read_field(f"_field_{name}", types.pop())
+    defaults = {spec: str(column.default) for spec, column in held.items() if column.default is not None}
+    return f"IF(_field_{name} IS NULL, {by_table(defaults)}, {given})" if defaults else given
+
+
+def _first_mistyped(spec: TableSpec) -> str:
+    typed = [column.name for column in spec.columns if column.type != "string"]
+    return _first_of([(f"{name} IS NULL AND _field_{name} <> ''", name) for name in typed])
 
 
 def _first_of(labels: Sequence[tuple[str, str]]) -> str:
@@ -118,14 +133,9 @@ def _first_of(labels: Sequence[tuple[str, str]]) -> str:
     return f"CASE {branches} END" if labels else "string(NULL)"
 
 
-def _by_table(expressions: dict[TableSpec, str]) -> str:
-    branches = " ".join(f"WHEN {sql_string(spec.name)} THEN {sql}" for spec, sql in expressions.items())
-    return f"CASE table_name {branches} END"
-
-
-def _columns_by_name(specs: Sequence[TableSpec]) -> dict[str, ColumnSpec]:
-    columns: dict[str, ColumnSpec] = {}
-    for column in (column for spec in specs for column in spec.columns):
-        if columns.setdefault(column.name, column).type != column.type:
-            raise ValueError(f"tables that are read together disagree on the type of {column.name}")
+def _columns_by_name(specs: Sequence[TableSpec]) -> dict[str, dict[TableSpec, ColumnSpec]]:
+    columns: dict[str, dict[TableSpec, ColumnSpec]] = {}
+    for spec in specs:
+        for column in spec.columns:
+            columns.setdefault(column.name, {})[spec] = column
     return columns

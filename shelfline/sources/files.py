@@ -24,6 +24,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().toString().removeprefix(self / "") for status in found)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -45,7 +45,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = Folder(spark, shared_folder(spark))
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame | None] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -57,6 +57,7 @@ class Scratch:
     def table(self, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back. Filters on ``cluster_by`` then skip most pages."""
         name = f"scratch-{uuid.uuid4().hex}"
+        self._tables[name] = None
         (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).write.parquet(self._folder / name)
         self._tables[name] = self._spark.read.schema(rows.schema).parquet(self._folder / name)
         return self._tables[name]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schema import TableSpec
 from shelfline.sources.database import Database, Write
+from shelfline.sources.files import Folder
 from shelfline.sources.scratch import Scratch
 
 # Bounds the work that is redone when a job stops while it is catching up.
@@ -16,8 +17,11 @@ FILES_PER_BATCH = 10_000
 
 def arriving(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     """The rows of the files that appear at ``source/<table>.parquet``, with the declared schema."""
-    # As a pattern, the path may be a folder, a single file, or not there yet.
-    pattern = f"{source}/{{{spec.name}.parquet}}"
+    folder, name = Folder(spark, source), f"{spec.name}.parquet"
+    if not folder.exists(name):
+        raise FileNotFoundError(folder / name)
+    # As a pattern, the path may be a single file as well as a folder.
+    pattern = folder / f"{{{name}}}"
     return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
 
 
