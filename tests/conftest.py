@@ -49,9 +49,10 @@ def medium():
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Makes the job stop once at its n-th commit from now, just before or just after it is published."""
+    publish = Folder.create_text
 
     def arm(number: int = 1, after: bool = False) -> None:
-        publish, calls = Folder.create_text, []
+        calls = []
 
         def interrupted(folder, name, text):
             calls.append(name)
