@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, task in TASKS.items():
             print(f"{name:32}{inspect.getdoc(task).splitlines()[0].replace('``', '')}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     return arguments.action(spark, arguments) or 0
 
@@ -98,7 +101,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         given["output"] = arguments.output
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(task).parameters.items())[2:]}
     if unknown := sorted(given.keys() - defaults.keys()):
-        raise SystemExit(f"{arguments.task} takes no {', '.join(unknown)}; it takes: {', '.join(defaults) or 'nothing'}")
+        taken = ", ".join(defaults) or "nothing"
+        raise SystemExit(f"{arguments.task} takes no {', '.join(unknown)}; it takes: {taken}")
     parameters = {name: _like(defaults[name], text) for name, text in given.items()}
     _deliver(task(spark, arguments.input, **parameters), arguments)
 

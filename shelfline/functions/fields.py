@@ -37,7 +37,9 @@ def split_record(record: str) -> str:
 
 def read_field(field: str, sql_type: str) -> str:
     """The value of one of those fields; null if it is empty or isn't of ``sql_type``."""
-    return f"""IF({field} = '', NULL, replace({field}, '""', '"'))""" if sql_type == "string" else read_as(field, sql_type)
+    if sql_type == "string":
+        return f"""IF({field} = '', NULL, replace({field}, '""', '"'))"""
+    return read_as(field, sql_type)
 
 
 def read_as(text: str, sql_type: str) -> str:

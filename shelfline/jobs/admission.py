@@ -71,7 +71,8 @@ class Admission:
             refused.append(self._scratch.table(reasons.groupBy("row_id").agg(F.min("reason").alias("reason"))))
             for spec in (spec for spec in generation if spec.name in parents):
                 admitted = rows_for(sound, spec).join(refused[-1], "row_id", "left_anti")
-                parents[spec.name] = parents[spec.name].select(*spec.primary_key).union(admitted.select(*spec.primary_key))
+                key = list(spec.primary_key)
+                parents[spec.name] = parents[spec.name].select(key).union(admitted.select(key))
         refusal = F.coalesce("fault", F.get(F.lit(list(_REFUSALS)), "reason"))
         return self.records.join(union_all(refused), "row_id", "left").withColumn("refusal", refusal).drop("reason")
 
@@ -86,7 +87,7 @@ class Admission:
         refused = judged.where("refusal IS NOT NULL")
         self._db.commit(
             {
-                **{spec.name: new_rows(self._db, spec, rows_for(admitted, spec), self._scratch) for spec in self._specs},
+                **{s.name: new_rows(self._db, s, rows_for(admitted, s), self._scratch) for s in self._specs},
                 self.quarantine: Append(refused.select(*IMPORT_ROWS.column_names, "outcome", "refusal", "bad_column")),
                 self.log: Append(judged.select("row_id", *log_columns, "outcome")),
                 **(writes or {}),
@@ -96,4 +97,6 @@ class Admission:
     def _reasons(self, rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
         offenders = [(rule, latecomers(rows, rule, self._db[spec.name], "row_id")) for rule in spec.key_rules]
         offenders += [(key, orphans(rows, key, parents[key.parent])) for key in spec.foreign_keys]
-        return union_all(found.selectExpr("row_id", f"{_REFUSALS.index(rule.name)} AS reason") for rule, found in offenders)
+        return union_all(
+            found.selectExpr("row_id", f"{_REFUSALS.index(rule.name)} AS reason") for rule, found in offenders
+        )

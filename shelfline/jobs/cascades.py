@@ -5,8 +5,6 @@ A review that follows its book isn't being updated by anyone, so that ban doesn'
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +31,12 @@ def purge_out_of_stock_books(spark: SparkSession, source: str, output: str | Non
         verdicts = scratch.table(judge_book_deletes(db, books.where("stock = 0").select("id")))
         db.commit({**book_deletion(db, verdicts.where("refusal IS NULL")), "purge_verdicts": Replace(verdicts)})
     outcomes = db["purge_verdicts"].selectExpr(
-        "id", "IF(refusal IS NULL, 'deleted', 'blocked') AS outcome", "IF(refusal IS NULL, n_reviews, 0) AS reviews_moved"
+        "id",
+        "IF(refusal IS NULL, 'deleted', 'blocked') AS outcome",
+        "IF(refusal IS NULL, n_reviews, 0) AS reviews_moved",
     )
-    return books.select("id", "title", "stock").join(outcomes, "id", "left").fillna({"outcome": "kept", "reviews_moved": 0})
+    listed = books.select("id", "title", "stock").join(outcomes, "id", "left")
+    return listed.fillna({"outcome": "kept", "reviews_moved": 0})
 
 
 def on_delete_set_default(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -49,14 +50,15 @@ def on_delete_set_default(spark: SparkSession, source: str, output: str | None =
         requests = scratch.table(unseen(requests, db, "book_deletes_log", "change_id"))
         verdicts = scratch.table(judge_book_deletes(db, requests.selectExpr("book_id AS id").distinct()))
         refused = requests.join(verdicts.where("refusal IS NOT NULL"), F.expr("book_id <=> id"))
-        db.commit(
+        after = db.stage(
             {
                 **book_deletion(db, verdicts.where("refusal IS NULL")),
                 "refused_book_deletes": Append(refused.select(*requests.columns, "refusal")),
                 "book_deletes_log": Append(requests.select("change_id")),
-            },
-            verify=partial(_no_new_orphans, _missing_books(db)),
+            }
         )
+    refuse_any(_missing_books(after).subtract(_missing_books(db)), "reviews would lose their book")
+    db.publish(after)
     return db.with_notes("reviews").select(_MOVED_REVIEW_COLUMNS)
 
 
@@ -75,15 +77,16 @@ def on_update_cascade(spark: SparkSession, source: str, output: str | None = Non
         earliest = first_per_key(wanted, ["id"], ["changed_at", "change_id"]).join(db["books"], "id", "left_semi")
         verdicts = scratch.table(judge_book_moves(db, earliest))
         moves = verdicts.where("refusal IS NULL")
-        db.commit(
+        after = db.stage(
             {
                 "books": Replace(redirected(db["books"], "id", moves), notes=["old_id"]),
                 "reviews": Replace(redirected(db["reviews"], "book_id", moves), notes=["old_book_id"]),
                 "refused_book_moves": Append(verdicts.where("refusal IS NOT NULL")),
                 "book_moves_log": Append(requests.select("change_id")),
-            },
-            verify=lambda after: refuse_any(repeated_values(after["books"], ["id"]), "book ids would repeat"),
+            }
         )
+    refuse_any(repeated_values(after["books"], ["id"]), "book ids would repeat")
+    db.publish(after)
     return db.with_notes("reviews").select(_MOVED_REVIEW_COLUMNS)
 
 
@@ -129,7 +132,3 @@ def book_deletion(db: Database, deleted: DataFrame) -> dict[str, Write]:
 
 def _missing_books(db: Database) -> DataFrame:
     return missing_parents(db["reviews"], REVIEWED_BOOK, db["books"])
-
-
-def _no_new_orphans(missing_before: DataFrame, after: Database) -> None:
-    refuse_any(_missing_books(after).subtract(missing_before), "reviews would lose their book")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.jobs.admission import Admission
 from shelfline.operators.changes import updated
 from shelfline.operators.constraints import latecomers
+from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.stock import less_ordered
 from shelfline.shop import (
@@ -41,7 +42,9 @@ _OUTCOME = "coalesce(refusal, 'loaded') AS outcome"
 _BRIEF_OUTCOME = "IF(fault IS NULL, coalesce(refusal, 'accepted'), 'invalid') AS outcome"
 
 
-def conform_schema(spark: SparkSession, source: str, output: str | None = None, table: str = "book_orders") -> DataFrame:
+def conform_schema(
+    spark: SparkSession, source: str, output: str | None = None, table: str = "book_orders"
+) -> DataFrame:
     """Convert the import rows for ``table`` to its types, without applying any other rule.
 
     Writes ``<table>_typed`` and, with their raw text, ``<table>_rejects``. Returns both together:
@@ -54,7 +57,7 @@ def conform_schema(spark: SparkSession, source: str, output: str | None = None,
         rejects = records.where(~is_readable()).selectExpr(*IMPORT_ROWS.column_names, "fault AS outcome", "bad_column")
         db.commit({f"{table}_typed": Replace(typed), f"{table}_rejects": Replace(rejects)})
     readable = db[f"{table}_typed"].withColumn("outcome", F.lit("readable"))
-    return db[f"{table}_rejects"].select("row_id", "outcome", "bad_column").unionByName(readable, allowMissingColumns=True)
+    return union_all([db[f"{table}_rejects"].select("row_id", "outcome", "bad_column"), readable])
 
 
 def import_with_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -79,8 +82,8 @@ def insert_rows(spark: SparkSession, source: str, output: str | None = None) ->
     with Scratch(spark) as scratch:
         run = Admission(db, "book_intake", [BOOKS], scratch)
         judged = run.judge()
-        spoilt = judged.where("refusal IS NOT NULL").selectExpr("batch_id", "'batch_refused' AS batch_refusal").distinct()
-        judged = attach(judged, spoilt, ["batch_id"]).withColumn("refusal", F.coalesce("refusal", "batch_refusal"))
+        spoilt = judged.where("refusal IS NOT NULL").selectExpr("batch_id", "'batch_refused' AS with_batch").distinct()
+        judged = attach(judged, spoilt, ["batch_id"]).withColumn("refusal", F.coalesce("refusal", "with_batch"))
         inserted = judged.where("refusal IS NULL").select(*BOOKS.column_names, "batch_id")
         run.publish(judged.selectExpr("*", _OUTCOME), writes={"books": Append(inserted, notes=["batch_id"])})
     return db.with_notes("books").select(inserted.columns)

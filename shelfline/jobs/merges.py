@@ -34,7 +34,9 @@ def upsert_customers(spark: SparkSession, source: str, output: str | None = None
             "CASE WHEN NOT was_stored THEN 'inserted' WHEN row_id IS NULL THEN 'kept' ELSE 'updated' END AS outcome",
         )
         unsound = records.where(~is_sound()).selectExpr(*IMPORT_ROWS.column_names, "fault AS outcome", "bad_column")
-        db.commit({"shop_customers": Replace(customers, notes=["outcome"]), "customer_upsert_quarantine": Replace(unsound)})
+        db.commit(
+            {"shop_customers": Replace(customers, notes=["outcome"]), "customer_upsert_quarantine": Replace(unsound)}
+        )
     return db.with_notes("shop_customers")
 
 
@@ -51,7 +53,7 @@ def update_from_join(spark: SparkSession, source: str, output: str | None = None
         contested = repeated_values(sources, key).selectExpr(*key, "'ambiguous' AS outcome")
         sole = attach(sources, contested, key, "left_anti")
         verdicts = union_all([sole.selectExpr("listed", *EDITIONS.column_names, "'updated' AS outcome"), contested])
-        editions = merged(stored, verdicts, key).selectExpr(*stored.columns, "coalesce(outcome, 'unmatched') AS outcome")
+        editions = merged(stored, verdicts, key).select(*stored.columns, "outcome").fillna({"outcome": "unmatched"})
         ambiguous = attach(sources, contested.join(stored, key, "left_semi"), key, "left_semi")
         db.commit(
             {
@@ -87,7 +89,7 @@ def apply_book_updates(spark: SparkSession, source: str, output: str | None = No
         db.commit(
             {
                 "books": Replace(books.select(*stored.columns, "n_requests"), notes=["n_requests"]),
-                "unmatched_book_updates": Append(requests.join(stored.selectExpr("id AS book_id"), "book_id", "left_anti")),
+                "unmatched_book_updates": Append(requests.join(stored, F.expr("book_id = id"), "left_anti")),
                 "book_updates_log": Append(requests.select("change_id")),
             }
         )

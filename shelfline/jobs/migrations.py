@@ -30,7 +30,11 @@ def compact(db: Database, table: str) -> None:
 
 
 def backfill_primary_key(
-    spark: SparkSession, source: str, output: str | None = None, table: str = "book_promotions", key: str = PROMOTION_KEY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    table: str = "book_promotions",
+    key: str = PROMOTION_KEY,
 ) -> DataFrame:
     """Give a keyless table the primary key ``key``, counting from 1 without gaps, and return the table."""
     db = open_for_change(spark, source, output)
@@ -44,13 +48,12 @@ def add_primary_key(db: Database, table: str, key: str) -> None:
     Rows with nulls and each copy of a repeated row get their own number. The written files are checked
     before they are published.
     """
-
-    def verify(after: Database) -> None:
-        counts = after[table].groupBy(key).agg(F.count("*").alias("n_rows"))
-        refuse_any(counts.where(f"n_rows > 1 OR {key} IS NULL"), f"{key} is not a key of {table}")
-
-    if key not in db[table].columns:
-        db.commit({table: Replace(number_as_stored(db[table], key))}, verify=verify)
+    if key in db[table].columns:
+        return
+    after = db.stage({table: Replace(number_as_stored(db[table], key))})
+    counts = after[table].groupBy(key).agg(F.count("*").alias("n_rows"))
+    refuse_any(counts.where(f"n_rows > 1 OR {key} IS NULL"), f"{key} is not a key of {table}")
+    db.publish(after)
 
 
 def migrate_reviews(spark: SparkSession, source: str, output: str | None = None, text_width: int = 50) -> DataFrame:
@@ -67,9 +70,7 @@ def migrate_reviews(spark: SparkSession, source: str, output: str | None = None,
     return _split(db, "reviews", judged, Append).select("id", "book_id", "rating", "outcome")
 
 
-def migrate_books(
-    spark: SparkSession, source: str, output: str | None = None, isbn_width: int = 13
-) -> DataFrame:
+def migrate_books(spark: SparkSession, source: str, output: str | None = None, isbn_width: int = 13) -> DataFrame:
     """Rebuild the books as the short catalogue: narrow text, prices rounded to whole money, unique keys.
 
     The result is written as ``short_books``, and the others as ``unmigrated_short_books``; ``books``

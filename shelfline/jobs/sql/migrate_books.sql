@@ -7,7 +7,8 @@ with measured as (
 )
 select id, title, round(price)::decimal(18, 0) as price, case
     when too_long then 'length'
-    when id > min(id) over (partition by too_long, title) or id > min(id) over (partition by too_long, isbn) then 'unique'
+    when id > min(id) over (partition by too_long, title) then 'unique'
+    when id > min(id) over (partition by too_long, isbn) then 'unique'
     else 'migrated'
 end as outcome
 from measured

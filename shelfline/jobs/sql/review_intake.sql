@@ -7,7 +7,7 @@ with incoming as (
         v['rating']::int as rating,
         v['review_text'] as review_text,
         v['review_date']::date as review_date,
-        case when not sound then 'invalid' when refusal is not null then refusal when orphaned then 'foreign_key' end as failed
+        if(sound, coalesce(refusal, if(orphaned, 'foreign_key', null)), 'invalid') as failed
     from {{jobs/screened_records}}
     where table_name = 'reviews'
 )

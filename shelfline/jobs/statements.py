@@ -18,7 +18,15 @@ from shelfline.operators.changes import conform, expression, updated, without
 from shelfline.operators.constraints import ConstraintViolation, refuse_any, violations
 from shelfline.operators.referential import blocking_rows, judge_book_deletes, redirected
 from shelfline.operators.stock import less_ordered
-from shelfline.shop import BOOKS, DEFAULT_LOYALTY_POINTS, ORDER_LINES, PROFILES, TABLES, children_of, with_business_rules
+from shelfline.shop import (
+    BOOKS,
+    DEFAULT_LOYALTY_POINTS,
+    ORDER_LINES,
+    PROFILES,
+    TABLES,
+    children_of,
+    with_business_rules,
+)
 from shelfline.sources.database import Database, Replace, Source, open_for_change, open_tables
 from shelfline.sources.scratch import Scratch
 

@@ -53,7 +53,10 @@ def forecast_genre_demand(
             .agg(F.greatest(F.median(F.col("units") / season), F.lit(0.0)).alias("level"))
         )
         forecast = _every_day(levels, F.lit(start), end, sales).select(
-            "genre", "sale_date", F.col("units").alias("actual_units"), (F.col("level") * season).alias("forecast_units")
+            "genre",
+            "sale_date",
+            F.col("units").alias("actual_units"),
+            (F.col("level") * season).alias("forecast_units"),
         )
 
         def score(written: DataFrame) -> DataFrame:

@@ -49,12 +49,14 @@ def recommend_books(
         shelves = number_in_order(popularity, [*_SHELF, F.desc("buyers"), "book_id"], "place", scratch)
         extents = scratch.table(
             shelves.groupBy(_SHELF).agg(
-                F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("shelf_buyers")
+                F.min("place").alias("first"),
+                F.max("place").alias("last"),
+                F.sum("buyers").alias("shelf_buyers"),
+                F.max("buyers").alias("most_buyers"),
             )
         )
         tastes = scratch.table(_tastes(owned))
-        candidates = _candidates(tastes, extents, top).join(shelves.select("place", "book_id", "buyers"), "place")
-        lists = _best_unowned(candidates.withColumn("score", F.expr("weight * buyers")), owned, top)
+        lists = _best_unowned(_candidates(_stretches(tastes, extents, top), shelves), owned, top)
 
         def score(written: DataFrame) -> DataFrame:
             outcomes = written.join(purchases.where("NOT earlier"), ["customer_id", "book_id"], "left")
@@ -92,34 +94,46 @@ def _fit_prior(tastes: DataFrame, extents: DataFrame) -> tuple[float, float]:
     With weight ``w``, two books of one customer share a genre with chance ``(1 + w * q) / (1 + w)``,
     where ``q`` is that chance for two purchases by anyone.
     """
-    squares, total = extents.where("NOT whole_shop").selectExpr("sum(pow(shelf_buyers, 2))", "sum(shelf_buyers)").first()
-    (same_genre,) = (
-        tastes.where("n_total > 1")
-        .selectExpr(
-            "sum(IF(whole_shop, 0, n_owned / n_total * (n_owned - 1) / (n_total - 1))) / count_if(whole_shop)"
-        )
-        .first()
-    )
+    genres = extents.where("NOT whole_shop")
+    squares, total = genres.selectExpr("sum(pow(shelf_buyers, 2))", "sum(shelf_buyers)").first()
+    both_of_genre = "IF(whole_shop, 0, n_owned / n_total * (n_owned - 1) / (n_total - 1))"
+    (same_genre,) = tastes.where("n_total > 1").selectExpr(f"sum({both_of_genre}) / count_if(whole_shop)").first()
     lowest, highest = _PRIOR_RANGE
     if same_genre is None or same_genre <= squares / total**2:
         return highest, total or 1
     return min(max((1 - same_genre) / (same_genre - squares / total**2), lowest), highest), total
 
 
-def _candidates(tastes: DataFrame, extents: DataFrame, top: int) -> DataFrame:
-    """Each customer's shelf places worth scoring, with the ``weight`` that turns buyers into a score.
+def _stretches(tastes: DataFrame, extents: DataFrame, top: int) -> DataFrame:
+    """How far to look along each of a customer's shelves, and the ``weight`` that turns buyers into a score.
 
     The whole shop's shelf stands in for the genres that the customer hasn't bought from.
     """
     prior, total = _fit_prior(tastes, extents)
-    own_share = F.expr("IF(whole_shop, 0, n_owned / shelf_buyers)")
+    weight = (F.expr("IF(whole_shop, 0, n_owned / shelf_buyers)") + prior / total) / (F.col("n_total") + prior)
+    needed = F.col("first") + F.col("n_owned") + (top - 1)
+    return attach(tastes, extents, _SHELF, "inner").withColumns(
+        {"weight": weight, "fills_list": needed <= F.col("last"), "last": F.least("last", needed)}
+    )
+
+
+def _candidates(stretches: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The books on those stretches, scored, less those that can't make the list.
+
+    A stretch that fills the list by itself sets a floor: nothing below its last book's score is needed.
+    """
+    ends = stretches.join(shelves.selectExpr("place AS last", "buyers AS fewest_buyers"), "last")
+    floor = F.max(F.expr("IF(fills_list, weight * fewest_buyers, 0)")).over(Window.partitionBy("customer_id"))
+    carried = ["customer_id", "weight", "floor"]
     return (
-        attach(tastes, extents, _SHELF, "inner")
-        .withColumn("weight", (own_share + prior / total) / (F.col("n_total") + prior))
-        .withColumn("last", F.least("last", F.col("first") + F.col("n_owned") + (top - 1)))
-        .selectExpr("customer_id", "weight", "last", f"explode(sequence(first, last, {_RUN})) AS start")
+        ends.withColumn("floor", floor)
+        .where("weight * most_buyers >= floor")
+        .selectExpr(*carried, "last", f"explode(sequence(first, last, {_RUN})) AS start")
         .repartition("customer_id", "start")
-        .selectExpr("customer_id", "weight", f"explode(sequence(start, least(start + {_RUN - 1}, last))) AS place")
+        .selectExpr(*carried, f"explode(sequence(start, least(start + {_RUN - 1}, last))) AS place")
+        .join(shelves.select("place", "book_id", "buyers"), "place")
+        .withColumn("score", F.expr("weight * buyers"))
+        .where("score >= floor")
     )
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from shelfline.sources.database import Database, Replace
 
+_log = logging.getLogger(__name__)
+
 
 def publish(db: Database, name: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write ``predictions`` as ``name``, score them as written, and return them."""
-    db.commit({name: Replace(predictions)})
-    db.commit({f"{name}_scores": Replace(score(db[name]))})
+    scores, staged = f"{name}_scores", db.stage({name: Replace(predictions)})
+    db.publish(staged.stage({scores: Replace(score(staged[name]))}))
+    _log.info("%s: %s", scores, db[scores].first().asDict())
     return db[name]

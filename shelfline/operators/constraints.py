@@ -52,7 +52,8 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], nulls_distinct: boo
 def holders(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each value of ``columns`` with ``n_stored`` and ``n_incoming``, the rows that hold it."""
     both = stored.selectExpr(*columns, "true AS stored").union(incoming.selectExpr(*columns, "false AS stored"))
-    return both.groupBy(*columns).agg(F.expr("count_if(stored) AS n_stored"), F.expr("count_if(NOT stored) AS n_incoming"))
+    counts = ["count_if(stored) AS n_stored", "count_if(NOT stored) AS n_incoming"]
+    return both.groupBy(*columns).agg(*map(F.expr, counts))
 
 
 def orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:

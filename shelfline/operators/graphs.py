@@ -21,11 +21,11 @@ def follow_chains(links: DataFrame, until: Scratch | None = None) -> DataFrame:
     read for as long as ``until`` lasts, or for good.
     """
     with Scratch(links.sparkSession) as scratch:
-        walks = scratch.table(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
-        walking = walks.count()
+        first_hops = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
+        walks, walking = scratch.counted_table(first_hops, "NOT ended")
         while walking:
-            walks = scratch.table(_double(walks))
-            before, walking = walking, walks.where("NOT ended").count()
+            before = walking
+            walks, walking = scratch.counted_table(_double(walks), "NOT ended")
             # An unfinished chain has a node at every distance from its end, so each pass ends some
             # walk on it. When none ends, only loops and the ways into them are left.
             if walking == before:

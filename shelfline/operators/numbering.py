@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shelfline.operators.frames import literal_table
 from shelfline.sources.scratch import Scratch, materialize
 
+# About 200 MB of file names, enough for a table of 100 TB. Beyond it, the rows are shuffled.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
 
 def number_in_order(
     rows: DataFrame,
@@ -51,5 +54,5 @@ def _add_numbers(placed: DataFrame, name: str, first: int) -> DataFrame:
         shifts.append((block, next_number - lowest))
         next_number += size
     table = literal_table(placed.sparkSession, shifts, f"_block {dict(placed.dtypes)['_block']}, _shift bigint")
-    numbered = placed.join(F.broadcast(table), "_block").withColumn(name, F.col("_position") + F.col("_shift"))
-    return numbered.drop("_block", "_position", "_shift")
+    joined = placed.join(F.broadcast(table) if len(shifts) <= MAX_BROADCAST_BLOCKS else table, "_block")
+    return joined.withColumn(name, F.col("_position") + F.col("_shift")).drop("_block", "_position", "_shift")

@@ -49,14 +49,9 @@ def judge_book_moves(tables: Tables, moves: DataFrame) -> DataFrame:
     """
     claims = moves.groupBy("new_id").agg(F.count("*").alias("claims"))
     targets = claims.join(tables["books"].selectExpr("id AS new_id", "true AS taken"), "new_id", "left")
-    return (
-        attach(moves.join(_blocked_books(tables), "id", "left"), targets, ["new_id"])
-        .withColumn(
-            "refusal",
-            F.expr("CASE WHEN taken THEN 'id_taken' WHEN claims > 1 THEN 'id_contested' WHEN blocked THEN 'blocked' END"),
-        )
-        .select(*moves.columns, "refusal")
-    )
+    refusal = "CASE WHEN taken THEN 'id_taken' WHEN claims > 1 THEN 'id_contested' WHEN blocked THEN 'blocked' END"
+    judged = attach(moves.join(_blocked_books(tables), "id", "left"), targets, ["new_id"])
+    return judged.selectExpr(*moves.columns, f"{refusal} AS refusal")
 
 
 def redirected(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

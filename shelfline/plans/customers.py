@@ -187,7 +187,8 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     return (
         customers.selectExpr("id AS customer_id")
         .join(grouped, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+        .fillna({"group_size": 1})
     )
 
 

@@ -25,7 +25,9 @@ def book_promotion_overview(spark: SparkSession, source: Source) -> DataFrame:
         .join(customers, "customer_id")
         .join(books_by_id(tables, "title"), "book_id")
         .join(publishers, "publisher_name")
-        .select("book_id", "title", "publisher_name", "publisher_email", "customer_id", "customer_name", "promotion_date")
+        .select(
+            "book_id", "title", "publisher_name", "publisher_email", "customer_id", "customer_name", "promotion_date"
+        )
     )
 
 
@@ -56,11 +58,12 @@ def promotion_conversion(spark: SparkSession, source: Source, days: int = 30) ->
         order_by=[F.desc("time")],
         aggregates={"later_units": ("sum", "units"), "later_revenue": ("sum", "revenue"), "next": ("min", "sale")},
     )
+    first_from_start = "min(next.order_id) FILTER (WHERE sign = 1)"
     return (
         onwards.where("sign IS NOT NULL")
         .groupBy(PROMOTIONS.column_names)
         .agg(
-            F.expr("IF(min(next.time) < max(time), min(next.order_id) FILTER (WHERE sign = 1), NULL) AS first_order_id"),
+            F.expr(f"IF(min(next.time) < max(time), {first_from_start}, NULL) AS first_order_id"),
             F.expr("sum(sign * later_units) AS units"),
             F.expr("sum(sign * later_revenue) AS revenue"),
         )

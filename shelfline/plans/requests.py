@@ -12,7 +12,7 @@ from shelfline.sources.database import Source, open_tables
 def resolve_rekey_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Where each renumbered book id ends up, following every id's earliest ``rekey_book`` request.
 
-    Gives the ``final_id`` and the ``hops`` to it, or ``looped`` if the ids go round in a circle.
+    Gives the ``final_id`` and the ``hops`` to it, or ``looped`` if the walk never ends.
     """
     requests = open_tables(spark, source)["change_requests"].where("op = 'rekey_book'")
     moves = requests.selectExpr("book_id AS node", "new_book_id AS target", "changed_at", "change_id").dropna()

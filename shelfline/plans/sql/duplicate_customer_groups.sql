@@ -4,7 +4,9 @@ with recursive contacts as (
     from shop_customers
     where contains(email, '@')
     union all
-    select id, 'phone', regexp_replace(phone, '[^0-9]', '', 'g') from shop_customers where regexp_matches(phone, '[0-9]')
+    select id, 'phone', regexp_replace(phone, '[^0-9]', '', 'g')
+    from shop_customers
+    where regexp_matches(phone, '[0-9]')
 ),
 links as (select distinct a.id, b.id as other from contacts a join contacts b using (kind, contact)),
 reached (customer_id, id) as (

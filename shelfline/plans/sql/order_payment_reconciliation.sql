@@ -11,5 +11,5 @@ select
     *,
     total_amount::decimal(38, 0) - paid_total as balance,
     lines_total = total_amount as lines_match,
-    case when n_payments = 0 then 'unpaid' else ['overpaid', 'settled', 'underpaid'][sign(balance) + 2] end as payment_state
+    if(n_payments = 0, 'unpaid', ['overpaid', 'settled', 'underpaid'][sign(balance) + 2]) as payment_state
 from sums

@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.constraints import holders, latecomers, violations
+from shelfline.operators.constraints import flagged, holders, latecomers, violations
 from shelfline.operators.frames import union_all
 from shelfline.schema import ColumnSpec, RowRule
 from shelfline.shop import BOOKS, ONE_REVIEW_PER_BOOK, RATING_CHECK, REVIEWS, STORED_TABLES, TABLES
-from shelfline.sources.database import Replace, Source, open_for_change, open_tables
+from shelfline.sources.database import Database, Replace, Source, open_for_change, open_tables
 from shelfline.sources.feeds import by_table, is_readable, is_sound, read_records, records_for, rows_for
 from shelfline.sources.scratch import Scratch, materialize
 
@@ -44,14 +44,21 @@ def check_length(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_condition(
-    spark: SparkSession, source: Source, table: str = "reviews", rule: RowRule = RATING_CHECK
+    spark: SparkSession,
+    source: Source,
+    table: str = "reviews",
+    column: str = RATING_CHECK.column,
+    condition: str = RATING_CHECK.condition,
 ) -> DataFrame:
-    """The stored rows, by ``id``, and readable records, by ``row_id``, that make a condition false."""
-    tables = open_tables(spark, source)
+    """The stored rows, by ``id``, and readable records, by ``row_id``, that make ``condition`` false.
+
+    Each is shown with its value of ``column``. Where the condition is unknown, the row passes.
+    """
+    tables, rule = open_tables(spark, source), RowRule("check", column, condition)
     stored = tables[table].where(rule.broken)
     incoming = records_for(tables["import_rows"], TABLES[table]).where(is_readable()).where(rule.broken)
-    return stored.selectExpr("'stored' AS origin", "id AS ref_id", rule.column).union(
-        incoming.selectExpr("'incoming' AS origin", "row_id AS ref_id", rule.column)
+    return stored.selectExpr("'stored' AS origin", "id AS ref_id", column).union(
+        incoming.selectExpr("'incoming' AS origin", "row_id AS ref_id", column)
     )
 
 
@@ -114,19 +121,26 @@ def validate_batch(spark: SparkSession, source: str, output: str | None = None)
     with Scratch(spark) as scratch:
         typed = read_records(db["import_rows"].distinct()).drop("column_list", "csv_text", "listed")
         records = scratch.table(typed, cluster_by="table_name")
-        found = [records.where(~is_readable()).selectExpr("*", "fault AS rule_name", "bad_column AS column_names")]
-        for spec in STORED_TABLES:
-            own, stored = rows_for(records, spec), db[spec.name]
-            found.append(violations(own.where(is_readable() & ~is_sound()), spec.row_rules, stored, db))
-            table_rules = [*spec.key_rules, *spec.foreign_keys]
-            found.append(violations(own.where(is_sound()), table_rules, stored, db, within=["batch_id"]))
-        report = scratch.table(
-            union_all(rows.select("batch_id", "row_id", "table_name", "rule_name", "column_names") for rows in found)
-        )
-        db.commit({"batch_violations": Replace(report), "batch_verdicts": Replace(_verdicts(records, report))})
+        staged = db.stage({"batch_violations": Replace(_violations(records, db).hint("rebalance"))})
+        db.publish(staged.stage({"batch_verdicts": Replace(_verdicts(records, staged["batch_violations"]))}))
     return db["batch_verdicts"]
 
 
+def _violations(records: DataFrame, db: Database) -> DataFrame:
+    tables = {spec.name: db[spec.name] for spec in STORED_TABLES}
+    row_flags = [
+        (rule, f"(table_name = '{spec.name}' AND {rule.broken})") for spec in STORED_TABLES for rule in spec.row_rules
+    ]
+    found = [
+        records.where(~is_readable()).selectExpr("*", "fault AS rule_name", "bad_column AS column_names"),
+        flagged(records.where(is_readable() & ~is_sound()), row_flags),
+    ]
+    for spec in STORED_TABLES:
+        sound = rows_for(records, spec).where(is_sound()).select("batch_id", "row_id", "table_name", *spec.column_names)
+        found.append(violations(sound, [*spec.key_rules, *spec.foreign_keys], tables[spec.name], tables, ["batch_id"]))
+    return union_all(rows.select("batch_id", "row_id", "table_name", "rule_name", "column_names") for rows in found)
+
+
 def _verdicts(records: DataFrame, report: DataFrame) -> DataFrame:
     own_faults = records.groupBy("batch_id").agg(
         F.count("*").alias("n_rows"),

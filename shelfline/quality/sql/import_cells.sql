@@ -28,8 +28,10 @@ typed as (
         when kind = 'text' then given
         when kind = 'int' and regexp_full_match(bare, '[+-]?\d+') then try_cast(bare as int)::varchar
         when kind = 'bigint' and regexp_full_match(bare, '[+-]?\d+') then try_cast(bare as bigint)::varchar
-        when kind = 'price' and regexp_full_match(bare, '[+-]?\d+(\.\d+)?') then try_cast(bare as decimal(6, 2))::varchar
-        when kind = 'amount' and regexp_full_match(bare, '[+-]?\d+(\.\d+)?') then try_cast(bare as decimal(18, 0))::varchar
+        when kind = 'price' and regexp_full_match(bare, '[+-]?\d+(\.\d+)?')
+            then try_cast(bare as decimal(6, 2))::varchar
+        when kind = 'amount' and regexp_full_match(bare, '[+-]?\d+(\.\d+)?')
+            then try_cast(bare as decimal(18, 0))::varchar
         when bare like '0000%' then null
         when kind = 'date' and regexp_full_match(bare, '\d{4}-\d\d?-\d\d?') then try_cast(bare as date)::varchar
         when kind = 'time' and regexp_full_match(bare, '\d{4}-\d\d?-\d\d?( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')

@@ -91,15 +91,16 @@ def write_audit(db: Database, specs: Sequence[TableSpec]) -> None:
         bad_values = scratch.table(
             union_all(_bad_values(tables, spec, rule) for spec in specs for rule in _value_rules(spec)), "rule"
         )
-        offenders = scratch.table(union_all(_offenders(tables[spec.name], spec, bad_values) for spec in specs))
-        rules = literal_table(
-            db.spark,
-            [(spec.name, rule.name, ",".join(rule.columns)) for spec in specs for rule in spec.rules],
-            "table_name string, rule_name string, column_names string",
-        )
-        counts = offenders.groupBy(_RULE_COLUMNS).agg(F.count("*").alias("n_rows"))
-        report = rules.join(counts, _RULE_COLUMNS, "left").fillna(0)
-        db.commit({"audit_report": Replace(report), "audit_offenders": Replace(offenders)})
+        broken = {rule for (rule,) in bad_values.select("rule").distinct().collect()}
+        offenders = union_all(_offenders(tables[spec.name], spec, bad_values, broken) for spec in specs)
+        staged = db.stage({"audit_offenders": Replace(offenders.hint("rebalance"))})
+    rules = literal_table(
+        db.spark,
+        [(spec.name, rule.name, ",".join(rule.columns)) for spec in specs for rule in spec.rules],
+        "table_name string, rule_name string, column_names string",
+    )
+    counts = staged["audit_offenders"].groupBy(_RULE_COLUMNS).agg(F.count("*").alias("n_rows"))
+    db.publish(staged.stage({"audit_report": Replace(rules.join(counts, _RULE_COLUMNS, "left").fillna(0))}))
 
 
 def _value_rules(spec: TableSpec) -> list[KeyRule | ForeignKey]:
@@ -118,12 +119,12 @@ def _bad_values(tables: Tables, spec: TableSpec, rule: KeyRule | ForeignKey) ->
     return values.selectExpr(*rule.columns, f"'{_rule_id(spec, rule)}' AS rule")
 
 
-def _offenders(table: DataFrame, spec: TableSpec, bad_values: DataFrame) -> DataFrame:
+def _offenders(table: DataFrame, spec: TableSpec, bad_values: DataFrame, broken: set[str]) -> DataFrame:
     rows, flags = table, [(rule, rule.broken) for rule in spec.row_rules]
     for rule in _value_rules(spec):
-        flag = _rule_id(spec, rule)
-        values = bad_values.where(f"rule = '{flag}'").selectExpr(*rule.columns, f"true AS {flag}")
-        rows = attach(rows, values, rule.columns)
-        flags.append((rule, f"{flag} IS TRUE"))
-    as_json = f"to_json(struct({', '.join(table.columns)}), map('ignoreNullFields', 'false'))"
-    return flagged(rows, flags).selectExpr(f"'{spec.name}' AS table_name", "rule_name", "column_names", f"{as_json} AS row")
+        if (flag := _rule_id(spec, rule)) in broken:
+            values = bad_values.where(f"rule = '{flag}'").selectExpr(*rule.columns, f"true AS {flag}")
+            rows = attach(rows, values, rule.columns)
+            flags.append((rule, f"{flag} IS TRUE"))
+    as_json = f"to_json(struct({', '.join(table.columns)}), map('ignoreNullFields', 'false')) AS row"
+    return flagged(rows, flags).selectExpr(f"'{spec.name}' AS table_name", "rule_name", "column_names", as_json)

@@ -26,7 +26,7 @@ from shelfline.replay.script import Script
 from shelfline.schema import TableSpec
 from shelfline.shop import BOOKS, DEFAULT_BOOK, REVIEWS, STORED_TABLES, payment_method_rule, with_business_rules
 from shelfline.sources.database import Tables
-from shelfline.sources.feeds import by_table, is_sound, rows_for
+from shelfline.sources.feeds import by_table, rows_for
 from shelfline.sources.scratch import Scratch
 
 ROW_TOKEN = "concat('row:', row_id)"
@@ -65,12 +65,16 @@ class Facts:
 
 def gather_facts(script: Script, tables: Tables, scratch: Scratch) -> Facts:
     """Write the facts of ``script`` against the stored ``tables``."""
-    sound = script.records.where(is_sound())
+    method = payment_method_rule()
+    own_fault = f"coalesce(fault, IF({method.broken}, '{method.name}', NULL))"
+    spoilt = scratch.table(script.records.selectExpr("seq", f"{own_fault} AS reason").dropna().distinct())
+    # Such faults outrank any that the state could add, so these inserts need no further look.
+    sound = script.records.join(spoilt, "seq", "left_anti")
     requests = script.requests.selectExpr("*", f"{_TARGET} AS key")
     lookups, wants = scratch.tables([_lookups(sound, requests), _wants(sound, requests)])
     faults, placements, claims, reviews = scratch.tables(
         [
-            _faults(script.records, requests),
+            spoilt.union(_faults(sound, requests)),
             _placements(sound, requests, tables, lookups),
             _claims(sound, tables, wants),
             _reviews(sound, tables),
@@ -79,24 +83,17 @@ def gather_facts(script: Script, tables: Tables, scratch: Scratch) -> Facts:
     return Facts(faults, lookups, placements, wants, claims, reviews)
 
 
-def _faults(records: DataFrame, requests: DataFrame) -> DataFrame:
+def _faults(sound: DataFrame, requests: DataFrame) -> DataFrame:
     def keys(spec: TableSpec) -> list[tuple[str, str]]:
         return [(_claim(spec, rule.columns), f"'{rule.name}'") for rule in with_business_rules(spec).key_rules]
 
-    method = payment_method_rule()
     request_fault = f"""CASE WHEN key = '' THEN 'unknown_op'
                              WHEN key IS NULL THEN 'no_match'
                              WHEN op = 'update_review' THEN 'immutable'
                              WHEN op = 'rekey_book' AND new_book_id IS NULL THEN 'not_null'
                              WHEN {DEPARTURES} AND book_id = {DEFAULT_BOOK} THEN 'default_book' END"""
-    repeated = repeated_values(_per_record(records.where(is_sound()), keys, "reason"), ["seq", "key", "reason"])
-    return union_all(
-        [
-            records.selectExpr("seq", f"coalesce(fault, IF({method.broken}, '{method.name}', NULL)) AS reason"),
-            requests.selectExpr("seq", f"{request_fault} AS reason"),
-            repeated.select("seq", "reason"),
-        ]
-    ).dropna().distinct()
+    repeated = repeated_values(_per_record(sound, keys, "reason"), ["seq", "key", "reason"]).select("seq", "reason")
+    return repeated.distinct().union(requests.selectExpr("seq", f"{request_fault} AS reason").dropna())
 
 
 def _lookups(sound: DataFrame, requests: DataFrame) -> DataFrame:
@@ -117,7 +114,9 @@ def _placements(sound: DataFrame, requests: DataFrame, tables: Tables, lookups:
     def own_slot(spec: TableSpec) -> list[tuple[str, str]]:
         return [(slot(spec.name, *spec.primary_key), ROW_TOKEN)] if spec.primary_key else []
 
-    stored = union_all(tables[spec.name].selectExpr(f"{key} AS key") for spec in STORED_TABLES for key, _ in own_slot(spec))
+    stored = union_all(
+        tables[spec.name].selectExpr(f"{key} AS key") for spec in STORED_TABLES for key, _ in own_slot(spec)
+    )
     moves = requests.where("op = 'rekey_book' AND book_id <> new_book_id")
     return union_all(
         [
@@ -130,8 +129,11 @@ def _placements(sound: DataFrame, requests: DataFrame, tables: Tables, lookups:
 
 
 def _wants(sound: DataFrame, requests: DataFrame) -> DataFrame:
-    unique = _per_record(sound, lambda spec: [(_claim(spec, rule.columns), "'unique'") for rule in spec.unique], "reason")
-    return unique.union(requests.where(DEPARTURES).selectExpr("seq", _hold("book_id"), "'blocked'").dropna()).distinct()
+    def unique_values(spec: TableSpec) -> list[tuple[str, str]]:
+        return [(_claim(spec, rule.columns), "'unique'") for rule in spec.unique]
+
+    unheld = requests.where(DEPARTURES).selectExpr("seq", f"{_hold('book_id')} AS key", "'blocked' AS reason").dropna()
+    return _per_record(sound, unique_values, "reason").distinct().union(unheld)
 
 
 def _claims(sound: DataFrame, tables: Tables, wants: DataFrame) -> DataFrame:
@@ -144,8 +146,8 @@ def _claims(sound: DataFrame, tables: Tables, wants: DataFrame) -> DataFrame:
         for rule in BOOKS.unique
     ]
     stored.append(blocking_rows(tables, "books").select("id").distinct().selectExpr(f"{_hold('id')} AS key"))
-    everything = union_all([union_all(stored).selectExpr("0L AS seq", "*"), _per_record(sound, held, "token").distinct()])
-    return _asked_for(everything, wants)
+    incoming = _per_record(sound, held, "token").distinct()
+    return _asked_for(union_all(stored).selectExpr("0L AS seq", "*").unionByName(incoming), wants)
 
 
 def _reviews(sound: DataFrame, tables: Tables) -> DataFrame:
@@ -170,6 +172,6 @@ def _asked_for(rows: DataFrame, questions: DataFrame) -> DataFrame:
 
 def _per_record(records: DataFrame, pairs: Callable[[TableSpec], list[tuple[str, str]]], name: str) -> DataFrame:
     """``seq``, ``key`` and ``name`` for each pair of SQL expressions that a record's table gives."""
-    structs = {spec: [f"struct({key} AS key, {value} AS {name})" for key, value in pairs(spec)] for spec in STORED_TABLES}
+    structs = {s: [f"struct({key} AS key, {value} AS {name})" for key, value in pairs(s)] for s in STORED_TABLES}
     arrays = by_table({spec: f"array({', '.join(members)})" for spec, members in structs.items() if members})
     return records.selectExpr("seq", f"inline({arrays})").where("key IS NOT NULL")

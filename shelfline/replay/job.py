@@ -63,7 +63,7 @@ def _replay(db: Database, script: Script) -> None:
         failures, history = settle(script, gather_facts(script, db, scratch), scratch)
         log = script.statements.join(failures, "seq", "left").selectExpr(
             "* EXCEPT (reason)",
-            "CASE WHEN reason IS NULL THEN 'committed' WHEN reason = 'no_match' THEN reason ELSE 'rolled_back' END AS outcome",
+            "IF(reason IS NULL, 'committed', IF(reason = 'no_match', reason, 'rolled_back')) AS outcome",
             "nullif(reason, 'no_match') AS reason",
         )
         records = script.records.join(failures, "seq", "left_anti").fillna({"loyalty_points": DEFAULT_LOYALTY_POINTS})
@@ -105,15 +105,20 @@ def _book_fates(requests: DataFrame, history: History) -> DataFrame:
 
 
 def _books(stored: DataFrame, records: DataFrame, fates: DataFrame) -> DataFrame:
-    books = _ever_stored(BOOKS, stored, records).join(fates, F.expr("token = book"), "left").where("deleted IS NOT TRUE")
-    changes = {"id": "coalesce(new_id, id)", "price": "coalesce(new_price, price)", "stock": "stock + coalesce(stock_delta, 0)"}
-    changed = books.withColumns({name: F.expr(sql) for name, sql in changes.items()}).select(stored.columns)
+    books = _ever_stored(BOOKS, stored, records).join(fates, F.expr("token = book"), "left")
+    changes = {
+        "id": F.coalesce("new_id", "id"),
+        "price": F.coalesce("new_price", "price"),
+        "stock": F.col("stock") + F.zeroifnull("stock_delta"),
+    }
+    changed = books.where("deleted IS NOT TRUE").withColumns(changes).select(stored.columns)
     # An order line keeps its book from being re-keyed, so the id on the line is the book's final one.
     return less_ordered(changed, rows_for(records, ORDER_LINES)).select(stored.columns)
 
 
 def _orders(stored: DataFrame, records: DataFrame, requests: DataFrame) -> DataFrame:
-    changes = requests.where("op = 'update_order'").selectExpr("order_id AS id", "seq AS changed", "status AS new_status")
+    updates = requests.where("op = 'update_order'")
+    changes = updates.selectExpr("order_id AS id", "seq AS changed", "status AS new_status")
     orders = _ever_stored(ORDERS, stored, records).join(last_per_key(changes, ["id"], ["changed"]), "id", "left")
     return updated(orders, "changed IS NOT NULL", {"status": "new_status"}).select(stored.columns)
 

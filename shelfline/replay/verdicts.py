@@ -78,12 +78,14 @@ def _trace(script: Script, facts: Facts, assumed: DataFrame, scratch: Scratch) -
     placed = facts.placements.join(assumed, "seq", "left").where("barred IS NOT TRUE")
     # A move that is expected to carry nothing mustn't hide the row that was in the slot before it.
     marks = placed.selectExpr(
-        "key", "seq", "struct(seq, token) AS latest", "IF(barred IS NULL OR token IS NULL, struct(seq, token), NULL) AS firm"
+        "key",
+        "seq",
+        "struct(seq, token) AS latest",
+        "IF(barred IS NULL OR token IS NULL, struct(seq, token), NULL) AS firm",
     )
     placed = placed.drop("barred")
-    seen = scratch.table(
-        highest_before(marks, facts.lookups).selectExpr("seq", "key", "role", "coalesce(firm.token, latest.token) AS token")
-    )
+    occupants = highest_before(marks, facts.lookups)
+    seen = scratch.table(occupants.selectExpr("seq", "key", "role", "coalesce(firm.token, latest.token) AS token"))
 
     moves = placed.where("token LIKE 'move:%'").selectExpr("seq", "token AS node")
     carried = seen.where("role = 'target'").selectExpr("seq", "coalesce(token, '') AS target")
@@ -110,9 +112,9 @@ def _failures(facts: Facts, history: History, barred: DataFrame, scratch: Scratc
         "seq", "IF(role = 'target', 'no_match', role) AS reason"
     )
     reviews = scratch.table(_review_lives(facts, history))
-    claims = _with_death(facts.claims, history).selectExpr("key", "seq", "died AS value").join(barred, "seq", "left_anti")
+    claims = _with_death(facts.claims.join(barred, "seq", "left_anti"), history)
     held_until = highest_before(
-        claims.unionByName(_review_claims(reviews.join(barred, "seq", "left_anti"))),
+        _review_claims(reviews.join(barred, "seq", "left_anti")).union(claims.select("key", "seq", "died")),
         facts.wants.unionByName(_review_wants(reviews)),
     )
     rank = F.array_position(F.lit(list(REASONS)), F.col("reason"))

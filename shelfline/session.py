@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a bestseller's partition is worth it even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sketch per month and genre fits in memory. By default Spark sorts its input after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streaming state per book outgrows the heap on a large catalogue.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

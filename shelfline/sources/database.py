@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from os import PathLike
 
@@ -24,6 +25,8 @@ from shelfline.shop import TABLES
 from shelfline.sources.files import Folder
 from shelfline.sources.scratch import new_folder
 
+_log = logging.getLogger(__name__)
+
 # A table that changes a little at a time is stored in buckets of id ranges. Ids follow arrival and
 # changes mostly concern recent rows, so a change rewrites few buckets.
 ID_RANGE_BITS = 22
@@ -137,25 +140,23 @@ class Database:
             columns = {field.name: field.dataType.simpleString() for field in fields}
             self._state["tables"][name] = {"folders": [], "columns": columns, "notes": {}}
 
-    def commit(
-        self,
-        writes: Mapping[str, Write],
-        progress: Mapping[str, object] | None = None,
-        verify: Callable[[Database], None] | None = None,
-    ) -> None:
-        """Write to several tables and publish them as one new version.
+    def commit(self, writes: Mapping[str, Write], progress: Mapping[str, object] | None = None) -> None:
+        """Write to several tables and publish them as one new version."""
+        self.publish(self.stage(writes), progress)
 
-        ``verify`` sees the database as it would be and raises to prevent that.
+    def stage(self, writes: Mapping[str, Write]) -> Database:
+        """Write the files, and return the database as it would be, to be checked or added to.
+
+        Nobody else sees it until it is passed to ``publish``.
         """
         written = run_concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
-        state = copy.deepcopy(self._state)
-        state["tables"].update(zip(writes, written))
-        state["progress"].update(progress or {})
-        if verify:
-            candidate = copy.copy(self)
-            candidate._state = state
-            verify(candidate)
-        self._publish(state)
+        staged = copy.copy(self)
+        staged._state = {**self._state, "tables": self._state["tables"] | dict(zip(writes, written))}
+        return staged
+
+    def publish(self, staged: Database, progress: Mapping[str, object] | None = None) -> None:
+        """Make what ``stage`` returned the next version."""
+        self._add_version({**staged._state, "progress": {**staged.progress, **(progress or {})}})
 
     def adopt(self, other: Database) -> None:
         """Publish the tables written to ``other`` in place of everything here, without copying."""
@@ -163,7 +164,7 @@ class Database:
             name: {**table, "folders": [path.removeprefix(self.folder / "") for path in other.paths(name)]}
             for name, table in other._state["tables"].items()
         }
-        self._publish({"base": None, "tables": tables, "progress": {}})
+        self._add_version({"base": None, "tables": tables, "progress": {}})
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped runs wrote.
@@ -171,7 +172,8 @@ class Database:
         Nothing here deletes them. They can go once no reader, and no database laid over this one, needs an
         older version.
         """
-        used = {folder.partition("/_bucket=")[0] for table in self._state["tables"].values() for folder in table["folders"]}
+        tables = self._state["tables"].values()
+        used = {folder.partition("/_bucket=")[0] for table in tables for folder in table["folders"]}
         written = [*self.folder.matching("tables/*/*"), *self.folder.matching("builds/*/tables/*/*")]
         return [self.folder / folder for folder in written if folder not in used]
 
@@ -214,9 +216,10 @@ class Database:
         files = self.spark.read.schema(rows.schema).parquet(self.folder / folder).inputFiles()
         return sorted({f"{folder}/{file.split('/')[-2]}" for file in files})
 
-    def _publish(self, state: dict) -> None:
+    def _add_version(self, state: dict) -> None:
         self.folder.create_text(_version_file(self.version + 1), json.dumps(state, indent=1))
         self._state, self.version = state, self.version + 1
+        _log.info("published version %d of %s", self.version, self.folder.uri)
 
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last without listing all."""

@@ -66,9 +66,11 @@ def read_records(import_rows: DataFrame, specs: Sequence[TableSpec] = STORED_TAB
     listed = "listed" if len(columns) <= _COLUMNS_PER_METHOD else "filter(listed, name -> true)"
 
     def extended(rows: DataFrame, added: Mapping[str, str]) -> DataFrame:
-        return rows.selectExpr("* EXCEPT (listed)", *[f"{sql} AS {name}" for name, sql in {"listed": listed, **added}.items()])
+        aliased = [f"{sql} AS {name}" for name, sql in added.items()]
+        return rows.selectExpr("* EXCEPT (listed)", f"{listed} AS listed", *aliased)
 
-    rows = extended(_split(import_rows, specs), {f"_field_{name}": _field(name, held) for name, held in columns.items()})
+    rows = _split(import_rows, specs)
+    rows = extended(rows, {f"_field_{name}": _field(name, held) for name, held in columns.items()})
     rows = extended(rows, {name: _value(name, held) for name, held in columns.items()})
     rows = extended(rows, {"bad_column": f"IF(_well_formed, {by_table({s: _first_mistyped(s) for s in specs})}, NULL)"})
     derived = {
@@ -106,7 +108,8 @@ def _split(import_rows: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         "*", f"coalesce(split(column_list, ',', -1), {names}) AS listed", f"{split_record('csv_text')} AS _fields"
     )
     known_once_each = f"column_list IS NULL OR size(array_intersect(listed, {names})) = size(listed)"
-    return split.selectExpr("*", f"(array_size(_fields) = array_size(listed) AND ({known_once_each})) IS TRUE AS _well_formed")
+    well_formed = f"array_size(_fields) = array_size(listed) AND ({known_once_each})"
+    return split.selectExpr("*", f"({well_formed}) IS TRUE AS _well_formed")
 
 
 def _field(name: str, held: Mapping[TableSpec, ColumnSpec]) -> str:

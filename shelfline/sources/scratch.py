@@ -11,7 +11,8 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.session import run_concurrently
 from shelfline.sources.files import Folder
@@ -62,6 +63,11 @@ class Scratch:
         self._tables[name] = self._spark.read.schema(rows.schema).parquet(self._folder / name)
         return self._tables[name]
 
+    def counted_table(self, rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+        """``table``, and the number of its rows that meet ``condition``, counted while they are written."""
+        seen = Observation()
+        return self.table(rows.observe(seen, F.expr(f"count_if({condition}) AS n"))), seen.get["n"]
+
     def tables(self, frames: Sequence[DataFrame]) -> list[DataFrame]:
         """``table`` for several frames, written side by side."""
         return run_concurrently(self._spark, self.table, frames)

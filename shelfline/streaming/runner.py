@@ -6,13 +6,16 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.jobs.migrations import compact
 from shelfline.schema import TableSpec
-from shelfline.sources.database import Database, Write
+from shelfline.sources.database import Append, Database, Write
 from shelfline.sources.files import Folder
 from shelfline.sources.scratch import Scratch
 
 # Bounds the work that is redone when a job stops while it is catching up.
 FILES_PER_BATCH = 10_000
+# Every batch adds a folder to the tables that it appends to, and every reader has to list them all.
+APPENDS_PER_COMPACTION = 500
 
 
 def arriving(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
@@ -44,7 +47,11 @@ def run_stream(
             # Always computed, and only once: that is what moves a stateful query's state forward.
             table = scratch.table(batch)
             if number > db.progress.get(name, -1):
-                db.commit(apply(table, scratch), {name: number})
+                writes = apply(table, scratch)
+                db.commit(writes, {name: number})
+                for grown in (key for key, write in writes.items() if isinstance(write, Append)):
+                    if len(db.paths(grown)) > APPENDS_PER_COMPACTION:
+                        compact(db, grown)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

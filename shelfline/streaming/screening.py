@@ -14,7 +14,9 @@ from shelfline.sources.scratch import Scratch
 from shelfline.streaming.runner import arriving, run_stream
 
 
-def stream_import(spark: SparkSession, source: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_import(
+    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Type and check arriving import rows, each once however often and however late it is delivered.
 
     Sound rows go to ``staged_<table>`` and the others, with their raw text, to ``staging_quarantine``.

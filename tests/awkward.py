@@ -20,7 +20,7 @@ _VALUES = {
     "genre": ["Romance", "romance", "Romance ", "Fiction", "Dystopian", ""],
     "status": ["Delivered", "Delivered ", "Pending", ""],
     "payment_method": ["Cash", "Cash", "CASH", "Cash ", " Cash", "Gift Card", "Chèque", ""],
-    "email": ["a@x.example", " A@X.example ", "é@x.example", "É@x.example", "none", *[f"{n}@x.example" for n in range(30)]],
+    "email": ["a@x.test", " A@X.test ", "é@x.test", "É@x.test", "none", *[f"{n}@x.test" for n in range(30)]],
     "phone": ["+1 (2)", "12", "012", "n/a", "٣", *map(str, range(100, 130))],
     "price": [Decimal(text) for text in ("0", "14.99", "15", "19.99", "20", "24.50", "25", "9999.99")],
     "total_amount": [Decimal(n) for n in (-5, 0, 19, 20, 100, 101, 10**17)],
@@ -47,7 +47,8 @@ def awkward_tables(seed: int, size: int = 60) -> dict[str, list[dict]]:
     for spec in STORED_TABLES:
         # Few rows that pin books, so that some books can be deleted and re-keyed.
         crowded = any(key.parent == "books" and key.restricts for key in spec.foreign_keys)
-        rows = [{c.name: _value(rng, spec, c, size // 6 if crowded else size) for c in spec.columns} for _ in range(size)]
+        id_range = size // 6 if crowded else size
+        rows = [{c.name: _value(rng, spec, c, id_range) for c in spec.columns} for _ in range(size)]
         if crowded and "id" in spec.column_names:
             rows = [{**row, "id": number} for number, row in enumerate(rows)]
         unique = {tuple(row[name] for name in spec.primary_key): row for row in rows}

@@ -11,7 +11,13 @@ from shelfline.replay.verdicts import REASONS
 from shelfline.shop import PAYMENT_METHODS, STORED_TABLES, TABLES, with_business_rules
 from tests.support import run_sql
 
-_READERS = {"bigint": int, "int": int, "string": str, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
+_READERS = {
+    "bigint": int,
+    "int": int,
+    "string": str,
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+}
 _TARGETS = {
     "update_book": ("books", "book_id"),
     "delete_book": ("books", "book_id"),

@@ -68,7 +68,8 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping[str, object]]) ->
             fillers[spec.columns[0].name] = number
         filled.append(fillers | dict(row))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, pa.schema([(c.name, _ARROW_TYPES[c.type]) for c in spec.columns])), path)
+    schema = pa.schema([(column.name, _ARROW_TYPES[column.type]) for column in spec.columns])
+    pq.write_table(pa.Table.from_pylist(filled, schema), path)
 
 
 def write_shop(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:

@@ -12,7 +12,7 @@ from shelfline import Database
 from shelfline.jobs.migrations import add_column, compact
 from shelfline.sources.database import ID_RANGE_BITS, Append, Replace, open_for_change
 from shelfline.sources.scratch import Scratch, shared_folder
-from tests.support import Stopped, rows_of
+from tests.support import rows_of
 
 
 def test_an_output_lays_changes_over_its_source(spark, shop, output):
@@ -30,19 +30,13 @@ def test_an_output_lays_changes_over_its_source(spark, shop, output):
         open_for_change(spark, output, folder)
 
 
-def test_a_failed_write_or_check_publishes_no_table(spark, shop):
+def test_neither_a_failed_write_nor_a_staged_one_publishes_a_table(spark, shop):
     folder = shop(books=[{}], reviews=[{}])
     db = open_for_change(spark, folder, folder)
     emptied = Replace(db["books"].limit(0))
-
-    def refuse(candidate):
-        assert candidate["books"].isEmpty()
-        raise Stopped
-
     with pytest.raises(PySparkException):
         db.commit({"books": emptied, "reviews": Replace(db["reviews"].selectExpr("id / (rating - 1) AS id"))})
-    with pytest.raises(Stopped):
-        db.commit({"books": emptied}, verify=refuse)
+    assert db.stage({"books": emptied})["books"].isEmpty()
     assert db["books"].count() == Database(spark, folder)["books"].count() == 1
 
 

@@ -23,7 +23,8 @@ def assert_buyers_are_close(result, exact):
 def test_buyers_of_awkward_rows(spark, shop):
     folder = shop(**awkward_tables(seed=3))
     sql = "select sale_month, genre, count(*) n, count(distinct customer_id) d from {{plans/sold_books}} group by all"
-    exact = {(row["sale_month"], row["genre"]): (row["n"], row["d"]) for row in run_sql(folder, expand(sql)).to_pylist()}
+    rows = run_sql(folder, expand(sql)).to_pylist()
+    exact = {(row["sale_month"], row["genre"]): (row["n"], row["d"]) for row in rows}
     assert_buyers_are_close(estimates.approx_monthly_buyers(spark, folder), exact)
 
 

@@ -79,14 +79,16 @@ def test_exactly_the_accepted_rows_are_appended(spark, small, output, job, table
     db, accepted = Database(spark, output), log.where("outcome = 'accepted'")
     assert not accepted.isEmpty()
     assert_same_rows(db[table].toArrow(), before.union(accepted.select(before.columns)).toArrow())
-    assert rows_of(db[f"{job.__name__}_quarantine"], "row_id", "outcome") == rows_of(log.subtract(accepted), "row_id", "outcome")
+    quarantine = db[f"{job.__name__}_quarantine"]
+    assert rows_of(quarantine, "row_id", "outcome") == rows_of(log.subtract(accepted), "row_id", "outcome")
 
 
 def test_default_points_go_to_new_profiles_only(spark, shop, output):
     feed = [record("customer_profiles", "customer_id,loyalty_points", text) for text in ("1,", "2,", "3,0", "9,")]
     folder = shop(shop_customers=[{}, {}, {}], customer_profiles=[{}], import_rows=feed)
     intake.customer_onboarding(spark, folder, output, default_points=50)
-    assert rows_of(Database(spark, output)["customer_profiles"], "customer_id", "loyalty_points") == [(1, None), (2, 50), (3, 0)]
+    profiles = Database(spark, output)["customer_profiles"]
+    assert rows_of(profiles, "customer_id", "loyalty_points") == [(1, None), (2, 50), (3, 0)]
 
 
 def test_merging_customers_again_changes_only_the_outcome(spark, small, output):
@@ -116,7 +118,8 @@ def test_daily_sales_count_a_line_once_even_after_another_job_stores_it(spark, s
 @pytest.mark.parametrize(("book_ids", "left", "reviewed"), [((1, 2, 3, 4), [2, 3], 3), ((1, 2, 4), [1, 2], 1)])
 def test_purging_moves_reviews_only_if_the_default_book_is_stored(spark, shop, output, book_ids, left, reviewed):
     folder = shop(books=[{"id": n, "stock": 0} for n in book_ids], reviews=[{"book_id": 1}], payments=[{"book_id": 2}])
-    assert_as_stated(cascades.purge_out_of_stock_books(spark, folder, output), cascades.purge_out_of_stock_books, folder)
+    result = cascades.purge_out_of_stock_books(spark, folder, output)
+    assert_as_stated(result, cascades.purge_out_of_stock_books, folder)
     db = Database(spark, output)
     assert rows_of(db["books"], "id") == [(n,) for n in left]
     assert rows_of(db["reviews"], "book_id") == [(reviewed,)]
@@ -136,7 +139,8 @@ def test_refused_deletes_and_moves_are_set_aside_with_reasons(spark, shop, outpu
     assert rows_of(db["reviews"], "book_id") == [(10,)]
     refused_moves = [(2, "blocked"), (4, "id_taken"), (5, "id_contested"), (6, "id_contested")]
     assert rows_of(db["refused_book_moves"], "id", "refusal") == refused_moves
-    assert rows_of(db["refused_book_deletes"], "book_id", "refusal") == [(None, "no_match"), (2, "blocked"), (3, "default_book")]
+    refused_deletes = [(None, "no_match"), (2, "blocked"), (3, "default_book")]
+    assert rows_of(db["refused_book_deletes"], "book_id", "refusal") == refused_deletes
     assert stored.edited_reviews(spark, output).isEmpty()
 
 

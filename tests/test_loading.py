@@ -20,7 +20,8 @@ from tests.support import Stopped, assert_same_rows, rows_of
 def test_every_short_text_of_troublesome_characters_survives(spark, shop, tmp_path):
     characters = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "😀"]
     texts = [None, *("".join(text) for length in range(4) for text in itertools.product(characters, repeat=length))]
-    table = Database(spark, shop(publishers=[dict.fromkeys(PUBLISHERS.column_names, text) for text in texts]))["publishers"]
+    rows = [dict.fromkeys(PUBLISHERS.column_names, text) for text in texts]
+    table = Database(spark, shop(publishers=rows))["publishers"]
     write_delimited(table, str(tmp_path / "files"))
     assert_same_rows(read_delimited(spark, str(tmp_path / "files"), PUBLISHERS).toArrow(), table.toArrow())
 
@@ -69,6 +70,7 @@ def test_setup_resumes_after_a_stop_and_replaces_the_old_database(spark, shop, t
     assert "leftover" not in built
     for spec in STORED_TABLES:
         assert_same_rows(built[spec.name].select(spec.column_names).toArrow(), source[spec.name].toArrow())
-    assert rows_of(built["book_promotions"], "promotion_id") == [(n + 1,) for n in range(source["book_promotions"].count())]
+    numbers = range(1, source["book_promotions"].count() + 1)
+    assert rows_of(built["book_promotions"], "promotion_id") == [(number,) for number in numbers]
     assert not built["audit_offenders"].isEmpty()
     assert spark.table("book_inventory").count() == source["books"].count()

@@ -94,7 +94,8 @@ def test_inactivity(spark, medium, output):
 
 def test_demand(spark, medium, output):
     result = forecast_genre_demand(spark, medium, output)
-    sql = "select genre, order_date::date, sum(quantity)::int from {{plans/sold_books}} where genre is not null group by all"
+    sql = """select genre, order_date::date, sum(quantity)::int from {{plans/sold_books}}
+             where genre is not null group by all"""
     sold = Counter({(genre, day): n for genre, day, n in map(dict.values, run_sql(medium, expand(sql)).to_pylist())})
     rows = rows_of(result)
     genres = sorted({genre for genre, day in sold if day < date(2025, 8, 1)})

@@ -46,7 +46,8 @@ def test_running_aggregates_carry_over_between_segments(spark):
     rng = random.Random(2)
     rows = [(n, rng.choice("aab"), rng.randrange(60), rng.choice([None, rng.randint(-9, 9)])) for n in range(200)]
     frame = literal_table(spark, rows, "n int, key string, time int, value int")
-    result = running(frame, ["key"], F.expr("time div 7"), ["time"], {kind: (kind, "value") for kind in ("sum", "min", "max")})
+    aggregates = {kind: (kind, "value") for kind in ("sum", "min", "max")}
+    result = running(frame, ["key"], F.expr("time div 7"), ["time"], aggregates)
     expected = []
     for n, key, time, _ in rows:
         values = [v for _, k, t, v in rows if k == key and t <= time and v is not None]
@@ -55,7 +56,8 @@ def test_running_aggregates_carry_over_between_segments(spark):
 
 
 def test_a_probe_sees_only_earlier_marks(spark):
-    marks = literal_table(spark, [("a", 1, 10), ("a", 5, 30), ("a", 9, 20), ("b", 0, 99)], "key string, seq int, value int")
+    rows = [("a", 1, 10), ("a", 5, 30), ("a", 9, 20), ("b", 0, 99)]
+    marks = literal_table(spark, rows, "key string, seq int, value int")
     probes = literal_table(spark, [("a", seq) for seq in (1, 2, 5, 6, 40)], "key string, seq int")
     found = highest_before(marks, probes, segment_bits=2)
     assert rows_of(found, "seq", "value") == [(1, None), (2, 10), (5, 10), (6, 30), (40, 30)]
@@ -92,7 +94,8 @@ def test_repeated_pairs_in_baskets_of_all_sizes(spark, block_size):
     rng = random.Random(5)
     baskets = [rng.sample(range(200), rng.choice([1, 2, 3, 3, 8, 40])) for _ in range(60)]
     baskets += [list(range(300, 310))] * 2 + [list(range(400, 410))]
-    members = literal_table(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    members = literal_table(spark, rows, "basket int, item int")
     held = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = sorted((a, b, n, held[a], held[b]) for (a, b), n in pairs.items() if n >= 2)

@@ -101,7 +101,8 @@ def test_the_feed_is_read_and_split_once_for_all_tables(plan_of):
     ids=["attach", "with_children", "running"],
 )
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, operate):
-    rows = spark.range(0, 120_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
+    ids = spark.range(0, 120_000, 1, 16)
+    rows = ids.selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
     with settings(spark, SMALL_CLUSTER):
         result = operate(rows, spark.range(0, 120_000, 2).selectExpr("id AS key"))
         tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]

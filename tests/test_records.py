@@ -50,7 +50,8 @@ def read_by_hand(text, sql_type):
             value = Decimal(text).quantize(Decimal(10) ** -scale, ROUND_HALF_UP)
         return value if abs(value) < 10 ** (precision - scale) else None
     patterns = {"date": "", "timestamp_ntz": "(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?"}
-    if sql_type in patterns and (parts := re.fullmatch("([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + patterns[sql_type], text)):
+    day = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+    if sql_type in patterns and (parts := re.fullmatch(day + patterns[sql_type], text)):
         try:
             value = datetime(*map(int, parts.groups("0")))
         except ValueError:
@@ -92,16 +93,19 @@ def test_damaged_records_of_all_tables(spark, shop):
 
 
 def test_every_odd_spelling_in_every_column(spark, shop):
-    rows = [record(spec.name, name, field) for spec in STORED_TABLES for name in spec.column_names for field in ODD_FIELDS]
+    columns = [(spec.name, name) for spec in STORED_TABLES for name in spec.column_names]
+    rows = [record(table, name, field) for table, name in columns for field in ODD_FIELDS]
     assert_typed_as_by_hand(spark, shop(import_rows=rows))
 
 
 def test_every_short_arrangement_of_quotes_and_commas(spark, shop):
     texts = ["".join(characters) for length in range(8) for characters in itertools.product('",\n', repeat=length)]
     lists = ["name", "name,email", "name,email,phone"]
-    assert_typed_as_by_hand(spark, shop(import_rows=[record("publishers", names, text) for text in texts for names in lists]))
+    rows = [record("publishers", names, text) for text in texts for names in lists]
+    assert_typed_as_by_hand(spark, shop(import_rows=rows))
 
 
 def test_very_long_fields_are_read_whole(spark, shop):
     texts = ['1,1,1,"' + 'a"",' * 300_000 + '"', '"",' * 300_000, '"' + "a" * 1_000_000]
-    assert_typed_as_by_hand(spark, shop(import_rows=[record("book_editions", None, text) for text in texts]), [EDITIONS])
+    rows = [record("book_editions", None, text) for text in texts]
+    assert_typed_as_by_hand(spark, shop(import_rows=rows), [EDITIONS])

@@ -43,7 +43,8 @@ def test_an_order_counts_once_per_payment_unless_asked_otherwise(spark, shop):
         payments=[{"order_id": 1, "payment_amount": 10}, {"order_id": 1, "payment_amount": 15}],
     )
     columns = ("customer_id", "total_orders", "total_spent")
-    assert rows_of(customers.customer_purchase_summary(spark, folder), *columns) == [(1, 2, 25), (2, 1, None), (3, 0, None)]
+    summary = customers.customer_purchase_summary(spark, folder)
+    assert rows_of(summary, *columns) == [(1, 2, 25), (2, 1, None), (3, 0, None)]
     assert rows_of(customers.customer_purchase_summary(spark, folder, distinct_orders=True), *columns)[0] == (1, 1, 25)
 
 
@@ -82,7 +83,8 @@ def test_customers_with_only_large_orders_vanish_and_orphans_need_the_full_join(
     orders = [{"customer_id": 1, "total_amount": Decimal(50)}, {"customer_id": 9, "total_amount": Decimal(5)}]
     folder = shop(shop_customers=[{}, {}], book_orders=orders)
     assert rows_of(customers.small_or_no_orders(spark, folder), "id", "total_amount") == [(2, None)]
-    assert rows_of(customers.customer_order_reconciliation(spark, folder), "id", "total_amount") == [(None, 5), (2, None)]
+    reconciled = customers.customer_order_reconciliation(spark, folder)
+    assert rows_of(reconciled, "id", "total_amount") == [(None, 5), (2, None)]
 
 
 def test_comparing_with_the_customer_column_finds_those_who_never_ordered(spark, small):

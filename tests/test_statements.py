@@ -37,7 +37,8 @@ def test_omitted_columns_take_defaults_and_given_nulls_stay(spark, db):
     book = "SELECT {0} AS id, 'T{0}' AS title, 'A' AS author, 18.995 AS price, 'I{0}' AS isbn, 'P' AS publisher"
     insert(db, "books", spark.sql(book.format(4)))
     insert(db, "books", spark.sql(book.format(5) + ", NULL AS stock"))
-    assert rows_of(db["books"].where("id > 3"), "id", "price", "stock") == [(4, Decimal(19), 20), (5, Decimal(19), None)]
+    added = rows_of(db["books"].where("id > 3"), "id", "price", "stock")
+    assert added == [(4, Decimal(19), 20), (5, Decimal(19), None)]
 
 
 @pytest.mark.parametrize(

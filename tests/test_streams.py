@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from shelfline import Database
 from shelfline.shop import TABLES
 from shelfline.sources import database
-from shelfline.streaming import orders, screening, summaries
+from shelfline.streaming import orders, runner, screening, summaries
 from tests.support import assert_as_stated, rows_of, write_rows
 
 STREAMS = [
@@ -27,7 +27,7 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "streamed"), STREAMS, ids=[job.__name__ for job, _ in STREAMS])
-def test_shuffled_deliveries_with_a_stop_between(spark, small, tmp_path, output, stop_at_commit, monkeypatch, job, streamed):
+def test_shuffled_deliveries_with_stops(spark, small, tmp_path, output, stop_at_commit, monkeypatch, job, streamed):
     # Narrow id ranges, so that these small tables span several buckets.
     monkeypatch.setattr(database, "ID_RANGE_BITS", 7)
     landing = tmp_path / "landing"
@@ -55,7 +55,8 @@ def test_a_lower_id_that_arrives_late_displaces_the_kept_review(spark, shop, out
     screening.stream_duplicate_reviews(spark, folder, output)
     write_rows(Path(folder) / "reviews.parquet" / "late.parquet", "reviews", [{"id": 2}, {"id": 3}])
     assert rows_of(screening.stream_duplicate_reviews(spark, folder, output), "id", "n_duplicates") == [(2, 3)]
-    assert rows_of(Database(spark, output)["repeated_reviews"], "id", "review_text") == [(3, None), (5, "early"), (6, None)]
+    aside = Database(spark, output)["repeated_reviews"]
+    assert rows_of(aside, "id", "review_text") == [(3, None), (5, "early"), (6, None)]
 
 
 def test_a_redelivered_request_for_no_order_is_set_aside_once(spark, shop, output):
@@ -67,6 +68,16 @@ def test_a_redelivered_request_for_no_order_is_set_aside_once(spark, shop, outpu
     assert rows_of(Database(spark, output)["unmatched_status_changes"], "order_id") == [(None,), (9,)]
 
 
+def test_tables_that_grow_by_appending_are_compacted(spark, shop, output, monkeypatch):
+    monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(runner, "APPENDS_PER_COMPACTION", 2)
+    folder = shop(book_orders=[{}], order_details=[{}])
+    for number in (2, 3, 4):
+        write_rows(Path(folder) / "order_details.parquet" / f"{number}.parquet", "order_details", [{"id": number}])
+    assert rows_of(summaries.stream_daily_sales(spark, folder, output), "orders_count", "total_sales") == [(1, 4)]
+    assert len(Database(spark, output).paths("live_daily_sales_orders")) == 2
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError):
         summaries.stream_payment_summary(spark, str(tmp_path), output)
