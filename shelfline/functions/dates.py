@@ -27,6 +27,11 @@ def months_before(as_of: datetime | None, months: int) -> Column:
     return F.timestamp_add("MONTH", F.lit(-months), moment(as_of))
 
 
+def hour_number(column: str) -> Column:
+    """A number that rises by one with every hour."""
+    return F.timestamp_diff("HOUR", moment(datetime.min), column)
+
+
 def day_of(column: str) -> Column:
     """The calendar day of a time."""
     return F.col(column).cast("date")

@@ -55,16 +55,12 @@ def database_setup(spark: SparkSession, files: str, output: str) -> DataFrame:
     """
     db = Database(spark, output)
     folders = {spec.name: f"{files}/{spec.name}" for spec in STORED_TABLES}
-    staging = Database(spark, db.folder / f"builds/{fingerprint(spark, list(folders.values()))}")
-    for generation in parents_first(STORED_TABLES):
-        missing = [spec for spec in generation if spec.name not in staging.progress]
-        if missing:
-            loads = {spec.name: Replace(read_delimited(spark, folders[spec.name], spec)) for spec in missing}
-            staging.commit(loads, dict.fromkeys(loads, "loaded"))
-    add_primary_key(staging, PROMOTIONS.name, PROMOTION_KEY)
-    if "audit_report" not in staging:
-        write_audit(staging, STORED_TABLES)
-    db.adopt(staging)
+    delivery = fingerprint(spark, list(folders.values()))
+    if db.progress.get("build") != f"{db.version}-{delivery}":
+        build = f"{db.version + 1}-{delivery}"
+        staging = Database(spark, db.folder / f"builds/{build}")
+        _finish_build(staging, folders)
+        db.adopt(staging, {"build": build})
     publish_views(spark, db)
     return table_profile(spark, db)
 
@@ -76,6 +72,15 @@ def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_profile(tables, spec) for spec in STORED_TABLES)
 
 
+def _finish_build(staging: Database, folders: dict[str, str]) -> None:
+    for generation in parents_first(STORED_TABLES):
+        if missing := [spec for spec in generation if spec.name not in staging]:
+            staging.commit({s.name: Replace(read_delimited(staging.spark, folders[s.name], s)) for s in missing})
+    add_primary_key(staging, PROMOTIONS.name, PROMOTION_KEY)
+    if "audit_report" not in staging:
+        write_audit(staging, STORED_TABLES)
+
+
 def _profile(tables: Tables, spec: TableSpec) -> DataFrame:
     rows, columns, orphaned = tables[spec.name], tables[spec.name].columns, ["false"]
     # Counted before the joins, so that they carry the foreign keys and one number instead of the row.

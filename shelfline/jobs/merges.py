@@ -97,23 +97,27 @@ def apply_book_updates(spark: SparkSession, source: str, output: str | None = No
 
 
 def refresh_daily_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the table ``daily_sales`` current with the order lines that arrive in the import feed.
+    """Keep the table ``daily_sales`` current as order lines arrive.
 
-    The first run builds it from the stored lines. Every run then adds the sound incoming lines of
-    stored orders that it doesn't count yet, each on its order's day, and marks those days ``refreshed``.
+    The first run builds it from the stored lines, as does any run after they have been rewritten. Every
+    run then adds the lines of stored orders that it doesn't count yet, sound import rows and appended
+    lines alike. Each goes to its order's day, which is marked as ``refreshed``.
     """
     db = open_for_change(spark, source, output)
-    if "daily_sales" not in db.progress:
+    folders = db.paths("order_details")
+    if "daily_sales" not in db.progress or not set(db.progress["daily_sales"]) <= set(folders):
         summary = daily_sales_summary(spark, db).withColumn("refreshed", F.lit(False))
         no_lines = db["order_details"].select("id", "order_id").limit(0)
-        db.commit({"daily_sales": Replace(summary), "daily_sales_log": Replace(no_lines)}, {"daily_sales": db.version})
-    # Lines stored since the summary was built came through the feed, and are counted from there.
-    built_from = db.at(db.progress["daily_sales"])["order_details"]
-    counted = built_from.select("id", "order_id").union(db["daily_sales_log"])
+        db.commit({"daily_sales": Replace(summary), "daily_sales_log": Replace(no_lines)}, {"daily_sales": folders})
+    built_from = db.progress["daily_sales"]
+    read = spark.read.schema(ORDER_LINES.ddl).parquet
+    counted = read(*built_from).select("id", "order_id").union(db["daily_sales_log"])
+    appended = read(*[folder for folder in folders if folder not in built_from])
 
     with Scratch(spark) as scratch:
-        sound = records_for(db["import_rows"], ORDER_LINES).where(is_sound())
-        candidates = first_per_key(sound.select("row_id", "id", "order_id", "subtotal"), ["id"], ["row_id"])
+        # An appended line has a null row_id, which puts it ahead of any import row with its id.
+        arrived = union_all([appended, records_for(db["import_rows"], ORDER_LINES).where(is_sound())])
+        candidates = first_per_key(arrived.select("row_id", "id", "order_id", "subtotal"), ["id"], ["row_id"])
         lines = scratch.table(candidates.join(counted, "id", "left_anti"))
         sales = scratch.table(sales_per_order(lines, db["book_orders"]))
         db.commit(

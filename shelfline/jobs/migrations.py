@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.fields import read_as
 from shelfline.operators.constraints import latecomers, refuse_any
 from shelfline.operators.frames import union_all
 from shelfline.operators.numbering import number_as_stored
@@ -92,6 +93,19 @@ def migrate_books(spark: SparkSession, source: str, output: str | None = None, i
         return _split(db, "short_books", judged, Replace).select("id", "title", "price", "outcome")
 
 
+def migrate_account_dates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Add the date ``account_created_on`` to the customers, read from the free text that records it.
+
+    The text may be year-month-day or day/month/year. It stays as it is, and where it is neither the date
+    is null. Returns every customer's id with both.
+    """
+    db = open_for_change(spark, source, output)
+    year_first = r"regexp_replace(account_creation_date, r'\A *([0-9]+)/([0-9]+)/([0-9]+) *\z', '$3-$2-$1')"
+    customers = db["shop_customers"].withColumn("account_created_on", F.expr(read_as(year_first, "date")))
+    db.commit({"shop_customers": Replace(customers)})
+    return db["shop_customers"].select("id", "account_creation_date", "account_created_on")
+
+
 def _split(db: Database, table: str, judged: DataFrame, set_aside: type[Append | Replace]) -> DataFrame:
     """Publish the migrated rows as ``table`` and set the others aside; return both, read back."""
     migrated, aside = F.col("outcome") == "migrated", f"unmigrated_{table}"

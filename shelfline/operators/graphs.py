@@ -12,12 +12,15 @@ from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach
 from shelfline.sources.scratch import Scratch
 
+# The jumps of a pass share one shuffle of the links and one write. Three make a link four times as long.
+JUMPS_PER_PASS = 3
+
 
 def follow_chains(links: DataFrame, until: Scratch | None = None) -> DataFrame:
     """Follow ``node → target`` links, one per node, to the first target that has no link.
 
     Returns ``node``, that ``target``, the ``hops`` taken, and ``looped``. A walk that never ends has
-    null ``target`` and ``hops``. Every pass doubles the distance that a link spans. The result can be
+    null ``target`` and ``hops``. Every pass multiplies the distance that a link spans. The result can be
     read for as long as ``until`` lasts, or for good.
     """
     with Scratch(links.sparkSession) as scratch:
@@ -25,7 +28,7 @@ def follow_chains(links: DataFrame, until: Scratch | None = None) -> DataFrame:
         walks, walking = scratch.counted_table(first_hops, "NOT ended")
         while walking:
             before = walking
-            walks, walking = scratch.counted_table(_double(walks), "NOT ended")
+            walks, walking = scratch.counted_table(_extend(walks), "NOT ended")
             # An unfinished chain has a node at every distance from its end, so each pass ends some
             # walk on it. When none ends, only loops and the ways into them are left.
             if walking == before:
@@ -35,17 +38,17 @@ def follow_chains(links: DataFrame, until: Scratch | None = None) -> DataFrame:
         )
 
 
-def _double(walks: DataFrame) -> DataFrame:
+def _extend(walks: DataFrame) -> DataFrame:
     onward = walks.selectExpr("node AS target", "target AS next_target", "hops AS next_hops", "ended AS next_ended")
-    extended = walks.where("NOT ended").join(onward, "target", "left")
-    return walks.where("ended").unionByName(
-        extended.selectExpr(
+    extended = walks.where("NOT ended")
+    for _ in range(JUMPS_PER_PASS):
+        extended = extended.join(onward, "target", "left").selectExpr(
             "node",
             "coalesce(next_target, target) AS target",
             "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
-    )
+    return walks.where("ended").unionByName(extended)
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ def approx_most_ordered_books(
         open_tables(spark, source)["order_details"]
         .groupBy(_lane())
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(book_id, {counters}) AS sketch"))
+        # Unlike a global aggregate, a constant group gives no row, and so no empty sketch, without lines.
         .groupBy(F.lit("all").alias("lines"))
         .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
     )

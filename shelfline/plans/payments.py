@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.dates import moment
 from shelfline.functions.text import caseless_key
 from shelfline.operators.joins import childless
+from shelfline.shop import REPORTING_TIME
 from shelfline.sources.database import Source, Tables, open_tables
 
 
@@ -82,3 +86,26 @@ def order_payment_reconciliation(spark: SparkSession, source: Source) -> DataFra
                     ELSE 'settled' END AS payment_state""",
         )
     )
+
+
+def receivables_aging(spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME) -> DataFrame:
+    """What each customer still owes, split by the age of the order in whole days, for chasing payment.
+
+    Cancelled and returned orders are owed nothing for, and overpaying one order doesn't settle another.
+    The customer needn't be stored.
+    """
+    owing = (
+        orders_with_payments(open_tables(spark, source))
+        .where("status IS NULL OR status NOT IN ('Cancelled', 'Returned')")
+        .where(F.col("order_date") <= moment(as_of))
+        .withColumn("owed", F.col("total_amount") - F.zeroifnull("paid_total"))
+        .where("owed > 0")
+    )
+    age = F.timestamp_diff("DAY", "order_date", moment(as_of))
+    bands = {"owed_under_30": age < 30, "owed_30_to_89": age.between(30, 89), "owed_90_or_more": age >= 90}
+    totals = {name: F.sum(F.when(within, F.col("owed")).otherwise(0)) for name, within in bands.items()}
+    return owing.groupBy("customer_id").agg(
+        F.count("*").alias("n_orders"),
+        F.min("order_date").alias("oldest_order_date"),
+        *[total.cast("decimal(38,0)").alias(name) for name, total in totals.items()],
+    )

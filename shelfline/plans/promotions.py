@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.dates import hour_number
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.running import running
@@ -54,7 +55,7 @@ def promotion_conversion(spark: SparkSession, source: Source, days: int = 30) ->
     onwards = running(
         materialize(union_all([bounds, sales])),
         pair,
-        segment=F.expr("timestampdiff(HOUR, time, TIMESTAMP_NTZ '0001-01-01')"),
+        segment=-hour_number("time"),
         order_by=[F.desc("time")],
         aggregates={"later_units": ("sum", "units"), "later_revenue": ("sum", "revenue"), "next": ("min", "sale")},
     )

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import day_of, days_before, month_of
+from shelfline.functions.dates import day_of, days_before, hour_number, month_of
 from shelfline.functions.numbers import truncated_mean
 from shelfline.operators.baskets import repeated_pairs
+from shelfline.operators.running import running
 from shelfline.plans.catalogue import books_by_id
 from shelfline.plans.payments import orders_by_id
-from shelfline.shop import REPORTING_TIME
+from shelfline.shop import RATING_CHECK, REPORTING_TIME
 from shelfline.sources.database import Source, Tables, open_tables
 from shelfline.sources.scratch import materialize
 
@@ -159,3 +160,49 @@ def books_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     n_baskets = members.agg(F.count_distinct("basket")).scalar()
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
     return repeated_pairs(members).withColumn("lift", lift).withColumnsRenamed({"item_a": "book_a", "item_b": "book_b"})
+
+
+def backordered_lines(spark: SparkSession, source: Source, status: str = "Pending") -> DataFrame:
+    """Hand each book's stock to the orders in ``status``, oldest first, and list the lines left ``short``.
+
+    Lines for no copies and books with unknown stock are left out. Negative stock serves nobody.
+    """
+    tables = open_tables(spark, source)
+    waiting = tables["book_orders"].where(F.col("status") == status).selectExpr("id AS order_id", "order_date")
+    lines = materialize(
+        tables["order_details"]
+        .where("quantity > 0")
+        .selectExpr("id AS line_id", "order_id", "book_id", "quantity")
+        .join(waiting, "order_id")
+        .join(books_by_id(tables, "stock").dropna(), "book_id")
+    )
+    queue = ["order_date", "line_id"]
+    queued = running(lines, ["book_id"], hour_number("order_date"), queue, {"due": ("sum", "quantity")})
+    return queued.where("due > stock").selectExpr(
+        "line_id", "order_id", "order_date", "book_id", "quantity", "least(quantity, due - stock) AS short"
+    )
+
+
+def verified_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    """Each reviewed book's mean rating from customers who ordered it, beside that from those who didn't.
+
+    Ratings off the scale are left out. A wide gap between the two means hints at planted reviews.
+    """
+    tables, pair = open_tables(spark, source), ["customer_id", "book_id"]
+    ratings = (
+        tables["reviews"]
+        .where(RATING_CHECK.condition)
+        .groupBy(pair)
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    )
+    purchases = sold_lines(tables).select(pair).distinct().withColumn("bought", F.lit(True))
+    return (
+        ratings.join(purchases, pair, "left")
+        .groupBy("book_id")
+        .agg(
+            F.expr("sum(IF(bought, n, 0)) AS n_verified"),
+            F.expr("sum(IF(bought, total, NULL)) / sum(IF(bought, n, NULL)) AS verified_mean"),
+            F.expr("sum(IF(bought, 0, n)) AS n_unverified"),
+            F.expr("sum(IF(bought, NULL, total)) / sum(IF(bought, NULL, n)) AS unverified_mean"),
+        )
+    )

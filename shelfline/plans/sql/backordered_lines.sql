@@ -1,0 +1,7 @@
+with queue as (
+    select order_details.id as line_id, order_id, order_date, book_id, quantity,
+        stock - sum(quantity) over (partition by book_id order by order_date, line_id) + quantity as left_over
+    from order_details, book_orders, books
+    where order_id = book_orders.id and book_id = books.id and status = 'Pending' and quantity > 0
+)
+select * exclude (left_over), (quantity - greatest(left_over, 0))::bigint as short from queue where left_over < quantity

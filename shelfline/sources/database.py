@@ -158,13 +158,13 @@ class Database:
         """Make what ``stage`` returned the next version."""
         self._add_version({**staged._state, "progress": {**staged.progress, **(progress or {})}})
 
-    def adopt(self, other: Database) -> None:
+    def adopt(self, other: Database, progress: Mapping[str, object]) -> None:
         """Publish the tables written to ``other`` in place of everything here, without copying."""
         tables = {
             name: {**table, "folders": [path.removeprefix(self.folder / "") for path in other.paths(name)]}
             for name, table in other._state["tables"].items()
         }
-        self._add_version({"base": None, "tables": tables, "progress": {}})
+        self._add_version({"base": None, "tables": tables, "progress": dict(progress)})
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped runs wrote.

@@ -18,7 +18,8 @@ _TIMES = [edge + timedelta(days=days, seconds=seconds) for edge in _EDGES for da
 _TEXTS = ["", " ", "a", "A", "a ", " a", 'say "hi", twice', "line\r\nbreak", "\\", "é😀", "x" * 10 + "  ", "y" * 256]
 _VALUES = {
     "genre": ["Romance", "romance", "Romance ", "Fiction", "Dystopian", ""],
-    "status": ["Delivered", "Delivered ", "Pending", ""],
+    "status": ["Delivered", "Delivered ", "Pending", "Pending", "Cancelled", ""],
+    "account_creation_date": ["2024-2-29", " 2023-01-05 ", "1/2/2022", "31/02/2022", "1/2/22", "1/2/2022\n", "soon"],
     "payment_method": ["Cash", "Cash", "CASH", "Cash ", " Cash", "Gift Card", "Chèque", ""],
     "email": ["a@x.test", " A@X.test ", "é@x.test", "É@x.test", "none", *[f"{n}@x.test" for n in range(30)]],
     "phone": ["+1 (2)", "12", "012", "n/a", "٣", *map(str, range(100, 130))],

@@ -13,7 +13,8 @@ from shelfline.operators.running import running
 from shelfline.plans import catalogue, customers, payments, sales
 from shelfline.plans.views import DATED_VIEWS, VIEWS
 from shelfline.quality import incoming, stored
-from tests.support import settings
+from shelfline.sources.colocation import colocated_by_order
+from tests.support import assert_as_stated, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The defaults for splitting hot partitions, scaled down from hundreds of megabytes to these tests' rows.
@@ -82,6 +83,12 @@ def test_daily_sales_read_two_columns_of_each_table(plan_of):
     }
 
 
+def test_colocated_orders_lines_and_payments_join_without_a_shuffle(spark, small, plan_of):
+    tables, report = colocated_by_order(spark, small, buckets=4), payments.order_payment_reconciliation
+    assert "Exchange" not in plan_of(lambda spark, _: report(spark, tables))
+    assert_as_stated(report(spark, tables), report, small)
+
+
 def test_bestsellers_are_cut_to_the_top_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of(sales.bestsellers_by_genre)
 
