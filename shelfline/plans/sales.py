@@ -162,24 +162,25 @@ def books_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     return repeated_pairs(members).withColumn("lift", lift).withColumnsRenamed({"item_a": "book_a", "item_b": "book_b"})
 
 
-def backordered_lines(spark: SparkSession, source: Source, status: str = "Pending") -> DataFrame:
-    """Hand each book's stock to the orders in ``status``, oldest first, and list the lines left ``short``.
+def backorders(spark: SparkSession, source: Source, status: str = "Pending") -> DataFrame:
+    """Hand each book's stock to the orders in ``status``, oldest first, and list those left ``short`` of it.
 
     Lines for no copies and books with unknown stock are left out. Negative stock serves nobody.
     """
     tables = open_tables(spark, source)
     waiting = tables["book_orders"].where(F.col("status") == status).selectExpr("id AS order_id", "order_date")
-    lines = materialize(
+    wanted = materialize(
         tables["order_details"]
         .where("quantity > 0")
-        .selectExpr("id AS line_id", "order_id", "book_id", "quantity")
+        .groupBy("order_id", "book_id")
+        .agg(F.sum("quantity").alias("copies"))
         .join(waiting, "order_id")
         .join(books_by_id(tables, "stock").dropna(), "book_id")
     )
-    queue = ["order_date", "line_id"]
-    queued = running(lines, ["book_id"], hour_number("order_date"), queue, {"due": ("sum", "quantity")})
+    queue = ["order_date", "order_id"]
+    queued = running(wanted, ["book_id"], hour_number("order_date"), queue, {"due": ("sum", "copies")})
     return queued.where("due > stock").selectExpr(
-        "line_id", "order_id", "order_date", "book_id", "quantity", "least(quantity, due - stock) AS short"
+        "order_id", "order_date", "book_id", "copies", "least(copies, due - stock) AS short"
     )
 
 

@@ -69,7 +69,7 @@ def gather_facts(script: Script, tables: Tables, scratch: Scratch) -> Facts:
     own_fault = f"coalesce(fault, IF({method.broken}, '{method.name}', NULL))"
     spoilt = scratch.table(script.records.selectExpr("seq", f"{own_fault} AS reason").dropna().distinct())
     # Such faults outrank any that the state could add, so these inserts need no further look.
-    sound = script.records.join(spoilt, "seq", "left_anti")
+    sound = attach(script.records, spoilt, ["seq"], "left_anti")
     requests = script.requests.selectExpr("*", f"{_TARGET} AS key")
     lookups, wants = scratch.tables([_lookups(sound, requests), _wants(sound, requests)])
     faults, placements, claims, reviews = scratch.tables(

@@ -112,14 +112,17 @@ def _failures(facts: Facts, history: History, barred: DataFrame, scratch: Scratc
         "seq", "IF(role = 'target', 'no_match', role) AS reason"
     )
     reviews = scratch.table(_review_lives(facts, history))
-    claims = _with_death(facts.claims.join(barred, "seq", "left_anti"), history)
-    held_until = highest_before(
-        _review_claims(reviews.join(barred, "seq", "left_anti")).union(claims.select("key", "seq", "died")),
-        facts.wants.unionByName(_review_wants(reviews)),
+    claims = (
+        _with_death(facts.claims.join(barred, "seq", "left_anti"), history)
+        .select("key", "seq", "died")
+        .union(_review_claims(reviews.join(barred, "seq", "left_anti")))
+        .groupBy("key", "seq")
+        .agg(F.max("died").alias("held_until"))
     )
+    wants = highest_before(claims, facts.wants.unionByName(_review_wants(reviews)))
     rank = F.array_position(F.lit(list(REASONS)), F.col("reason"))
     return (
-        union_all([facts.faults, wrong_slots, held_until.where("value > seq").select("seq", "reason")])
+        union_all([facts.faults, wrong_slots, wants.where("held_until > seq").select("seq", "reason")])
         .groupBy("seq")
         .agg(
             F.element_at(F.lit(list(REASONS)), F.min(rank).cast("int")).alias("reason"),
@@ -139,8 +142,8 @@ def _review_lives(facts: Facts, history: History) -> DataFrame:
 
 def _review_claims(reviews: DataFrame) -> DataFrame:
     """A review claims its customer and book; once that book is deleted, its customer and the default book."""
-    own = reviews.selectExpr(f"{_pair('book')} AS key", "since AS seq", "died AS value")
-    return own.union(reviews.where("book_died < died").selectExpr(_pair("'default'"), "book_died", "died")).distinct()
+    own = reviews.selectExpr(f"{_pair('book')} AS key", "since AS seq", "died")
+    return own.union(reviews.where("book_died < died").selectExpr(_pair("'default'"), "book_died", "died"))
 
 
 def _review_wants(reviews: DataFrame) -> DataFrame:

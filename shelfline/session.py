@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A sketch per month and genre fits in memory. By default Spark sorts its input after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The passes of an iterative job generate the same classes again, more than the default 100 of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state per book outgrows the heap on a large catalogue.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

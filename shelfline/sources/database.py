@@ -13,7 +13,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.session import run_concurrently
-from shelfline.shop import TABLES
+from shelfline.shop import STORED_TABLES, TABLES
 from shelfline.sources.files import Folder
 from shelfline.sources.scratch import new_folder
 
@@ -71,55 +71,52 @@ class Buckets:
 Write = Replace | Append | Buckets
 
 
+@dataclass(frozen=True)
+class _Table:
+    """What a version records about a table. Folders inside the database are relative, others are URIs."""
+
+    folders: list[str] = field(default_factory=list)
+    columns: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
+
+
 class Database:
     """The tables of one version of a folder, by name: ``Database(spark, path)["books"]``.
 
-    Tables that were never written here come from ``base``, another such folder that is only read.
-    ``version`` opens an earlier state instead of the latest.
+    Tables that the folder lacks come from ``base``, another such folder that is only read, and that
+    later versions remember. ``version`` opens an earlier state instead of the latest. ``progress`` holds
+    the markers that jobs have committed with their rows, to know where to resume.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, base: str | None = None, version: int | None = None
-    ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None, version: int | None = None) -> None:
+        self.spark, self.folder = spark, Folder(spark, folder)
         self.version = self._latest_version() if version is None else version
-        self._state = {"base": None, "tables": {}, "progress": {}}
-        if self.version:
-            self._state = json.loads(self.folder.read_text(_version_file(self.version)))
-        if base is not None and (uri := Folder(spark, base).uri) != self.folder.uri:
-            self._state["base"] = uri
-        self._base = Database(spark, self._state["base"]) if self._state["base"] else None
-        self._layers = [self.folder.uri, *(self._base._layers if self._base else [])]
-        if self.folder.uri in self._layers[1:]:
-            raise ValueError(f"{base} is itself laid over {folder}")
+        saved = json.loads(self.folder.read_text(_version_file(self.version))) if self.version else {}
+        self.progress: dict[str, object] = saved.get("progress", {})
+        self._written = {name: _Table(**table) for name, table in saved.get("tables", {}).items()}
+        self._base = Database(spark, saved["base"]) if saved.get("base") else None
+        if base is not None:
+            self._lay_over(Database(spark, base))
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._table(name)
-        return self._read(table["folders"], table["columns"])
+        return self._read(table.folders, table.columns)
 
     def __contains__(self, name: str) -> bool:
-        if name in self._state["tables"]:
-            return True
-        return name in self._base if self._base else name in TABLES and self.folder.exists(f"{name}.parquet")
-
-    @property
-    def progress(self) -> Mapping[str, object]:
-        """Markers that jobs have committed with their rows, to know where to resume."""
-        return self._state["progress"]
+        return self._holds(name) or (self._base is not None and name in self._base)
 
     def at(self, version: int) -> Database:
         """This database as it was in an earlier version; 0 is the state before any commit."""
-        return Database(self.spark, self.folder.uri, self._state["base"], version)
+        return Database(self.spark, self.folder.uri, None if version else self._base_uri, version)
 
     def paths(self, name: str) -> list[str]:
         """Where the table's Parquet files lie."""
-        return [self._resolve(folder) for folder in self._table(name)["folders"]]
+        return [self._resolve(folder) for folder in self._table(name).folders]
 
     def with_notes(self, name: str) -> DataFrame:
         """The table with the notes of the last job that wrote it."""
         table = self._table(name)
-        return self._read(table["folders"], table["columns"] | table["notes"])
+        return self._read(table.folders, table.columns | table.notes)
 
     def buckets_of(self, name: str, id_column: str, ids: DataFrame) -> Buckets:
         """The buckets that the ``id_column`` values of ``ids`` fall in.
@@ -127,18 +124,17 @@ class Database:
         A table that isn't stored in buckets yet is returned whole, and is bucketed when committed.
         """
         table = self._table(name)
-        folders = table["folders"]
-        if all("/_bucket=" in folder for folder in folders):
-            touched = {str(row[0]) for row in ids.select(_bucket(id_column)).distinct().collect()}
+        folders = table.folders
+        if folders and all("/_bucket=" in folder for folder in folders):
+            touched = {str(bucket) for (bucket,) in ids.select(_bucket(id_column)).distinct().collect()}
             folders = [folder for folder in folders if folder.rpartition("=")[2] in touched]
-        return Buckets(self._read(folders, table["columns"]), id_column, folders)
+        return Buckets(self._read(folders, table.columns), id_column, folders)
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Unless it exists, let ``name`` read as an empty table."""
         if name not in self:
-            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            columns = {field.name: field.dataType.simpleString() for field in fields}
-            self._state["tables"][name] = {"folders": [], "columns": columns, "notes": {}}
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._written[name] = _Table(columns={column.name: column.dataType.simpleString() for column in columns})
 
     def commit(self, writes: Mapping[str, Write], progress: Mapping[str, object] | None = None) -> None:
         """Write to several tables and publish them as one new version."""
@@ -149,22 +145,23 @@ class Database:
 
         Nobody else sees it until it is passed to ``publish``.
         """
-        written = run_concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
+        tables = run_concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
         staged = copy.copy(self)
-        staged._state = {**self._state, "tables": self._state["tables"] | dict(zip(writes, written))}
+        staged._written = self._written | dict(zip(writes, tables))
         return staged
 
     def publish(self, staged: Database, progress: Mapping[str, object] | None = None) -> None:
         """Make what ``stage`` returned the next version."""
-        self._add_version({**staged._state, "progress": {**staged.progress, **(progress or {})}})
+        self._add_version(staged._written, {**self.progress, **(progress or {})}, self._base_uri)
 
     def adopt(self, other: Database, progress: Mapping[str, object]) -> None:
-        """Publish the tables written to ``other`` in place of everything here, without copying."""
+        """Publish the tables written to ``other`` in place of those written here, without copying."""
         tables = {
-            name: {**table, "folders": [path.removeprefix(self.folder / "") for path in other.paths(name)]}
-            for name, table in other._state["tables"].items()
+            name: replace(table, folders=[path.removeprefix(self.folder / "") for path in other.paths(name)])
+            for name, table in other._written.items()
         }
-        self._add_version({"base": None, "tables": tables, "progress": dict(progress)})
+        self._add_version(tables, dict(progress), base=None)
+        self._base = None
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped runs wrote.
@@ -172,20 +169,36 @@ class Database:
         Nothing here deletes them. They can go once no reader, and no database laid over this one, needs an
         older version.
         """
-        tables = self._state["tables"].values()
-        used = {folder.partition("/_bucket=")[0] for table in tables for folder in table["folders"]}
-        written = [*self.folder.matching("tables/*/*"), *self.folder.matching("builds/*/tables/*/*")]
-        return [self.folder / folder for folder in written if folder not in used]
-
-    def _table(self, name: str) -> dict:
-        if name in self._state["tables"]:
-            return self._state["tables"][name]
-        if self._base:
-            return {**self._base._table(name), "folders": self._base.paths(name)}
+        used = {folder.partition("/_bucket=")[0] for table in self._written.values() for folder in table.folders}
+        present = [*self.folder.matching("tables/*/*"), *self.folder.matching("builds/*/tables/*/*")]
+        return [self.folder / folder for folder in present if folder not in used]
+
+    @property
+    def _base_uri(self) -> str | None:
+        return self._base.folder.uri if self._base else None
+
+    def _lay_over(self, base: Database) -> None:
+        if base.folder.uri in (self.folder.uri, self._base_uri):
+            return
+        if self._base and any(spec.name in self._base and not self._holds(spec.name) for spec in STORED_TABLES):
+            raise ValueError(f"{self.folder.uri} takes tables from {self._base_uri}, not from {base.folder.uri}")
+        layer = base
+        while layer := layer._base:
+            if layer.folder.uri == self.folder.uri:
+                raise ValueError(f"{base.folder.uri} is itself laid over {self.folder.uri}")
+        self._base = base
+
+    def _holds(self, name: str) -> bool:
+        return name in self._written or (name in TABLES and self.folder.exists(f"{name}.parquet"))
+
+    def _table(self, name: str) -> _Table:
+        if name in self._written:
+            return self._written[name]
+        if self._base and not self._holds(name):
+            return replace(self._base._table(name), folders=self._base.paths(name))
         if name not in TABLES:
             raise KeyError(f"no table {name!r} in {self.folder.uri}")
-        columns = {column.name: column.type for column in TABLES[name].columns}
-        return {"folders": [f"{name}.parquet"], "columns": columns, "notes": {}}
+        return _Table([f"{name}.parquet"], {column.name: column.type for column in TABLES[name].columns})
 
     def _resolve(self, folder: str) -> str:
         return folder if ":" in folder else self.folder / folder
@@ -194,31 +207,31 @@ class Database:
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
-    def _write(self, name: str, write: Write) -> dict:
+    def _write(self, name: str, write: Write) -> _Table:
         """Write one table's new files and return its entry for the next version."""
         columns = dict(write.rows.dtypes)
         notes = {note: columns.pop(note) for note in write.notes}
-        old = self._table(name) if name in self else {"folders": [], "columns": {}, "notes": {}}
+        old = self._table(name) if name in self else _Table()
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         if isinstance(write, Buckets):
-            kept = sorted(set(old["folders"]) - set(write.folders))
-            return {"folders": kept + self._write_buckets(folder, write), "columns": columns, "notes": notes}
+            kept = sorted(set(old.folders) - set(write.folders))
+            return _Table(kept + self._write_buckets(folder, write), columns)
         write.rows.write.parquet(self.folder / folder)
         if isinstance(write, Replace):
-            return {"folders": [folder], "columns": columns, "notes": notes}
-        added = {column: sql_type for column, sql_type in columns.items() if column not in old["columns"]}
-        return {"folders": [*old["folders"], folder], "columns": old["columns"] | added, "notes": old["notes"] | notes}
+            return _Table([folder], columns, notes)
+        added = {column: sql_type for column, sql_type in columns.items() if column not in old.columns}
+        return _Table([*old.folders, folder], old.columns | added, old.notes | notes)
 
     def _write_buckets(self, folder: str, write: Buckets) -> list[str]:
         # Rebalancing gives each bucket few files, yet splits a large bucket over many tasks.
         rows = write.rows.withColumn("_bucket", _bucket(write.id_column)).hint("rebalance", "_bucket")
         rows.write.parquet(self.folder / folder, partitionBy="_bucket")
-        files = self.spark.read.schema(rows.schema).parquet(self.folder / folder).inputFiles()
-        return sorted({f"{folder}/{file.split('/')[-2]}" for file in files})
+        return self.folder.matching(f"{folder}/_bucket=*")
 
-    def _add_version(self, state: dict) -> None:
-        self.folder.create_text(_version_file(self.version + 1), json.dumps(state, indent=1))
-        self._state, self.version = state, self.version + 1
+    def _add_version(self, tables: dict[str, _Table], progress: dict[str, object], base: str | None) -> None:
+        saved = {"base": base, "progress": progress, "tables": {name: asdict(table) for name, table in tables.items()}}
+        self.folder.create_text(_version_file(self.version + 1), json.dumps(saved, indent=1))
+        self._written, self.progress, self.version = tables, progress, self.version + 1
         _log.info("published version %d of %s", self.version, self.folder.uri)
 
     def _latest_version(self) -> int:
@@ -244,8 +257,9 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 def open_for_change(spark: SparkSession, source: str, output: str | None) -> Database:
     """The database that a job changes: ``output`` laid over ``source``.
 
-    Pass the same folder twice to change it in place. Without ``output``, the change goes to a new
-    folder in the cluster's shared one, which makes the run a trial.
+    Pass the same folder twice to change it in place. If ``output`` holds the stored tables, ``source``
+    need only hold the feeds. Without ``output``, the change goes to a new folder in the cluster's shared
+    one, which makes the run a trial.
     """
     return Database(spark, output or new_folder(spark, "database"), base=source)
 

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 
 from shelfline import Database
 from shelfline.jobs.migrations import add_column, compact
+from shelfline.shop import STORED_TABLES
 from shelfline.sources.database import ID_RANGE_BITS, Append, Replace, open_for_change
 from shelfline.sources.scratch import Scratch, shared_folder
-from tests.support import rows_of
+from tests.support import rows_of, write_shop
 
 
 def test_an_output_lays_changes_over_its_source(spark, shop, output):
@@ -30,6 +31,18 @@ def test_an_output_lays_changes_over_its_source(spark, shop, output):
         open_for_change(spark, output, folder)
 
 
+def test_feeds_may_come_from_another_folder_each_time_but_stored_tables_may_not(spark, shop, tmp_path, output):
+    folder, other = shop(books=[{}]), write_shop(tmp_path / "other", change_requests=[{}])
+    db = open_for_change(spark, folder, output)
+    db.commit({"books": Replace(db["books"])})
+    with pytest.raises(ValueError, match="takes tables from"):
+        open_for_change(spark, other, output)
+
+    db.commit({spec.name: Replace(db[spec.name]) for spec in STORED_TABLES})
+    fed = open_for_change(spark, other, output)
+    assert fed["books"].count() == fed["change_requests"].count() == 1
+
+
 def test_neither_a_failed_write_nor_a_staged_one_publishes_a_table(spark, shop):
     folder = shop(books=[{}], reviews=[{}])
     db = open_for_change(spark, folder, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfline.cli import TASKS
@@ -19,6 +21,15 @@ def folder(request, tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected tasks, started a few at a time: on small tables each leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(TASKS[name], spark, folder) for name in STATED if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_is_as_stated(spark, folder, name):
-    assert_as_stated(TASKS[name](spark, folder), TASKS[name], folder)
+def test_result_is_as_stated(results, folder, name):
+    assert_as_stated(results[name].result(), TASKS[name], folder)
