@@ -30,8 +30,8 @@ from shelfline.sources.feeds import by_table, rows_for
 from shelfline.sources.scratch import Scratch
 
 ROW_TOKEN = "concat('row:', row_id)"
-DEPARTURES = "op IN ('delete_book', 'rekey_book')"
-DELETES = "op IN ('delete_book', 'delete_review')"
+MOVE_TOKEN = "concat('move:', seq)"
+_DEPARTURES = "op IN ('delete_book', 'rekey_book')"
 
 
 def slot(table: str, *values: object) -> str:
@@ -39,10 +39,12 @@ def slot(table: str, *values: object) -> str:
     return f"""concat('{table}:', {", ',', ".join(map(str, values))})"""
 
 
+# The slot that a request is about: null if it names none, and empty if its op is unknown.
 _TARGET = f"""CASE WHEN op IN ('update_book', 'delete_book', 'rekey_book') THEN {slot("books", "book_id")}
                    WHEN op IN ('update_review', 'delete_review') THEN {slot("reviews", "review_id")}
                    WHEN op = 'update_order' THEN {slot("book_orders", "order_id")}
                    ELSE '' END"""
+_ROLE = "CASE WHEN op = 'rekey_book' THEN 'moved' WHEN op LIKE 'delete%' THEN 'deleted' ELSE 'updated' END"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ class Facts:
     faults: DataFrame
     """``reason``: why the statement fails whatever the state."""
     lookups: DataFrame
-    """``key``, ``role``: a slot that must be empty (``primary_key``) or filled (``foreign_key``, ``target``)."""
+    """``key``, ``role``: a slot that must be empty (``primary_key``) or filled: by a parent
+    (``foreign_key``), or by the row to be ``updated``, ``deleted`` or ``moved``."""
     placements: DataFrame
     """``key``, ``token``: what the statement leaves in a slot; null empties it."""
     wants: DataFrame
@@ -70,7 +73,7 @@ def gather_facts(script: Script, tables: Tables, scratch: Scratch) -> Facts:
     spoilt = scratch.table(script.records.selectExpr("seq", f"{own_fault} AS reason").dropna().distinct())
     # Such faults outrank any that the state could add, so these inserts need no further look.
     sound = attach(script.records, spoilt, ["seq"], "left_anti")
-    requests = script.requests.selectExpr("*", f"{_TARGET} AS key")
+    requests = script.requests.selectExpr("*", f"{_TARGET} AS key", f"{_ROLE} AS role")
     lookups, wants = scratch.tables([_lookups(sound, requests), _wants(sound, requests)])
     faults, placements, claims, reviews = scratch.tables(
         [
@@ -91,7 +94,7 @@ def _faults(sound: DataFrame, requests: DataFrame) -> DataFrame:
                              WHEN key IS NULL THEN 'no_match'
                              WHEN op = 'update_review' THEN 'immutable'
                              WHEN op = 'rekey_book' AND new_book_id IS NULL THEN 'not_null'
-                             WHEN {DEPARTURES} AND book_id = {DEFAULT_BOOK} THEN 'default_book' END"""
+                             WHEN {_DEPARTURES} AND book_id = {DEFAULT_BOOK} THEN 'default_book' END"""
     repeated = repeated_values(_per_record(sound, keys, "reason"), ["seq", "key", "reason"]).select("seq", "reason")
     return repeated.distinct().union(requests.selectExpr("seq", f"{request_fault} AS reason").dropna())
 
@@ -103,7 +106,7 @@ def _lookups(sound: DataFrame, requests: DataFrame) -> DataFrame:
 
     of_requests = requests.where("key <> ''").selectExpr(
         "seq",
-        f"""stack(3, key, 'target',
+        f"""stack(3, key, role,
                      IF(op = 'rekey_book', {slot("books", "new_book_id")}, NULL), 'primary_key',
                      IF(op = 'delete_book', {slot("books", DEFAULT_BOOK)}, NULL), 'foreign_key') AS (key, role)""",
     )
@@ -122,7 +125,7 @@ def _placements(sound: DataFrame, requests: DataFrame, tables: Tables, lookups:
         [
             _asked_for(stored, lookups).selectExpr("0L AS seq", "key", "key AS token"),
             _per_record(sound, own_slot, "token"),
-            requests.where(f"key IS NOT NULL AND ({DEPARTURES} OR {DELETES})").select("seq", "key"),
+            requests.where("key <> '' AND role <> 'updated'").select("seq", "key"),
             moves.selectExpr("seq", f"{slot('books', 'new_book_id')} AS key", "concat('move:', seq) AS token"),
         ]
     )
@@ -132,7 +135,7 @@ def _wants(sound: DataFrame, requests: DataFrame) -> DataFrame:
     def unique_values(spec: TableSpec) -> list[tuple[str, str]]:
         return [(_claim(spec, rule.columns), "'unique'") for rule in spec.unique]
 
-    unheld = requests.where(DEPARTURES).selectExpr("seq", f"{_hold('book_id')} AS key", "'blocked' AS reason").dropna()
+    unheld = requests.where(_DEPARTURES).selectExpr("seq", f"{_hold('book_id')} AS key", "'blocked' AS reason").dropna()
     return _per_record(sound, unique_values, "reason").distinct().union(unheld)
 
 

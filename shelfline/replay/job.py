@@ -60,7 +60,7 @@ def replay_change_script(
 
 def _replay(db: Database, script: Script) -> None:
     with Scratch(db.spark) as scratch:
-        failures, history = settle(script, gather_facts(script, db, scratch), scratch)
+        failures, history = settle(gather_facts(script, db, scratch), scratch)
         log = script.statements.join(failures, "seq", "left").selectExpr(
             "* EXCEPT (reason)",
             "IF(reason IS NULL, 'committed', IF(reason = 'no_match', reason, 'rolled_back')) AS outcome",
@@ -94,14 +94,14 @@ def _table_writes(
 
 def _book_fates(requests: DataFrame, history: History) -> DataFrame:
     """What the requests do in all to each ``book``, under whichever ids it had."""
-    targets = history.found.where("role = 'target' AND key LIKE 'books:%'").selectExpr("seq", "token AS book")
+    targets = history.found.where("role IN ('updated', 'deleted', 'moved') AND key LIKE 'books:%'")
     effects = [
         "max_by(price, seq) FILTER (WHERE op = 'update_book' AND price IS NOT NULL) AS new_price",
         "sum(stock_delta) FILTER (WHERE op = 'update_book') AS stock_delta",
         "max_by(new_book_id, seq) FILTER (WHERE op = 'rekey_book') AS new_id",
         "bool_or(op = 'delete_book') AS deleted",
     ]
-    return requests.join(targets, "seq").groupBy("book").agg(*map(F.expr, effects))
+    return requests.join(targets, "seq").groupBy(F.col("token").alias("book")).agg(*map(F.expr, effects))
 
 
 def _books(stored: DataFrame, records: DataFrame, fates: DataFrame) -> DataFrame:

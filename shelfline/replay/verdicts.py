@@ -21,8 +21,7 @@ from shelfline.operators.frames import first_per_key, union_all
 from shelfline.operators.graphs import follow_chains
 from shelfline.operators.joins import attach
 from shelfline.operators.running import highest_before
-from shelfline.replay.facts import DELETES, Facts, slot
-from shelfline.replay.script import Script
+from shelfline.replay.facts import MOVE_TOKEN, Facts, slot
 from shelfline.shop import DEFAULT_BOOK
 from shelfline.sources.scratch import Scratch
 
@@ -52,29 +51,40 @@ class History:
     """The course of a script under an assumption about which statements go through."""
 
     found: DataFrame
-    """Each lookup with the ``token`` of the row that it finds, null if none."""
-    hosts: DataFrame
-    """For reviews of the slot ``key`` written at ``seq``: their ``book``, and ``since`` when it is theirs."""
-    deaths: DataFrame
-    """The ``token`` of each deleted row, and the statement at which it ``died``."""
+    """Each lookup with the ``token`` of the row that it finds, null if none, and whether it is ``barred``."""
+    first_books: DataFrame
+    """The ``token`` of the first book in each slot ``key``, and the ``seq`` at which it came."""
 
+    @property
+    def deaths(self) -> DataFrame:
+        """The ``token`` of each deleted row, and the statement at which it ``died``."""
+        deletes = self.found.where("role = 'deleted' AND token IS NOT NULL AND barred IS NOT TRUE")
+        return deletes.selectExpr("token", "seq AS died")
 
-def settle(script: Script, facts: Facts, scratch: Scratch) -> tuple[DataFrame, History]:
+    @property
+    def hosts(self) -> DataFrame:
+        """For reviews of the slot ``key`` written at ``seq``: their ``book``, and ``since`` when it is theirs.
+
+        A stored review belongs to the first book in its slot, which for an orphan is one that comes later.
+        """
+        parents = self.found.where("role = 'foreign_key' AND key LIKE 'books:%' AND token IS NOT NULL")
+        of_stored = self.first_books.selectExpr("0L AS seq", "key", "token AS book", "seq AS since")
+        return of_stored.union(parents.selectExpr("seq", "key", "token AS book", "seq AS since"))
+
+
+def settle(facts: Facts, scratch: Scratch) -> tuple[DataFrame, History]:
     """The ``seq`` and ``reason`` of the statements that change nothing, and the history without them."""
-    assumed = facts.faults.where("reason <> 'no_match'").selectExpr("seq", "true AS barred").distinct()
-    rekeyings = script.requests.where("op = 'rekey_book'").select("seq")
+    assumed = scratch.table(facts.faults.where("reason <> 'no_match'").selectExpr("seq", "true AS barred").distinct())
     while True:
-        history = _trace(script, facts, assumed, scratch)
+        history = _trace(facts, assumed, scratch)
         failures = scratch.table(_failures(facts, history, assumed.where("barred"), scratch))
-        idle_moves = failures.where("NOT barred").join(rekeyings, "seq", "left_semi")
-        previous, assumed = assumed, failures.where("barred").union(idle_moves).select("seq", "barred")
+        previous, assumed = assumed, failures.where("barred OR idle_move").select("seq", "barred")
         if previous.union(assumed).groupBy("seq", "barred").count().where("count = 1").isEmpty():
             return failures.select("seq", "reason"), history
 
 
-def _trace(script: Script, facts: Facts, assumed: DataFrame, scratch: Scratch) -> History:
+def _trace(facts: Facts, assumed: DataFrame, scratch: Scratch) -> History:
     """The history in which the ``assumed`` statements are ``barred`` or else expected to move nothing."""
-    barred = assumed.where("barred")
     placed = facts.placements.join(assumed, "seq", "left").where("barred IS NOT TRUE")
     # A move that is expected to carry nothing mustn't hide the row that was in the slot before it.
     marks = placed.selectExpr(
@@ -83,33 +93,24 @@ def _trace(script: Script, facts: Facts, assumed: DataFrame, scratch: Scratch) -
         "struct(seq, token) AS latest",
         "IF(barred IS NULL OR token IS NULL, struct(seq, token), NULL) AS firm",
     )
-    placed = placed.drop("barred")
-    occupants = highest_before(marks, facts.lookups)
-    seen = scratch.table(occupants.selectExpr("seq", "key", "role", "coalesce(firm.token, latest.token) AS token"))
+    occupants = highest_before(marks, facts.lookups).withColumn("token", F.coalesce("firm.token", "latest.token"))
+    seen = scratch.table(occupants.select("seq", "key", "role", "token").join(assumed, "seq", "left"))
 
-    moves = placed.where("token LIKE 'move:%'").selectExpr("seq", "token AS node")
-    carried = seen.where("role = 'target'").selectExpr("seq", "coalesce(token, '') AS target")
-    origins = follow_chains(moves.join(carried, "seq"), scratch).selectExpr("node AS token", "target AS origin")
+    moves = seen.where("role = 'moved'").selectExpr(f"{MOVE_TOKEN} AS node", "coalesce(token, '') AS target")
+    origins = follow_chains(moves, scratch).selectExpr("node AS token", "target AS origin")
 
     def resolved(rows: DataFrame) -> DataFrame:
         joined = rows.join(origins, "token", "left")
         return joined.withColumn("token", F.expr("nullif(coalesce(origin, token), '')")).drop("origin")
 
-    # A stored review belongs to the first book in its slot, which for an orphan is one that comes later.
-    first_books = first_per_key(resolved(placed.where("key LIKE 'books:%'")).dropna(), ["key"], ["seq"])
-    found, first_books = scratch.tables([resolved(seen), first_books])
-    hosts = first_books.selectExpr("0L AS seq", "key", "token AS book", "seq AS since").union(
-        found.where("role = 'foreign_key' AND key LIKE 'books:%'").dropna().select("seq", "key", "token", "seq")
-    )
-    deletes = script.requests.where(DELETES).select("seq").join(barred, "seq", "left_anti")
-    deaths = found.where("role = 'target'").dropna().join(deletes, "seq").selectExpr("token", "seq AS died")
-    return History(found, hosts, deaths)
+    arrivals = resolved(placed.drop("barred").where("key LIKE 'books:%'")).dropna()
+    return History(*scratch.tables([resolved(seen), first_per_key(arrivals, ["key"], ["seq"])]))
 
 
 def _failures(facts: Facts, history: History, barred: DataFrame, scratch: Scratch) -> DataFrame:
     """Each failing statement's first ``reason``, and whether it is ``barred`` by more than a missed target."""
     wrong_slots = history.found.where("(role = 'primary_key') = (token IS NOT NULL)").selectExpr(
-        "seq", "IF(role = 'target', 'no_match', role) AS reason"
+        "seq", "IF(role IN ('primary_key', 'foreign_key'), role, 'no_match') AS reason", "role = 'moved' AS idle_move"
     )
     reviews = scratch.table(_review_lives(facts, history))
     claims = (
@@ -127,6 +128,7 @@ def _failures(facts: Facts, history: History, barred: DataFrame, scratch: Scratc
         .agg(
             F.element_at(F.lit(list(REASONS)), F.min(rank).cast("int")).alias("reason"),
             F.bool_or(F.col("reason") != "no_match").alias("barred"),
+            F.bool_or("idle_move").alias("idle_move"),
         )
     )
 
