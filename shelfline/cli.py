@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs import analyses, cascades, intake, loading, merges, migrations, statements
 from shelfline.models import demand, inactivity, ratings, recommendations
-from shelfline.plans import catalogue, customers, estimates, payments, promotions, requests, sales, tables, views
+from shelfline.plans import catalogue, customers, estimates, payments, promotions, rekeying, sales, tables, views
 from shelfline.quality import incoming, stored
 from shelfline.replay import job as replay
 from shelfline.session import build_session
@@ -22,7 +22,7 @@ from shelfline.sources.database import Database
 from shelfline.streaming import orders, screening, summaries
 
 _MODULES = (
-    *(catalogue, customers, sales, payments, promotions, estimates, requests, tables, views),
+    *(catalogue, customers, sales, payments, promotions, estimates, rekeying, tables, views),
     *(incoming, stored),
     *(loading, migrations, intake, merges, cascades, statements, analyses, replay),
     *(summaries, orders, screening),
@@ -53,13 +53,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, _pairs(arguments.conf))
     return arguments.action(spark, arguments) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfline", description="Reports, changes and checks for a book shop's tables.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports and jobs that `run` takes.")
 
@@ -96,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report or job by name."""
     task = TASKS[arguments.task]
-    given = dict(setting.partition("=")[::2] for setting in arguments.set)
+    given = _pairs(arguments.set)
     if arguments.output:
         given["output"] = arguments.output
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(task).parameters.items())[2:]}
@@ -163,6 +164,10 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (setting.partition("=") for setting in settings)}
+
+
 def _time(text: str) -> datetime | None:
     return None if text == "now" else datetime.fromisoformat(text)
 

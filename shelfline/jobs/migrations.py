@@ -9,7 +9,7 @@ from shelfline.functions.fields import read_as
 from shelfline.operators.constraints import latecomers, refuse_any
 from shelfline.operators.frames import union_all
 from shelfline.operators.numbering import number_as_stored
-from shelfline.shop import BOOKS, PROMOTION_KEY, REVIEWS
+from shelfline.shop import BOOKS, PROMOTION_KEY, REVIEWS, TABLES
 from shelfline.sources.database import Append, Database, Replace, open_for_change
 from shelfline.sources.feeds import first_broken_rule
 from shelfline.sources.scratch import Scratch
@@ -26,8 +26,12 @@ def add_column(db: Database, table: str, name: str, sql_type: str) -> None:
 
 
 def compact(db: Database, table: str) -> None:
-    """Rewrite a table that has been appended to many times as one folder of evenly sized files."""
-    db.commit({table: Replace(db[table].hint("rebalance"))})
+    """Rewrite a table as one folder of evenly sized files.
+
+    A stored table is sorted by its primary key, so that a lookup by key skips nearly all of them.
+    """
+    key = TABLES[table].primary_key if table in TABLES else ()
+    db.commit({table: Replace(db[table].orderBy(*key) if key else db[table].hint("rebalance"))})
 
 
 def backfill_primary_key(

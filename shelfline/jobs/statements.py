@@ -6,7 +6,7 @@ and columns that a statement touches are checked, so old faults elsewhere don't
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.jobs.admission import new_rows
 from shelfline.jobs.cascades import book_deletion
 from shelfline.operators.changes import conform, expression, updated, without
-from shelfline.operators.constraints import ConstraintViolation, refuse_any, violations
+from shelfline.operators.constraints import ConstraintViolation, refuse_any, repeated_values, violations
 from shelfline.operators.referential import blocking_rows, judge_book_deletes, redirected
 from shelfline.operators.stock import less_ordered
 from shelfline.shop import (
@@ -56,24 +56,18 @@ def update(db: Database, table: str, condition: str | Column, assignments: Mappi
 
     Reviews can't be updated. A primary key can change only while nothing but reviews refers to it.
     """
-    spec = with_business_rules(TABLES[table])
-    if spec.immutable:
-        raise ConstraintViolation(f"rows of {table} can't be updated")
-    stored = db[table]
-    matching = stored.where(expression(condition))
-    if rules := [rule for rule in spec.rules if assignments.keys() & rule.columns]:
-        found = violations(updated(matching, "true", assignments), rules, without(stored, condition), db)
-        refuse_any(found, f"rows would break the rules of {table}")
-    writes = {table: Replace(updated(stored, condition, assignments))}
+    _update(db, table, db[table], condition, assignments)
 
-    if children_of(table) and assignments.keys() & spec.primary_key:
-        (key,) = spec.primary_key
-        rekeyed = updated(matching.withColumn("_old", F.col(key)), "true", assignments).where(f"_old <> {key}")
-        moves = rekeyed.select("_old", key).toDF("id", "new_id")
-        _refuse_if_blocked(db, table, moves)
-        if table == BOOKS.name:
-            writes["reviews"] = Replace(redirected(db["reviews"], "book_id", moves), notes=["old_book_id"])
-    db.commit(writes)
+
+def update_from(db: Database, table: str, source: DataFrame, keys: Sequence[str]) -> None:
+    """Copy the other columns of ``source`` into the rows that are equal in ``keys``, under the same rules.
+
+    A source with two rows for one key is refused as ambiguous. A null key matches nothing.
+    """
+    refuse_any(repeated_values(source, keys, nulls_distinct=True), "the source is ambiguous")
+    assignments = {name: f"_new_{name}" for name in source.columns if name not in keys}
+    values = source.withColumnsRenamed(assignments).withColumn("_matched", F.lit(True))
+    _update(db, table, db[table].join(values, list(keys), "left"), "_matched", assignments)
 
 
 def delete(db: Database, table: str, condition: str | Column) -> None:
@@ -119,5 +113,30 @@ def preview_delete(
     return without(open_tables(spark, source)[table], condition)
 
 
+def _update(
+    db: Database, table: str, rows: DataFrame, condition: str | Column, assignments: Mapping[str, str | Column]
+) -> None:
+    """``rows`` are the table's, with any further columns that the condition and assignments need."""
+    spec, columns = with_business_rules(TABLES[table]), db[table].columns
+    if spec.immutable:
+        raise ConstraintViolation(f"rows of {table} can't be updated")
+    if unknown := sorted(assignments.keys() - columns):
+        raise ValueError(f"{table} has no column {', '.join(unknown)}")
+    matching = rows.where(expression(condition))
+    if rules := [rule for rule in spec.rules if assignments.keys() & rule.columns]:
+        changed = updated(matching, "true", assignments).select(columns)
+        refuse_any(violations(changed, rules, without(rows, condition), db), f"rows would break the rules of {table}")
+    writes = {table: Replace(updated(rows, condition, assignments).select(columns))}
+
+    if children_of(table) and assignments.keys() & spec.primary_key:
+        (key,) = spec.primary_key
+        rekeyed = updated(matching.withColumn("_old", F.col(key)), "true", assignments).where(f"_old <> {key}")
+        moves = rekeyed.select("_old", key).toDF("id", "new_id")
+        _refuse_if_blocked(db, table, moves)
+        if table == BOOKS.name:
+            writes["reviews"] = Replace(redirected(db["reviews"], "book_id", moves), notes=["old_book_id"])
+    db.commit(writes)
+
+
 def _refuse_if_blocked(db: Database, table: str, ids: DataFrame) -> None:
     refuse_any(blocking_rows(db, table).join(ids, "id", "left_semi"), f"rows of {table} are still referred to")

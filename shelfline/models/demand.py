@@ -7,6 +7,7 @@ throughout: one trade order for hundreds of copies doesn't move them, and they m
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def _fit_season(daily: DataFrame) -> Column:
     season = F.lit(1.0)
     for period, n_periods in ((F.dayofweek("sale_date"), 7), (F.month("sale_date"), 12)):
         medians = dict(daily.where("units > 0").groupBy(period).agg(F.median(F.col("units") / season)).collect())
-        typical = sum(medians.values()) / len(medians) if medians else 1.0
+        typical = fmean(medians.values()) if medians else 1.0
         factors = [medians.get(number, typical) / typical for number in range(1, n_periods + 1)]
         season = season * F.element_at(F.lit(factors), period)
     return season

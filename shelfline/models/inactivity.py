@@ -83,7 +83,9 @@ def _fit(examples: DataFrame) -> Column:
     labelled = examples.selectExpr("double(became_inactive) AS label", *_FEATURES)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(vectors)
-    margin = sum((F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients)), model.intercept)
+    # Rounded, so that the order in which tasks finished leaves no trace in the risks.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    margin = sum((F.col(name) * weight for name, weight in zip(_FEATURES, weights)), intercept)
     return 1 / (1 + F.exp(-margin))
 
 

@@ -48,7 +48,7 @@ def predict_ratings(
         for _ in range(passes):
             books = scratch.table(_fit_offsets(residuals, "book_id", customers, shrinkage))
             customers = scratch.table(_fit_offsets(residuals, "customer_id", books, shrinkage))
-        estimate = mean + F.zeroifnull("book_offset") + F.zeroifnull("customer_offset")
+        estimate = F.round(mean + F.zeroifnull("book_offset") + F.zeroifnull("customer_offset"), 6)
         predictions = (
             reviews.where(is_later)
             .join(books.toDF("book_id", "book_offset"), "book_id", "left")

@@ -101,7 +101,8 @@ def _fit_prior(tastes: DataFrame, extents: DataFrame) -> tuple[float, float]:
     lowest, highest = _PRIOR_RANGE
     if same_genre is None or same_genre <= squares / total**2:
         return highest, total or 1
-    return min(max((1 - same_genre) / (same_genre - squares / total**2), lowest), highest), total
+    weight = (1 - same_genre) / (same_genre - squares / total**2)
+    return round(min(max(weight, lowest), highest), 4), total
 
 
 def _stretches(tastes: DataFrame, extents: DataFrame, top: int) -> DataFrame:

@@ -28,44 +28,51 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     items = materialize(
         sized.groupBy("item").agg(F.count("*").alias("n"), F.max(F.struct("size", "basket")).alias("largest"))
     )
-    kept = members.join(items, "item").where("basket <> largest.basket").select("basket", "item")
-    met = _meetings(kept, block_size).groupBy("item_a", "item_b").agg(F.count("*").alias("n_met"))
-
-    described = met.join(items.toDF("item_a", "n_a", "largest_a"), "item_a").join(
-        items.toDF("item_b", "n_b", "largest_b"), "item_b"
-    )
-    # Only the smaller of the two largest baskets can hold both items. One of them is known to be in it.
-    doubtful = described.selectExpr(
-        "* EXCEPT (largest_a, largest_b)",
-        "least(largest_a, largest_b).basket AS basket",
-        "IF(largest_a < largest_b, item_b, item_a) AS item",
+    kept = members.join(items, "item").where("basket <> largest.basket").select("basket", "item", "largest")
+    # Only the smaller of the two largest baskets can hold both items, and one of them is known to be in it.
+    met = (
+        _meetings(kept, block_size)
+        .selectExpr("lower.item AS known", "lower.basket", "higher.item")
+        .groupBy("known", "basket", "item")
+        .agg(F.count("*").alias("n_met"))
     )
-    settled = doubtful.join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
-    return settled.selectExpr("item_a", "item_b", "n_met + coalesce(found, 0) AS n_both", "n_a", "n_b").where(
-        "n_both >= 2"
+    return (
+        met.join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
+        .withColumn("n_both", F.col("n_met") + F.zeroifnull("found"))
+        .where("n_both >= 2")
+        .selectExpr("least(known, item) AS item_a", "greatest(known, item) AS item_b", "n_both")
+        .join(items.selectExpr("item AS item_a", "n AS n_a"), "item_a")
+        .join(items.selectExpr("item AS item_b", "n AS n_b"), "item_b")
+        .select("item_a", "item_b", "n_both", "n_a", "n_b")
     )
 
 
 def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """One row each time two items meet. Baskets are cut into blocks of about ``block_size`` items,
-    and pairs of blocks are spread over the cluster, so no row or task holds a large basket."""
+    """One row each time two items meet: the one with the ``lower`` largest basket, and the ``higher``.
+
+    Baskets are cut into blocks of about ``block_size`` items, and pairs of blocks are spread over the
+    cluster, so no row or task holds a large basket.
+    """
     splits = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")).where("n_blocks > 1")
     blocks = materialize(
         attach(members, splits, ["basket"])
         .selectExpr("*", "pmod(xxhash64(item), coalesce(n_blocks, 1)) AS block")
         .groupBy("basket", "n_blocks", "block")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list(F.struct("largest.size", "largest.basket", "item")).alias("items"))
         .where("n_blocks IS NOT NULL OR size(items) > 1")
     )
     within = blocks.selectExpr("items", "posexplode(items) AS (position, item)").selectExpr(
         "item", "explode(slice(items, position + 2, size(items))) AS partner"
     )
     split = blocks.where("n_blocks IS NOT NULL")
+    # A pair of blocks is small to shuffle and large once expanded, so the number of tasks is fixed here.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         split.where("block > 0")
-        .selectExpr("basket", "items", "explode(sequence(0, block - 1)) AS block")
+        .selectExpr("basket", "items", "block AS own_block", "explode(sequence(0, block - 1)) AS block")
         .join(split.selectExpr("basket", "block", "items AS partners"), ["basket", "block"])
+        .repartition(tasks, "basket", "own_block", "block")
         .selectExpr("partners", "explode(items) AS item")
         .selectExpr("item", "explode(partners) AS partner")
     )
-    return within.unionByName(across).selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b")
+    return within.unionByName(across).selectExpr("least(item, partner) AS lower", "greatest(item, partner) AS higher")

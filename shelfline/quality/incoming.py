@@ -24,21 +24,25 @@ def apply_defaults(spark: SparkSession, source: Source) -> DataFrame:
 
     Only an omitted column takes its default. One that is listed with an empty field stays null.
     """
-    cells = _cells(spark, source, lambda column: column.default is not None, final_value="bigint({0.name})")
+    feed = open_tables(spark, source)["import_rows"]
+    cells = _cells(feed, lambda column: column.default is not None, final_value="bigint({0.name})")
     return cells.selectExpr("row_id", "table_name", "column_name", "omitted AS defaulted", "final_value")
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Each required column that a readable record leaves null, and whether it was omitted or empty."""
-    cells = _cells(spark, source, lambda column: column.required, missing="{0.name} IS NULL")
+    feed = open_tables(spark, source)["import_rows"]
+    cells = _cells(feed, lambda column: column.required, missing="{0.name} IS NULL")
     return cells.where("fault IS NOT NULL AND missing").select("row_id", "table_name", "column_name", "omitted")
 
 
 def check_length(spark: SparkSession, source: Source) -> DataFrame:
     """Each text of a readable record with more code points than its column allows, trailing spaces aside."""
-    cells = _cells(
-        spark, source, lambda column: column.width is not None, width="{0.width}", text_length="length(rtrim({0.name}))"
-    )
+    widths = {spec: [column.width for column in spec.columns if column.width] for spec in STORED_TABLES}
+    narrowest = by_table({spec: str(min(declared)) for spec, declared in widths.items() if declared})
+    # A record that would fit its table's narrowest column as a whole needn't be parsed.
+    feed = open_tables(spark, source)["import_rows"].where(f"octet_length(csv_text) > {narrowest}")
+    cells = _cells(feed, lambda column: bool(column.width), width="{0.width}", text_length="length(rtrim({0.name}))")
     too_long = cells.where("fault IS NOT NULL AND text_length > width")
     return too_long.select("row_id", "table_name", "column_name", "width", "text_length")
 
@@ -155,7 +159,7 @@ def _verdicts(records: DataFrame, report: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "n_unreadable + n_unsound + n_conflicts + n_orphans = 0 AS accepted")
 
 
-def _cells(spark: SparkSession, source: Source, wanted: Callable[[ColumnSpec], bool], **facts: str) -> DataFrame:
+def _cells(import_rows: DataFrame, wanted: Callable[[ColumnSpec], bool], **facts: str) -> DataFrame:
     """One row per readable record and ``wanted`` column of its table, from one pass over the feed.
 
     Adds ``column_name``, ``omitted`` and the ``facts``: SQL templates that are filled with the column.
@@ -168,7 +172,7 @@ def _cells(spark: SparkSession, source: Source, wanted: Callable[[ColumnSpec], b
     specs = [spec for spec in STORED_TABLES if any(map(wanted, spec.columns))]
     cells = by_table({spec: f"array({', '.join(map(cell, filter(wanted, spec.columns)))})" for spec in specs})
     return (
-        records_for(open_tables(spark, source)["import_rows"], *specs)
+        records_for(import_rows, *specs)
         .where(is_readable())
         .selectExpr("row_id", "table_name", "listed", "fault", f"inline({cells})")
         .selectExpr("*", "NOT array_contains(listed, column_name) AS omitted")

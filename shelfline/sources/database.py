@@ -223,8 +223,8 @@ class Database:
         return _Table([*old.folders, folder], old.columns | added, old.notes | notes)
 
     def _write_buckets(self, folder: str, write: Buckets) -> list[str]:
-        # Rebalancing gives each bucket few files, yet splits a large bucket over many tasks.
-        rows = write.rows.withColumn("_bucket", _bucket(write.id_column)).hint("rebalance", "_bucket")
+        # Sorting gives each bucket few files, yet spreads a large bucket over many tasks.
+        rows = write.rows.withColumn("_bucket", _bucket(write.id_column)).orderBy("_bucket", write.id_column)
         rows.write.parquet(self.folder / folder, partitionBy="_bucket")
         return self.folder.matching(f"{folder}/_bucket=*")
 

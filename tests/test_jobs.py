@@ -200,6 +200,28 @@ def test_the_audit_finds_broken_keys_and_required_columns(spark, shop, output):
     assert json.loads(offender["row"]).items() >= {"id": 1, "address": None}.items()
 
 
+def test_jobs_in_sequence_break_no_rule_that_held_before(spark, small, output):
+    def faults(folder):
+        report = stored.integrity_audit(spark, folder).where("rule_name <> 'duplicate_review'")
+        return {row[:3]: row[3] for row in rows_of(report)}
+
+    jobs = [
+        intake.customer_onboarding,
+        intake.apply_orders_to_stock,
+        intake.insert_rows,
+        intake.review_intake,
+        cascades.on_update_cascade,
+        merges.apply_book_updates,
+        cascades.purge_out_of_stock_books,
+    ]
+    for job in jobs:
+        job(spark, small, output)
+    # Moving reviews to the default book may give a customer several of it, which is allowed.
+    before, after = faults(small), faults(output)
+    assert Database(spark, output).version == len(jobs)
+    assert all(after[rule] <= before[rule] for rule in before)
+
+
 def test_analyses_finish_missing_results_and_refuse_other_data(spark, shop, output, monkeypatch):
     folder = shop(books=[{"genre": "Dystopian"}], shop_customers=[{}])
     with monkeypatch.context() as stopped_early:

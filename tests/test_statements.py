@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shelfline import Database
-from shelfline.jobs.statements import delete, insert, update
+from shelfline.jobs.statements import delete, insert, update, update_from
 from shelfline.operators.constraints import ConstraintViolation
 from tests.support import rows_of
 
@@ -87,6 +87,15 @@ def test_refused_updates(db, table, condition, assignments, complaint):
     assert db.version == 0
 
 
+def test_update_from_a_source_keeps_unmatched_rows_and_refuses_ambiguity(spark, db):
+    update_from(db, "books", spark.sql("VALUES (1, 7), (2, NULL), (9, 1), (NULL, 1) AS t (id, stock)"), ["id"])
+    assert rows_of(db["books"], "id", "stock") == [(1, 7), (2, None), (3, 5)]
+    with pytest.raises(ConstraintViolation, match="ambiguous"):
+        update_from(db, "books", spark.sql("VALUES (1, 7), (1, 7) AS t (id, stock)"), ["id"])
+    with pytest.raises(ConstraintViolation, match="unique"):
+        update_from(db, "books", spark.sql("VALUES (1, '2') AS t (id, isbn)"), ["id"])
+
+
 def test_reviews_follow_a_book_that_is_re_keyed_and_then_deleted(db):
     update(db, "books", "id = 1", {"id": "id + 10", "stock": "0"})
     assert rows_of(db["reviews"], "book_id") == [(11,)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,6 +80,30 @@ def test_tables_that_grow_by_appending_are_compacted(spark, shop, output, monkey
     assert len(Database(spark, output).paths("live_daily_sales_orders")) == 2
 
 
+def test_with_an_interval_the_job_follows_new_files_until_it_is_stopped(spark, shop, output):
+    folder = shop(payments=[{"payment_amount": 5}])
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while Database(spark, output).version < version:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(summaries.stream_payment_summary, spark, folder, output, interval="200 milliseconds")
+        try:
+            wait_for_version(1)
+            hidden = Path(folder) / "payments.parquet" / "_arriving"
+            write_rows(hidden, "payments", [{"id": 2, "payment_amount": -2}])
+            hidden.rename(hidden.with_name("second.parquet"))
+            wait_for_version(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result(), "number_of_payments", "total_amount") == [(2, 3)]
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError):
         summaries.stream_payment_summary(spark, str(tmp_path), output)
