@@ -10,12 +10,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import moment, months_before
 from shelfline.models.results import publish
+from shelfline.operators.frames import literal_table
 from shelfline.sources.database import open_for_change
 from shelfline.sources.scratch import Scratch
 
@@ -28,7 +30,6 @@ _FEATURES = {
     "missed_orders": "ln(1 + quiet_days * n_orders / (known_days - quiet_days + 30))",
 }
 _RECENT_DAYS = 180
-_RISK_STEPS = 10_000
 
 
 def predict_inactive_customers(
@@ -90,13 +91,8 @@ def _fit(examples: DataFrame) -> Column:
 
 
 def _score(predictions: DataFrame) -> DataFrame:
-    """Risks are counted in fixed steps, so the window covers at most ``_RISK_STEPS`` + 1 rows."""
-    steps = predictions.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
-        F.expr("count_if(became_inactive) AS inactive"), F.expr("count_if(NOT became_inactive) AS active")
-    )
-    outranked = F.sum("active").over(Window.orderBy("step")) - F.col("active") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
-        "sum(inactive) AS n_inactive",
-        "sum(active) AS n_active",
-        "try_divide(sum(inactive * outranked), double(sum(inactive)) * sum(active)) AS area_under_roc",
-    )
+    inactive, active = predictions.selectExpr("count_if(became_inactive)", "count_if(NOT became_inactive)").first()
+    labelled = predictions.selectExpr("risk", "double(became_inactive) AS label")
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled) if inactive and active else None
+    schema = "n_inactive bigint, n_active bigint, area_under_roc double"
+    return literal_table(predictions.sparkSession, [(inactive, active, area)], schema)

@@ -126,7 +126,7 @@ def _placements(sound: DataFrame, requests: DataFrame, tables: Tables, lookups:
             _asked_for(stored, lookups).selectExpr("0L AS seq", "key", "key AS token"),
             _per_record(sound, own_slot, "token"),
             requests.where("key <> '' AND role <> 'updated'").select("seq", "key"),
-            moves.selectExpr("seq", f"{slot('books', 'new_book_id')} AS key", "concat('move:', seq) AS token"),
+            moves.selectExpr("seq", f"{slot('books', 'new_book_id')} AS key", f"{MOVE_TOKEN} AS token"),
         ]
     )
 
@@ -161,8 +161,9 @@ def _reviews(sound: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _claim(spec: TableSpec, columns: Sequence[str]) -> str:
-    """JSON keeps null apart from any text."""
-    return f"concat('{spec.name}.{'.'.join(columns)}', to_json(array({', '.join(columns)})))"
+    """SQL for the key of one text or of several numbers. A null adds nothing, not even the ``=``."""
+    parts = ", ".join(f"string({column})" for column in columns)
+    return f"concat_ws('=', '{spec.name}.{'.'.join(columns)}', {parts})"
 
 
 def _hold(column: str) -> str:

@@ -121,13 +121,14 @@ class Database:
     def buckets_of(self, name: str, id_column: str, ids: DataFrame) -> Buckets:
         """The buckets that the ``id_column`` values of ``ids`` fall in.
 
-        A table that isn't stored in buckets yet is returned whole, and is bucketed when committed.
+        Rows that aren't stored in buckets yet come along, and are put into theirs when committed.
         """
         table = self._table(name)
-        folders = table.folders
-        if folders and all("/_bucket=" in folder for folder in folders):
-            touched = {str(bucket) for (bucket,) in ids.select(_bucket(id_column)).distinct().collect()}
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in touched]
+        folders = [folder for folder in table.folders if "/_bucket=" not in folder]
+        if bucketed := [folder for folder in table.folders if folder not in folders]:
+            wanted = ids.select(id_column).union(self._read(folders, table.columns).select(id_column))
+            touched = {str(bucket) for (bucket,) in wanted.select(_bucket(id_column)).distinct().collect()}
+            folders += [folder for folder in bucketed if folder.rpartition("=")[2] in touched]
         return Buckets(self._read(folders, table.columns), id_column, folders)
 
     def declare(self, name: str, schema: StructType | str) -> None:

@@ -1,7 +1,7 @@
 """The two feeds: text rows waiting to be inserted, and requests to update or delete.
 
 Both may deliver a row again, identical in all columns. ``distinct`` merges such copies on the map
-side, so a row that is redelivered without end costs no shuffle.
+side, so each task shuffles a row once however often it was delivered.
 """
 
 from __future__ import annotations

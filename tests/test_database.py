@@ -80,6 +80,9 @@ def test_only_the_touched_buckets_are_rewritten(spark, output):
     assert rows_of(db["t"]) == [(0,), (2 * width,), (2 * width + width // 2,)]
     assert {first, second, third} & set(db.paths("t")) == {third}
 
+    db.commit({"t": Append(spark.range(1, 2))})
+    assert rows_of(db.buckets_of("t", "id", spark.range(0)).rows) == [(0,), (1,)]
+
 
 def test_an_added_column_is_null_in_old_rows_and_rewrites_none(spark, shop):
     db = Database(spark, shop(reviews=[{}]))
