@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import Scratch, materialize
 
+SMALL_BASKET = 16
 BLOCK_SIZE = 256
 
 
@@ -24,14 +25,19 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     Returns ``item_a`` < ``item_b``, ``n_both`` (2 or more), and ``n_a`` and ``n_b``, the baskets
     that hold each.
     """
-    sized = attach(members, members.groupBy("basket").agg(F.count("*").alias("size")), ["basket"], "inner")
-    items = materialize(
-        sized.groupBy("item").agg(F.count("*").alias("n"), F.max(F.struct("size", "basket")).alias("largest"))
-    )
-    kept = members.join(items, "item").where("basket <> largest.basket").select("basket", "item", "largest")
+    with Scratch(members.sparkSession) as scratch:
+        # Small baskets cost little in any order. The others are few, so joining their sizes shuffles nothing.
+        sizes = scratch.table(_sizes(members, above=SMALL_BASKET))
+        sized = members.join(sizes, "basket", "left").fillna(0, ["size"])
+        items = materialize(
+            sized.groupBy("item").agg(F.count("*").alias("n"), F.max(F.struct("size", "basket")).alias("largest"))
+        )
+        kept = sized.join(items, "item").where("basket <> largest.basket")
+        crowded = scratch.table(_sizes(kept.where(F.col("size") > block_size), above=block_size))
+        blocks = materialize(_blocks(kept.drop("size"), crowded, block_size))
     # Only the smaller of the two largest baskets can hold both items, and one of them is known to be in it.
     met = (
-        _meetings(kept, block_size)
+        _meetings(blocks)
         .selectExpr("lower.item AS known", "lower.basket", "higher.item")
         .groupBy("known", "basket", "item")
         .agg(F.count("*").alias("n_met"))
@@ -47,26 +53,33 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     )
 
 
-def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """One row each time two items meet: the one with the ``lower`` largest basket, and the ``higher``.
+def _sizes(members: DataFrame, above: int) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > above)
 
-    Baskets are cut into blocks of about ``block_size`` items, and pairs of blocks are spread over the
-    cluster, so no row or task holds a large basket.
-    """
-    splits = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")).where("n_blocks > 1")
-    blocks = materialize(
+
+def _blocks(members: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """Baskets as arrays of items. The ``crowded`` ones are cut into blocks of about ``block_size``."""
+    splits = crowded.select("basket", F.ceil(F.col("size") / block_size).alias("n_blocks"))
+    return (
         attach(members, splits, ["basket"])
         .selectExpr("*", "pmod(xxhash64(item), coalesce(n_blocks, 1)) AS block")
         .groupBy("basket", "n_blocks", "block")
         .agg(F.collect_list(F.struct("largest.size", "largest.basket", "item")).alias("items"))
         .where("n_blocks IS NOT NULL OR size(items) > 1")
     )
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """One row each time two items meet: the one with the ``lower`` largest basket, and the ``higher``.
+
+    Pairs of blocks are spread over the cluster, so no row or task holds a large basket.
+    """
     within = blocks.selectExpr("items", "posexplode(items) AS (position, item)").selectExpr(
         "item", "explode(slice(items, position + 2, size(items))) AS partner"
     )
     split = blocks.where("n_blocks IS NOT NULL")
     # A pair of blocks is small to shuffle and large once expanded, so the number of tasks is fixed here.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         split.where("block > 0")
         .selectExpr("basket", "items", "block AS own_block", "explode(sequence(0, block - 1)) AS block")
