@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a bestseller's partition is worth it even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions, tasks report only an average block size, which would hide that partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting once the smaller side's partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A sketch per month and genre fits in memory. By default Spark sorts its input after 128 groups.
