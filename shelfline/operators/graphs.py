@@ -24,14 +24,13 @@ def follow_chains(links: DataFrame, until: Scratch | None = None) -> DataFrame:
     read for as long as ``until`` lasts, or for good.
     """
     with Scratch(links.sparkSession) as scratch:
-        first_hops = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
-        walks, walking = scratch.counted_table(first_hops, "NOT ended")
-        while walking:
-            before = walking
-            walks, walking = scratch.counted_table(_extend(walks), "NOT ended")
+        walks, walking = scratch.table(links.selectExpr("node", "target", "1L AS hops", "false AS ended")), None
+        while True:
+            walks = scratch.table(_extend(walks))
+            before, walking = walking, walks.where("NOT ended").count()
             # An unfinished chain has a node at every distance from its end, so each pass ends some
             # walk on it. When none ends, only loops and the ways into them are left.
-            if walking == before:
+            if walking in (0, before):
                 break
         return scratch.keep(walks, until).selectExpr(
             "node", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops", "NOT ended AS looped"

@@ -52,6 +52,7 @@ class Folder:
             raise FileExistsError(self / new_name)
 
     def remove(self, name: str) -> None:
+        """Remove a folder that the caller itself has just written under a unique name."""
         self._fs.delete(self._path(name), True)
 
     def _path(self, name: str):

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current while Parquet files arrive.
 
-Each takes ``(spark, source, output, interval)``. Without ``interval`` it handles the files that have
-arrived, stops and returns its result; run it again on the same ``output`` to continue. With one, such
-as ``"1 minute"``, it runs until it is stopped. No watermark is set, because no row is ever too late.
+Each takes ``(spark, source, output, interval)`` and watches ``source/<table>.parquet``. Without
+``interval`` it handles the files that have arrived, stops and returns its result; run it again on the same
+``output`` to continue. With one, such as ``"1 minute"``, it runs until it is stopped. No watermark is set,
+because no row is ever too late.
 """

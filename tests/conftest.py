@@ -1,3 +1,5 @@
+"""The session, folders and simulated stops that the tests share."""
+
 from __future__ import annotations
 
 from functools import partial

@@ -1,3 +1,5 @@
+"""The commands, run in this process."""
+
 from __future__ import annotations
 
 from datetime import datetime
@@ -32,6 +34,11 @@ def test_sql_sees_a_change_through_the_views(shop, output, capsys):
     assert "Tides:5" in capsys.readouterr().out
 
 
+def test_analyses_write_a_folder_each(spark, shop, output):
+    assert main(["analyses", "--input", shop(books=[{}]), "--output", output]) == 0
+    assert rows_of(spark.read.parquet(f"{output}/times_ordered")) == [("title 1", 0)]
+
+
 def test_export_setup_load_and_audit(spark, shop, tmp_path, output):
     files = str(tmp_path / "files")
     assert main(["export", "--input", shop(shop_customers=[{}]), "--output", files]) == 0

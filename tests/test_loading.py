@@ -1,4 +1,7 @@
-"""Delimited files carry every value unchanged, and loads can be repeated."""
+"""Delimited files carry every value unchanged, and loads can be repeated.
+
+The garbled texts and bad lines are made up for these tests.
+"""
 
 from __future__ import annotations
 

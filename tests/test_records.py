@@ -1,4 +1,7 @@
-"""Import rows are typed exactly as a plain character-by-character reader types them."""
+"""Import rows are typed exactly as a plain character-by-character reader types them.
+
+The damaged records are made up for these tests.
+"""
 
 from __future__ import annotations
 
