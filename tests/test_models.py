@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -11,6 +12,7 @@ import pytest
 
 from shelfline import Database
 from shelfline.expected import expand
+from shelfline.models import recommendations
 from shelfline.models.demand import forecast_genre_demand
 from shelfline.models.inactivity import predict_inactive_customers
 from shelfline.models.ratings import predict_ratings
@@ -77,6 +79,34 @@ def test_recommendations(spark, medium, output):
     assert_same_predictions(result, blind, ["customer_id", "list_rank"], "score")
 
 
+def test_pruned_candidates_give_the_same_lists_as_scoring_every_book(spark, shop, monkeypatch):
+    prior, rng = 2.0, random.Random(6)
+    monkeypatch.setattr(recommendations, "_PRIOR_RANGE", (prior, prior))
+    monkeypatch.setattr(recommendations, "_RUN", 7)
+    genre = {book: rng.choice([None, "", "A", "A", "B"]) for book in range(1, 61)}
+    owned = {customer: {min(rng.sample(list(genre), 2)) for _ in range(rng.randint(1, 9))} for customer in range(2, 50)}
+    owned[1] = set(range(4, 61))
+    folder = shop(
+        books=[{"id": book, "genre": name} for book, name in genre.items()],
+        shop_customers=[{"id": customer} for customer in owned],
+        book_orders=[{"id": n, "customer_id": n, "order_date": datetime(2025, 1, 1)} for n in owned],
+        order_details=[{"order_id": customer, "book_id": book} for customer in owned for book in owned[customer]] * 2,
+    )
+    buyers = Counter(book for books in owned.values() for book in books)
+    genre_buyers = Counter(genre[book] for book in buyers.elements())
+
+    def score(customer, book):
+        own = sum(genre[other] == genre[book] for other in owned[customer])
+        mix = (own + prior * genre_buyers[genre[book]] / buyers.total()) / (len(owned[customer]) + prior)
+        return mix * buyers[book] / genre_buyers[genre[book]]
+
+    rows = rows_of(recommend_books(spark, folder))
+    assert [row[3] for row in rows] == pytest.approx([score(customer, book) for customer, _, book, _ in rows])
+    for customer, books in owned.items():
+        best = sorted((score(customer, book) for book in buyers.keys() - books), reverse=True)[:10]
+        assert [row[3] for row in rows if row[0] == customer] == pytest.approx(best)
+
+
 def test_inactivity(spark, medium, output):
     result = predict_inactive_customers(spark, medium, output)
     inactive, active = (np.array(rows_of(result.where(f"became_inactive = {flag}"), "risk")) for flag in (True, False))
