@@ -50,12 +50,13 @@ def _extend(walks: DataFrame) -> DataFrame:
     return walks.where("ended").unionByName(extended)
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
+def connected_groups(edges: DataFrame, until: Scratch | None = None) -> DataFrame:
     """For undirected edges in two columns, give each ``node`` the lowest node it is connected to.
 
     That node is the ``root``; roots themselves and unconnected nodes have no row. This alternates
     the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Both need only the minimum of a neighbourhood, never a list of its members.
+    The result can be read for as long as ``until`` lasts, or for good.
     """
     one, other = edges.columns
     downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
@@ -63,7 +64,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         links = scratch.table(downward.where("node <> root").distinct())
         while not _forms_stars(links):
             links = scratch.table(_small_star(_large_star(links)))
-        return scratch.keep(links)
+        return scratch.keep(links, until)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -36,12 +36,18 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        self._fs.mkdirs(self._path(name))
+
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
