@@ -36,6 +36,7 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,7 +78,8 @@ def read_blocks(html: str) -> list[Block]:
     reader = _Reader()
     # The parser raises an error on marked sections that it doesn't know; browsers read them as comments.
     reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     _mark_furniture(reader.elements)
     _mark_article(reader.elements, reader.blocks)
@@ -184,6 +186,8 @@ def _mark_article(elements: list[Element], blocks: list[Block]) -> None:
         if not (block.element.in_furniture or block.element.in_header):
             for element, weight in zip(block.element.lineage(), (0.9, 1, 0.5)):
                 element.prose += weight * len(block.text) * (1 - block.link_share)
+                if element.tag == "article":
+                    break
     inner = [element for element in elements if element.tag not in ("html", "body")]
     for element in inner:
         element.prose *= (1 + 2 * element.in_content) * (1 + 2 * element.holds_headline)
