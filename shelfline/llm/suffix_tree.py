@@ -135,7 +135,7 @@ def train_suffix_tree(
     occurrences that a suffix's prediction is worth. Without any training text, every text scores 0.
     """
     texts = keyed_texts(docs)
-    vocabulary = materialize(count_keys(texts, lambda column: _tokens(column)[0]))
+    vocabulary = materialize(count_keys(texts, lambda column: tokens_of(column)[0]))
     n_texts = F.sum(F.when(F.col("key") == int(_END), F.col("n")))
     n_tokens, n_distinct, n_texts = (n or 0 for n in vocabulary.agg(F.sum("n"), F.count("*"), n_texts).first())
 
@@ -157,6 +157,12 @@ def train_suffix_tree(
     return SuffixTreeModel(vocabulary, n_tokens, n_distinct, tree)
 
 
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words and of its end, and each text's offset among them."""
+    words = spaced_words(texts)
+    return np.insert(words.hashes, words.offsets[1:], _END), offsets_of(words.counts + 1)
+
+
 def _grow(
     keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray, penalty: float, smoothing: float
 ) -> Level:
@@ -171,25 +177,29 @@ def _grow(
     def per_context(values: np.ndarray) -> np.ndarray:
         return np.bincount(contexts, values, len(totals))
 
-    own = totals[contexts] * bernoulli_divergence(observed, expected) > penalty
-    others = relative_entropy(1 - per_context(observed * own), 1 - per_context(expected * own))
+    def left_by(given: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - per_context(given * own), 1e-12)
+
+    # Each token that is singled out changes what is left for the rest, so they are tested again.
+    own = np.zeros(len(keys), bool)
+    while True:
+        predicted = (left_by(observed) / left_by(expected))[contexts] * expected
+        surprising = ~own & (totals[contexts] * bernoulli_divergence(observed, predicted) > penalty)
+        if not surprising.any():
+            break
+        own |= surprising
+    others = relative_entropy(left_by(observed), left_by(expected))
     divergence = per_context(relative_entropy(observed, expected) * own) + others
     retained = totals * divergence > penalty * (per_context(own) + 1)
     own &= retained[contexts]
 
     smoothed = (counts + smoothing * expected) / (totals[contexts] + smoothing)
-    left_over, left_before = (np.maximum(1 - per_context(given * own), 1e-12) for given in (smoothed, expected))
-    back_offs = left_over / left_before
+    back_offs = left_by(smoothed) / left_by(expected)
     probabilities = np.where(own, smoothed, back_offs[contexts] * expected)
     gains = np.log10(probabilities / expected)
     return Level(pd.Index(keys), counts, probabilities, gains, np.log10(back_offs), int(retained.sum()))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = spaced_words(texts)
-    return np.insert(words.hashes, words.offsets[1:], _END), offsets_of(words.counts + 1)
-
-
 def _previous(sequences: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
     contexts = np.roll(sequences, 1)
     contexts[offsets[:-1]] = at_start
@@ -208,7 +218,7 @@ def _commonest_first(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _next_keys(tree: Broadcast, texts: pa.Array) -> np.ndarray:
-    tokens, offsets = _tokens(texts)
+    tokens, offsets = tokens_of(texts)
     return tree.value.walk(tree.value.lookup.get_indexer(tokens), offsets)[1]
 
 
@@ -216,7 +226,7 @@ def _walk_texts(shared: Broadcast, chunks: Chunks) -> Iterator[Columns]:
     tree = shared.value
     log_counts = np.log10(np.append(tree.counts, 0) + 1)
     for chunk in chunks:
-        tokens, offsets = _tokens(chunk["text"])
+        tokens, offsets = tokens_of(chunk["text"])
         words = tree.lookup.get_indexer(tokens)
         yield {
             "doc_id": chunk["doc_id"],
