@@ -75,7 +75,7 @@ def score_quality(
         scored = described.select("doc_id", "host", "path", log_odds.alias("log_odds"))
         scored = materialize(scored.withColumn("text_score", _chance(F.col("log_odds"))))
 
-    prior = F.least(F.greatest("path_prior", F.lit(PRIOR_MARGIN)), F.lit(1 - PRIOR_MARGIN))
+    prior = _between(F.col("path_prior"), PRIOR_MARGIN, 1 - PRIOR_MARGIN)
     score = _chance(F.col("log_odds") - base_log_odds + F.log(prior / (1 - prior)))
     return site_priors(scored).select(
         "doc_id", "host", "path", "text_score", "host_prior", "path_prior", score.alias("score")
@@ -153,7 +153,10 @@ def _fit_classifier(described: DataFrame, labels: DataFrame, max_examples: int)
     bias, *weights = fit_logistic(design, good, np.zeros(N_FEATURES + 1))
 
     weights = weights / scale
-    terms = [F.col("x")[position] * weight for position, weight in enumerate(weights.tolist())]
+    # Statistics beyond any in the sample, as of a very long text, count as its most extreme ones.
+    limits = zip(features.min(axis=0).tolist(), features.max(axis=0).tolist())
+    seen = [_between(F.col("x")[position], *limit) for position, limit in enumerate(limits)]
+    terms = [value * weight for value, weight in zip(seen, weights.tolist())]
     return sum(terms, F.lit(float(bias - weights @ centre))), math.log((good.sum() + 1) / ((1 - good).sum() + 1))
 
 
@@ -185,5 +188,9 @@ def _hyperparameters(hosts: DataFrame) -> tuple[float, float, float]:
     )
 
 
+def _between(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
