@@ -8,13 +8,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfline.llm.arrays import from_binary, offsets_of, ranges, to_binary
 
 MAX_REMEMBERED_WORDS = 500_000
 
-_TEXTS_PER_CALL = 2000
+# New words are put to the tokenizer strung together, which halves its time.
+_WORDS_PER_STRING = 128
+_STRINGS_PER_CALL = 256
 
 
 def default_tokenizer() -> str:
@@ -36,6 +38,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._by_word = _splits_before_spaces(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer) if self._by_word else None
         self._words = pa.array([], pa.string())
         self._ids, self._sizes, self._uses = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
@@ -57,7 +60,7 @@ class Encoder:
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         entries = coded.indices.to_numpy()[n_known:]
-        ids, sizes = self._ask(coded.dictionary[n_known:])
+        ids, sizes = self._ask_words(coded.dictionary[n_known:])
         self._words, self._ids, self._sizes = coded.dictionary, np.append(self._ids, ids), np.append(self._sizes, sizes)
         self._uses = np.pad(self._uses, (0, len(sizes))) + np.bincount(entries, minlength=len(self._words))
         return entries
@@ -67,12 +70,20 @@ class Encoder:
         self._ids = self._ids[ranges(offsets_of(self._sizes)[kept], self._sizes[kept])]
         self._words, self._sizes, self._uses = self._words.take(kept), self._sizes[kept], self._uses[kept]
 
+    def _ask_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Join words where the tokenizer would cut anyway, and part their ids again by counting bytes."""
+        data, offsets = from_binary(words)
+        apart = ~_cuts(data)[offsets]
+        apart[::_WORDS_PER_STRING] = True
+        ids, _ = self._ask(to_binary(data, offsets[apart]).view(pa.string()))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = [
             encoding.ids
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
+            for start in range(0, len(texts), _STRINGS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL].to_pylist(), add_special_tokens=False
+                texts[start : start + _STRINGS_PER_CALL].to_pylist(), add_special_tokens=False
             )
         ]
         return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
@@ -91,18 +102,34 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(step is None for step in (tokenizer.normalizer, tokenizer.truncation, tokenizer.padding))
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(model := tokenizer.model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and tokenizer.get_vocab().keys() >= set(splitter.alphabet())
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary spells a byte as one character."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and the number of each text's first word."""
     data, offsets = from_binary(texts)
+    cuts = _cuts(data)
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    return to_binary(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes: whether a space or line end follows something else."""
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # Characters whose UTF-8 starts with C2, E1, E2 or E3 include the rest of Unicode's white space.
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    return to_binary(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
+    return cuts
