@@ -4,8 +4,10 @@ It minimises the non-negative risk estimator of Kiryo et al., "Positive-Unlabele
 Risk Estimator" (2017). The loss on clean text is estimated as that on all text, less the share that the class
 prior gives to toxic text, and is kept from going below zero, where the model would merely learn its examples.
 
-The features are cues: words and word stems that are clearly commoner in the toxic texts than in the corpus.
-The corpus is dealt into shards, each task trains a linear classifier on one shard, and their weights are averaged.
+A text scores as its worst passage does, so a long one neither dilutes an insult nor piles up weak hints. The
+features of a passage are its log length and the log counts of cues: words and word stems that are clearly commoner
+in the toxic texts than in the corpus. The corpus is dealt into shards, each task trains a linear classifier on one
+shard, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,15 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import distinct, distinct_per_list, from_lists, offsets_of, to_lists
+from shelfline.llm.arrays import distinct_per_list, from_lists, offsets_of, owners_of, ranges, to_lists
 from shelfline.llm.counting import count_keys
 from shelfline.llm.documents import KEY, keyed_texts
 from shelfline.llm.learning import bernoulli_divergence, sigmoid
 from shelfline.llm.tasks import Chunks, Columns, chunk_slices, map_chunks, map_groups, ship_library, whole
-from shelfline.llm.words import folded_words
+from shelfline.llm.words import Words, folded_words
 from shelfline.sources.scratch import Scratch
 
 STEM_BYTES = 5
+# A longer text is cut into even passages.
+PASSAGE_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -40,24 +43,25 @@ class Training:
 
     The ``max_candidates`` commonest words and stems of the toxic texts are counted in the whole corpus. Up to
     ``max_cues`` are kept, if their lead in the toxic texts is worth ``min_evidence`` nats and they multiply the odds
-    of toxicity by ``min_odds_ratio``. The weights are fitted on all unlabelled texts, ``texts_per_shard`` in a task,
-    and on a sample of at most ``max_examples`` toxic ones. A unit of weight must win ``sparsity`` toxic examples.
+    of toxicity by ``min_odds_ratio``. The weights are fitted on all unlabelled texts, in shards of about
+    ``values_per_shard`` feature values, and on a sample of at most ``max_examples`` toxic ones. ``ridge`` is the
+    penalty on their squares, in toxic examples.
     """
 
     max_candidates: int = 200_000
     max_cues: int = 4096
-    min_evidence: float = 7.0
-    min_odds_ratio: float = 6.0
-    max_examples: int = 50_000
-    texts_per_shard: int = 100_000
-    sparsity: float = 0.1
+    min_evidence: float = 4.0
+    min_odds_ratio: float = 3.0
+    max_examples: int = 20_000
+    values_per_shard: int = 500_000
+    ridge: float = 0.02
     steps: int = 300
     step_size: float = 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each cue that a text holds, on top of a bias."""
+    """A weight for each cue and a last one for length, on top of a bias."""
 
     cues: pd.Index
     weights: np.ndarray
@@ -73,7 +77,7 @@ class ToxicityModel:
 
     def _scorer(self, spark: SparkSession, text: Column) -> Column:
         def score(texts: pa.Array) -> pa.Array:
-            sums = [_find_cues(self.cues, texts[part]).sums(self.weights) for part in chunk_slices(texts)]
+            sums = [_describe(self.cues, texts[part]).worst(self.weights)[0] for part in chunk_slices(texts)]
             return pa.array(sigmoid(np.concatenate([[], *sums]) + self.bias))
 
         ship_library(spark)
@@ -95,13 +99,15 @@ def train_toxicity(
         n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
         cues = _choose_cues(toxic, n_toxic, unlabelled, n_unlabelled, prior, training)
         if cues.empty:
-            return ToxicityModel(cues, np.empty(0), math.log(prior / (1 - prior)))
-
-        sample = _cue_lists(toxic, cues).orderBy("draw").limit(training.max_examples).toArrow()
-        examples = spark.sparkContext.broadcast(_Presence.of(sample["cues"].combine_chunks()))
-        n_shards = math.ceil(n_unlabelled / training.texts_per_shard)
-        shards = _cue_lists(unlabelled, cues).groupBy(F.pmod("draw", F.lit(n_shards)).alias("shard"), "cues").count()
-        fit = partial(_fit_shard, examples, len(cues), prior, training)
+            return ToxicityModel(cues, np.zeros(1), math.log(prior / (1 - prior)))
+
+        sample = _described(toxic, cues).orderBy("draw").limit(training.max_examples).toArrow()
+        examples = spark.sparkContext.broadcast(_Features.of(whole(sample.to_batches())))
+        described = scratch.table(_described(unlabelled, cues))
+        n_shards = math.ceil(described.agg(F.sum(F.size("numbers"))).first()[0] / training.values_per_shard)
+        # Its position in its file keeps a row apart from its repeats.
+        shards = described.withColumn("shard", F.pmod(F.xxhash64("draw", "_metadata.row_index"), F.lit(n_shards)))
+        fit = partial(_fit_shard, examples, len(cues) + 1, prior, training)
         fitted = map_groups(shards, ["shard"], fit, "position long, weight double")
         weights = fitted.groupBy("position").agg(F.avg("weight").alias("weight")).toArrow().sort_by("position")
         examples.destroy()
@@ -109,40 +115,48 @@ def train_toxicity(
     return ToxicityModel(cues, np.array(weights), bias)
 
 
-class _Presence(NamedTuple):
-    """A sparse matrix of ones: which of ``n_texts`` texts holds which cue."""
+class _Features:
+    """Each text's feature ``numbers`` and ``values``, passage after passage. Length, the highest number, ends one."""
 
-    cues: np.ndarray
-    texts: np.ndarray
-    n_texts: int
+    def __init__(self, numbers: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> None:
+        self.numbers, self.values, self.offsets = numbers.astype(np.int64), values, offsets
+        ended = offsets_of(numbers == numbers.max())
+        self._passages, self._first_passages = ended[:-1], ended[offsets]
 
     @classmethod
-    def of(cls, lists: pa.Array) -> _Presence:
-        return cls(*from_lists(lists), len(lists))
+    def of(cls, rows: pa.RecordBatch) -> _Features:
+        numbers, texts = from_lists(rows["numbers"])
+        return cls(numbers, from_lists(rows["values"])[0], offsets_of(np.bincount(texts)))
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
 
-    def sums(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts, weights[self.cues], self.n_texts)
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest weighted sum, and the passage that has it."""
+        sums, starts = np.bincount(self._passages, weights[self.numbers] * self.values), self._first_passages[:-1]
+        highest = np.maximum.reduceat(sums, starts)
+        reaching = np.flatnonzero(sums == np.repeat(highest, np.diff(self._first_passages)))
+        return highest, reaching[np.searchsorted(reaching, starts)]
 
-    def mean_score(self, weights: np.ndarray, shares: np.ndarray | float) -> tuple[float, np.ndarray]:
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The texts' mean score and its gradient. The last weight is the bias."""
-        scores = sigmoid(self.sums(weights) + weights[-1])
-        slopes = shares * scores * (1 - scores)
-        gradient = np.append(np.bincount(self.cues, slopes[self.texts], len(weights) - 1), slopes.sum())
-        return (shares * scores).sum(), gradient
-
-
-def _fit_shard(examples: Broadcast, n_cues: int, prior: float, training: Training, batches: Chunks) -> Iterator[Columns]:
-    """Minimise the risk under the sigmoid loss by Adam. A cue can only add to a score."""
-    shard, toxic = whole(batches), examples.value
-    unlabelled, counts = _Presence.of(shard["cues"]), shard["count"].to_numpy()
-    weights = np.append(np.ones(n_cues), math.log(prior / (1 - prior)))
-    penalty = np.append(np.full(n_cues, training.sparsity * prior / toxic.n_texts), 0)
+        sums, passages = self.worst(weights)
+        scores = sigmoid(sums + weights[-1])
+        slopes = np.bincount(passages, scores * (1 - scores) / len(self), self._first_passages[-1])
+        return scores.mean(), np.append(np.bincount(self.numbers, slopes[self._passages] * self.values), slopes.sum())
+
+
+def _fit_shard(examples: Broadcast, width: int, prior: float, training: Training, batches: Chunks) -> Iterator[Columns]:
+    """Minimise the risk under the sigmoid loss by Adam. A cue can only raise a score, and length only lower it."""
+    unlabelled, toxic = _Features.of(whole(batches)), examples.value
+    weights = np.append(np.ones(width - 1), [0, math.log(prior / (1 - prior))])
+    ridge = np.append(np.full(width, training.ridge * prior / len(toxic)), 0)
     drift, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
-        toxic_score, toxic_gradient = toxic.mean_score(weights, 1 / toxic.n_texts)
-        score, gradient = unlabelled.mean_score(weights, counts / counts.sum())
+        toxic_score, toxic_gradient = toxic.mean_score(weights)
+        score, gradient = unlabelled.mean_score(weights)
         clean_risk, clean_gradient = score - prior * toxic_score, gradient - prior * toxic_gradient
-        gradient = penalty - prior * toxic_gradient + (clean_gradient if clean_risk >= 0 else 0)
+        gradient = ridge * weights - prior * toxic_gradient + (clean_gradient if clean_risk >= 0 else 0)
 
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         weights -= training.step_size * drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
@@ -153,14 +167,14 @@ def _fit_shard(examples: Broadcast, n_cues: int, prior: float, training: Trainin
 def _choose_cues(
     toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, prior: float, training: Training
 ) -> pd.Index:
-    repeated = count_keys(toxic, _distinct_features).where("n > 1")
+    repeated = count_keys(toxic, _distinct_terms).where("n > 1")
     commonest = repeated.orderBy(F.desc("n"), "key").limit(training.max_candidates).toArrow()
     candidates = pd.Index(commonest["key"].to_numpy().view(np.uint64))
     if candidates.empty or not n_unlabelled:
         return candidates[:0]
 
     shared = toxic.sparkSession.sparkContext.broadcast(candidates)
-    spread = count_keys(unlabelled, lambda texts: _find_cues(shared.value, texts).cues).toArrow()
+    spread = count_keys(unlabelled, partial(_distinct_cues, shared)).toArrow()
     shared.destroy()
     in_toxic = commonest["n"].to_numpy() / n_toxic
     in_all = np.bincount(spread["key"].to_numpy(), spread["n"].to_numpy(), len(candidates)) / n_unlabelled
@@ -173,30 +187,52 @@ def _choose_cues(
     return candidates[best[evidence[best] >= training.min_evidence]]
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(words: Words) -> np.ndarray:
+    """The hash of each word, followed by that of its stem."""
+    return np.column_stack([words.hashes, words.stems(STEM_BYTES)]).ravel()
+
+
+def _distinct_terms(texts: pa.Array) -> np.ndarray:
     words = folded_words(texts)
-    return np.column_stack([words.hashes, words.stems(STEM_BYTES)]).ravel(), 2 * words.offsets
+    return distinct_per_list(_terms(words), 2 * words.offsets)[0]
 
 
-def _distinct_features(texts: pa.Array) -> np.ndarray:
-    return distinct_per_list(*_features(texts))[0]
+def _distinct_cues(cues: Broadcast, texts: pa.Array) -> np.ndarray:
+    words = folded_words(texts)
+    return _count_cues(cues.value, words, words.offsets)[1]
 
 
-def _find_cues(cues: pd.Index, texts: pa.Array) -> _Presence:
-    features, offsets = _features(texts)
-    numbers = cues.get_indexer(features)
+def _count_cues(cues: pd.Index, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the stretches of words that begin at ``starts``: which holds which cue how often."""
+    numbers = cues.get_indexer(_terms(words))
     found = np.flatnonzero(numbers >= 0)
-    pairs = distinct(np.searchsorted(offsets, found, side="right") - 1 << 32 | numbers[found])
-    return _Presence(pairs & 0xFFFFFFFF, pairs >> 32, len(texts))
+    stretches = np.searchsorted(starts, found // 2, side="right") - 1
+    pairs, counts = np.unique(stretches << 32 | numbers[found], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _describe(cues: pd.Index, texts: pa.Array) -> _Features:
+    words = folded_words(texts)
+    n_passages = words.counts // PASSAGE_WORDS + 1
+    owners = owners_of(n_passages)
+    lengths = (words.counts / n_passages)[owners]
+    starts = words.offsets[owners] + (ranges(0, n_passages) * lengths).astype(np.int64)
+    passages, numbers, counts = _count_cues(cues, words, starts)
+
+    sizes = np.bincount(passages, minlength=len(starts))
+    ends = np.cumsum(sizes)
+    values = np.insert(np.log2(1 + counts), ends, -np.log2(1 + 3 * lengths / PASSAGE_WORDS))
+    return _Features(np.insert(numbers, ends, len(cues)), values, offsets_of(sizes + 1)[offsets_of(n_passages)])
 
 
-def _cue_lists(texts: DataFrame, cues: pd.Index) -> DataFrame:
-    """The cues of each text, and a ``draw`` that is as good as random and the same on every run."""
+def _described(texts: DataFrame, cues: pd.Index) -> DataFrame:
+    """The features of each text, and a ``draw`` that is as good as random and the same on every run."""
 
-    def list_cues(chunks: Chunks) -> Iterator[Columns]:
+    def describe(chunks: Chunks) -> Iterator[Columns]:
         for chunk in chunks:
-            found = _find_cues(cues, chunk["text"])
-            offsets = offsets_of(np.bincount(found.texts, minlength=len(chunk)))
-            yield {"draw": chunk["draw"], "cues": to_lists(found.cues.astype(np.int32), offsets)}
+            found = _describe(cues, chunk["text"])
+            numbers, values = to_lists(found.numbers, found.offsets), to_lists(found.values, found.offsets)
+            yield {"draw": chunk["draw"], "numbers": numbers, "values": values}
 
-    return map_chunks(texts.select(F.xxhash64(*KEY).alias("draw"), "text"), list_cues, "draw long, cues array<int>")
+    drawn = texts.select(F.xxhash64(*KEY).alias("draw"), "text")
+    return map_chunks(drawn, describe, "draw long, numbers array<int>, values array<double>")
