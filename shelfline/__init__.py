@@ -2,5 +2,6 @@
 
 from shelfline.session import build_session
 from shelfline.sources.database import Database
+from shelfline.sources.scratch import temporary_results
 
-__all__ = ["Database", "build_session"]
+__all__ = ["Database", "build_session", "temporary_results"]

@@ -1,8 +1,8 @@
 """Gapless row numbers without sending the table through one task.
 
 Rows lie in blocks, and each knows its position in its block. Adding the number of rows in earlier
-blocks gives its number. Only the block sizes are collected and broadcast: one row per file or per
-partition, which Spark already tracks in the same place.
+blocks gives its number. Only the block sizes are collected: one row per file or per partition, which
+Spark already tracks in the same place.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from shelfline.operators.frames import literal_table
 from shelfline.sources.scratch import Scratch, materialize
 
-# About 200 MB of file names, enough for a table of 100 TB. Beyond it, the rows are shuffled.
-MAX_BROADCAST_BLOCKS = 1_000_000
-
 
 def number_in_order(
     rows: DataFrame,
@@ -54,5 +51,5 @@ def _add_numbers(placed: DataFrame, name: str, first: int) -> DataFrame:
         shifts.append((block, next_number - lowest))
         next_number += size
     table = literal_table(placed.sparkSession, shifts, f"_block {dict(placed.dtypes)['_block']}, _shift bigint")
-    joined = placed.join(F.broadcast(table) if len(shifts) <= MAX_BROADCAST_BLOCKS else table, "_block")
+    joined = placed.join(table, "_block")
     return joined.withColumn(name, F.col("_position") + F.col("_shift")).drop("_block", "_position", "_shift")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import tempfile
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +41,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_choosing_folder = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS``, overridden by ``settings``.
@@ -46,6 +53,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach.
+
+    Only a local session may leave it unset. That session is given a temporary one, which goes when Python exits.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+            return configured.rstrip("/")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.TemporaryDirectory(prefix="shelfline-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
+        return context.getCheckpointDir()
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -58,5 +82,5 @@ def run_concurrently(
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Wrapped once per item: threads must not share one copy of the local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -6,27 +6,17 @@ and can be read a column at a time, so the joins that follow are planned on fact
 
 from __future__ import annotations
 
-import re
-import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.session import run_concurrently
+from shelfline.session import run_concurrently, shared_folder
 from shelfline.sources.files import Folder
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
-    return context.getCheckpointDir()
+_result_owner: ContextVar[Scratch | None] = ContextVar("result_owner", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,8 +25,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that stays in the shared folder."""
-    return Scratch(rows.sparkSession).table(rows, cluster_by)
+    """Compute ``rows`` once and return them as a table, which stays until ``temporary_results`` ends or for good."""
+    return (_result_owner.get() or Scratch(rows.sparkSession)).table(rows, cluster_by)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that reports and operators called in it left for their results.
+
+    Write or collect those results inside the block.
+    """
+    with Scratch(spark) as owner:
+        outer = _result_owner.set(owner)
+        try:
+            yield
+        finally:
+            _result_owner.reset(outer)
 
 
 class Scratch:
@@ -67,9 +71,9 @@ class Scratch:
         return run_concurrently(self._spark, self.table, frames)
 
     def keep(self, table: DataFrame, until: Scratch | None = None) -> DataFrame:
-        """Let a table written here outlive the block: for as long as ``until`` lasts, or for good."""
+        """Let a table written here outlive the block: for as long as ``until`` lasts, or like a materialized one."""
         (name,) = [name for name, other in self._tables.items() if other is table]
         del self._tables[name]
-        if until is not None:
+        if until := until or _result_owner.get():
             until._tables[name] = table
         return table

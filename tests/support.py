@@ -52,6 +52,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def data_folder(name: str) -> str:
     """One of the folders of generated tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.exists():
         pytest.skip("the optional tables with odd rows aren't installed")
@@ -94,9 +96,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a plain folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -115,4 +116,10 @@ def assert_as_stated(result: DataFrame, function: Callable, folder: str) -> None
 
 def _bag(table: pa.Table) -> Counter:
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return Counter(tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value: object) -> object:
+    if isinstance(value, float):
+        return f"{value:.12g}"
+    return repr(value) if isinstance(value, list) else value

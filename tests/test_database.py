@@ -8,11 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfline import Database
+from shelfline import Database, temporary_results
 from shelfline.jobs.migrations import add_column, compact
+from shelfline.plans.sales import books_bought_together
+from shelfline.session import shared_folder
 from shelfline.shop import STORED_TABLES
 from shelfline.sources.database import ID_RANGE_BITS, Append, Replace, open_for_change
-from shelfline.sources.scratch import Scratch, shared_folder
+from shelfline.sources.scratch import Scratch
 from tests.support import rows_of, write_shop
 
 
@@ -116,6 +118,16 @@ def test_scratch_removes_only_its_own_tables(spark):
     assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
 
 
+def test_a_caller_can_release_the_tables_behind_a_result(spark, shop):
+    folder = shop(order_details=[{"order_id": order, "book_id": book} for order in (1, 2) for book in (1, 2)])
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with temporary_results(spark):
+        assert books_bought_together(spark, folder).count() == 1
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
