@@ -8,23 +8,36 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.jobs import analyses, cascades, intake, loading, merges, migrations, statements
+from shelfline.jobs import (
+    analyses,
+    cascades,
+    daily_sales,
+    intake,
+    loading,
+    merges,
+    migrations,
+    repair,
+    scripts,
+    statements,
+)
 from shelfline.models import demand, inactivity, ratings, recommendations
 from shelfline.plans import catalogue, customers, estimates, payments, promotions, rekeying, sales, tables, views
 from shelfline.quality import incoming, stored
 from shelfline.replay import job as replay
 from shelfline.session import build_session
-from shelfline.shop import REPORTING_TIME, STORED_TABLES
-from shelfline.sources.database import Database
+from shelfline.shop import STORED_TABLES
+from shelfline.sources.database import Database, open_for_change
+from shelfline.sources.scratch import temporary_results
 from shelfline.streaming import orders, screening, summaries
 
 _MODULES = (
     *(catalogue, customers, sales, payments, promotions, estimates, rekeying, tables, views),
     *(incoming, stored),
-    *(loading, migrations, intake, merges, cascades, statements, analyses, replay),
+    *(loading, migrations, intake, merges, daily_sales, cascades, statements, scripts, repair, analyses, replay),
     *(summaries, orders, screening),
     *(ratings, recommendations, inactivity, demand),
 )
@@ -54,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master, _pairs(arguments.conf))
-    return arguments.action(spark, arguments) or 0
+    with temporary_results(spark):
+        return arguments.action(spark, arguments) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,11 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the task")
     sql = command("sql", _sql)
     sql.add_argument("query")
-    sql.add_argument("--as-of", type=_time, default=REPORTING_TIME, help="the present for the views, or `now`")
+    sql.add_argument("--as-of", type=_time, help="the present for the views, instead of the clock")
     for shows_rows in (run, sql):
         shows_rows.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet")
         shows_rows.add_argument("--show", type=int, default=20, metavar="N", help="otherwise, the rows to print")
 
+    command("statements", _statements, trial, optional=True).add_argument("script", metavar="FILE")
+    command("upgrade", _upgrade, "where the upgraded tables go, which may be the input itself")
     command("setup", _setup, "the database to build")
     command("export", _export, "a new folder for the files")
     command("analyses", _analyses, "the folder for the results")
@@ -117,6 +133,19 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.query), arguments)
 
 
+def _statements(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run the inserts and deletes in a JSON file; the exit status is 1 if any is rolled back."""
+    script = json.loads(Path(arguments.script).read_text(encoding="utf-8"))
+    report = scripts.run_guarded_statements(spark, arguments.input, arguments.output, script)
+    report.sort("seq").show(len(script), truncate=False)
+    return 0 if report.where("NOT committed").isEmpty() else 1
+
+
+def _upgrade(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring a database to the latest table definitions."""
+    migrations.upgrade(open_for_change(spark, arguments.input, arguments.output))
+
+
 def _setup(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build a database from delimited files, one folder per table."""
     loading.database_setup(spark, arguments.input, arguments.output).show()

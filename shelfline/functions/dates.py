@@ -12,9 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment_sql(value: date | None) -> str:
+    """SQL for a time, or a day's midnight, as a zoneless literal. ``None`` is the present by the clock."""
+    return "localtimestamp()" if value is None else f"TIMESTAMP_NTZ '{value.isoformat()}'"
+
+
 def moment(value: date | None) -> Column:
-    """A time, or a day's midnight, as a zoneless literal. ``None`` is the present by the clock."""
-    return F.localtimestamp() if value is None else F.lit(value.isoformat()).cast("timestamp_ntz")
+    """``moment_sql`` as a column."""
+    return F.expr(moment_sql(value))
 
 
 def days_before(as_of: datetime | None, days: int) -> Column:
@@ -27,11 +32,6 @@ def months_before(as_of: datetime | None, months: int) -> Column:
     return F.timestamp_add("MONTH", F.lit(-months), moment(as_of))
 
 
-def hour_number(column: str) -> Column:
-    """A number that rises by one with every hour."""
-    return F.timestamp_diff("HOUR", moment(datetime.min), column)
-
-
 def day_of(column: str) -> Column:
     """The calendar day of a time."""
     return F.col(column).cast("date")

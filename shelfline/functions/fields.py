@@ -15,7 +15,7 @@ _QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
 _RECORD = rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'
 _FIELD = rf'"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
-# How each type is spelt. The cast that follows checks ranges and that the day exists.
+# How each type is spelt. The cast that follows checks ranges, that the day exists, and any other type.
 _INTEGER = r"[+-]?[0-9]+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _SPELLINGS = {
@@ -46,5 +46,5 @@ def read_as(text: str, sql_type: str) -> str:
     """``text`` as a value of ``sql_type``, or null if it isn't one. Decimals round half away from zero."""
     if sql_type == "string":
         return text
-    spelling = sql_string(rf"\A *{_SPELLINGS[sql_type.partition('(')[0]]} *\z")
+    spelling = sql_string(rf"\A *{_SPELLINGS.get(sql_type.partition('(')[0], '.+')} *\z")
     return f"CASE WHEN {text} RLIKE {spelling} THEN try_cast(trim({text}) AS {sql_type}) END"

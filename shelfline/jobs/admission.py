@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.constraints import latecomers, orphans
 from shelfline.operators.frames import union_all
+from shelfline.operators.joins import in_ranges_of, narrowed
 from shelfline.operators.numbering import number_as_stored
-from shelfline.schema import TableSpec
-from shelfline.shop import IMPORT_ROWS, PROMOTION_KEY, PROMOTIONS, parents_first
+from shelfline.schema import KeyRule, TableSpec
+from shelfline.shop import IMPORT_ROWS, parents_first
 from shelfline.sources.database import Append, Database, Write
 from shelfline.sources.feeds import is_sound, read_records, rows_for
 from shelfline.sources.scratch import Scratch
@@ -28,40 +29,64 @@ def unseen(rows: DataFrame, db: Database, log: str, id_column: str) -> DataFrame
     """
     if log not in db:
         return rows
-    # The log only grows. Narrowed to these rows first, it needn't be shuffled while they are few.
-    seen = db[log].select(id_column).join(rows, id_column, "left_semi")
-    return rows.join(seen, id_column, "left_anti")
+    # The log only grows. Narrowed to these rows first, little of it is read and less is shuffled.
+    logged = in_ranges_of(db[log].select(id_column), id_column, rows.select(id_column))
+    return rows.join(logged.join(rows, id_column, "left_semi"), id_column, "left_anti")
 
 
-def new_rows(db: Database, spec: TableSpec, rows: DataFrame, scratch: Scratch) -> Append:
-    """The write that adds ``rows`` to a stored table. Once promotions have a key, new ones continue it."""
-    rows = rows.select(spec.column_names)
-    if spec.name == PROMOTIONS.name and PROMOTION_KEY in db[spec.name].columns:
-        highest = db[spec.name].agg(F.max(PROMOTION_KEY)).first()[0] or 0
-        rows = number_as_stored(scratch.table(rows), PROMOTION_KEY, first=highest + 1)
-    return Append(rows)
+def nothing_new(pending: DataFrame, db: Database, log: str) -> bool:
+    """Whether a job has run before and has no ``pending`` row. It then commits nothing."""
+    return log in db and pending.isEmpty()
+
+
+def new_rows(db: Database, spec: TableSpec, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``rows`` as they are to be stored: with just the table's columns, and any generated key filled in."""
+    return with_generated_key(db, spec, rows.select(spec.column_names), scratch)
+
+
+def with_generated_key(db: Database, spec: TableSpec, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Where the table's generated key is null in ``rows``, count on from the highest that is stored or given."""
+    key = spec.generated_key
+    if key is None:
+        return rows
+    highest = db[spec.name].select(key).union(rows.select(key)).agg(F.max(key)).first()[0] or 0
+    unnumbered = scratch.table(rows.where(F.isnull(key)).drop(key))
+    return rows.dropna(subset=[key]).unionByName(number_as_stored(unnumbered, key, first=highest + 1))
 
 
 class Admission:
-    """One run of ``job`` over the import rows for ``specs`` that it hasn't handled before.
+    """One run of ``job`` over the import rows for ``tables`` that it hasn't handled before.
 
-    ``records`` holds them, typed. ``all_rows`` also takes the rows for other tables, as malformed ones.
+    ``records`` holds them, typed by the definitions that the database has now. ``all_rows`` also takes the
+    rows for other tables, as malformed ones. ``feed`` stands in for the database's ``import_rows``.
     """
 
     def __init__(
-        self, db: Database, job: str, specs: Sequence[TableSpec], scratch: Scratch, all_rows: bool = False
+        self,
+        db: Database,
+        job: str,
+        tables: Sequence[str],
+        scratch: Scratch,
+        all_rows: bool = False,
+        feed: DataFrame | None = None,
     ) -> None:
-        self._db, self._specs, self._scratch = db, specs, scratch
-        self.log, self.quarantine = f"{job}_log", f"{job}_quarantine"
-        feed = db["import_rows"] if all_rows else rows_for(db["import_rows"], *specs)
-        pending = unseen(feed.distinct(), db, self.log, "row_id")
-        self.records = scratch.table(read_records(pending, specs), "table_name" if len(specs) > 1 else None)
+        self._db, self._job, self._scratch = db, job, scratch
+        self._specs = [db.spec(table) for table in tables]
+        self.log, self.quarantine, self._refused_keys = f"{job}_log", f"{job}_quarantine", f"{job}_refused_keys"
+        feed = db["import_rows"] if feed is None else feed
+        pending = unseen(feed if all_rows else rows_for(feed, *self._specs), db, self.log, "row_id").distinct()
+        self.records = scratch.table(read_records(pending, self._specs), "table_name" if len(tables) > 1 else None)
+
+    def has_work(self) -> bool:
+        """Whether this is the job's first run or has new rows."""
+        return not nothing_new(self.records, self._db, self.log)
 
     def judge(self) -> DataFrame:
         """The records with ``refusal``: their own fault, else the table rule they break, else null.
 
-        A key is taken if a stored row or a sound record with a lower ``row_id`` has it. A parent may be
-        stored or admitted in this run, whichever arrived first, so parents are judged before children.
+        A key is taken if a stored row or a sound record with a lower ``row_id`` has it, even one that an earlier
+        run refused. A parent may be stored or admitted in this run, whichever arrived first, so parents are judged
+        before children.
         """
         sound = self.records.where(is_sound())
         parents = {key.parent: self._db[key.parent] for spec in self._specs for key in spec.foreign_keys}
@@ -85,17 +110,32 @@ class Admission:
         """
         admitted = judged.where("refusal IS NULL")
         refused = judged.where("refusal IS NOT NULL")
+        keys = sorted({column for spec in self._specs for rule in spec.key_rules for column in rule.columns})
         self._db.commit(
             {
-                **{s.name: new_rows(self._db, s, rows_for(admitted, s), self._scratch) for s in self._specs},
+                **{s.name: Append(new_rows(self._db, s, rows_for(admitted, s), self._scratch)) for s in self._specs},
                 self.quarantine: Append(refused.select(*IMPORT_ROWS.column_names, "outcome", "refusal", "bad_column")),
+                self._refused_keys: Append(refused.where(is_sound()).select("row_id", "table_name", *keys)),
                 self.log: Append(judged.select("row_id", *log_columns, "outcome")),
                 **(writes or {}),
-            }
+            },
+            self._db.signed_by(self._job),
         )
 
+    def result(self) -> Database:
+        """The database as the job's last run with any work left it."""
+        return self._db.as_left_by(self._job)
+
+    def _rivals(self, rows: DataFrame, spec: TableSpec, rule: KeyRule) -> DataFrame:
+        """The keys of ``rows``, and of the sound records with the same keys that earlier runs refused."""
+        rows = rows.select("row_id", *rule.columns)
+        if self._refused_keys not in self._db or not set(rule.columns) <= set(self._db[self._refused_keys].columns):
+            return rows
+        return rows.union(narrowed(rows_for(self._db[self._refused_keys], spec).select(rows.columns), rows, rule.columns))
+
     def _reasons(self, rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-        offenders = [(rule, latecomers(rows, rule, self._db[spec.name], "row_id")) for rule in spec.key_rules]
+        stored = self._db[spec.name]
+        offenders = [(key, latecomers(self._rivals(rows, spec, key), key, stored, "row_id")) for key in spec.key_rules]
         offenders += [(key, orphans(rows, key, parents[key.parent])) for key in spec.foreign_keys]
         return union_all(
             found.selectExpr("row_id", f"{_REFUSALS.index(rule.name)} AS reason") for rule, found in offenders

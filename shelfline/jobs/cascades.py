@@ -1,6 +1,7 @@
 """Jobs that delete or re-key rows under the foreign keys and the ban on updating reviews.
 
 A review that follows its book isn't being updated by anyone, so that ban doesn't apply to it.
+A run that has nothing to do commits nothing, and returns the last run's result.
 """
 
 from __future__ import annotations
@@ -8,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.jobs.admission import unseen
+from shelfline.jobs.admission import nothing_new, unseen
 from shelfline.operators.constraints import missing_parents, refuse_any, repeated_values
 from shelfline.operators.frames import first_per_key
+from shelfline.operators.joins import narrowed
 from shelfline.operators.referential import judge_book_deletes, judge_book_moves, redirected
 from shelfline.shop import DEFAULT_BOOK, REVIEWED_BOOK
 from shelfline.sources.database import Append, Database, Replace, Write, open_for_change
@@ -23,20 +25,19 @@ _MOVED_REVIEW_COLUMNS = ["id", "customer_id", "rating", "old_book_id", "book_id"
 def purge_out_of_stock_books(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Delete each book with a stock of exactly 0 that nothing blocks; its reviews go to the default book.
 
-    Returns every book as ``kept``, ``blocked`` or ``deleted``, with the number of ``reviews_moved``.
+    Deleted books are recorded in ``purged_books``. Returns them as ``deleted``, with the number of
+    ``reviews_moved``, and every stored book as ``kept`` or ``blocked``.
     """
     db = open_for_change(spark, source, output)
-    books = db["books"]
     with Scratch(spark) as scratch:
-        verdicts = scratch.table(judge_book_deletes(db, books.where("stock = 0").select("id")))
-        db.commit({**book_deletion(db, verdicts.where("refusal IS NULL")), "purge_verdicts": Replace(verdicts)})
-    outcomes = db["purge_verdicts"].selectExpr(
-        "id",
-        "IF(refusal IS NULL, 'deleted', 'blocked') AS outcome",
-        "IF(refusal IS NULL, n_reviews, 0) AS reviews_moved",
-    )
-    listed = books.select("id", "title", "stock").join(outcomes, "id", "left")
-    return listed.fillna({"outcome": "kept", "reviews_moved": 0})
+        candidates = scratch.table(db["books"].where("stock = 0").select("id", "title", "stock"))
+        deletable = judge_book_deletes(db, candidates.select("id")).where("refusal IS NULL")
+        deleted = scratch.table(candidates.join(deletable.selectExpr("id", "n_reviews AS reviews_moved"), "id"))
+        if not nothing_new(deleted, db, "purged_books"):
+            db.commit({**book_deletion(db, deleted), "purged_books": Append(deleted)})
+    left = db["books"].selectExpr("id", "title", "stock", "IF(stock = 0, 'blocked', 'kept') AS outcome")
+    purged = db["purged_books"].withColumn("outcome", F.lit("deleted"))
+    return left.withColumn("reviews_moved", F.lit(0)).unionByName(purged)
 
 
 def on_delete_set_default(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -48,18 +49,19 @@ def on_delete_set_default(spark: SparkSession, source: str, output: str | None =
     with Scratch(spark) as scratch:
         requests = requests_for(db["change_requests"], ["delete_book"], "changed_at", "book_id")
         requests = scratch.table(unseen(requests, db, "book_deletes_log", "change_id"))
-        verdicts = scratch.table(judge_book_deletes(db, requests.selectExpr("book_id AS id").distinct()))
-        refused = requests.join(verdicts.where("refusal IS NOT NULL"), F.expr("book_id <=> id"))
-        after = db.stage(
-            {
-                **book_deletion(db, verdicts.where("refusal IS NULL")),
-                "refused_book_deletes": Append(refused.select(*requests.columns, "refusal")),
-                "book_deletes_log": Append(requests.select("change_id")),
-            }
-        )
-    refuse_any(_missing_books(after).subtract(_missing_books(db)), "reviews would lose their book")
-    db.publish(after)
-    return db.with_notes("reviews").select(_MOVED_REVIEW_COLUMNS)
+        if not nothing_new(requests, db, "book_deletes_log"):
+            verdicts = scratch.table(judge_book_deletes(db, requests.selectExpr("book_id AS id").distinct()))
+            refused = requests.join(verdicts.where("refusal IS NOT NULL"), F.expr("book_id <=> id"))
+            after = db.stage(
+                {
+                    **book_deletion(db, verdicts.where("refusal IS NULL")),
+                    "refused_book_deletes": Append(refused.select(*requests.columns, "refusal")),
+                    "book_deletes_log": Append(requests.select("change_id")),
+                }
+            )
+            refuse_any(_missing_books(after).subtract(_missing_books(db)), "reviews would lose their book")
+            db.publish(after, db.signed_by("book_deletes"))
+    return db.as_left_by("book_deletes").with_notes("reviews").select(_MOVED_REVIEW_COLUMNS)
 
 
 def on_update_cascade(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -72,22 +74,24 @@ def on_update_cascade(spark: SparkSession, source: str, output: str | None = Non
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
         requests = requests_for(db["change_requests"], ["rekey_book"], "changed_at", "book_id", "new_book_id")
-        requests = unseen(requests, db, "book_moves_log", "change_id")
-        wanted = requests.dropna().withColumnsRenamed({"book_id": "id", "new_book_id": "new_id"})
-        earliest = first_per_key(wanted, ["id"], ["changed_at", "change_id"]).join(db["books"], "id", "left_semi")
-        verdicts = scratch.table(judge_book_moves(db, earliest))
-        moves = verdicts.where("refusal IS NULL")
-        after = db.stage(
-            {
-                "books": Replace(redirected(db["books"], "id", moves), notes=["old_id"]),
-                "reviews": Replace(redirected(db["reviews"], "book_id", moves), notes=["old_book_id"]),
-                "refused_book_moves": Append(verdicts.where("refusal IS NOT NULL")),
-                "book_moves_log": Append(requests.select("change_id")),
-            }
-        )
-    refuse_any(repeated_values(after["books"], ["id"]), "book ids would repeat")
-    db.publish(after)
-    return db.with_notes("reviews").select(_MOVED_REVIEW_COLUMNS)
+        requests = scratch.table(unseen(requests, db, "book_moves_log", "change_id"))
+        if not nothing_new(requests, db, "book_moves_log"):
+            wanted = requests.dropna().withColumnsRenamed({"book_id": "id", "new_book_id": "new_id"})
+            stored = narrowed(db["books"].select("id"), wanted, ["id"])
+            earliest = scratch.table(first_per_key(wanted, ["id"], ["changed_at", "change_id"]).join(stored, "id"))
+            verdicts = scratch.table(judge_book_moves(db, earliest))
+            moves = verdicts.where("refusal IS NULL")
+            after = db.stage(
+                {
+                    "books": Replace(redirected(db["books"], "id", moves), notes=["old_id"]),
+                    "reviews": Replace(redirected(db["reviews"], "book_id", moves), notes=["old_book_id"]),
+                    "refused_book_moves": Append(verdicts.where("refusal IS NOT NULL")),
+                    "book_moves_log": Append(requests.select("change_id")),
+                }
+            )
+            refuse_any(repeated_values(after["books"], ["id"]), "book ids would repeat")
+            db.publish(after, db.signed_by("book_moves"))
+    return db.as_left_by("book_moves").with_notes("reviews").select(_MOVED_REVIEW_COLUMNS)
 
 
 def reject_updates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -102,22 +106,24 @@ def reject_updates(spark: SparkSession, source: str, output: str | None = None)
         requests = requests_for(
             db["change_requests"], ["update_review", "delete_review"], "changed_at", "op", "review_id", "rating"
         )
-        reviews = db["reviews"].selectExpr("id AS review_id", "rating AS stored_rating", "true AS stored")
-        judged = scratch.table(
-            unseen(requests, db, "review_changes_log", "change_id")
-            .join(reviews, "review_id", "left")
-            .fillna({"stored": False})
-            .withColumn("outcome", F.expr(outcome))
-            .drop("stored")
-        )
-        deleted = judged.where("outcome = 'deleted'").selectExpr("review_id AS id").distinct()
-        db.commit(
-            {
-                "reviews": Replace(db["reviews"].join(deleted, "id", "left_anti")),
-                "rejected_review_updates": Append(judged.where("outcome = 'rejected'")),
-                "review_changes_log": Append(judged.select("change_id", "op", "review_id", "stored_rating", "outcome")),
-            }
-        )
+        requests = scratch.table(unseen(requests, db, "review_changes_log", "change_id"))
+        if not nothing_new(requests, db, "review_changes_log"):
+            reviews = db["reviews"].selectExpr("id AS review_id", "rating AS stored_rating", "true AS stored")
+            judged = scratch.table(
+                requests.join(narrowed(reviews, requests, ["review_id"]), "review_id", "left")
+                .fillna({"stored": False})
+                .withColumn("outcome", F.expr(outcome))
+                .drop("stored")
+            )
+            deleted = judged.where("outcome = 'deleted'").selectExpr("review_id AS id").distinct()
+            logged = judged.select("change_id", "op", "review_id", "stored_rating", "outcome")
+            db.commit(
+                {
+                    "reviews": Replace(db["reviews"].join(deleted, "id", "left_anti")),
+                    "rejected_review_updates": Append(judged.where("outcome = 'rejected'")),
+                    "review_changes_log": Append(logged),
+                }
+            )
     return db["review_changes_log"]
 
 

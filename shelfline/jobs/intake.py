@@ -2,7 +2,7 @@
 
 Each commits, in one version, the admitted rows, ``<job>_quarantine`` with the raw text and the reason
 for every other row, and ``<job>_log`` with every row's outcome. Admitted rows are appended as new files;
-stored rows aren't rewritten.
+stored rows aren't rewritten. A run that finds no new row commits nothing and returns the last run's result.
 """
 
 from __future__ import annotations
@@ -12,26 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.jobs.admission import Admission
-from shelfline.operators.changes import updated
+from shelfline.jobs.admission import Admission, with_generated_key
+from shelfline.jobs.migrations import upgrade
+from shelfline.operators.changes import updated, without
 from shelfline.operators.constraints import latecomers
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import attach
-from shelfline.operators.stock import less_ordered
+from shelfline.operators.joins import attach, narrowed
+from shelfline.operators.stock import less_ordered, storable
 from shelfline.shop import (
-    BOOKS,
-    CUSTOMERS,
     DEFAULT_LOYALTY_POINTS,
     IMPORT_ROWS,
     ONE_REVIEW_PER_BOOK,
     ORDER_LINES,
-    ORDERS,
     PAYMENT_METHODS,
-    PAYMENTS,
-    PROFILES,
-    REVIEWS,
+    PROMOTION_KEY,
     STORED_TABLES,
-    TABLES,
     payment_method_rule,
 )
 from shelfline.sources.database import Append, Replace, open_for_change
@@ -50,7 +45,8 @@ def conform_schema(
     Writes ``<table>_typed`` and, with their raw text, ``<table>_rejects``. Returns both together:
     ``outcome`` is ``readable``, ``malformed``, or ``mistyped`` with the ``bad_column``.
     """
-    db, spec = open_for_change(spark, source, output), TABLES[table]
+    db = open_for_change(spark, source, output)
+    spec = db.spec(table)
     with Scratch(spark) as scratch:
         records = scratch.table(records_for(db["import_rows"], spec))
         typed = records.where(is_readable()).select("row_id", *spec.column_names)
@@ -68,25 +64,63 @@ def import_with_quarantine(spark: SparkSession, source: str, output: str | None
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        run = Admission(db, "import", STORED_TABLES, scratch, all_rows=True)
-        run.publish(run.judge().selectExpr("*", _OUTCOME))
+        run = Admission(db, "import", [spec.name for spec in STORED_TABLES], scratch, all_rows=True)
+        if run.has_work():
+            run.publish(run.judge().selectExpr("*", _OUTCOME))
     return db[run.log]
 
 
+def import_after_upgrade(
+    spark: SparkSession, source: str, output: str | None = None, feed: DataFrame | None = None
+) -> DataFrame:
+    """Upgrade the reviews and promotions for good, then import rows for both under their new definitions.
+
+    The import opens the database anew and takes its rules from there. Returns each row's ``outcome``, the first
+    that applies of ``unreadable``, ``not_null``, ``length``, ``check``, ``primary_key``, ``foreign_key`` and
+    ``inserted``, with the two added columns as they were stored.
+    """
+    upgraded = open_for_change(spark, source, output)
+    upgrade(upgraded)
+    db = open_for_change(spark, source, upgraded.folder.uri)
+    with Scratch(spark) as scratch:
+        run = Admission(db, "upgraded_import", ["reviews", "book_promotions"], scratch, feed=feed)
+        if run.has_work():
+            outcome = F.when(is_readable(), F.coalesce("refusal", F.lit("inserted"))).otherwise("unreadable")
+            key = F.expr(f"IF(refusal IS NULL, coalesce(id, {PROMOTION_KEY}), NULL)")
+            judged, promoted = scratch.table(run.judge()), "table_name = 'book_promotions' AND refusal IS NULL"
+            promotions = with_generated_key(db, db.spec("book_promotions"), judged.where(promoted), scratch)
+            judged = without(judged, promoted).unionByName(promotions)
+            run.publish(judged.withColumns({"outcome": outcome, "key": key}), ["table_name", "key"])
+    stored = union_all(
+        [
+            db["book_promotions"].selectExpr("'book_promotions' AS table_name", f"{PROMOTION_KEY} AS key", PROMOTION_KEY),
+            db["reviews"].selectExpr("'reviews' AS table_name", "id AS key", "review_date"),
+        ]
+    )
+    read_back = db[run.log].join(narrowed(stored, db[run.log], ["table_name", "key"]), ["table_name", "key"], "left")
+    return read_back.select("row_id", "table_name", "outcome", PROMOTION_KEY, "review_date")
+
+
 def insert_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Add new books, a batch at a time: if one row of a batch is refused, none of it goes in.
 
-    Returns the whole catalogue, with the ``batch_id`` that brought each new book.
+    That holds for the rest of a refused batch in a later delivery too. Rows that were committed before a bad
+    row of their batch arrived stay. Returns the whole catalogue, with the ``batch_id`` that brought each new book.
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        run = Admission(db, "book_intake", [BOOKS], scratch)
-        judged = run.judge()
-        spoilt = judged.where("refusal IS NOT NULL").selectExpr("batch_id", "'batch_refused' AS with_batch").distinct()
-        judged = attach(judged, spoilt, ["batch_id"]).withColumn("refusal", F.coalesce("refusal", "with_batch"))
-        inserted = judged.where("refusal IS NULL").select(*BOOKS.column_names, "batch_id")
-        run.publish(judged.selectExpr("*", _OUTCOME), writes={"books": Append(inserted, notes=["batch_id"])})
-    return db.with_notes("books").select(inserted.columns)
+        run = Admission(db, "book_intake", ["books"], scratch)
+        if run.has_work():
+            judged = run.judge()
+            spoilt = judged.where("refusal IS NOT NULL").select("batch_id")
+            if run.quarantine in db:
+                spoilt = spoilt.union(narrowed(db[run.quarantine].select("batch_id"), run.records, ["batch_id"]))
+            spoilt = spoilt.selectExpr("batch_id", "'batch_refused' AS with_batch").distinct()
+            judged = attach(judged, spoilt, ["batch_id"]).withColumn("refusal", F.coalesce("refusal", "with_batch"))
+            inserted = judged.where("refusal IS NULL").select(*db["books"].columns, "batch_id")
+            run.publish(judged.selectExpr("*", _OUTCOME), writes={"books": Append(inserted, notes=["batch_id"])})
+    after = run.result()
+    return after.with_notes("books").select(*after["books"].columns, "batch_id")
 
 
 def review_intake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -97,12 +131,13 @@ def review_intake(spark: SparkSession, source: str, output: str | None = None) -
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        run = Admission(db, "review_intake", [REVIEWS], scratch)
-        judged = run.judge()
-        repeats = latecomers(judged.where("refusal IS NULL"), ONE_REVIEW_PER_BOOK, db["reviews"], "id")
-        repeats = scratch.table(repeats.selectExpr("row_id", "'duplicate' AS repeat"))
-        judged = judged.join(repeats, "row_id", "left").withColumn("refusal", F.coalesce("refusal", "repeat"))
-        run.publish(judged.selectExpr("*", _BRIEF_OUTCOME), REVIEWS.column_names)
+        run = Admission(db, "review_intake", ["reviews"], scratch)
+        if run.has_work():
+            judged = run.judge()
+            repeats = latecomers(judged.where("refusal IS NULL"), ONE_REVIEW_PER_BOOK, db["reviews"], "id")
+            repeats = scratch.table(repeats.selectExpr("row_id", "'duplicate' AS repeat"))
+            judged = judged.join(repeats, "row_id", "left").withColumn("refusal", F.coalesce("refusal", "repeat"))
+            run.publish(judged.selectExpr("*", _BRIEF_OUTCOME), db["reviews"].columns)
     return db[run.log]
 
 
@@ -116,9 +151,10 @@ def payment_intake(
     """
     db, rule = open_for_change(spark, source, output), payment_method_rule(allowed)
     with Scratch(spark) as scratch:
-        run = Admission(db, "payment_intake", [PAYMENTS], scratch)
-        judged = updated(run.judge(), f"refusal IS NULL AND {rule.broken}", {"refusal": F.lit(rule.name)})
-        run.publish(judged.selectExpr("*", _BRIEF_OUTCOME), PAYMENTS.column_names)
+        run = Admission(db, "payment_intake", ["payments"], scratch)
+        if run.has_work():
+            judged = updated(run.judge(), f"refusal IS NULL AND {rule.broken}", {"refusal": F.lit(rule.name)})
+            run.publish(judged.selectExpr("*", _BRIEF_OUTCOME), db["payments"].columns)
     return db[run.log]
 
 
@@ -131,10 +167,11 @@ def customer_onboarding(
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        run = Admission(db, "customer_onboarding", [CUSTOMERS, PROFILES], scratch)
-        pointless = f"table_name = '{PROFILES.name}' AND refusal IS NULL AND loyalty_points IS NULL"
-        judged = updated(run.judge(), pointless, {"loyalty_points": F.lit(default_points)})
-        run.publish(judged.selectExpr("*", _OUTCOME), ["id", "customer_id", "preferred_genre", "loyalty_points"])
+        run = Admission(db, "customer_onboarding", ["shop_customers", "customer_profiles"], scratch)
+        if run.has_work():
+            pointless = "table_name = 'customer_profiles' AND refusal IS NULL AND loyalty_points IS NULL"
+            judged = updated(run.judge(), pointless, {"loyalty_points": F.lit(default_points)})
+            run.publish(judged.selectExpr("*", _OUTCOME), ["id", "customer_id", "preferred_genre", "loyalty_points"])
     arrivals = (
         db[run.log]
         .where("outcome = 'loaded'")
@@ -157,10 +194,12 @@ def apply_orders_to_stock(spark: SparkSession, source: str, output: str | None =
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        run = Admission(db, "order_intake", [ORDERS, ORDER_LINES], scratch)
-        judged = run.judge().selectExpr("*", _OUTCOME)
-        books = less_ordered(db["books"], rows_for(judged, ORDER_LINES).where("refusal IS NULL"))
-        run.publish(judged, writes={"books": Replace(books, notes=["old_stock", "units_ordered"])})
-    return db.with_notes("books").selectExpr(
-        "id AS book_id", "old_stock", "units_ordered", "stock AS new_stock", "(stock < 0) IS TRUE AS oversold"
+        run = Admission(db, "order_intake", ["book_orders", "order_details"], scratch)
+        if run.has_work():
+            judged = run.judge().selectExpr("*", _OUTCOME)
+            books = storable(less_ordered(db["books"], rows_for(judged, ORDER_LINES).where("refusal IS NULL")))
+            run.publish(judged, writes={"books": Replace(books, notes=["old_stock", "units_ordered"])})
+    books = run.result().with_notes("books")
+    return books.selectExpr(
+        "id AS book_id", "old_stock", "units_ordered", "bigint(stock) AS new_stock", "(stock < 0) IS TRUE AS oversold"
     )

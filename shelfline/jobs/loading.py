@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,22 @@ from shelfline.plans.views import publish_views
 from shelfline.quality.stored import write_audit
 from shelfline.schema import TableSpec
 from shelfline.session import run_concurrently
-from shelfline.shop import PROMOTION_KEY, PROMOTIONS, STORED_TABLES, TABLES, parents_first
-from shelfline.sources.database import Append, Database, Replace, Source, Tables, open_tables
-from shelfline.sources.delimited import read_delimited, write_delimited
+from shelfline.shop import PROMOTION_KEY, PROMOTIONS, STORED_TABLES, parents_first
+from shelfline.sources.database import Append, Database, Replace, Source, Tables, open_tables, stored_specs
+from shelfline.sources.delimited import read_definition, read_delimited, write_definition, write_delimited
 from shelfline.sources.files import fingerprint
 
 
 def export_tables(spark: SparkSession, source: Source, files: str) -> None:
-    """Write each stored table as delimited files to the new folder ``files/<table>``."""
+    """Write each stored table as delimited files, with its definition, to the new folder ``files/<table>``."""
     tables = open_tables(spark, source)
-    run_concurrently(
-        spark,
-        lambda spec: write_delimited(tables[spec.name].select(spec.column_names), f"{files}/{spec.name}"),
-        STORED_TABLES,
-    )
+
+    def export(spec: TableSpec) -> None:
+        rows, folder = tables[spec.name], f"{files}/{spec.name}"
+        write_delimited(rows, folder)
+        write_definition(spark, folder, spec.stored_as(dict(rows.dtypes)))
+
+    run_concurrently(spark, export, stored_specs(tables))
 
 
 def bulk_load(
@@ -36,22 +39,28 @@ def bulk_load(
 
     Values must fit the declared types; no other rule is enforced. Appending the same files again does
     nothing until the table has been replaced. ``options`` go to ``read_delimited``.
+
+    Files that come with a definition are read by it, and give it to a table that they replace or start.
     """
     write = {"replace": Replace, "append": Append}[mode]
     db, marker, delivery = Database(spark, output), f"deliveries to {table}", fingerprint(spark, [files])
     loaded = db.progress.get(marker, []) if write is Append else []
     if delivery not in loaded:
-        db.commit({table: write(read_delimited(spark, files, TABLES[table], **options))}, {marker: [*loaded, delivery]})
+        spec = read_definition(spark, files) or db.spec(table)
+        rows = read_delimited(spark, files, spec, **options)
+        redefined = spec if write is Replace or table not in db else None
+        db.commit({table: write(rows, spec=redefined)}, {marker: [*loaded, delivery]})
     return db[table]
 
 
-def database_setup(spark: SparkSession, files: str, output: str) -> DataFrame:
+def database_setup(spark: SparkSession, files: str, output: str, as_of: datetime | None = None) -> DataFrame:
     """Build the database ``output`` from the delimited files in ``files/<table>``, replacing any earlier one.
 
     Loads the ten tables, parents first, keys the promotions, writes an audit of the declared rules and
-    publishes the views. Rows that break rules are kept. The steps are committed to a staging database
-    named after the files, so a restart skips those that are done, and readers of ``output`` see the old
-    database until the new one is complete. Returns ``table_profile`` of the new database.
+    publishes the views, which follow the clock unless ``as_of`` is given. Rows that break rules are kept.
+    The steps are committed to a staging database named after the files, so a restart skips those that are
+    done, and readers of ``output`` see the old database until the new one is complete. Returns
+    ``table_profile`` of the new database.
     """
     db = Database(spark, output)
     folders = {spec.name: f"{files}/{spec.name}" for spec in STORED_TABLES}
@@ -61,7 +70,7 @@ def database_setup(spark: SparkSession, files: str, output: str) -> DataFrame:
         staging = Database(spark, db.folder / f"builds/{build}")
         _finish_build(staging, folders)
         db.adopt(staging, {"build": build})
-    publish_views(spark, db)
+    publish_views(spark, db, as_of)
     return table_profile(spark, db)
 
 
@@ -69,16 +78,17 @@ def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """For each stored table: its rows, columns, null cells, and rows with a missing parent."""
     opened = open_tables(spark, source)
     tables = {spec.name: opened[spec.name] for spec in STORED_TABLES}
-    return union_all(_profile(tables, spec) for spec in STORED_TABLES)
+    return union_all(_profile(tables, spec) for spec in stored_specs(opened))
 
 
 def _finish_build(staging: Database, folders: dict[str, str]) -> None:
-    for generation in parents_first(STORED_TABLES):
+    spark = staging.spark
+    for generation in parents_first([read_definition(spark, folders[spec.name]) or spec for spec in STORED_TABLES]):
         if missing := [spec for spec in generation if spec.name not in staging]:
-            staging.commit({s.name: Replace(read_delimited(staging.spark, folders[s.name], s)) for s in missing})
+            staging.commit({s.name: Replace(read_delimited(spark, folders[s.name], s), spec=s) for s in missing})
     add_primary_key(staging, PROMOTIONS.name, PROMOTION_KEY)
     if "audit_report" not in staging:
-        write_audit(staging, STORED_TABLES)
+        write_audit(staging, stored_specs(staging))
 
 
 def _profile(tables: Tables, spec: TableSpec) -> DataFrame:

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.jobs.admission import unseen
+from shelfline.jobs.admission import nothing_new, unseen
 from shelfline.operators.changes import merged
 from shelfline.operators.constraints import repeated_values
-from shelfline.operators.frames import first_per_key, last_per_key, union_all
-from shelfline.operators.joins import attach
-from shelfline.plans.sales import daily_sales_summary, sales_per_order, with_new_sales
-from shelfline.shop import CUSTOMERS, EDITIONS, IMPORT_ROWS, ORDER_LINES
-from shelfline.sources.database import Append, Replace, open_for_change
+from shelfline.operators.frames import last_per_key, union_all
+from shelfline.operators.joins import attach, narrowed
+from shelfline.operators.stock import storable
+from shelfline.shop import EDITIONS, IMPORT_ROWS
+from shelfline.sources.database import Append, Database, Replace, Write, open_for_change
 from shelfline.sources.feeds import is_sound, records_for, requests_for
 from shelfline.sources.scratch import Scratch
 
+_BOOK_UPDATES_LOG = "book_updates_log"
+
 
 def upsert_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the latest sound import row for each customer id: update a known one, insert a new one.
@@ -25,10 +27,10 @@ def upsert_customers(spark: SparkSession, source: str, output: str | None = None
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        records = scratch.table(records_for(db["import_rows"], CUSTOMERS))
-        sound = records.where(is_sound()).select("received_at", "row_id", "listed", *CUSTOMERS.column_names)
-        latest = last_per_key(sound, ["id"], ["received_at", "row_id"])
+        records = scratch.table(records_for(db["import_rows"], db.spec("shop_customers")))
         stored = db["shop_customers"]
+        sound = records.where(is_sound()).select("received_at", "row_id", "listed", *stored.columns)
+        latest = last_per_key(sound, ["id"], ["received_at", "row_id"])
         customers = merged(stored, latest, ["id"], insert=True).selectExpr(
             *stored.columns,
             "CASE WHEN NOT was_stored THEN 'inserted' WHEN row_id IS NULL THEN 'kept' ELSE 'updated' END AS outcome",
@@ -49,10 +51,10 @@ def update_from_join(spark: SparkSession, source: str, output: str | None = None
     db, key = open_for_change(spark, source, output), list(EDITIONS.primary_key)
     with Scratch(spark) as scratch:
         stored = db["book_editions"]
-        sources = scratch.table(records_for(db["import_rows"], EDITIONS).where(is_sound()))
+        sources = scratch.table(records_for(db["import_rows"], db.spec("book_editions")).where(is_sound()))
         contested = repeated_values(sources, key).selectExpr(*key, "'ambiguous' AS outcome")
         sole = attach(sources, contested, key, "left_anti")
-        verdicts = union_all([sole.selectExpr("listed", *EDITIONS.column_names, "'updated' AS outcome"), contested])
+        verdicts = union_all([sole.selectExpr("listed", *stored.columns, "'updated' AS outcome"), contested])
         editions = merged(stored, verdicts, key).select(*stored.columns, "outcome").fillna({"outcome": "unmatched"})
         ambiguous = attach(sources, contested.join(stored, key, "left_semi"), key, "left_semi")
         db.commit(
@@ -65,65 +67,42 @@ def update_from_join(spark: SparkSession, source: str, output: str | None = None
 
 
 def apply_book_updates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Apply ``update_book`` requests: the latest price wins, and all stock movements add up.
+    """Apply ``update_book`` requests: the latest price wins, however late it arrives, and stock movements add up.
 
     Requests for no stored book go to ``unmatched_book_updates``, and ``book_updates_log`` keeps any
-    request from being applied twice. Returns every book with the ``n_requests`` of this run. Stock is
-    stored as bigint from then on.
+    request from being applied twice. Returns every book with the ``n_requests`` applied to it so far.
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
         requests = requests_for(db["change_requests"], ["update_book"], "changed_at", "book_id", "price", "stock_delta")
-        requests = scratch.table(unseen(requests, db, "book_updates_log", "change_id"))
-        net = requests.groupBy(F.col("book_id").alias("id")).agg(
-            F.expr("max_by(price, struct(changed_at, change_id)) FILTER (WHERE price IS NOT NULL) AS new_price"),
+        requests = scratch.table(unseen(requests, db, _BOOK_UPDATES_LOG, "change_id"))
+        if not nothing_new(requests, db, _BOOK_UPDATES_LOG):
+            db.commit(_book_updates(db, requests, scratch))
+    applied = db[_BOOK_UPDATES_LOG].where("applied").groupBy(F.col("book_id").alias("id")).count()
+    books = db["books"].join(applied, "id", "left")
+    return books.selectExpr("id", "title", "price", "bigint(stock) AS stock", "coalesce(count, 0) AS n_requests")
+
+
+def _book_updates(db: Database, requests: DataFrame, scratch: Scratch) -> dict[str, Write]:
+    stored = db["books"]
+    targets = narrowed(stored.selectExpr("id AS book_id", "true AS applied"), requests, ["book_id"])
+    judged = requests.join(targets, "book_id", "left")
+    db.declare(_BOOK_UPDATES_LOG, judged.drop("stock_delta").schema)
+    earlier = narrowed(db[_BOOK_UPDATES_LOG].where("applied AND price IS NOT NULL"), requests, ["book_id"])
+    # An earlier request that is still the latest leaves the price as it is now.
+    net = (
+        union_all([judged.withColumn("new_price", F.col("price")), earlier])
+        .groupBy(F.col("book_id").alias("id"))
+        .agg(
+            F.expr("max_by(new_price, struct(changed_at, change_id)) FILTER (WHERE price IS NOT NULL) AS new_price"),
             F.sum("stock_delta").alias("stock_delta"),
-            F.count("*").alias("n_requests"),
-        )
-        stored = db["books"]
-        books = (
-            stored.join(net, "id", "left")
-            .fillna(0, ["stock_delta", "n_requests"])
-            .withColumns({"price": F.coalesce("new_price", "price"), "stock": F.expr("stock + stock_delta")})
-        )
-        db.commit(
-            {
-                "books": Replace(books.select(*stored.columns, "n_requests"), notes=["n_requests"]),
-                "unmatched_book_updates": Append(requests.join(stored, F.expr("book_id = id"), "left_anti")),
-                "book_updates_log": Append(requests.select("change_id")),
-            }
-        )
-    return db.with_notes("books").select("id", "title", "price", "stock", "n_requests")
-
-
-def refresh_daily_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the table ``daily_sales`` current as order lines arrive.
-
-    The first run builds it from the stored lines, as does any run after they have been rewritten. Every
-    run then adds the lines of stored orders that it doesn't count yet, sound import rows and appended
-    lines alike. Each goes to its order's day, which is marked as ``refreshed``.
-    """
-    db = open_for_change(spark, source, output)
-    folders = db.paths("order_details")
-    if "daily_sales" not in db.progress or not set(db.progress["daily_sales"]) <= set(folders):
-        summary = daily_sales_summary(spark, db).withColumn("refreshed", F.lit(False))
-        no_lines = db["order_details"].select("id", "order_id").limit(0)
-        db.commit({"daily_sales": Replace(summary), "daily_sales_log": Replace(no_lines)}, {"daily_sales": folders})
-    built_from = db.progress["daily_sales"]
-    read = spark.read.schema(ORDER_LINES.ddl).parquet
-    counted = read(*built_from).select("id", "order_id").union(db["daily_sales_log"])
-    appended = read(*[folder for folder in folders if folder not in built_from])
-
-    with Scratch(spark) as scratch:
-        # An appended line has a null row_id, which puts it ahead of any import row with its id.
-        arrived = union_all([appended, records_for(db["import_rows"], ORDER_LINES).where(is_sound())])
-        candidates = first_per_key(arrived.select("row_id", "id", "order_id", "subtotal"), ["id"], ["row_id"])
-        lines = scratch.table(candidates.join(counted, "id", "left_anti"))
-        sales = scratch.table(sales_per_order(lines, db["book_orders"]))
-        db.commit(
-            {
-                "daily_sales": Replace(with_new_sales(db["daily_sales"], sales, counted)),
-                "daily_sales_log": Append(lines.join(sales, "order_id", "left_semi").select("id", "order_id")),
-            }
         )
-    return db["daily_sales"]
+    )
+    books = stored.join(scratch.table(net), "id", "left").withColumns(
+        {"price": F.coalesce("new_price", "price"), "stock": F.col("stock") + F.zeroifnull("stock_delta")}
+    )
+    return {
+        "books": Replace(storable(books.select(stored.columns))),
+        "unmatched_book_updates": Append(judged.where("applied IS NULL").select(requests.columns)),
+        _BOOK_UPDATES_LOG: Append(judged.drop("stock_delta")),
+    }

@@ -1,7 +1,12 @@
-"""Jobs that change the definition of a stored table."""
+"""Jobs that change the definition of a stored table.
+
+The new definition is published with the rows, so later inserts, updates, audits and exports go by it.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +14,32 @@ from shelfline.functions.fields import read_as
 from shelfline.operators.constraints import latecomers, refuse_any
 from shelfline.operators.frames import union_all
 from shelfline.operators.numbering import number_as_stored
-from shelfline.shop import BOOKS, PROMOTION_KEY, REVIEWS, TABLES
+from shelfline.schema import ColumnSpec, TableSpec
+from shelfline.shop import PROMOTION_KEY, REVIEWED_BOOK
 from shelfline.sources.database import Append, Database, Replace, open_for_change
 from shelfline.sources.feeds import first_broken_rule
 from shelfline.sources.scratch import Scratch
 
 # The text widths of the short catalogue, which also prices in whole money.
 SHORT_BOOK_WIDTHS = {"title": 45, "author": 35, "genre": 35, "publisher": 45}
+SHORT_REVIEW_WIDTH = 50
+
+
+def upgrade(db: Database) -> None:
+    """Bring a database to the latest definitions: strict reviews with a date, and keyed promotions.
+
+    Steps that it has had already are skipped.
+    """
+    tighten_reviews(db)
+    if "review_date" not in db["reviews"].columns:
+        add_column(db, "reviews", "review_date", "date")
+    add_primary_key(db, "book_promotions", PROMOTION_KEY)
 
 
-def add_column(db: Database, table: str, name: str, sql_type: str) -> None:
+def add_column(db: Database, table: str, name: str, sql_type: str, width: int | None = None) -> None:
     """Add a nullable column. No row is rewritten: files that lack the column read as null in it."""
-    if name in db[table].columns:
-        raise ValueError(f"{table} already has a column {name}")
-    db.commit({table: Append(db[table].limit(0).withColumn(name, F.lit(None).cast(sql_type)))})
+    spec = db.spec(table).add_column(ColumnSpec(name, sql_type, width=width))
+    db.commit({table: Append(db[table].limit(0).withColumn(name, F.lit(None).cast(sql_type)), spec=spec)})
 
 
 def compact(db: Database, table: str) -> None:
@@ -30,7 +47,7 @@ def compact(db: Database, table: str) -> None:
 
     A stored table is sorted by its primary key, so that a lookup by key skips nearly all of them.
     """
-    key = TABLES[table].primary_key if table in TABLES else ()
+    key = db.spec(table).primary_key
     db.commit({table: Replace(db[table].orderBy(*key) if key else db[table].hint("rebalance"))})
 
 
@@ -51,28 +68,42 @@ def add_primary_key(db: Database, table: str, key: str) -> None:
     """Number the rows as they are stored, unless the table has ``key`` already.
 
     Rows with nulls and each copy of a repeated row get their own number. The written files are checked
-    before they are published.
+    before they are published. Later inserts may give the key, or omit it to get the next numbers.
     """
     if key in db[table].columns:
         return
-    after = db.stage({table: Replace(number_as_stored(db[table], key))})
+    spec = db.spec(table).add_column(ColumnSpec(key, "bigint", required=True, positional=False, generated=True))
+    if spec.primary_key:
+        raise ValueError(f"{table} already has a primary key")
+    after = db.stage({table: Replace(number_as_stored(db[table], key), spec=replace(spec, primary_key=(key,)))})
     counts = after[table].groupBy(key).agg(F.count("*").alias("n_rows"))
     refuse_any(counts.where(f"n_rows > 1 OR {key} IS NULL"), f"{key} is not a key of {table}")
     db.publish(after)
 
 
-def migrate_reviews(spark: SparkSession, source: str, output: str | None = None, text_width: int = 50) -> DataFrame:
+def migrate_reviews(
+    spark: SparkSession, source: str, output: str | None = None, text_width: int = SHORT_REVIEW_WIDTH
+) -> DataFrame:
     """Rebuild the reviews with short text, ratings on the scale and a stored book. No text is cut.
 
     The others go to ``unmigrated_reviews``. Returns every review's ``outcome``: ``length``, ``check``,
     ``foreign_key`` or ``migrated``.
     """
     db = open_for_change(spark, source, output)
-    reviews, strict = db["reviews"], REVIEWS.alter_column("review_text", width=text_width)
-    judged = reviews.join(db["books"].selectExpr("id AS book_id", "true AS known"), "book_id", "left").selectExpr(
-        *reviews.columns, f"coalesce({first_broken_rule(strict)}, IF(known, 'migrated', 'foreign_key')) AS outcome"
-    )
-    return _split(db, "reviews", judged, Append).select("id", "book_id", "rating", "outcome")
+    tighten_reviews(db, text_width)
+    migrated = db["reviews"].selectExpr("id", "book_id", "rating", "'migrated' AS outcome")
+    db.declare("unmigrated_reviews", migrated.schema)
+    return migrated.union(db["unmigrated_reviews"].select(migrated.columns))
+
+
+def tighten_reviews(db: Database, text_width: int = SHORT_REVIEW_WIDTH) -> None:
+    """Give the reviews their strict definition, which has no rule on customers, unless they have it already."""
+    reviews, spec = db["reviews"], db.spec("reviews")
+    strict = replace(spec.alter_column("review_text", width=text_width), foreign_keys=(REVIEWED_BOOK,))
+    if strict != spec:
+        outcome = f"coalesce({first_broken_rule(strict.row_rules)}, IF(known, 'migrated', 'foreign_key')) AS outcome"
+        judged = reviews.join(db["books"].selectExpr("id AS book_id", "true AS known"), "book_id", "left")
+        _split(db, strict, judged.selectExpr(*reviews.columns, outcome), Append)
 
 
 def migrate_books(spark: SparkSession, source: str, output: str | None = None, isbn_width: int = 13) -> DataFrame:
@@ -82,11 +113,12 @@ def migrate_books(spark: SparkSession, source: str, output: str | None = None, i
     stays, as other tables refer to it. Of books that share a title or ISBN, the lowest id is migrated.
     Returns every book's ``outcome``: ``length``, ``unique`` or ``migrated``.
     """
-    db, short = open_for_change(spark, source, output), BOOKS
+    db = open_for_change(spark, source, output)
+    short = replace(db.spec("books"), name="short_books", foreign_keys=())
     for column, width in {**SHORT_BOOK_WIDTHS, "isbn": isbn_width}.items():
         short = short.alter_column(column, width=width)
     books = db["books"].withColumns(
-        {"price": F.col("price").cast("decimal(18,0)"), "outcome": F.expr(first_broken_rule(short))}
+        {"price": F.col("price").cast("decimal(18,0)"), "outcome": F.expr(first_broken_rule(short.row_rules))}
     )
     with Scratch(spark) as scratch:
         fitting = books.where("outcome IS NULL")
@@ -94,7 +126,8 @@ def migrate_books(spark: SparkSession, source: str, output: str | None = None, i
         repeats = scratch.table(repeats.selectExpr("id", "'unique' AS repeat").distinct())
         outcome = F.coalesce("outcome", "repeat", F.lit("migrated"))
         judged = books.join(repeats, "id", "left").withColumn("outcome", outcome).drop("repeat")
-        return _split(db, "short_books", judged, Replace).select("id", "title", "price", "outcome")
+        _split(db, short, judged, Replace)
+    return db.with_notes(short.name).unionByName(db["unmigrated_short_books"]).select("id", "title", "price", "outcome")
 
 
 def migrate_account_dates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -110,8 +143,8 @@ def migrate_account_dates(spark: SparkSession, source: str, output: str | None =
     return db["shop_customers"].select("id", "account_creation_date", "account_created_on")
 
 
-def _split(db: Database, table: str, judged: DataFrame, set_aside: type[Append | Replace]) -> DataFrame:
-    """Publish the migrated rows as ``table`` and set the others aside; return both, read back."""
-    migrated, aside = F.col("outcome") == "migrated", f"unmigrated_{table}"
-    db.commit({table: Replace(judged.where(migrated), notes=["outcome"]), aside: set_aside(judged.where(~migrated))})
-    return db.with_notes(table).unionByName(db[aside])
+def _split(db: Database, spec: TableSpec, judged: DataFrame, set_aside: type[Append | Replace]) -> None:
+    """Publish the migrated rows under the definition ``spec``, and set the others aside."""
+    migrated = F.col("outcome") == "migrated"
+    kept, others = Replace(judged.where(migrated), ["outcome"], spec), set_aside(judged.where(~migrated))
+    db.commit({spec.name: kept, f"unmigrated_{spec.name}": others})

@@ -6,49 +6,97 @@ and columns that a statement touches are checked, so old faults elsewhere don't
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.jobs.admission import new_rows
+from shelfline.jobs.admission import new_rows, nothing_new
 from shelfline.jobs.cascades import book_deletion
 from shelfline.operators.changes import conform, expression, updated, without
 from shelfline.operators.constraints import ConstraintViolation, refuse_any, repeated_values, violations
-from shelfline.operators.referential import blocking_rows, judge_book_deletes, redirected
-from shelfline.operators.stock import less_ordered
-from shelfline.shop import (
-    BOOKS,
-    DEFAULT_LOYALTY_POINTS,
-    ORDER_LINES,
-    PROFILES,
-    TABLES,
-    children_of,
-    with_business_rules,
+from shelfline.operators.frames import union_all
+from shelfline.operators.referential import blocking_rows, protected, redirected
+from shelfline.operators.stock import less_ordered, storable
+from shelfline.shop import BOOKS, DEFAULT_LOYALTY_POINTS, ORDER_LINES, PROFILES, children_of, with_business_rules
+from shelfline.sources.database import (
+    Append,
+    Database,
+    Replace,
+    Source,
+    Write,
+    open_for_change,
+    open_tables,
+    stored_specs,
 )
-from shelfline.sources.database import Database, Replace, Source, open_for_change, open_tables
 from shelfline.sources.scratch import Scratch
 
 ONE_COPY_SOLD = MappingProxyType({"stock": "stock - 1"})
 
 
+@dataclass(frozen=True)
+class Judged:
+    """An insert or delete that has been checked but not carried out.
+
+    ``rows`` are those offered or matched, each with a ``row_number`` that tells equal ones apart. ``offenders``
+    has each of them once per ``rule_name`` and ``column_names`` that stand in its way. ``writes`` gives what to
+    commit so that it takes effect on the rows passed to it.
+    """
+
+    rows: DataFrame
+    offenders: DataFrame
+    writes: Callable[[DataFrame], Mapping[str, Write]]
+
+
+def judge_insert(db: Database, table: str, rows: DataFrame, scratch: Scratch, positional: bool = False) -> Judged:
+    """Check ``rows`` against the table's rules, as if all of them were added."""
+    spec = with_business_rules(db.spec(table))
+    typed = _numbered(conform(rows, spec, positional), scratch)
+    omitted_key = None if spec.generated_key in rows.columns and not positional else spec.generated_key
+    rules = [rule for rule in spec.rules if omitted_key not in rule.columns]
+    mistyped = typed.dropna(subset="bad_column").selectExpr("*", "'mistyped' AS rule_name", "bad_column AS column_names")
+    offenders = union_all([mistyped, violations(typed.where("bad_column IS NULL"), rules, db[table], db)])
+
+    def writes(added: DataFrame) -> dict[str, Write]:
+        if table == PROFILES.name:
+            added = added.fillna({"loyalty_points": DEFAULT_LOYALTY_POINTS})
+        changes: dict[str, Write] = {table: Append(new_rows(db, spec, added, scratch))}
+        if table == ORDER_LINES.name:
+            changes["books"] = Replace(storable(less_ordered(db["books"], added)), ["old_stock", "units_ordered"])
+        return changes
+
+    return Judged(typed, offenders.drop("bad_column"), writes)
+
+
+def judge_delete(db: Database, table: str, matched: DataFrame, others: DataFrame, scratch: Scratch) -> Judged:
+    """Check the delete of a table's ``matched`` rows, which leaves its ``others``, against the foreign keys."""
+    key, matched = list(db.spec(table).primary_key), _numbered(matched, scratch)
+    referrers = matched.limit(0).withColumn("child_table", F.lit(""))
+    if children_of(table, stored_specs(db)):
+        referrers = matched.join(protected(db, table, matched.select(key).toDF("id")).toDF(*key, "child_table"), key)
+    offenders = referrers.selectExpr(*matched.columns, "'referred to' AS rule_name", "child_table AS column_names")
+
+    def writes(deleted: DataFrame) -> dict[str, Write]:
+        if table == BOOKS.name:
+            return book_deletion(db, deleted.select(key))
+        # Nothing refers to a table without a key, so all of its matching rows go.
+        left = db[table].join(deleted.select(key), key, "left_anti") if key else others
+        return {table: Replace(left.select(db[table].columns))}
+
+    return Judged(matched, offenders, writes)
+
+
 def insert(db: Database, table: str, rows: DataFrame, positional: bool = False) -> None:
     """Insert ``rows``, matching columns by name or by position. Omitted columns take their defaults.
 
     Order lines take their copies off the stock, and profiles without points get the default ones.
     """
-    spec = with_business_rules(TABLES[table])
     with Scratch(db.spark) as scratch:
-        typed = scratch.table(conform(rows, spec, positional))
-        refuse_any(typed.where("bad_column IS NOT NULL"), f"values don't fit the types of {table}")
-        refuse_any(violations(typed.drop("bad_column"), spec.rules, db[table], db), f"rows break the rules of {table}")
-        if table == PROFILES.name:
-            typed = typed.fillna({"loyalty_points": DEFAULT_LOYALTY_POINTS})
-        writes = {table: new_rows(db, spec, typed, scratch)}
-        if table == ORDER_LINES.name:
-            writes["books"] = Replace(less_ordered(db["books"], typed), notes=["old_stock", "units_ordered"])
-        db.commit(writes)
+        judged = judge_insert(db, table, rows, scratch, positional)
+        refuse_any(judged.offenders, f"rows don't fit the types and rules of {table}")
+        db.commit(judged.writes(judged.rows))
 
 
 def update(db: Database, table: str, condition: str | Column, assignments: Mapping[str, str | Column]) -> None:
@@ -72,16 +120,32 @@ def update_from(db: Database, table: str, source: DataFrame, keys: Sequence[str]
 
 def delete(db: Database, table: str, condition: str | Column) -> None:
     """Delete the rows for which ``condition`` is true, unless a foreign key protects one of them."""
-    stored = db[table]
-    writes = {table: Replace(without(stored, condition))}
-    if children_of(table):
-        doomed = stored.where(expression(condition)).select(*TABLES[table].primary_key).toDF("id")
-        if table == BOOKS.name:
-            refuse_any(judge_book_deletes(db, doomed).where("refusal IS NOT NULL"), "books are still referred to")
-            writes = book_deletion(db, doomed)
-        else:
-            _refuse_if_blocked(db, table, doomed)
-    db.commit(writes)
+    with Scratch(db.spark) as scratch:
+        judged = judge_delete(db, table, db[table].where(condition), without(db[table], condition), scratch)
+        refuse_any(judged.offenders, f"rows of {table} are still referred to")
+        db.commit(judged.writes(judged.rows))
+
+
+def delete_where(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    table: str = "books",
+    condition: str | Column = "stock = 0",
+) -> DataFrame:
+    """Delete each row that meets ``condition`` unless a foreign key protects it, and return the table.
+
+    By default these are the books that are out of stock. Rows for which the condition is unknown stay. The
+    protected rows are listed in ``refused_<table>_deletes``, once for each table that refers to them.
+    """
+    db, refused = open_for_change(spark, source, output), f"refused_{table}_deletes"
+    with Scratch(spark) as scratch:
+        judged = judge_delete(db, table, db[table].where(condition), without(db[table], condition), scratch)
+        offenders = scratch.table(judged.offenders)
+        free = scratch.table(judged.rows.join(offenders, "row_number", "left_anti"))
+        if not nothing_new(free, db, refused):
+            db.commit({**judged.writes(free), refused: Replace(offenders.drop("row_number"))})
+    return db[table]
 
 
 def update_where(
@@ -117,7 +181,7 @@ def _update(
     db: Database, table: str, rows: DataFrame, condition: str | Column, assignments: Mapping[str, str | Column]
 ) -> None:
     """``rows`` are the table's, with any further columns that the condition and assignments need."""
-    spec, columns = with_business_rules(TABLES[table]), db[table].columns
+    spec, columns = with_business_rules(db.spec(table)), db[table].columns
     if spec.immutable:
         raise ConstraintViolation(f"rows of {table} can't be updated")
     if unknown := sorted(assignments.keys() - columns):
@@ -128,15 +192,15 @@ def _update(
         refuse_any(violations(changed, rules, without(rows, condition), db), f"rows would break the rules of {table}")
     writes = {table: Replace(updated(rows, condition, assignments).select(columns))}
 
-    if children_of(table) and assignments.keys() & spec.primary_key:
+    if assignments.keys() & spec.primary_key and children_of(table, stored_specs(db)):
         (key,) = spec.primary_key
         rekeyed = updated(matching.withColumn("_old", F.col(key)), "true", assignments).where(f"_old <> {key}")
         moves = rekeyed.select("_old", key).toDF("id", "new_id")
-        _refuse_if_blocked(db, table, moves)
+        refuse_any(blocking_rows(db, table).join(moves, "id", "left_semi"), f"rows of {table} are still referred to")
         if table == BOOKS.name:
             writes["reviews"] = Replace(redirected(db["reviews"], "book_id", moves), notes=["old_book_id"])
     db.commit(writes)
 
 
-def _refuse_if_blocked(db: Database, table: str, ids: DataFrame) -> None:
-    refuse_any(blocking_rows(db, table).join(ids, "id", "left_semi"), f"rows of {table} are still referred to")
+def _numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.table(rows.withColumn("row_number", F.monotonically_increasing_id()))

@@ -23,9 +23,10 @@ def conform(rows: DataFrame, spec: TableSpec, positional: bool = False) -> DataF
     default, while a null that is given stays null.
     """
     if positional:
-        if len(rows.columns) != len(spec.columns):
-            raise ValueError(f"{spec.name} has {len(spec.columns)} columns, but {len(rows.columns)} were given")
-        rows = rows.toDF(*spec.column_names)
+        names = spec.positional_names
+        if len(rows.columns) != len(names):
+            raise ValueError(f"{spec.name} has {len(names)} columns, but {len(rows.columns)} were given")
+        rows = rows.toDF(*names)
     if unknown := sorted(set(rows.columns) - set(spec.column_names)):
         raise ValueError(f"{spec.name} has no column {', '.join(unknown)}")
 

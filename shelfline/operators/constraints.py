@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import sql_string
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, narrowed
 from shelfline.schema import ForeignKey, KeyRule, RowRule, Rule
 from shelfline.sources.database import Tables
 
@@ -69,16 +69,17 @@ def missing_parents(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> Data
 
 def latecomers(rows: DataFrame, rule: KeyRule, stored: DataFrame, arrival: str) -> DataFrame:
     """The rows whose key is stored, or is held by a row with a lower value of the unique ``arrival``."""
+    rows = _with_key(rows, rule)
     firsts = rows.groupBy(*rule.columns).agg(F.min(arrival).alias("_first"))
-    winners = _not_stored(firsts, rule, stored).selectExpr(f"_first AS {arrival}")
+    winners = _not_stored(firsts, rows, rule, stored).selectExpr(f"_first AS {arrival}")
     return rows.join(winners, arrival, "left_anti")
 
 
 def clashes(rows: DataFrame, rule: KeyRule, stored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The rows whose key is stored, or is held by another row that is equal in the ``within`` columns."""
-    scope = [*within, *rule.columns]
+    rows, scope = _with_key(rows, rule), [*within, *rule.columns]
     alone = rows.groupBy(*scope).agg(F.count("*").alias("_n")).where("_n = 1")
-    return attach(rows, _not_stored(alone, rule, stored), scope, "left_anti")
+    return attach(rows, _not_stored(alone, rows, rule, stored), scope, "left_anti")
 
 
 def violations(
@@ -112,9 +113,12 @@ def labels(rule: Rule) -> dict[str, Column]:
     return {"rule_name": F.lit(rule.name), "column_names": F.lit(",".join(rule.columns))}
 
 
-def _not_stored(values: DataFrame, rule: KeyRule, stored: DataFrame) -> DataFrame:
-    held = stored.select(*rule.columns)
-    if rule.name == "primary_key":
-        return values.join(held, list(rule.columns), "left_anti")
-    # Any other key may be null, and may be repeated among stored rows that predate its rule.
+def _with_key(rows: DataFrame, rule: KeyRule) -> DataFrame:
+    """A null primary key repeats nothing: it breaks another rule, or is yet to be generated."""
+    return rows.dropna(subset=list(rule.columns)) if rule.name == "primary_key" else rows
+
+
+def _not_stored(values: DataFrame, rows: DataFrame, rule: KeyRule, stored: DataFrame) -> DataFrame:
+    """Those of the key ``values`` of ``rows`` that no stored row has. Stored rows may repeat a key."""
+    held = narrowed(stored.select(*rule.columns), rows, rule.columns)
     return attach(values, held.distinct(), rule.columns, "left_anti")

@@ -9,10 +9,17 @@ broadcasts a side when it measures it to be small, and shuffles it otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ids are noted in stretches of 2 ** 16, which are joined into this many ranges at most for a filter.
+STRETCH_BITS = 16
+MAX_RANGES = 64
+# Ids in more stretches than this lie all over the table, and a filter would skip nothing.
+MAX_STRETCHES = 10_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, in which a key may be hot, to an aggregate with few rows per key. Null matches null.
@@ -26,6 +33,32 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose ``keys`` some wanted row has. Null matches null.
+
+    Do this before aggregating or joining a large table for the sake of a small written one: Spark then
+    broadcasts the wanted keys, and only the matches are shuffled.
+    """
+    return attach(stored, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def in_ranges_of(stored: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The stored rows whose ``column`` lies in one of a few ranges that cover ``ids``, a column of whole numbers.
+
+    Unlike a join, this filter reaches Parquet, which skips the other ranges of a table that is in about that order.
+    """
+    ids = ids.toDF("id").dropna()
+    stretches = ids.groupBy(F.shiftright("id", STRETCH_BITS)).agg(F.min("id"), F.max("id")).take(MAX_STRETCHES)
+    if len(stretches) == MAX_STRETCHES:
+        return stored
+    if not stretches:
+        return stored.limit(0)
+    _, lows, highs = zip(*sorted(stretches))
+    widest_gaps = sorted(range(1, len(lows)), key=lambda after: highs[after - 1] - lows[after])[: MAX_RANGES - 1]
+    bounds = pairwise([0, *sorted(widest_gaps), len(lows)])
+    return stored.where(" OR ".join(f"{column} >= {lows[a]} AND {column} <= {highs[b - 1]}" for a, b in bounds))
+
+
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The parents whose ``key`` no child has. Children are reduced to distinct keys before the shuffle."""
     return parents.join(children.select(key).distinct(), key, "left_anti")

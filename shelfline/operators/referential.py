@@ -1,4 +1,4 @@
-"""What foreign keys allow, and what they do, when books are deleted or change their id."""
+"""What foreign keys allow, and what they do, when rows are deleted or change their id."""
 
 from __future__ import annotations
 
@@ -6,27 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, narrowed
 from shelfline.shop import DEFAULT_BOOK, children_of
-from shelfline.sources.database import Tables
+from shelfline.sources.database import Tables, stored_specs
 
 
 def blocking_rows(tables: Tables, parent: str) -> DataFrame:
     """``id`` of the parent and ``child_table``, for each row under a restricting foreign key."""
     return union_all(
         tables[child.name].selectExpr(f"{key.column} AS id", f"'{child.name}' AS child_table").dropna()
-        for child, key in children_of(parent)
+        for child, key in children_of(parent, stored_specs(tables))
         if key.restricts
     )
 
 
+def protected(tables: Tables, parent: str, ids: DataFrame) -> DataFrame:
+    """Which ``id`` values of ``parent`` can't be deleted along with the others, once for each ``child_table``.
+
+    Reviews move to the default book, so they stand in the way only if that isn't stored or is to go too.
+    """
+    default = F.col("id") == DEFAULT_BOOK
+    found = [ids.limit(0).selectExpr("id", "'' AS child_table")]
+    for child, key in children_of(parent, stored_specs(tables)):
+        if key.restricts or tables[parent].where(default).join(ids.where(default), "id", "left_anti").isEmpty():
+            rows = tables[child.name].selectExpr(f"{key.column} AS id", f"'{child.name}' AS child_table")
+            found.append(rows.join(ids, "id", "left_semi"))
+    return union_all(found).distinct()
+
+
 def judge_book_deletes(tables: Tables, ids: DataFrame) -> DataFrame:
     """For distinct book ``id`` values, the ``refusal`` to delete each, or null, and its ``n_reviews``.
 
     The reviews of a deleted book move to the default book. So that book is never deleted, and while
     it isn't stored, no book with reviews is.
     """
-    reviews = tables["reviews"].groupBy(F.col("book_id").alias("id")).agg(F.count("*").alias("n_reviews"))
+    reviews = narrowed(tables["reviews"].selectExpr("book_id AS id"), ids, ["id"])
     default_stored = tables["books"].where(F.col("id") == DEFAULT_BOOK).agg(F.count("*") > 0).scalar()
     refusal = (
         F.when(F.isnull("stored"), "no_match")
@@ -35,9 +49,9 @@ def judge_book_deletes(tables: Tables, ids: DataFrame) -> DataFrame:
         .when((F.col("n_reviews") > 0) & ~default_stored, "no_default_book")
     )
     return (
-        ids.join(tables["books"].selectExpr("id", "true AS stored"), "id", "left")
-        .join(_blocked_books(tables), "id", "left")
-        .join(reviews, "id", "left")
+        ids.join(narrowed(tables["books"], ids, ["id"]).selectExpr("id", "true AS stored"), "id", "left")
+        .join(_blocked_books(tables, ids), "id", "left")
+        .join(reviews.groupBy("id").agg(F.count("*").alias("n_reviews")), "id", "left")
         .select("id", refusal.alias("refusal"), F.zeroifnull("n_reviews").alias("n_reviews"))
     )
 
@@ -48,9 +62,10 @@ def judge_book_moves(tables: Tables, moves: DataFrame) -> DataFrame:
     The moves are made at once: a new id must be free beforehand, and no other book may want it.
     """
     claims = moves.groupBy("new_id").agg(F.count("*").alias("claims"))
-    targets = claims.join(tables["books"].selectExpr("id AS new_id", "true AS taken"), "new_id", "left")
+    taken = narrowed(tables["books"].selectExpr("id AS new_id", "true AS taken"), moves, ["new_id"])
+    targets = claims.join(taken, "new_id", "left")
     refusal = "CASE WHEN taken THEN 'id_taken' WHEN claims > 1 THEN 'id_contested' WHEN blocked THEN 'blocked' END"
-    judged = attach(moves.join(_blocked_books(tables), "id", "left"), targets, ["new_id"])
+    judged = attach(moves.join(_blocked_books(tables, moves), "id", "left"), targets, ["new_id"])
     return judged.selectExpr(*moves.columns, f"{refusal} AS refusal")
 
 
@@ -61,5 +76,5 @@ def redirected(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return rows.join(targets, column, "left").selectExpr(*kept, f"{column} AS old_{column}")
 
 
-def _blocked_books(tables: Tables) -> DataFrame:
-    return blocking_rows(tables, "books").select("id").distinct().withColumn("blocked", F.lit(True))
+def _blocked_books(tables: Tables, ids: DataFrame) -> DataFrame:
+    return narrowed(blocking_rows(tables, "books"), ids, ["id"]).selectExpr("id", "true AS blocked").distinct()

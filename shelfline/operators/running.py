@@ -7,47 +7,51 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Each aggregate, with the way to combine two partial results of it, either of which may be null.
-_AGGREGATES = {
-    "sum": (F.sum, lambda earlier, own: F.zeroifnull(earlier) + F.zeroifnull(own)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
+from shelfline.sources.scratch import materialize
+
+_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    segment: Column,
+    segment: Column | None,
     order_by: Sequence[str | Column],
     aggregates: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     """Add aggregates over each key's rows up to and including the current one, ties included.
 
-    ``aggregates`` maps each new column to ``("sum" | "min" | "max", input column)``. ``segment``
-    must never fall along ``order_by``, like the hour of a time. Windows cover one segment of one key;
-    what came before is carried in from the segments' totals, which are one row per segment.
+    ``aggregates`` maps each new column to ``("sum" | "min" | "max", input column)``. Windows cover one
+    segment of one key; what came before is carried in from the segments' totals, as one leading row.
+
+    ``segment`` must never fall along ``order_by``, and must itself bound the rows of a key. Where nothing
+    does, pass ``None``: the rows are then sorted into even ranges and written, and each range is a segment.
     """
-    segmented = rows.withColumn("_segment", segment)
-    cell = [*keys, "_segment"]
-    totals = {name: _AGGREGATES[kind][0](column) for name, (kind, column) in aggregates.items()}
+    if segment is None:
+        segmented = materialize(rows.orderBy(*keys, *order_by).withColumn("_segment", F.spark_partition_id()))
+    else:
+        segmented = rows.withColumn("_segment", segment)
+    segmented = segmented.withColumns({name: F.col(column) for name, (_, column) in aggregates.items()})
+    cell = ["_segment", *keys]
+    totals = {name: _AGGREGATES[kind](name) for name, (kind, _) in aggregates.items()}
 
     before = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         segmented.groupBy(*cell)
         .agg(*[total.alias(name) for name, total in totals.items()])
-        .select(
-            *cell,
-            *[_AGGREGATES[kind][0](name).over(before).alias(f"_{name}") for name, (kind, _) in aggregates.items()],
-        )
+        .withColumns({"_carried": F.count("*").over(before), **{n: total.over(before) for n, total in totals.items()}})
+        .where("_carried > 0")
+    )
+    timeline = segmented.unionByName(carried, allowMissingColumns=True)
+    if segment is None:
+        timeline = timeline.repartitionByRange(*cell)
+    within = Window.partitionBy(*cell).orderBy(F.isnull("_carried"), *order_by)
+    return (
+        timeline.withColumns({name: total.over(within) for name, total in totals.items()})
+        .where("_carried IS NULL")
+        .select(*rows.columns, *aggregates)
+        .fillna(0, [name for name, (kind, _) in aggregates.items() if kind == "sum"])
     )
-
-    within = Window.partitionBy(*cell).orderBy(*order_by)
-    combined = {
-        name: _AGGREGATES[kind][1](F.col(f"_{name}"), totals[name].over(within))
-        for name, (kind, _) in aggregates.items()
-    }
-    return segmented.join(carried, cell).withColumns(combined).select(*rows.columns, *aggregates)
 
 
 def highest_before(marks: DataFrame, probes: DataFrame, segment_bits: int = 16) -> DataFrame:

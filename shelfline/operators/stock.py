@@ -14,10 +14,20 @@ def units_per_book(lines: DataFrame) -> DataFrame:
 def less_ordered(books: DataFrame, lines: DataFrame) -> DataFrame:
     """The books with the copies of ``lines`` taken off their stock, plus ``old_stock`` and ``units_ordered``.
 
-    Unknown stock stays unknown. Stock becomes a bigint, since a sum of quantities can outgrow an int.
+    Unknown stock stays unknown. The new stock is a bigint, to be passed through ``storable``.
     """
     return (
         books.join(units_per_book(lines).withColumnRenamed("book_id", "id"), "id", "left")
         .fillna(0, ["units_ordered"])
         .withColumns({"old_stock": F.col("stock"), "stock": F.expr("stock - units_ordered")})
     )
+
+
+def storable(books: DataFrame) -> DataFrame:
+    """The books with their stock as an int, its declared type.
+
+    Summed movements can outgrow an int. While some book's stock does, the column is stored as bigint, so that
+    no count is lost and no order is refused for it.
+    """
+    fits = books.where("stock IS NOT NULL AND try_cast(stock AS int) IS NULL").isEmpty()
+    return books.withColumn("stock", F.col("stock").cast("int" if fits else "bigint"))

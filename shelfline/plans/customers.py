@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import month_of, months_before
+from shelfline.functions.dates import moment_sql, month_of
 from shelfline.functions.text import email_key, phone_key
 from shelfline.operators.graphs import connected_groups
 from shelfline.operators.joins import attach, childless, with_children
@@ -20,6 +20,8 @@ from shelfline.plans.payments import orders_with_payments
 from shelfline.shop import REPORTING_TIME
 from shelfline.sources.database import Source, Tables, open_tables
 
+INACTIVE_MONTHS = 6
+
 
 def customers_by_genre(spark: SparkSession, source: Source) -> DataFrame:
     """How many profiles name each genre as preferred. Every spelling is a genre of its own."""
@@ -64,13 +66,22 @@ def customers_with_no_orders(spark: SparkSession, source: Source) -> DataFrame:
     return childless(_contacts(tables), _orders_by_customer(tables), "id")
 
 
+def last_orders(tables: Tables) -> DataFrame:
+    """Each customer's id, name and ``last_order_date``, which is null if they never ordered."""
+    latest = _orders_by_customer(tables).groupBy("id").agg(F.max("order_date").alias("last_order_date"))
+    return tables["shop_customers"].select("id", "name").join(latest, "id", "left")
+
+
+def is_inactive(present: str, months: int = INACTIVE_MONTHS) -> str:
+    """SQL for whether there is no last order within ``months`` before the time that the SQL ``present`` gives."""
+    return f"coalesce(last_order_date < timestampadd(MONTH, {-months:d}, {present}), true)"
+
+
 def inactive_customers(
-    spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME, months: int = 6
+    spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
     """Customers who never ordered, or last did more than ``months`` before ``as_of``."""
-    tables = open_tables(spark, source)
-    latest = _orders_by_customer(tables).groupBy("id").agg(F.max("order_date").alias("last_order_date"))
-    return tables["shop_customers"].select("id", "name").join(latest, "id", "left").where(_inactive(as_of, months))
+    return last_orders(open_tables(spark, source)).where(is_inactive(moment_sql(as_of), months))
 
 
 def customers_by_order_status(spark: SparkSession, source: Source, status: str = "Delivered") -> DataFrame:
@@ -120,7 +131,7 @@ def customer_ids_except_order_ids(spark: SparkSession, source: Source, order_col
 
 
 def customer_overview(
-    spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME, months: int = 6
+    spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
     """Profile, orders, payments, reviews and inactivity of every customer, in one row."""
     tables = open_tables(spark, source)
@@ -144,7 +155,7 @@ def customer_overview(
         .join(reviews, "customer_id", "left")
         .fillna(0, counts)
         .select("customer_id", "name", "preferred_genre", "loyalty_points", *counts, "last_order_date")
-        .withColumn("inactive", _inactive(as_of, months))
+        .withColumn("inactive", F.expr(is_inactive(moment_sql(as_of), months)))
     )
 
 
@@ -214,7 +225,3 @@ def _small_orders(tables: Tables, below: int, keep_orphans: bool) -> DataFrame:
     small = F.col("total_amount") < below
     joined = with_children(_contacts(tables), _orders_by_customer(tables), "id", small, keep_orphans)
     return joined.select("id", "name", "email", "order_date", "total_amount")
-
-
-def _inactive(as_of: datetime | None, months: int) -> Column:
-    return F.coalesce(F.col("last_order_date") < months_before(as_of, months), F.lit(True))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import hour_number
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.running import running
@@ -13,7 +12,6 @@ from shelfline.plans.catalogue import books_by_id
 from shelfline.plans.sales import sold_lines
 from shelfline.shop import PROMOTIONS
 from shelfline.sources.database import Source, open_tables
-from shelfline.sources.scratch import materialize
 
 
 def book_promotion_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,9 +51,9 @@ def promotion_conversion(spark: SparkSession, source: Source, days: int = 30) ->
         .withColumn("sale", F.struct("time", "order_id"))
     )
     onwards = running(
-        materialize(union_all([bounds, sales])),
+        union_all([bounds, sales]),
         pair,
-        segment=-hour_number("time"),
+        segment=None,
         order_by=[F.desc("time")],
         aggregates={"later_units": ("sum", "units"), "later_revenue": ("sum", "revenue"), "next": ("min", "sale")},
     )

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import day_of, days_before, hour_number, month_of
+from shelfline.functions.dates import day_of, moment_sql, month_of
 from shelfline.functions.numbers import truncated_mean
 from shelfline.operators.baskets import repeated_pairs
+from shelfline.operators.joins import in_ranges_of
 from shelfline.operators.running import running
 from shelfline.plans.catalogue import books_by_id
 from shelfline.plans.payments import orders_by_id
@@ -17,6 +18,8 @@ from shelfline.shop import RATING_CHECK, REPORTING_TIME
 from shelfline.sources.database import Source, Tables, open_tables
 from shelfline.sources.scratch import materialize
 
+RECENT_DAYS = 30
+
 
 def sold_lines(tables: Tables) -> DataFrame:
     """The lines of stored orders, each with its order's ``customer_id`` and ``order_date``."""
@@ -24,10 +27,14 @@ def sold_lines(tables: Tables) -> DataFrame:
     return tables["order_details"].join(orders, "order_id")
 
 
-def sales_per_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """``order_id``, ``sales`` and ``sale_date`` of each stored order that has one of ``lines``."""
+def sales_per_order(lines: DataFrame, orders: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """``order_id``, ``sales`` and ``sale_date`` of each stored order that has one of ``lines``.
+
+    ``keep_unknown`` adds the other order ids, with a null date.
+    """
     days = orders.select(F.col("id").alias("order_id"), day_of("order_date").alias("sale_date"))
-    return lines.groupBy("order_id").agg(F.sum("subtotal").alias("sales")).join(days, "order_id")
+    sales = lines.groupBy("order_id").agg(F.sum("subtotal").alias("sales"))
+    return sales.join(days, "order_id", "left" if keep_unknown else "inner")
 
 
 def daily_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,13 +50,22 @@ def daily_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def with_new_sales(summary: DataFrame, new_sales: DataFrame, counted: DataFrame) -> DataFrame:
-    """Add ``sales_per_order`` of new lines to a daily summary, and mark their days as ``refreshed``.
+def new_sales(lines: DataFrame, orders: DataFrame, counted: DataFrame) -> DataFrame:
+    """``sales_per_order`` of a written table of new lines, and whether each order is ``known`` to a summary.
 
-    ``counted`` has the ``order_id`` of the lines already in the summary, whose orders don't count again.
+    ``counted`` has the ``order_id`` of the lines in that summary. Of it and of ``orders``, only the ranges of
+    ids that the lines name are read.
     """
-    known = counted.select("order_id").distinct().join(new_sales, "order_id", "left_semi")
-    additions = new_sales.join(known.withColumn("known", F.lit(True)), "order_id", "left").selectExpr(
+    ids = lines.select("order_id")
+    known = in_ranges_of(counted, "order_id", ids).join(ids.distinct(), "order_id", "left_semi")
+    known = known.selectExpr("order_id", "true AS known").distinct()
+    sales = sales_per_order(lines, in_ranges_of(orders, "id", ids))
+    return sales.join(known, "order_id", "left").fillna({"known": False})
+
+
+def with_new_sales(summary: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``new_sales`` to a daily summary, and mark their days as ``refreshed``. Known orders don't count again."""
+    additions = sales.selectExpr(
         "sale_date", "IF(known, 0, 1) AS orders_count", "sales AS total_sales", "true AS refreshed"
     )
     return (
@@ -63,19 +79,27 @@ def with_new_sales(summary: DataFrame, new_sales: DataFrame, counted: DataFrame)
     )
 
 
-def recent_orders(
-    spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME, days: int = 30
-) -> DataFrame:
-    """Orders of stored customers from ``days`` before ``as_of`` onwards, future ones included."""
-    tables = open_tables(spark, source)
+def orders_with_customers(tables: Tables) -> DataFrame:
+    """The orders of stored customers, with their names."""
     return (
         orders_by_id(tables["book_orders"])
-        .where(F.col("order_date") >= days_before(as_of, days))
         .join(tables["shop_customers"].selectExpr("id AS customer_id", "name AS customer_name"), "customer_id")
         .select("order_id", "customer_id", "customer_name", "order_date", "total_amount", "status")
     )
 
 
+def is_recent(present: str, days: int = RECENT_DAYS) -> str:
+    """SQL for whether an order is dated no more than ``days`` before the time that the SQL ``present`` gives."""
+    return f"order_date >= timestampadd(DAY, {-days:d}, {present})"
+
+
+def recent_orders(
+    spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME, days: int = RECENT_DAYS
+) -> DataFrame:
+    """Orders of stored customers from ``days`` before ``as_of`` onwards, future ones included."""
+    return orders_with_customers(open_tables(spark, source)).where(is_recent(moment_sql(as_of), days))
+
+
 def orders_above_average(spark: SparkSession, source: Source) -> DataFrame:
     """Orders worth more than the mean of all orders, which is shown truncated to six places."""
     orders = open_tables(spark, source)["book_orders"]
@@ -169,7 +193,7 @@ def backorders(spark: SparkSession, source: Source, status: str = "Pending") ->
     """
     tables = open_tables(spark, source)
     waiting = tables["book_orders"].where(F.col("status") == status).selectExpr("id AS order_id", "order_date")
-    wanted = materialize(
+    wanted = (
         tables["order_details"]
         .where("quantity > 0")
         .groupBy("order_id", "book_id")
@@ -177,8 +201,7 @@ def backorders(spark: SparkSession, source: Source, status: str = "Pending") ->
         .join(waiting, "order_id")
         .join(books_by_id(tables, "stock").dropna(), "book_id")
     )
-    queue = ["order_date", "order_id"]
-    queued = running(wanted, ["book_id"], hour_number("order_date"), queue, {"due": ("sum", "copies")})
+    queued = running(wanted, ["book_id"], None, ["order_date", "order_id"], {"due": ("sum", "copies")})
     return queued.where("due > stock").selectExpr(
         "order_id", "order_date", "book_id", "copies", "least(copies, due - stock) AS short"
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.frames import row_counts
+from shelfline.functions.dates import moment_sql
+from shelfline.operators.frames import row_counts, union_all
 from shelfline.plans import catalogue, customers, payments, promotions, sales
 from shelfline.shop import REPORTING_TIME, STORED_TABLES
-from shelfline.sources.database import Source, open_tables
+from shelfline.sources.database import Source, Tables, open_tables
 
 VIEWS = (
     catalogue.book_inventory,
@@ -31,22 +34,67 @@ VIEWS = (
 )
 DATED_VIEWS = (customers.inactive_customers, sales.recent_orders)
 
+# The session variable in which a caller may set the present. While it is null, the views read the clock.
+PRESENT_VARIABLE = "session.shop_time"
+LOOK_AHEAD_TIMES = (REPORTING_TIME.isoformat(), "2025-09-15T18:30:00", "2025-10-31T06:00:00")
 
-def publish_views(spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME) -> list[str]:
+# Threads share the variable, so a report holds this from setting it until its queries are resolved.
+_setting_present = threading.Lock()
+
+
+def publish_views(spark: SparkSession, source: Source, as_of: datetime | None = None) -> list[str]:
     """Create or replace the session's reporting views, and return their names. Nothing is computed.
 
-    The views show the present version of the tables. With ``as_of=None``, those that depend on the
-    time read the clock whenever they are queried.
+    The views show the present version of the tables. No time is fixed in them: each query takes the one
+    last given to ``set_present``, here ``as_of``, or else reads the clock.
     """
     opened = open_tables(spark, source)
     tables = {spec.name: opened[spec.name] for spec in STORED_TABLES}
-    views = {report.__name__: report(spark, tables) for report in VIEWS}
-    views |= {report.__name__: report(spark, tables, as_of) for report in DATED_VIEWS}
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)
+    for report in VIEWS:
+        report(spark, tables).createOrReplaceTempView(report.__name__)
+    set_present(spark, as_of)
+    _publish_dated_views(spark, tables)
+    return [report.__name__ for report in (*VIEWS, *DATED_VIEWS)]
+
+
+def set_present(spark: SparkSession, as_of: datetime | None) -> None:
+    """Set the time at which later queries see the views; ``None`` hands them back to the clock."""
+    value = "NULL" if as_of is None else moment_sql(as_of)
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {PRESENT_VARIABLE} TIMESTAMP_NTZ DEFAULT {value}")
 
 
 def register_views(spark: SparkSession, source: Source, as_of: datetime | None = REPORTING_TIME) -> DataFrame:
     """Publish the reporting views, and count the rows that each gives when queried by name."""
-    return row_counts({name: spark.table(name) for name in publish_views(spark, source, as_of)}, "view_name")
+    with _setting_present:
+        return row_counts({name: spark.table(name) for name in publish_views(spark, source, as_of)}, "view_name")
+
+
+def views_follow_clock(spark: SparkSession, source: Source, times: Sequence[str] = LOOK_AHEAD_TIMES) -> DataFrame:
+    """Publish the two views that depend on the time once, and query them by name at each of the ISO ``times``.
+
+    Returns ``as_of``, ``view_name``, and the ``id`` and ``order_date`` of each recent order and of each inactive
+    customer, whose date is that of their last order. The views then follow the clock.
+    """
+    shown = {"recent_orders": "order_id AS id, order_date", "inactive_customers": "id, last_order_date AS order_date"}
+    results = []
+    with _setting_present:
+        set_present(spark, None)
+        _publish_dated_views(spark, open_tables(spark, source))
+        for time in map(datetime.fromisoformat, times):
+            set_present(spark, time)
+            for view, columns in shown.items():
+                query = f"SELECT {moment_sql(time)} AS as_of, '{view}' AS view_name, {columns} FROM {view}"
+                results.append(spark.sql(query))
+        set_present(spark, None)
+    return union_all(results)
+
+
+def _publish_dated_views(spark: SparkSession, tables: Tables) -> None:
+    """A view made from a DataFrame would keep the variable's value, so the last filter of these is SQL text."""
+    present = f"coalesce({PRESENT_VARIABLE}, {moment_sql(None)})"
+    for name, rows, condition in (
+        ("recent_orders", sales.orders_with_customers(tables), sales.is_recent(present)),
+        ("inactive_customers", customers.last_orders(tables), customers.is_inactive(present)),
+    ):
+        rows.createOrReplaceTempView(f"_candidates_for_{name}")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM _candidates_for_{name} WHERE {condition}")

@@ -5,17 +5,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.constraints import flagged, holders, latecomers, violations
 from shelfline.operators.frames import union_all
-from shelfline.schema import ColumnSpec, RowRule
-from shelfline.shop import BOOKS, ONE_REVIEW_PER_BOOK, RATING_CHECK, REVIEWS, STORED_TABLES, TABLES
-from shelfline.sources.database import Database, Replace, Source, open_for_change, open_tables
-from shelfline.sources.feeds import by_table, is_readable, is_sound, read_records, records_for, rows_for
+from shelfline.schema import ColumnSpec, RowRule, TableSpec
+from shelfline.shop import BOOKS, ONE_REVIEW_PER_BOOK, RATING_CHECK
+from shelfline.sources.database import Database, Replace, Source, open_for_change, open_tables, spec_of, stored_specs
+from shelfline.sources.feeds import by_table, is_readable, is_sound, read_records, record_rules, records_for, rows_for
 from shelfline.sources.scratch import Scratch, materialize
 
 
@@ -24,25 +24,31 @@ def apply_defaults(spark: SparkSession, source: Source) -> DataFrame:
 
     Only an omitted column takes its default. One that is listed with an empty field stays null.
     """
-    feed = open_tables(spark, source)["import_rows"]
-    cells = _cells(feed, lambda column: column.default is not None, final_value="bigint({0.name})")
+    tables = open_tables(spark, source)
+    feed, specs = tables["import_rows"], stored_specs(tables)
+    cells = _cells(feed, specs, lambda column: column.default is not None, final_value="bigint({0.name})")
     return cells.selectExpr("row_id", "table_name", "column_name", "omitted AS defaulted", "final_value")
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Each required column that a readable record leaves null, and whether it was omitted or empty."""
-    feed = open_tables(spark, source)["import_rows"]
-    cells = _cells(feed, lambda column: column.required, missing="{0.name} IS NULL")
-    return cells.where("fault IS NOT NULL AND missing").select("row_id", "table_name", "column_name", "omitted")
+    tables = open_tables(spark, source)
+    feed, specs = tables["import_rows"], stored_specs(tables)
+    cells = _cells(feed, specs, lambda column: column.required, missing="{0.name} IS NULL", generated="{0.generated}")
+    left_null = cells.where("fault IS NOT NULL AND missing AND NOT (omitted AND generated)")
+    return left_null.select("row_id", "table_name", "column_name", "omitted")
 
 
 def check_length(spark: SparkSession, source: Source) -> DataFrame:
     """Each text of a readable record with more code points than its column allows, trailing spaces aside."""
-    widths = {spec: [column.width for column in spec.columns if column.width] for spec in STORED_TABLES}
+    tables = open_tables(spark, source)
+    specs = stored_specs(tables)
+    widths = {spec: [column.width for column in spec.columns if column.width] for spec in specs}
     narrowest = by_table({spec: str(min(declared)) for spec, declared in widths.items() if declared})
     # A record that would fit its table's narrowest column as a whole needn't be parsed.
-    feed = open_tables(spark, source)["import_rows"].where(f"octet_length(csv_text) > {narrowest}")
-    cells = _cells(feed, lambda column: bool(column.width), width="{0.width}", text_length="length(rtrim({0.name}))")
+    feed = tables["import_rows"].where(f"octet_length(csv_text) > {narrowest}")
+    measures = {"width": "{0.width}", "text_length": "length(rtrim({0.name}))"}
+    cells = _cells(feed, specs, lambda column: bool(column.width), **measures)
     too_long = cells.where("fault IS NOT NULL AND text_length > width")
     return too_long.select("row_id", "table_name", "column_name", "width", "text_length")
 
@@ -60,7 +66,7 @@ def check_condition(
     """
     tables, rule = open_tables(spark, source), RowRule("check", column, condition)
     stored = tables[table].where(rule.broken)
-    incoming = records_for(tables["import_rows"], TABLES[table]).where(is_readable()).where(rule.broken)
+    incoming = records_for(tables["import_rows"], spec_of(tables, table)).where(is_readable()).where(rule.broken)
     return stored.selectExpr("'stored' AS origin", "id AS ref_id", column).union(
         incoming.selectExpr("'incoming' AS origin", "row_id AS ref_id", column)
     )
@@ -72,15 +78,18 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     A table's rows with a null in any key column are reported together, under a null ``key_value``.
     """
     tables = open_tables(spark, source)
-    keyed = [spec for spec in STORED_TABLES if spec.primary_key]
+    keyed = [spec for spec in stored_specs(tables) if spec.primary_key]
     key_columns = sorted({column for spec in keyed for column in spec.primary_key})
     records = records_for(tables["import_rows"], *keyed).where(is_readable())
-    incoming = materialize(records.select("table_name", *key_columns), cluster_by="table_name")
+    incoming = materialize(records.select("table_name", "listed", *key_columns), cluster_by="table_name")
 
     faults = []
     for spec in keyed:
         key_value = " || ',' || ".join(f"string({column})" for column in spec.primary_key)
-        counts = holders(tables[spec.name], rows_for(incoming, spec), spec.primary_key)
+        rows = rows_for(incoming, spec)
+        if spec.generated_key:
+            rows = rows.where(F.array_contains("listed", spec.generated_key))
+        counts = holders(tables[spec.name], rows, spec.primary_key)
         incomplete = " OR ".join(f"{column} IS NULL" for column in spec.primary_key)
         faults.append(
             counts.where(f"n_stored + n_incoming > 1 OR {incomplete}").selectExpr(
@@ -95,9 +104,9 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The titles and ISBNs that stored books and readable records would repeat. Two nulls are a repeat."""
     tables = open_tables(spark, source)
     columns = [column for rule in BOOKS.unique for column in rule.columns]
+    records = records_for(tables["import_rows"], spec_of(tables, "books")).where(is_readable())
     stored, incoming = (
-        rows.unpivot([], columns, "column_name", "repeated_value")
-        for rows in (tables["books"], records_for(tables["import_rows"], BOOKS).where(is_readable()))
+        rows.unpivot([], columns, "column_name", "repeated_value") for rows in (tables["books"], records)
     )
     return holders(stored, incoming, ["column_name", "repeated_value"]).where("n_stored + n_incoming > 1")
 
@@ -108,8 +117,9 @@ def reject_duplicate_reviews(spark: SparkSession, source: Source) -> DataFrame:
     A stored review of the pair wins, and otherwise the lowest id. No other rule is applied.
     """
     tables = open_tables(spark, source)
-    records = records_for(tables["import_rows"], REVIEWS).where(is_sound())
-    reviews = materialize(records.select("row_id", *REVIEWS.column_names))
+    spec = spec_of(tables, "reviews")
+    records = records_for(tables["import_rows"], spec).where(is_sound())
+    reviews = materialize(records.select("row_id", *spec.column_names))
     ranked = reviews.withColumn("precedence", F.struct("id", "row_id"))
     repeats = latecomers(ranked, ONE_REVIEW_PER_BOOK, tables["reviews"], "precedence")
     return reviews.join(repeats.selectExpr("row_id", "false AS accepted"), "row_id", "left").fillna({"accepted": True})
@@ -123,7 +133,7 @@ def validate_batch(spark: SparkSession, source: str, output: str | None = None)
     """
     db = open_for_change(spark, source, output)
     with Scratch(spark) as scratch:
-        typed = read_records(db["import_rows"].distinct()).drop("column_list", "csv_text", "listed")
+        typed = read_records(db["import_rows"].distinct(), stored_specs(db)).drop("column_list", "csv_text", "listed")
         records = scratch.table(typed, cluster_by="table_name")
         staged = db.stage({"batch_violations": Replace(_violations(records, db).hint("rebalance"))})
         db.publish(staged.stage({"batch_verdicts": Replace(_verdicts(records, staged["batch_violations"]))}))
@@ -131,15 +141,16 @@ def validate_batch(spark: SparkSession, source: str, output: str | None = None)
 
 
 def _violations(records: DataFrame, db: Database) -> DataFrame:
-    tables = {spec.name: db[spec.name] for spec in STORED_TABLES}
+    specs = stored_specs(db)
+    tables = {spec.name: db[spec.name] for spec in specs}
     row_flags = [
-        (rule, f"(table_name = '{spec.name}' AND {rule.broken})") for spec in STORED_TABLES for rule in spec.row_rules
+        (rule, f"(table_name = '{spec.name}' AND {rule.broken})") for spec in specs for rule in record_rules(spec)
     ]
     found = [
         records.where(~is_readable()).selectExpr("*", "fault AS rule_name", "bad_column AS column_names"),
         flagged(records.where(is_readable() & ~is_sound()), row_flags),
     ]
-    for spec in STORED_TABLES:
+    for spec in specs:
         sound = rows_for(records, spec).where(is_sound()).select("batch_id", "row_id", "table_name", *spec.column_names)
         found.append(violations(sound, [*spec.key_rules, *spec.foreign_keys], tables[spec.name], tables, ["batch_id"]))
     return union_all(rows.select("batch_id", "row_id", "table_name", "rule_name", "column_names") for rows in found)
@@ -159,7 +170,9 @@ def _verdicts(records: DataFrame, report: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "n_unreadable + n_unsound + n_conflicts + n_orphans = 0 AS accepted")
 
 
-def _cells(import_rows: DataFrame, wanted: Callable[[ColumnSpec], bool], **facts: str) -> DataFrame:
+def _cells(
+    import_rows: DataFrame, specs: Sequence[TableSpec], wanted: Callable[[ColumnSpec], bool], **facts: str
+) -> DataFrame:
     """One row per readable record and ``wanted`` column of its table, from one pass over the feed.
 
     Adds ``column_name``, ``omitted`` and the ``facts``: SQL templates that are filled with the column.
@@ -169,7 +182,7 @@ def _cells(import_rows: DataFrame, wanted: Callable[[ColumnSpec], bool], **facts
         members = [f"{template.format(column)} AS {name}" for name, template in facts.items()]
         return f"struct('{column.name}' AS column_name, {', '.join(members)})"
 
-    specs = [spec for spec in STORED_TABLES if any(map(wanted, spec.columns))]
+    specs = [spec for spec in specs if any(map(wanted, spec.columns))]
     cells = by_table({spec: f"array({', '.join(map(cell, filter(wanted, spec.columns)))})" for spec in specs})
     return (
         records_for(import_rows, *specs)

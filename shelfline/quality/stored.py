@@ -13,7 +13,7 @@ from shelfline.operators.joins import attach
 from shelfline.operators.referential import blocking_rows
 from shelfline.schema import ForeignKey, KeyRule, TableSpec
 from shelfline.shop import PAYMENT_METHODS, STORED_TABLES, payment_method_rule, with_business_rules
-from shelfline.sources.database import Database, Replace, Source, Tables, open_for_change, open_tables
+from shelfline.sources.database import Database, Replace, Source, Tables, open_for_change, open_tables, stored_specs
 from shelfline.sources.feeds import requests_for
 from shelfline.sources.scratch import Scratch
 
@@ -31,7 +31,7 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
             f"string({key.column}) AS missing_value",
             "n_rows",
         )
-        for spec in STORED_TABLES
+        for spec in stored_specs(tables)
         for key in spec.foreign_keys
     )
 
@@ -71,7 +71,7 @@ def integrity_audit(
     Writes that ``audit_report`` to ``output``, and ``audit_offenders`` with each such row as JSON.
     """
     db = open_for_change(spark, source, output)
-    write_audit(db, [with_business_rules(spec, payment_methods) for spec in STORED_TABLES])
+    write_audit(db, [with_business_rules(spec, payment_methods) for spec in stored_specs(db)])
     return db["audit_report"]
 
 
@@ -80,20 +80,24 @@ def is_clean(audit_report: DataFrame) -> bool:
     return audit_report.where("n_rows > 0").isEmpty()
 
 
-def write_audit(db: Database, specs: Sequence[TableSpec]) -> None:
-    """Commit ``audit_report`` and ``audit_offenders`` for the given tables.
+def find_offenders(db: Database, specs: Sequence[TableSpec], scratch: Scratch) -> DataFrame:
+    """Each stored ``row`` of the given tables, as JSON, once for every rule that it breaks.
 
     Bad key values are found first, from the key columns alone. Each table is then read once, and
     while those values are few Spark broadcasts them, so that whole rows aren't shuffled.
     """
     tables = {spec.name: db[spec.name] for spec in STORED_TABLES}
+    bad_values = scratch.table(
+        union_all(_bad_values(tables, spec, rule) for spec in specs for rule in _value_rules(spec)), "rule"
+    )
+    broken = {rule for (rule,) in bad_values.select("rule").distinct().collect()}
+    return union_all(_offenders(tables[spec.name], spec, bad_values, broken) for spec in specs)
+
+
+def write_audit(db: Database, specs: Sequence[TableSpec]) -> None:
+    """Commit ``audit_report`` and ``audit_offenders`` for the given tables."""
     with Scratch(db.spark) as scratch:
-        bad_values = scratch.table(
-            union_all(_bad_values(tables, spec, rule) for spec in specs for rule in _value_rules(spec)), "rule"
-        )
-        broken = {rule for (rule,) in bad_values.select("rule").distinct().collect()}
-        offenders = union_all(_offenders(tables[spec.name], spec, bad_values, broken) for spec in specs)
-        staged = db.stage({"audit_offenders": Replace(offenders.hint("rebalance"))})
+        staged = db.stage({"audit_offenders": Replace(find_offenders(db, specs, scratch).hint("rebalance"))})
     rules = literal_table(
         db.spark,
         [(spec.name, rule.name, ",".join(rule.columns)) for spec in specs for rule in spec.rules],

@@ -1,23 +1,31 @@
 """How a table and its rules are declared.
 
 Parquet enforces no constraint, so rules are plain metadata. ``operators.constraints`` turns them
-into Spark plans, and ``shop`` holds the declarations of the shop's own tables.
+into Spark plans, and ``shop`` holds the declarations of the shop's own tables. A migration saves its
+changed declaration with the table, so jobs ask the database for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A column with its Spark SQL type. ``width`` counts code points, trailing spaces aside."""
+    """A column with its Spark SQL type. ``width`` counts code points, trailing spaces aside.
+
+    An insert without a column list gives only the ``positional`` columns. A ``generated`` key takes the
+    next free number when an insert omits it, though not when it is given as null.
+    """
 
     name: str
     type: str
     required: bool = False
     width: int | None = None
     default: int | None = None
+    positional: bool = True
+    generated: bool = False
 
 
 @dataclass(frozen=True)
@@ -81,10 +89,31 @@ class TableSpec:
     checks: tuple[RowRule, ...] = ()
     immutable: bool = False
 
+    @classmethod
+    def from_dict(cls, saved: Mapping) -> TableSpec:
+        """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
+        return cls(
+            saved["name"],
+            tuple(ColumnSpec(**column) for column in saved["columns"]),
+            tuple(saved["primary_key"]),
+            tuple(KeyRule(rule["name"], tuple(rule["columns"])) for rule in saved["unique"]),
+            tuple(ForeignKey(**key) for key in saved["foreign_keys"]),
+            tuple(RowRule(**rule) for rule in saved["checks"]),
+            saved["immutable"],
+        )
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def positional_names(self) -> list[str]:
+        return [column.name for column in self.columns if column.positional]
+
+    @property
+    def generated_key(self) -> str | None:
+        return next((column.name for column in self.columns if column.generated), None)
+
     @property
     def ddl(self) -> str:
         """The schema in the form that ``spark.read.schema`` takes."""
@@ -111,6 +140,18 @@ class TableSpec:
     def column(self, name: str) -> ColumnSpec:
         return self.columns[self.column_names.index(name)]
 
+    def add_column(self, column: ColumnSpec) -> TableSpec:
+        """The same table with one more column, at its end."""
+        if column.name in self.column_names:
+            raise ValueError(f"{self.name} already has a column {column.name}")
+        return replace(self, columns=(*self.columns, column))
+
+    def stored_as(self, types: Mapping[str, str]) -> TableSpec:
+        """The same table with just these columns and types. Those that a job added for itself go by name only."""
+        declared = {column.name: column for column in self.columns}
+        columns = [declared.get(name) or ColumnSpec(name, types[name], positional=False) for name in types]
+        return replace(self, columns=tuple(replace(column, type=types[column.name]) for column in columns))
+
     def alter_column(self, name: str, **attributes: object) -> TableSpec:
         """The same table with other attributes, such as ``width`` or ``type``, for one column."""
         altered = replace(self.column(name), **attributes)

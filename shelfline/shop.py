@@ -229,9 +229,9 @@ def with_business_rules(spec: TableSpec, payment_methods: Sequence[str] = PAYMEN
     return spec
 
 
-def children_of(parent: str) -> list[tuple[TableSpec, ForeignKey]]:
-    """Every foreign key that points at ``parent``, with the table that holds it."""
-    return [(spec, key) for spec in STORED_TABLES for key in spec.foreign_keys if key.parent == parent]
+def children_of(parent: str, specs: Sequence[TableSpec]) -> list[tuple[TableSpec, ForeignKey]]:
+    """Every foreign key of ``specs`` that points at ``parent``, with the table that holds it."""
+    return [(spec, key) for spec in specs for key in spec.foreign_keys if key.parent == parent]
 
 
 def parents_first(specs: Sequence[TableSpec]) -> list[list[TableSpec]]:

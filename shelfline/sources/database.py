@@ -11,15 +11,18 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.schema import TableSpec
 from shelfline.session import run_concurrently
 from shelfline.shop import STORED_TABLES, TABLES
 from shelfline.sources.files import Folder
@@ -38,11 +41,12 @@ class Replace:
     """``rows`` become the whole table.
 
     ``notes`` names columns that say what a job did to each row. They are stored beside the table's
-    own columns, and only ``Database.with_notes`` shows them.
+    own columns, and only ``Database.with_notes`` shows them. A ``spec`` becomes the table's definition.
     """
 
     rows: DataFrame
     notes: Sequence[str] = ()
+    spec: TableSpec | None = None
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,7 @@ class Append:
 
     rows: DataFrame
     notes: Sequence[str] = ()
+    spec: TableSpec | None = None
 
 
 @dataclass(frozen=True)
@@ -61,14 +66,21 @@ class Buckets:
     id_column: str
     folders: Sequence[str]
 
-    notes = ()
-
     def replaced_by(self, rows: DataFrame) -> Buckets:
         """The same buckets with other rows, whose ids must fall in them."""
         return Buckets(rows, self.id_column, self.folders)
 
 
-Write = Replace | Append | Buckets
+@dataclass(frozen=True)
+class Merge:
+    """The ``rows`` of a table's newest ``folders``. Committing it makes them one folder, merged once more."""
+
+    rows: DataFrame
+    folders: Sequence[str]
+    times_merged: int
+
+
+Write = Replace | Append | Buckets | Merge
 
 
 @dataclass(frozen=True)
@@ -78,6 +90,7 @@ class _Table:
     folders: list[str] = field(default_factory=list)
     columns: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
+    spec: dict | None = None
 
 
 class Database:
@@ -109,6 +122,20 @@ class Database:
         """This database as it was in an earlier version; 0 is the state before any commit."""
         return Database(self.spark, self.folder.uri, None if version else self._base_uri, version)
 
+    def spec(self, name: str) -> TableSpec:
+        """The table's columns and rules: as the last migration left them, or else as the shop declares them."""
+        table = self._table(name)
+        declared = TableSpec.from_dict(table.spec) if table.spec else TABLES.get(name, TableSpec(name, ()))
+        return declared.stored_as(table.columns)
+
+    def as_left_by(self, job: str) -> Database:
+        """The version that ``job`` last committed with ``signed_by`` as its progress."""
+        return self if self.progress[job] == self.version else self.at(self.progress[job])
+
+    def signed_by(self, job: str) -> dict[str, int]:
+        """The progress marker by which ``as_left_by`` finds the next version again."""
+        return {job: self.version + 1}
+
     def paths(self, name: str) -> list[str]:
         """Where the table's Parquet files lie."""
         return [self._resolve(folder) for folder in self._table(name).folders]
@@ -131,6 +158,13 @@ class Database:
             folders += [folder for folder in bucketed if folder.rpartition("=")[2] in touched]
         return Buckets(self._read(folders, table.columns), id_column, folders)
 
+    def newest_folders(self, name: str) -> Merge:
+        """The folders at the end of a table that have been merged as often as its very last."""
+        table = self._table(name)
+        times = _times_merged(table.folders[-1])
+        folders = list(takewhile(lambda folder: _times_merged(folder) == times, reversed(table.folders)))
+        return Merge(self._read(folders, table.columns), folders, times)
+
     def declare(self, name: str, schema: StructType | str) -> None:
         """Unless it exists, let ``name`` read as an empty table."""
         if name not in self:
@@ -211,17 +245,22 @@ class Database:
     def _write(self, name: str, write: Write) -> _Table:
         """Write one table's new files and return its entry for the next version."""
         columns = dict(write.rows.dtypes)
-        notes = {note: columns.pop(note) for note in write.notes}
         old = self._table(name) if name in self else _Table()
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         if isinstance(write, Buckets):
             kept = sorted(set(old.folders) - set(write.folders))
-            return _Table(kept + self._write_buckets(folder, write), columns)
+            return _Table(kept + self._write_buckets(folder, write), columns, spec=old.spec)
+        if isinstance(write, Merge):
+            folder += f"-merged-{write.times_merged + 1}"
+            write.rows.write.parquet(self.folder / folder)
+            return replace(old, folders=[*old.folders[: -len(write.folders)], folder])
         write.rows.write.parquet(self.folder / folder)
+        notes = {note: columns.pop(note) for note in write.notes}
+        spec = asdict(write.spec) if write.spec else old.spec
         if isinstance(write, Replace):
-            return _Table([folder], columns, notes)
+            return _Table([folder], columns, notes, spec)
         added = {column: sql_type for column, sql_type in columns.items() if column not in old.columns}
-        return _Table([*old.folders, folder], old.columns | added, old.notes | notes)
+        return _Table([*old.folders, folder], old.columns | added, old.notes | notes, spec)
 
     def _write_buckets(self, folder: str, write: Buckets) -> list[str]:
         # Sorting gives each bucket few files, yet spreads a large bucket over many tasks.
@@ -255,6 +294,16 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return Database(spark, source) if isinstance(source, (str, PathLike)) else source
 
 
+def spec_of(tables: Tables, name: str) -> TableSpec:
+    """A table's definition. Loose DataFrames are taken to have the one that the shop declares."""
+    return tables.spec(name) if isinstance(tables, Database) else TABLES[name]
+
+
+def stored_specs(tables: Tables) -> list[TableSpec]:
+    """The definitions of the ten stored tables."""
+    return [spec_of(tables, spec.name) for spec in STORED_TABLES]
+
+
 def open_for_change(spark: SparkSession, source: str, output: str | None) -> Database:
     """The database that a job changes: ``output`` laid over ``source``.
 
@@ -269,5 +318,10 @@ def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _times_merged(folder: str) -> int:
+    mark = re.search(r"-merged-(\d+)$", folder)
+    return int(mark[1]) if mark else 0
+
+
 def _bucket(id_column: str) -> Column:
     return F.pmod(F.shiftright(id_column, ID_RANGE_BITS), F.lit(BUCKET_COUNT))

@@ -7,11 +7,14 @@ large table as many files, as ``write_delimited`` does.
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schema import TableSpec
+from shelfline.sources.files import Folder
 
 _FORMAT = {
     "header": True,
@@ -21,6 +24,8 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 ROWS_PER_FILE = 2_000_000
+# Spark skips a file whose name starts with an underscore.
+DEFINITION_FILE = "_definition.json"
 
 
 def write_delimited(rows: DataFrame, path: str, **options: object) -> None:
@@ -29,6 +34,17 @@ def write_delimited(rows: DataFrame, path: str, **options: object) -> None:
     rows.write.options(**(_FORMAT | defaults | options)).csv(path)
 
 
+def write_definition(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Put a table's columns and rules beside its files."""
+    Folder(spark, path).create_text(DEFINITION_FILE, json.dumps(asdict(spec), indent=1))
+
+
+def read_definition(spark: SparkSession, path: str) -> TableSpec | None:
+    """The definition that came with the files at ``path``, if any."""
+    folder = Folder(spark, path)
+    return TableSpec.from_dict(json.loads(folder.read_text(DEFINITION_FILE))) if folder.exists(DEFINITION_FILE) else None
+
+
 def read_delimited(spark: SparkSession, path: str, spec: TableSpec, **options: object) -> DataFrame:
     """Read files with the table's declared schema. A wrong header or a bad value fails the read.
 

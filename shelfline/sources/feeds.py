@@ -7,13 +7,14 @@ side, so each task shuffles a row once however often it was delivered.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.fields import read_field, split_record
 from shelfline.functions.text import sql_string
-from shelfline.schema import ColumnSpec, TableSpec
+from shelfline.schema import ColumnSpec, RowRule, TableSpec
 from shelfline.shop import STORED_TABLES
 
 MALFORMED = "malformed"
@@ -52,7 +53,7 @@ def read_records(import_rows: DataFrame, specs: Sequence[TableSpec] = STORED_TAB
 
     Each row keeps its columns and gains:
 
-    - ``listed``, the columns that it gives a field for; a null ``column_list`` lists them all;
+    - ``listed``, the columns that it gives a field for; a null ``column_list`` lists the positional ones;
     - ``fault``: ``malformed`` for an unknown table, a bad column list or a bad record, else
       ``mistyped`` if a field isn't of its column's type, else the name of the first row rule that
       it breaks, else null;
@@ -77,7 +78,7 @@ def read_records(import_rows: DataFrame, specs: Sequence[TableSpec] = STORED_TAB
         "listed": listed,
         "fault": f"""CASE WHEN NOT _well_formed THEN '{MALFORMED}'
                           WHEN bad_column IS NOT NULL THEN '{MISTYPED}'
-                          ELSE {by_table({spec: first_broken_rule(spec) for spec in specs})} END""",
+                          ELSE {by_table({spec: first_broken_rule(record_rules(spec)) for spec in specs})} END""",
         "bad_column": "bad_column",
         **{name: f"IF(_well_formed AND bad_column IS NULL, {name}, NULL)" for name in columns},
     }
@@ -91,9 +92,18 @@ def read_records(import_rows: DataFrame, specs: Sequence[TableSpec] = STORED_TAB
     )
 
 
-def first_broken_rule(spec: TableSpec) -> str:
-    """SQL for the name of the first row rule that a typed row breaks; null if it breaks none."""
-    return _first_of([(rule.broken, rule.name) for rule in spec.row_rules])
+def record_rules(spec: TableSpec) -> list[RowRule]:
+    """The table's row rules as they apply to a record, which may omit a generated key."""
+    omitted = f"NOT array_contains(listed, '{spec.generated_key}')"
+    return [
+        replace(rule, condition=f"{omitted} OR {rule.condition}") if rule.column == spec.generated_key else rule
+        for rule in spec.row_rules
+    ]
+
+
+def first_broken_rule(rules: Sequence[RowRule]) -> str:
+    """SQL for the name of the first of ``rules`` that a typed row breaks; null if it breaks none."""
+    return _first_of([(rule.broken, rule.name) for rule in rules])
 
 
 def by_table(expressions: Mapping[TableSpec, str]) -> str:
@@ -104,8 +114,9 @@ def by_table(expressions: Mapping[TableSpec, str]) -> str:
 
 def _split(import_rows: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     names = by_table({spec: f"array({', '.join(map(sql_string, spec.column_names))})" for spec in specs})
+    in_order = by_table({spec: f"array({', '.join(map(sql_string, spec.positional_names))})" for spec in specs})
     split = import_rows.selectExpr(
-        "*", f"coalesce(split(column_list, ',', -1), {names}) AS listed", f"{split_record('csv_text')} AS _fields"
+        "*", f"coalesce(split(column_list, ',', -1), {in_order}) AS listed", f"{split_record('csv_text')} AS _fields"
     )
     known_once_each = f"column_list IS NULL OR size(array_intersect(listed, {names})) = size(listed)"
     well_formed = f"array_size(_fields) = array_size(listed) AND ({known_once_each})"

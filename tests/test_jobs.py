@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+import random
+from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from shelfline import Database
-from shelfline.jobs import analyses, cascades, intake, merges, migrations
+from shelfline.jobs import analyses, cascades, daily_sales, intake, merges, migrations, statements
+from shelfline.plans import catalogue, sales
 from shelfline.quality import incoming, stored
 from shelfline.shop import STORED_TABLES
 from shelfline.sources.database import Replace
-from tests.support import Stopped, assert_as_stated, assert_same_rows, record, rows_of, write_rows
+from tests.support import NOON, Stopped, assert_as_stated, assert_same_rows, record, rows_of, write_rows
 
 
-def deliver(folder, table, rows):
-    write_rows(Path(folder) / f"{table}.parquet" / "second.parquet", table, rows)
+def deliver(folder, table, rows, name="second"):
+    write_rows(Path(folder) / f"{table}.parquet" / f"{name}.parquet", table, rows)
 
 
 def order_line(line_id, order_id, quantity, **others):
@@ -73,6 +76,18 @@ def test_one_bad_row_quarantines_its_whole_insert(spark, shop, output):
     assert "batch_id" not in db["books"].columns
 
 
+def test_refused_batches_and_keys_stay_refused_in_a_later_delivery(spark, shop, output):
+    columns = "id,title,author,price,isbn,publisher"
+    texts = ["1,A,X,5,1,Unknown", "2,B,X,5,2,P", "3,A,X,5,3,P", "1,D,X,5,4,P", "5,E,X,5,5,P"]
+    feed = [record("books", columns, text, row_id=n, batch_id=max(n, 2)) for n, text in enumerate(texts, start=1)]
+    folder = shop(publishers=[{"name": "P"}], import_rows=feed[:1])
+    intake.insert_rows(spark, folder, output)
+    deliver(folder, "import_rows", feed[1:])
+    assert_as_stated(intake.insert_rows(spark, folder, output), intake.insert_rows, folder)
+    outcomes = [outcome for _, outcome in rows_of(Database(spark, output)["book_intake_log"], "row_id", "outcome")]
+    assert outcomes == ["foreign_key", "batch_refused", "unique", "primary_key", "loaded"]
+
+
 @pytest.mark.parametrize(("job", "table"), [(intake.review_intake, "reviews"), (intake.payment_intake, "payments")])
 def test_exactly_the_accepted_rows_are_appended(spark, small, output, job, table):
     log, before = job(spark, small, output), Database(spark, small)[table]
@@ -102,17 +117,77 @@ def test_a_stock_movement_is_applied_once(spark, shop, output):
     folder = shop(books=[{"stock": 1}], change_requests=requests)
     merges.apply_book_updates(spark, folder, output)
     deliver(folder, "change_requests", [*requests, {"op": "update_book", "book_id": 1, "stock_delta": -2}])
-    assert rows_of(merges.apply_book_updates(spark, folder, output), "stock", "n_requests") == [(4, 1)]
+    assert rows_of(merges.apply_book_updates(spark, folder, output), "stock", "n_requests") == [(4, 2)]
     assert rows_of(Database(spark, output)["unmatched_book_updates"], "change_id") == [(2,), (3,)]
 
 
+def test_book_updates_in_shuffled_deliveries_give_the_result_of_one(spark, shop, output):
+    rng = random.Random(1)
+    requests = [
+        {"change_id": n, "changed_at": NOON + timedelta(rng.randrange(9)), "op": "update_book", "book_id": n % 7}
+        | {"price": rng.choice([None, Decimal(n)]), "stock_delta": rng.choice([None, n])}
+        for n in range(60)
+    ]
+    rng.shuffle(requests)
+    folder = shop(books=[{"stock": 1}] * 5)
+    for start in (0, 20, 40):
+        deliver(folder, "change_requests", requests[start : start + 25], name=start)
+        result = merges.apply_book_updates(spark, folder, output)
+    assert_as_stated(result, merges.apply_book_updates, folder)
+    assert dict(catalogue.book_inventory(spark, output).dtypes)["stock"] == "int"
+
+
+def test_stock_is_widened_only_while_it_overflows(spark, shop, output):
+    folder = shop(books=[{"stock": 2**31 - 1}], change_requests=[{"op": "update_book", "book_id": 1, "stock_delta": 1}])
+    merges.apply_book_updates(spark, folder, output)
+    assert rows_of(Database(spark, output)["books"], "stock") == [(2**31,)]
+    deliver(folder, "change_requests", [{"change_id": 2, "op": "update_book", "book_id": 1, "stock_delta": -5}])
+    merges.apply_book_updates(spark, folder, output)
+    assert dict(Database(spark, output)["books"].dtypes)["stock"] == "int"
+
+
+def test_daily_sales_count_lines_whose_order_comes_later(spark, shop, output):
+    folder = shop(
+        books=[{}], shop_customers=[{}], order_details=[{"order_id": 5, "subtotal": 100}], import_rows=[order_line(2, 5, 1)]
+    )
+    assert daily_sales.refresh_daily_sales(spark, folder, output).isEmpty()
+    deliver(folder, "import_rows", [record("book_orders", None, "5,1,2025-8-1,10,", row_id=2), order_line(3, 5, 1, row_id=3)])
+    intake.apply_orders_to_stock(spark, folder, output)
+    assert rows_of(daily_sales.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 1), 1, 120, True)]
+    assert rows_of(sales.daily_sales_summary(spark, output)) == [(date(2025, 8, 1), 1, 120)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        cascades.purge_out_of_stock_books,
+        cascades.on_delete_set_default,
+        cascades.on_update_cascade,
+        cascades.reject_updates,
+        intake.apply_orders_to_stock,
+        merges.apply_book_updates,
+        daily_sales.refresh_daily_sales,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_rerun_with_nothing_to_do_adds_no_version_and_reports_the_same(spark, shop, output, job):
+    requests = [{"op": op, "book_id": 2, "new_book_id": 9, "stock_delta": 1} for op in ("delete_book", "rekey_book")]
+    requests += [{"op": "update_book", "book_id": 1, "stock_delta": 1}, {"op": "delete_review", "review_id": 1}]
+    tables = {"books": [{"stock": n} for n in (5, 0, 5)], "reviews": [{"book_id": 2}], "book_orders": [{}]}
+    folder = shop(**tables, change_requests=requests, import_rows=[order_line(1, 1, 2)])
+    job(spark, folder, output)
+    version = Database(spark, output).version
+    assert_as_stated(job(spark, folder, output), job, folder)
+    assert Database(spark, output).version == version
+
+
 def test_daily_sales_count_a_line_once_even_after_another_job_stores_it(spark, shop, output):
     folder = shop(books=[{}], book_orders=[{}, {}], order_details=[{"subtotal": 7}], import_rows=[order_line(2, 1, 1)])
     for _ in range(2):
-        assert rows_of(merges.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 15), 1, 17, True)]
+        assert rows_of(daily_sales.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 15), 1, 17, True)]
     deliver(folder, "import_rows", [order_line(3, 2, 1, row_id=2)])
     intake.apply_orders_to_stock(spark, folder, output)
-    assert rows_of(merges.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 15), 2, 27, True)]
+    assert rows_of(daily_sales.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 15), 2, 27, True)]
 
 
 @pytest.mark.parametrize(("book_ids", "left", "reviewed"), [((1, 2, 3, 4), [2, 3], 3), ((1, 2, 4), [1, 2], 1)])
@@ -235,3 +310,42 @@ def test_analyses_finish_missing_results_and_refuse_other_data(spark, shop, outp
     deliver(folder, "books", [{"id": 2}])
     with pytest.raises(FileExistsError, match="other data"):
         analyses.run_analytical_queries(spark, folder, output)
+
+
+def test_deleting_skips_protected_rows_and_those_of_unknown_stock(spark, shop, output):
+    books = [{"stock": stock} for stock in (0, 0, 5, None)]
+    folder = shop(books=books, reviews=[{"book_id": 1}], payments=[{"book_id": 2}], book_editions=[{"book_id": 2}])
+    assert rows_of(statements.preview_delete(spark, folder), "id") == [(3,), (4,)]
+    assert rows_of(statements.delete_where(spark, folder, output), "id") == [(2,), (3,), (4,)]
+    db = Database(spark, output)
+    assert rows_of(db["reviews"], "book_id") == [(3,)]
+    assert rows_of(db["refused_books_deletes"], "id", "column_names") == [(2, "book_editions"), (2, "payments")]
+
+
+def test_only_profiles_without_points_get_the_default(spark, shop):
+    folder = shop(customer_profiles=[{"loyalty_points": points} for points in (None, 0, 7)])
+    assert rows_of(statements.default_loyalty_points(spark, folder, points=50), "loyalty_points") == [(0,), (7,), (50,)]
+
+
+def test_editions_take_listed_values_from_their_only_match(spark, shop):
+    texts = ["1,1,", "2,1,2001", "2,1,2002", "3,1,soon", "9,1,2003"]
+    feed = [record("book_editions", "edition_id,book_id,published_year", text) for text in texts]
+    folder = shop(book_editions=[{"published_year": 1990, "edition_info": "old"}] * 3, import_rows=feed)
+    assert rows_of(merges.update_from_join(spark, folder)) == [
+        (1, 1, None, "old", "updated"),
+        (2, 1, 1990, "old", "ambiguous"),
+        (3, 1, 1990, "old", "unmatched"),
+    ]
+
+
+def test_the_short_catalogue_rounds_prices_and_keeps_the_first_of_each_key(spark, shop):
+    books = [("x" * 46, "1", "1.49"), ("A", "1", "18.50"), ("A", "2", "3"), ("B", None, "4"), ("C", None, "5")]
+    folder = shop(books=[{"title": title, "isbn": isbn, "price": Decimal(price)} for title, isbn, price in books])
+    outcomes = rows_of(migrations.migrate_books(spark, folder), "id", "price", "outcome")
+    assert outcomes == [(1, 1, "length"), (2, 19, "migrated"), (3, 3, "unique"), (4, 4, "migrated"), (5, 5, "unique")]
+
+
+def test_account_dates_are_read_year_first_or_day_first(spark, shop):
+    texts = ["2023-2-1", " 01/02/2023 ", "30/02/2023", "last spring"]
+    migrated = migrations.migrate_account_dates(spark, shop(shop_customers=[{"account_creation_date": t} for t in texts]))
+    assert [day for _, _, day in rows_of(migrated)] == [date(2023, 2, 1), date(2023, 2, 1), None, None]

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.operators import joins
 from shelfline.operators.baskets import repeated_pairs
 from shelfline.operators.changes import updated, without
 from shelfline.operators.constraints import changed_rows, repeated_values
@@ -42,12 +43,14 @@ def test_equal_rows_in_split_files_get_their_own_numbers(spark, tmp_path):
         assert rows_of(number_as_stored(table, "n", first=5), "n") == [(n,) for n in range(5, 9005)]
 
 
-def test_running_aggregates_carry_over_between_segments(spark):
+@pytest.mark.parametrize("segment", ["time div 7", None])
+def test_running_aggregates_carry_over_between_segments(spark, segment):
     rng = random.Random(2)
     rows = [(n, rng.choice("aab"), rng.randrange(60), rng.choice([None, rng.randint(-9, 9)])) for n in range(200)]
     frame = literal_table(spark, rows, "n int, key string, time int, value int")
     aggregates = {kind: (kind, "value") for kind in ("sum", "min", "max")}
-    result = running(frame, ["key"], F.expr("time div 7"), ["time"], aggregates)
+    with settings(spark, UNMERGED):
+        result = running(frame, ["key"], F.expr(segment) if segment else None, ["time"], aggregates)
     expected = []
     for n, key, time, _ in rows:
         values = [v for _, k, t, v in rows if k == key and t <= time and v is not None]
@@ -55,6 +58,15 @@ def test_running_aggregates_carry_over_between_segments(spark):
     assert rows_of(result, "n", "sum", "min", "max") == expected
 
 
+def test_a_few_ranges_cover_all_wanted_ids_and_skip_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(joins, "STRETCH_BITS", 1)
+    monkeypatch.setattr(joins, "MAX_RANGES", 3)
+    ids = literal_table(spark, [(n,) for n in (-40, None, 10, 11, 14, 90, 93)], "wanted bigint")
+    covered = joins.in_ranges_of(spark.range(-100, 100), "id", ids)
+    assert rows_of(covered) == [(n,) for n in (-40, *range(10, 15), *range(90, 94))]
+    assert joins.in_ranges_of(spark.range(9), "id", ids.limit(0)).isEmpty()
+
+
 def test_a_probe_sees_only_earlier_marks(spark):
     rows = [("a", 1, 10), ("a", 5, 30), ("a", 9, 20), ("b", 0, 99)]
     marks = literal_table(spark, rows, "key string, seq int, value int")

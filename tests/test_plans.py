@@ -114,3 +114,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, operate):
         result = operate(rows, spark.range(0, 120_000, 2).selectExpr("id AS key"))
         tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 10
+
+
+def test_backorders_spread_a_launch_hour_over_tasks(spark):
+    ids = spark.range(0, 120_000, 1, 16)
+    ordered_at = "timestampadd(SECOND, IF(id % 3 = 0, id % 3600, id * 60), TIMESTAMP_NTZ '2025-01-01') AS order_date"
+    tables = {
+        "book_orders": ids.selectExpr("id", "'Pending' AS status", ordered_at),
+        "order_details": ids.selectExpr("id AS order_id", "IF(id % 3 = 0, 0, id % 5000) AS book_id", "1 AS quantity"),
+        "books": spark.range(5000).selectExpr("id", "0 AS stock"),
+    }
+    with settings(spark, SMALL_CLUSTER):
+        tasks = sales.backorders(spark, tables).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) == 120_000 and max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 10

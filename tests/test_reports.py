@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -127,3 +127,80 @@ def test_publishing_again_points_the_views_at_the_new_tables(spark, shop, small)
     assert len(views.publish_views(spark, small)) == 18
     views.publish_views(spark, shop(books=[{"stock": stock} for stock in (None, 0, 9, 10)]))
     assert rows_of(spark.sql("SELECT stock FROM low_stock_books")) == [(0,), (9,)]
+
+
+def test_published_views_follow_the_set_time_and_then_the_clock(spark, shop):
+    dates = [datetime(2020, 4, 30, 6), datetime.now() - timedelta(days=10)]
+    views.publish_views(spark, shop(shop_customers=[{}], book_orders=[{"order_date": time} for time in dates]))
+    for present, recent in [(None, [2]), (datetime(2020, 5, 30, 6), [1, 2]), (datetime(3000, 1, 1), []), (None, [2])]:
+        views.set_present(spark, present)
+        assert [order_id for (order_id,) in rows_of(spark.table("recent_orders"), "order_id")] == recent
+        assert spark.table("inactive_customers").count() == (not recent)
+
+
+def test_stock_goes_to_the_oldest_pending_orders(spark, shop):
+    days_and_statuses = [(3, "Pending"), (1, "Pending"), (1, "Pending"), (0, "Shipped")]
+    lines = [(1, 1, 4), (2, 1, 3), (3, 1, 2), (3, 1, 1), (3, 1, -9), (4, 1, 9), (1, 2, 9), (1, 3, 1)]
+    folder = shop(
+        books=[{"stock": 5}, {"stock": None}, {"stock": -2}],
+        book_orders=[{"order_date": NOON + timedelta(days), "status": status} for days, status in days_and_statuses],
+        order_details=[dict(zip(("order_id", "book_id", "quantity"), line)) for line in lines],
+    )
+    short = rows_of(sales.backorders(spark, folder), "order_id", "book_id", "copies", "short")
+    assert short == [(1, 1, 4, 4), (1, 3, 1, 1), (3, 1, 3, 1)]
+
+
+def test_debts_age_by_whole_days_and_overpaying_settles_nothing_else(spark, shop):
+    ages = [timedelta(30) - SECOND, timedelta(30), timedelta(90), timedelta(200), timedelta(300), -SECOND]
+    orders = [{"order_date": REPORTING_TIME - age} for age in ages]
+    orders[4]["status"] = "Cancelled"
+    folder = shop(book_orders=orders, payments=[{"order_id": 2, "payment_amount": 4}, {"order_id": 4, "payment_amount": 99}])
+    assert rows_of(payments.receivables_aging(spark, folder)) == [(1, 3, REPORTING_TIME - ages[2], 10, 6, 10)]
+
+
+def test_ratings_are_split_by_whether_the_reviewer_ordered_the_book(spark, shop):
+    rated = [(1, 1, 8), (1, 1, 5), (1, 1, 99), (2, 1, 10), (1, 2, 3)]
+    reviews = [dict(zip(("customer_id", "book_id", "rating"), review)) for review in rated]
+    folder = shop(book_orders=[{}], order_details=[{}, {}], reviews=reviews)
+    assert rows_of(sales.verified_ratings(spark, folder)) == [(1, 2, 6.5, 1, 10), (2, 0, None, 1, 3)]
+
+
+def test_an_order_counts_for_each_publisher_but_once_in_the_grand_total(spark, shop):
+    lines = [(1, 1, 1, 10), (1, 1, 2, 20), (1, 2, 4, 40), (2, 1, 8, 80), (2, 9, 1, 1), (9, 1, 1, 1)]
+    folder = shop(
+        books=[{"publisher": "A"}, {"publisher": "B"}],
+        book_orders=[{"order_date": datetime(2024, month, 1)} for month in (1, 2)],
+        order_details=[dict(zip(("order_id", "book_id", "quantity", "subtotal"), line)) for line in lines],
+    )
+    assert rows_of(sales.publisher_sales_rollup(spark, folder)) == [
+        ("all", None, None, None, 2, 15, 150),
+        ("month", "A", 2024, 1, 1, 3, 30),
+        ("month", "A", 2024, 2, 1, 8, 80),
+        ("month", "B", 2024, 1, 1, 4, 40),
+        ("publisher", "A", None, None, 2, 11, 110),
+        ("publisher", "B", None, None, 1, 4, 40),
+        ("year", "A", 2024, None, 2, 11, 110),
+        ("year", "B", 2024, None, 1, 4, 40),
+    ]
+
+
+def test_cohorts_count_a_customer_once_a_month(spark, shop):
+    ordered = [(1, 2024, 12), (1, 2024, 12), (2, 2024, 12), (1, 2025, 2), (3, 2025, 2), (9, 2024, 12)]
+    orders = [{"customer_id": customer, "order_date": datetime(year, month, 28)} for customer, year, month in ordered]
+    assert rows_of(customers.customer_cohort_retention(spark, shop(shop_customers=[{}] * 3, book_orders=orders))) == [
+        (date(2024, 12, 1), 0, 2, 2, 1),
+        (date(2024, 12, 1), 2, 1, 2, 0.5),
+        (date(2025, 2, 1), 0, 1, 1, 1),
+    ]
+
+
+def test_books_need_restocking_when_recent_demand_exceeds_low_stock(spark, shop):
+    lines = [(1, 1, 5), (2, 1, 50), (1, 2, 3), (1, 3, 50), (1, 5, 50)]
+    folder = shop(
+        publishers=[{"name": "P", "email": "p@example.test"}],
+        books=[{"stock": stock, "publisher": "P" if stock == 2 else "Q"} for stock in (2, 3, 10, -1, None)],
+        book_orders=[{"order_date": REPORTING_TIME - timedelta(30) - n * SECOND} for n in (0, 1)],
+        order_details=[dict(zip(("order_id", "book_id", "quantity"), line)) for line in lines],
+    )
+    listed = rows_of(catalogue.restock_list(spark, folder), "book_id", "publisher_email", "recent_units", "shortfall")
+    assert listed == [(1, "p@example.test", 5, 3), (4, None, 0, 1)]

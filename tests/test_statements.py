@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from shelfline import Database
+from shelfline.cli import main
+from shelfline.jobs.scripts import run_guarded_statements
 from shelfline.jobs.statements import delete, insert, update, update_from
 from shelfline.operators.constraints import ConstraintViolation
-from tests.support import rows_of
+from tests.support import Stopped, rows_of
 
 
 @pytest.fixture
@@ -117,3 +120,37 @@ def test_rows_that_nothing_refers_to_can_go(db):
     delete(db, "publishers", "name = 'Idle'")
     delete(db, "reviews", "rating = 5")
     assert rows_of(db["publishers"], "name") == [("P",)] and db["reviews"].isEmpty()
+
+
+def test_a_script_reports_offenders_and_resumes_after_a_stop(spark, db, output, stop_at_commit):
+    script = [
+        {"delete": "book_orders", "where": "true"},
+        {"delete": "order_details", "where": "order_id IN (SELECT id FROM {book_orders})"},
+        {"insert": "order_details", "rows": "SELECT * FROM {initial_order_details} UNION ALL VALUES (1, 9, 2, 1, 1)"},
+        {"insert": "order_details", "rows": "SELECT * FROM {initial_order_details}"},
+        {"delete": "book_promotions", "where": "book_id > 0"},
+    ]
+    stop_at_commit(4, after=True)
+    with pytest.raises(Stopped):
+        run_guarded_statements(spark, db.folder.uri, output, script)
+    assert rows_of(run_guarded_statements(spark, db.folder.uri, output, script)) == [
+        (1, "book_orders", 1, 1, False, 1),
+        (2, "order_details", 1, 0, True, 0),
+        (3, "order_details", 2, 2, False, 0),
+        (4, "order_details", 1, 0, True, 1),
+        (5, "book_promotions", 0, 0, True, 0),
+    ]
+    after = Database(spark, output)
+    assert rows_of(after["statement_offenders"], "seq", "rule_name", "column_names") == [
+        (1, "referred to", "order_details"),
+        (3, "foreign_key", "order_id"),
+        (3, "primary_key", "id"),
+        (3, "primary_key", "id"),
+    ]
+    assert rows_of(after["books"], "id", "stock") == [(1, 5), (2, 4), (3, 5)]
+
+
+@pytest.mark.parametrize(("name", "status"), [("Idle", 0), ("P", 1)])
+def test_the_command_tells_whether_a_script_went_through(db, tmp_path, name, status):
+    (tmp_path / "script.json").write_text(json.dumps([{"delete": "publishers", "where": f"name = '{name}'"}]))
+    assert main(["statements", str(tmp_path / "script.json"), "--input", db.folder.uri]) == status
