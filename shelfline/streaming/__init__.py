@@ -4,4 +4,6 @@ Each takes ``(spark, source, output, interval)`` and watches ``source/<table>.pa
 ``interval`` it handles the files that have arrived, stops and returns its result; run it again on the same
 ``output`` to continue. With one, such as ``"1 minute"``, it runs until it is stopped. No watermark is set,
 because no row is ever too late.
+
+A stream sees files arrive, not commits. It refuses to run on a table that a job has changed in ``source``.
 """

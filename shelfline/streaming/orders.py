@@ -16,7 +16,7 @@ from shelfline.plans.payments import orders_by_id
 from shelfline.shop import CHANGE_REQUESTS, ORDERS, PAYMENTS
 from shelfline.sources.database import Append, Write, open_for_change
 from shelfline.sources.scratch import Scratch
-from shelfline.streaming.runner import arriving, run_stream
+from shelfline.streaming.runner import Landing, Layout, run_stream
 
 # The columns in which an order remembers the request that set its status.
 _STATUS_ORIGIN = {"status_changed_at": "timestamp_ntz", "status_change_id": "bigint"}
@@ -29,9 +29,9 @@ def stream_unpaid_orders(
 
     ``paid_orders`` remembers the orders that payments have named, for those that are yet to arrive.
     """
-    db = open_for_change(spark, source, output)
-    orders = orders_by_id(arriving(spark, source, ORDERS))
-    payments = arriving(spark, source, PAYMENTS).selectExpr("order_id", "true AS is_payment")
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
+    orders = orders_by_id(landing.arriving(ORDERS))
+    payments = landing.arriving(PAYMENTS).selectExpr("order_id", "true AS is_payment")
     db.declare("live_unpaid_orders", orders.schema)
 
     def apply(events: DataFrame, _: Scratch) -> dict[str, Write]:
@@ -41,7 +41,8 @@ def stream_unpaid_orders(
         unpaid = buckets.rows.unionByName(placed).join(paid, "order_id", "left_anti")
         return {"live_unpaid_orders": buckets.replaced_by(unpaid), "paid_orders": Append(paid)}
 
-    run_stream(db, "live_unpaid_orders", union_all([orders, payments]), apply, interval)
+    events = union_all([orders, payments])
+    run_stream(db, "live_unpaid_orders", landing, events, apply, interval, {"paid_orders": Layout("order_id")})
     return db["live_unpaid_orders"]
 
 
@@ -53,9 +54,9 @@ def stream_order_status_merge(
     Each order remembers the request that set its status, so an older or redelivered one changes
     nothing. Requests for no stored order go to ``unmatched_status_changes``.
     """
-    db = open_for_change(spark, source, output)
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
     changes = (
-        arriving(spark, source, CHANGE_REQUESTS)
+        landing.arriving(CHANGE_REQUESTS)
         .where("op = 'update_order' AND status IS NOT NULL")
         .selectExpr("change_id", "changed_at", "order_id AS id", "status AS new_status")
     )
@@ -73,7 +74,7 @@ def stream_order_status_merge(
             "unmatched_status_changes": Append(unseen(unmatched, db, "unmatched_status_changes", "change_id")),
         }
 
-    run_stream(db, "order_status", changes, apply, interval)
+    run_stream(db, "order_status", landing, changes, apply, interval, {"unmatched_status_changes": Layout("change_id")})
     return _with_status_origin(db["book_orders"]).select(*ORDERS.column_names, "status_changed_at")
 
 

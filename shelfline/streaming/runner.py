@@ -3,55 +3,94 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.jobs.migrations import compact
 from shelfline.schema import TableSpec
 from shelfline.sources.database import Append, Database, Write
-from shelfline.sources.files import Folder
 from shelfline.sources.scratch import Scratch
 
 # Bounds the work that is redone when a job stops while it is catching up.
 FILES_PER_BATCH = 10_000
-# Every batch adds a folder to the tables that it appends to, and every reader has to list them all.
-APPENDS_PER_COMPACTION = 500
+# Every batch adds a folder to the tables that it appends to, and every reader has to list them all. So the
+# newest are merged whenever this many are of one size, and no row is rewritten more than a few times.
+FOLDERS_PER_MERGE = 24
+MAX_MERGES = 2
 
 
-def arriving(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
-    """The rows of the files that appear at ``source/<table>.parquet``, with the declared schema."""
-    folder, name = Folder(spark, source), f"{spec.name}.parquet"
-    if not folder.exists(name):
-        raise FileNotFoundError(folder / name)
-    # As a pattern, the path may be a single file as well as a folder.
-    pattern = folder / f"{{{name}}}"
-    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+@dataclass(frozen=True)
+class Layout:
+    """How a table that grows by appending is kept: in the order of the ``key`` that batches look it up by.
+
+    ``reduce`` may drop rows that later ones have superseded, when folders are merged.
+    """
+
+    key: str
+    reduce: Callable[[DataFrame], DataFrame] | None = None
+
+
+class Landing:
+    """The folder ``source`` as a place where files arrive."""
+
+    def __init__(self, spark: SparkSession, source: str) -> None:
+        self._spark, self._source = spark, source
+        self._streamed: list[str] = []
+
+    def arriving(self, spec: TableSpec) -> DataFrame:
+        """The rows of the files that appear at ``<table>.parquet``, with the declared schema."""
+        folder, _, name = self._plain_path(spec.name).rpartition("/")
+        self._streamed.append(spec.name)
+        reader = self._spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        # As a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(f"{folder}/{{{name}}}")
+
+    def verify(self) -> None:
+        """Raise an error if a job has since committed to a streamed table, whose rows the stream would miss."""
+        for table in self._streamed:
+            self._plain_path(table)
+
+    def _plain_path(self, table: str) -> str:
+        db = Database(self._spark, self._source)
+        if table not in db:
+            raise FileNotFoundError(db.folder / f"{table}.parquet")
+        paths = db.paths(table)
+        if len(paths) != 1 or not paths[0].endswith(f"/{table}.parquet"):
+            raise ValueError(
+                f"jobs have committed changes to {table} in {db.folder.uri}, which a stream of arriving files "
+                "would miss; stream from a landing folder, or run the batch report"
+            )
+        return paths[0]
 
 
 def run_stream(
     db: Database,
     name: str,
+    landing: Landing,
     rows: DataFrame,
     apply: Callable[[DataFrame, Scratch], Mapping[str, Write]],
     interval: str | None,
+    layouts: Mapping[str, Layout] = MappingProxyType({}),
     output_mode: str = "update",
 ) -> None:
     """Commit the writes that ``apply`` derives from each micro-batch of ``rows``.
 
     The batch's number is committed with them. Spark delivers a batch again if it stopped before
-    noting that the batch was done, and such a batch is recognised and skipped.
+    noting that the batch was done, and such a batch is recognised and skipped. ``layouts`` covers the
+    tables that are appended to.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
+        landing.verify()
         with Scratch(db.spark) as scratch:
             # Always computed, and only once: that is what moves a stateful query's state forward.
-            table = scratch.table(batch)
+            written = scratch.table(batch)
             if number > db.progress.get(name, -1):
-                writes = apply(table, scratch)
-                db.commit(writes, {name: number})
-                for grown in (key for key, write in writes.items() if isinstance(write, Append)):
-                    if len(db.paths(grown)) > APPENDS_PER_COMPACTION:
-                        compact(db, grown)
+                writes = apply(written, scratch)
+                db.commit({table: _sorted(write, layouts.get(table)) for table, write in writes.items()}, {name: number})
+                for table, layout in layouts.items():
+                    _merge_newest(db, table, layout)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -60,3 +99,16 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _sorted(write: Write, layout: Layout | None) -> Write:
+    return replace(write, rows=write.rows.sortWithinPartitions(layout.key)) if isinstance(write, Append) else write
+
+
+def _merge_newest(db: Database, table: str, layout: Layout) -> None:
+    while len(db.paths(table)) >= FOLDERS_PER_MERGE:
+        newest = db.newest_folders(table)
+        if len(newest.folders) < FOLDERS_PER_MERGE or newest.times_merged == MAX_MERGES:
+            return
+        rows = layout.reduce(newest.rows) if layout.reduce else newest.rows
+        db.commit({table: replace(newest, rows=rows.orderBy(layout.key))})

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.admission import unseen
 from shelfline.operators.frames import union_all
-from shelfline.shop import IMPORT_ROWS, ONE_REVIEW_PER_BOOK, REVIEWS, STORED_TABLES
-from shelfline.sources.database import Append, Write, open_for_change
+from shelfline.operators.joins import in_ranges_of, narrowed
+from shelfline.shop import IMPORT_ROWS, ONE_REVIEW_PER_BOOK, REVIEWS
+from shelfline.sources.database import Append, Write, open_for_change, stored_specs
 from shelfline.sources.feeds import is_readable, is_sound, read_records, rows_for
 from shelfline.sources.scratch import Scratch
-from shelfline.streaming.runner import arriving, run_stream
+from shelfline.streaming.runner import Landing, Layout, run_stream
+
+_PAIR = list(ONE_REVIEW_PER_BOOK.columns)
 
 
 def stream_import(
@@ -22,14 +25,15 @@ def stream_import(
     Sound rows go to ``staged_<table>`` and the others, with their raw text, to ``staging_quarantine``.
     Keys and parents aren't checked. Returns the number of rows per table name and outcome.
     """
-    db = open_for_change(spark, source, output)
-    staged = {spec: f"staged_{spec.name}" for spec in STORED_TABLES}
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
+    staged = {spec: f"staged_{spec.name}" for spec in stored_specs(db)}
     for spec, name in staged.items():
         db.declare(name, f"row_id bigint, batch_id bigint, received_at timestamp_ntz, {spec.ddl}")
     db.declare("staging_quarantine", f"{IMPORT_ROWS.ddl}, outcome string")
 
     def apply(rows: DataFrame, scratch: Scratch) -> dict[str, Write]:
-        records = scratch.table(read_records(unseen(rows.distinct(), db, "staging_log", "row_id")), "table_name")
+        pending = unseen(rows, db, "staging_log", "row_id").distinct()
+        records = scratch.table(read_records(pending, list(staged)), "table_name")
         sound, outcome = records.where(is_sound()), F.when(is_readable(), "unsound").otherwise(F.col("fault"))
         refused = records.where(~is_sound()).select(*IMPORT_ROWS.column_names, outcome.alias("outcome"))
         return {
@@ -41,7 +45,8 @@ def stream_import(
             "staging_log": Append(records.select("row_id")),
         }
 
-    run_stream(db, "staging", arriving(spark, source, IMPORT_ROWS), apply, interval)
+    layouts = dict.fromkeys([*staged.values(), "staging_quarantine", "staging_log"], Layout("row_id"))
+    run_stream(db, "staging", landing, landing.arriving(IMPORT_ROWS), apply, interval, layouts)
     kept = [
         db[name].selectExpr(f"'{spec.name}' AS table_name", "'sound' AS outcome", "received_at")
         for spec, name in staged.items()
@@ -58,28 +63,38 @@ def stream_duplicate_reviews(
 ) -> DataFrame:
     """Keep each customer's lowest-numbered review of a book in ``first_reviews``, whenever it arrives.
 
-    The others, including a kept review that a lower id displaces, go to ``repeated_reviews``. Returns
-    the kept reviews with their ``n_duplicates``.
+    The others, including a kept review that a lower id displaces, go to ``repeated_reviews``. A batch finds its
+    rivals in ``first_review_ids``, which lists by customer every id that was ever kept. Returns the kept reviews
+    with their ``n_duplicates``.
     """
-    db, pair = open_for_change(spark, source, output), list(ONE_REVIEW_PER_BOOK.columns)
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
     db.declare("first_reviews", REVIEWS.ddl)
+    db.declare("first_review_ids", "customer_id bigint, book_id bigint, id bigint")
     db.declare("repeated_reviews", REVIEWS.ddl)
 
     def apply(reviews: DataFrame, scratch: Scratch) -> dict[str, Write]:
-        holders = db["first_reviews"].join(reviews.select(pair).distinct(), pair, "left_semi")
+        nearby = in_ranges_of(db["first_review_ids"], "customer_id", reviews.select("customer_id"))
         contests = scratch.table(
-            reviews.groupBy(pair)
-            .agg(F.min("id").alias("challenger"))
-            .join(holders.selectExpr(*pair, "id AS holder"), pair, "left")
+            _lowest_ids(reviews, "challenger")
+            .join(_lowest_ids(narrowed(nearby, reviews, _PAIR), "holder"), _PAIR, "left")
             .where("holder IS NULL OR challenger < holder")
         )
         promoted, displaced = contests.selectExpr("challenger AS id"), contests.selectExpr("holder AS id").dropna()
         buckets = db.buckets_of("first_reviews", "id", promoted.union(displaced))
         kept = buckets.rows.join(displaced, "id", "left_anti").union(reviews.join(promoted, "id", "left_semi"))
         aside = buckets.rows.join(displaced, "id", "left_semi").union(reviews.join(promoted, "id", "left_anti"))
-        return {"first_reviews": buckets.replaced_by(kept), "repeated_reviews": Append(aside)}
+        return {
+            "first_reviews": buckets.replaced_by(kept),
+            "first_review_ids": Append(contests.selectExpr(*_PAIR, "challenger AS id")),
+            "repeated_reviews": Append(aside),
+        }
+
+    layouts = {"first_review_ids": Layout("customer_id", _lowest_ids), "repeated_reviews": Layout("id")}
+    run_stream(db, "first_reviews", landing, landing.arriving(REVIEWS), apply, interval, layouts)
+    repeats = db["repeated_reviews"].groupBy(_PAIR).agg(F.count("*").alias("n_duplicates"))
+    first = db["first_reviews"].select(*_PAIR, "id", "rating", "review_date")
+    return first.join(repeats, _PAIR, "left").fillna(0, ["n_duplicates"])
+
 
-    run_stream(db, "first_reviews", arriving(spark, source, REVIEWS), apply, interval)
-    repeats = db["repeated_reviews"].groupBy(pair).agg(F.count("*").alias("n_duplicates"))
-    first = db["first_reviews"].select(*pair, "id", "rating", "review_date")
-    return first.join(repeats, pair, "left").fillna(0, ["n_duplicates"])
+def _lowest_ids(reviews: DataFrame, name: str = "id") -> DataFrame:
+    return reviews.groupBy(_PAIR).agg(F.min("id").alias(name))

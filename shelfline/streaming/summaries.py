@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
+from shelfline.operators.frames import last_per_key
 from shelfline.operators.stock import units_per_book
 from shelfline.plans.payments import takings
-from shelfline.plans.sales import sales_per_order, with_new_sales
+from shelfline.plans.sales import new_sales, with_new_sales
 from shelfline.shop import LOW_STOCK, ORDER_LINES, PAYMENTS
-from shelfline.sources.database import Append, Replace, Write, open_for_change
+from shelfline.sources.database import Append, Database, Replace, Write, open_for_change
 from shelfline.sources.scratch import Scratch
-from shelfline.streaming.runner import arriving, run_stream
+from shelfline.streaming.runner import Landing, Layout, run_stream
 
 
 def stream_daily_sales(
@@ -23,20 +24,19 @@ def stream_daily_sales(
     ``live_daily_sales_orders`` remembers the orders counted so far, so that one whose lines arrive far
     apart counts once.
     """
-    db = open_for_change(spark, source, output)
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
     db.declare("live_daily_sales", "sale_date date, orders_count bigint, total_sales bigint")
     db.declare("live_daily_sales_orders", "order_id bigint")
 
     def apply(lines: DataFrame, scratch: Scratch) -> dict[str, Write]:
-        sales = scratch.table(sales_per_order(lines, db["book_orders"]))
-        summary = with_new_sales(db["live_daily_sales"], sales, db["live_daily_sales_orders"])
+        sales = scratch.table(new_sales(lines, db["book_orders"], db["live_daily_sales_orders"]))
         return {
-            "live_daily_sales": Replace(summary.drop("refreshed")),
-            "live_daily_sales_orders": Append(sales.select("order_id")),
+            "live_daily_sales": Replace(with_new_sales(db["live_daily_sales"], sales).drop("refreshed")),
+            "live_daily_sales_orders": Append(sales.where("NOT known").select("order_id")),
         }
 
-    lines = arriving(spark, source, ORDER_LINES).select("order_id", "subtotal")
-    run_stream(db, "live_daily_sales", lines, apply, interval)
+    lines = landing.arriving(ORDER_LINES).select("order_id", "subtotal")
+    run_stream(db, "live_daily_sales", landing, lines, apply, interval, {"live_daily_sales_orders": Layout("order_id")})
     return db["live_daily_sales"]
 
 
@@ -44,10 +44,14 @@ def stream_payment_summary(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``daily_takings`` per day and payment method current. Undated payments have a null day."""
-    db = open_for_change(spark, source, output)
-    summary = takings(arriving(spark, source, PAYMENTS), day_of("payment_date").alias("payment_day"), "payment_method")
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
+    summary = takings(landing.arriving(PAYMENTS), day_of("payment_date").alias("payment_day"), "payment_method")
     db.declare("daily_takings", summary.schema)
-    run_stream(db, "daily_takings", summary, lambda rows, _: {"daily_takings": Replace(rows)}, interval, "complete")
+
+    def apply(totals: DataFrame, _: Scratch) -> dict[str, Write]:
+        return {"daily_takings": Replace(totals)}
+
+    run_stream(db, "daily_takings", landing, summary, apply, interval, output_mode="complete")
     return db["daily_takings"]
 
 
@@ -56,22 +60,28 @@ def stream_stock_levels(
 ) -> DataFrame:
     """Keep ``stock_levels`` current: each book's stock when the job first ran, less the copies ordered.
 
-    Spark's state store holds the total per book and emits those that a batch changed.
+    Spark's state store holds the total per book and emits those that a batch changed. They are appended to
+    ``stock_totals``, so a batch neither reads nor rewrites the catalogue.
     """
-    db = open_for_change(spark, source, output)
-    is_low = F.coalesce(F.col("stock") < low_stock, F.lit(False))
-    if "stock_levels" not in db:
-        opening = db["books"].selectExpr("id AS book_id", "0L AS units_ordered", "bigint(stock) AS stock")
-        db.commit({"stock_levels": Replace(opening.withColumn("low_stock", is_low))})
+    db, landing = open_for_change(spark, source, output), Landing(spark, source)
+    totals = units_per_book(landing.arriving(ORDER_LINES))
+    db.declare("stock_totals", "book_id bigint, units_ordered bigint, version bigint")
+    if "opening_stock" not in db:
+        db.commit({"opening_stock": Replace(db["books"].selectExpr("id AS book_id", "bigint(stock) AS stock"))})
 
-    def apply(totals: DataFrame, _: Scratch) -> dict[str, Write]:
-        buckets = db.buckets_of("stock_levels", "book_id", totals)
-        levels = buckets.rows.join(totals.toDF("book_id", "total"), "book_id", "left").selectExpr(
-            "book_id",
-            "coalesce(total, units_ordered) AS units_ordered",
-            "stock - coalesce(total - units_ordered, 0) AS stock",
-        )
-        return {"stock_levels": buckets.replaced_by(levels.withColumn("low_stock", is_low))}
-
-    run_stream(db, "stock_levels", units_per_book(arriving(spark, source, ORDER_LINES)), apply, interval)
-    return db["stock_levels"]
+    def apply(changed: DataFrame, _: Scratch) -> dict[str, Write]:
+        return {"stock_totals": Append(changed.withColumn("version", F.lit(db.version).cast("bigint")))}
+
+    run_stream(db, "stock_levels", landing, totals, apply, interval, {"stock_totals": Layout("book_id", _latest_totals)})
+    return stock_levels(db, low_stock)
+
+
+def stock_levels(db: Database, low_stock: int = LOW_STOCK) -> DataFrame:
+    """Each book's ``units_ordered``, ``stock`` and ``low_stock`` warning, as far as ``stream_stock_levels`` has come."""
+    books = db["opening_stock"].join(_latest_totals(db["stock_totals"]), "book_id", "left").fillna(0, ["units_ordered"])
+    levels = books.selectExpr("book_id", "units_ordered", "stock - units_ordered AS stock")
+    return levels.withColumn("low_stock", F.coalesce(F.col("stock") < low_stock, F.lit(False)))
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    return last_per_key(totals, ["book_id"], ["version"])

@@ -12,10 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfline import Database
+from shelfline.jobs import intake
 from shelfline.shop import TABLES
 from shelfline.sources import database
 from shelfline.streaming import orders, runner, screening, summaries
-from tests.support import assert_as_stated, rows_of, write_rows
+from tests.support import assert_as_stated, record, rows_of, write_rows
 
 STREAMS = [
     (summaries.stream_daily_sales, ["order_details"]),
@@ -70,14 +71,65 @@ def test_a_redelivered_request_for_no_order_is_set_aside_once(spark, shop, outpu
     assert rows_of(Database(spark, output)["unmatched_status_changes"], "order_id") == [(None,), (9,)]
 
 
-def test_tables_that_grow_by_appending_are_compacted(spark, shop, output, monkeypatch):
+def test_only_the_newest_folders_of_a_growing_table_are_merged(spark, shop, output, monkeypatch):
     monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
-    monkeypatch.setattr(runner, "APPENDS_PER_COMPACTION", 2)
-    folder = shop(book_orders=[{}], order_details=[{}])
-    for number in (2, 3, 4):
+    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
+    folder = shop(books=[{"stock": 20}, {"stock": 20}], order_details=[{"book_id": 2}])
+    for number in range(2, 10):
         write_rows(Path(folder) / "order_details.parquet" / f"{number}.parquet", "order_details", [{"id": number}])
-    assert rows_of(summaries.stream_daily_sales(spark, folder, output), "orders_count", "total_sales") == [(1, 4)]
-    assert len(Database(spark, output).paths("live_daily_sales_orders")) == 2
+    assert rows_of(summaries.stream_stock_levels(spark, folder, output), "book_id", "stock") == [(1, 12), (2, 19)]
+    folders = Database(spark, output).paths("stock_totals")
+    assert [path.partition("-merged-")[2] for path in folders] == ["2", "2", ""]
+    assert [spark.read.parquet(path).count() for path in folders] == [2, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed", "looked_up"),
+    [
+        (summaries.stream_daily_sales, ["order_details", "book_orders"], ["live_daily_sales_orders", "book_orders"]),
+        (summaries.stream_stock_levels, ["order_details"], ["opening_stock", "stock_totals"]),
+        (orders.stream_unpaid_orders, ["book_orders", "payments"], ["paid_orders", "live_unpaid_orders"]),
+        (screening.stream_import, ["import_rows"], ["staging_log"]),
+        (screening.stream_duplicate_reviews, ["reviews"], ["first_review_ids", "first_reviews"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_neither_reads_nor_rewrites_ranges_that_it_does_not_name(spark, shop, output, job, streamed, looked_up):
+    def rows(first):
+        return {
+            "books": [{"id": first}],
+            "book_orders": [{"id": first}, {"id": first + 1}],
+            "order_details": [{"id": first, "order_id": first, "book_id": first}],
+            "payments": [{"id": first, "order_id": first}],
+            "reviews": [{"id": first, "customer_id": first}],
+            "import_rows": [{"row_id": first}],
+        }
+
+    folder = shop(**rows(1))
+    job(spark, folder, output)
+    before = Database(spark, output)
+    # With their pages wiped and only their footers left, the old files can be skipped but not read.
+    for file in (Path(uri.removeprefix("file:")) for table in looked_up for uri in before[table].inputFiles()):
+        content = file.read_bytes()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        file.write_bytes(b"PAR1" + b"\xff" * (len(content) - len(footer) - 4) + footer)
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    for table in streamed:
+        write_rows(Path(folder) / f"{table}.parquet" / "far.parquet", table, rows(10**9)[table])
+
+    job(spark, folder, output)
+    after = Database(spark, output)
+    assert after.version == before.version + 1
+    assert all(set(before.paths(table)) <= set(after.paths(table)) for table in looked_up)
+
+
+def test_a_stream_refuses_a_table_that_jobs_have_changed(spark, shop, output):
+    feed = [record("payments", None, "2,1,1,Cash,,50")]
+    folder = shop(books=[{}], book_orders=[{}], order_details=[{}], payments=[{}], import_rows=feed)
+    intake.payment_intake(spark, folder, output)
+    with pytest.raises(ValueError, match="committed changes to payments"):
+        summaries.stream_payment_summary(spark, output)
+    assert rows_of(summaries.stream_daily_sales(spark, output), "orders_count") == [(1,)]
 
 
 def test_with_an_interval_the_job_follows_new_files_until_it_is_stopped(spark, shop, output):
