@@ -14,18 +14,19 @@ Stored rows take part with ``seq`` 0, and only those that some statement asks ab
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfline.operators.constraints import repeated_values
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, narrowed
 from shelfline.operators.referential import blocking_rows
 from shelfline.replay.script import Script
 from shelfline.schema import TableSpec
-from shelfline.shop import BOOKS, DEFAULT_BOOK, REVIEWS, STORED_TABLES, payment_method_rule, with_business_rules
-from shelfline.sources.database import Tables
+from shelfline.shop import BOOKS, DEFAULT_BOOK, REVIEWS, payment_method_rule, with_business_rules
+from shelfline.sources.database import Database, stored_specs
 from shelfline.sources.feeds import by_table, rows_for
 from shelfline.sources.scratch import Scratch
 
@@ -39,6 +40,10 @@ def slot(table: str, *values: object) -> str:
     return f"""concat('{table}:', {", ',', ".join(map(str, values))})"""
 
 
+DEFAULT_SLOT = f"'{BOOKS.name}:{DEFAULT_BOOK}'"
+# The topic of the reviews that keep a book from being deleted while there is no default book to take them.
+HEIRLESS = "'heirless'"
+
 # The slot that a request is about: null if it names none, and empty if its op is unknown.
 _TARGET = f"""CASE WHEN op IN ('update_book', 'delete_book', 'rekey_book') THEN {slot("books", "book_id")}
                    WHEN op IN ('update_review', 'delete_review') THEN {slot("reviews", "review_id")}
@@ -55,109 +60,162 @@ class Facts:
     """``reason``: why the statement fails whatever the state."""
     lookups: DataFrame
     """``key``, ``role``: a slot that must be empty (``primary_key``) or filled: by a parent
-    (``foreign_key``), or by the row to be ``updated``, ``deleted`` or ``moved``."""
+    (``foreign_key``), or by the row to be ``updated``, ``deleted`` or ``moved``. The ``heir`` to a deleted
+    book's reviews is looked up too, but need not be there."""
     placements: DataFrame
     """``key``, ``token``: what the statement leaves in a slot; null empties it."""
     wants: DataFrame
     """``key``, ``reason``: a claim that no living row may hold."""
     claims: DataFrame
-    """``key``, ``token``: a claim that a row holds from then on; for good if the token is null."""
+    """``key``, ``token``: a claim that the row put in the slot ``home`` holds from then on; for good without one."""
     reviews: DataFrame
-    """``token``, ``customer_id`` and the book's slot as ``key``: reviews that a new one could repeat."""
-
-
-def gather_facts(script: Script, tables: Tables, scratch: Scratch) -> Facts:
-    """Write the facts of ``script`` against the stored ``tables``."""
+    """``token``, ``home`` and the book's slot as ``key``: reviews that a statement could run into. Those of one
+    ``topic`` can clash: a customer's with a new one of theirs, and the heirless ones with a delete."""
+    moved: DataFrame
+    """Only ``key``: the slots that some statement would move a book from or to."""
+    default_may_go: bool
+    """Whether the default book's slot may be empty, or change hands, at any time."""
+
+    def affected_by(self, statements: DataFrame, scratch: Scratch) -> DataFrame:
+        """The ``key`` of each slot, claim and topic on which other verdicts for ``statements`` could tell.
+
+        A claim or topic needs the slots in which its rows live and die, so those come along. The slots
+        between which books move count as one.
+        """
+        needs = self.claims.dropna(subset="home").select("key", "home")
+        needs = needs.union(self.reviews.selectExpr("topic", f"explode(array(home, key, {DEFAULT_SLOT}))").dropna())
+        effects = self.placements.select("seq", "key").union(self.claims.select("seq", "key"))
+        touched = self._with_moved(scratch.table(narrowed(effects, statements, ["seq"]).select("key").distinct()))
+        shaken = narrowed(needs, touched.toDF("home"), ["home"]).select("key").union(touched)
+        shaken = scratch.table(shaken.distinct())
+        return self._with_moved(scratch.table(shaken.union(narrowed(needs, shaken, ["key"]).select("home")).distinct()))
+
+    def about(self, keys: DataFrame) -> Facts:
+        """The facts on these slots, claims and topics alone."""
+        parts = {name: getattr(self, name) for name in ("lookups", "placements", "wants", "claims")}
+        reviews = narrowed(self.reviews, keys.toDF("topic"), ["topic"])
+        return replace(self, reviews=reviews, **{name: narrowed(rows, keys, ["key"]) for name, rows in parts.items()})
+
+    def _with_moved(self, keys: DataFrame) -> DataFrame:
+        return keys if keys.join(self.moved, "key", "left_semi").isEmpty() else keys.union(self.moved)
+
+
+def gather_facts(script: Script, db: Database, scratch: Scratch) -> Facts:
+    """Write the facts of ``script`` against the stored tables and their definitions."""
     method = payment_method_rule()
     own_fault = f"coalesce(fault, IF({method.broken}, '{method.name}', NULL))"
-    spoilt = scratch.table(script.records.selectExpr("seq", f"{own_fault} AS reason").dropna().distinct())
+    spoilt = script.records.selectExpr("seq", f"{own_fault} AS reason").dropna().distinct()
+    ends = f"explode(array({slot('books', 'book_id')}, {slot('books', 'new_book_id')})) AS key"
+    spoilt, moved = scratch.tables([spoilt, script.requests.where("op = 'rekey_book'").selectExpr(ends).dropna().distinct()])
+    default = db["books"].where(F.col("id") == DEFAULT_BOOK).selectExpr(f"{DEFAULT_SLOT} AS key")
+    default_may_go = default.join(moved, "key", "left_anti").isEmpty()
+
     # Such faults outrank any that the state could add, so these inserts need no further look.
-    sound = attach(script.records, spoilt, ["seq"], "left_anti")
+    sound = _Records(attach(script.records, spoilt, ["seq"], "left_anti"), stored_specs(db))
     requests = script.requests.selectExpr("*", f"{_TARGET} AS key", f"{_ROLE} AS role")
-    lookups, wants = scratch.tables([_lookups(sound, requests), _wants(sound, requests)])
-    faults, placements, claims, reviews = scratch.tables(
+    lookups, wants, faults, reviews = scratch.tables(
         [
+            _lookups(sound, requests),
+            _wants(sound, requests),
             spoilt.union(_faults(sound, requests)),
-            _placements(sound, requests, tables, lookups),
-            _claims(sound, tables, wants),
-            _reviews(sound, tables),
+            _reviews(sound, requests, db, default_may_go),
         ]
     )
-    return Facts(faults, lookups, placements, wants, claims, reviews)
+    placements, claims = scratch.tables([_placements(sound, requests, db, lookups), _claims(sound, db, wants)])
+    return Facts(faults, lookups, placements, wants, claims, reviews, moved, default_may_go)
+
+
+@dataclass(frozen=True)
+class _Records:
+    rows: DataFrame
+    specs: Sequence[TableSpec]
+
+    def each(self, name: str, pairs: Callable[[TableSpec], list[tuple[str, str]]], *others: str) -> DataFrame:
+        """``seq``, ``key`` and ``name`` for each pair of SQL expressions that a record's table gives."""
+        structs = {s: [f"struct({key} AS key, {value} AS {name})" for key, value in pairs(s)] for s in self.specs}
+        arrays = by_table({spec: f"array({', '.join(members)})" for spec, members in structs.items() if members})
+        return self.rows.selectExpr("seq", f"inline({arrays})", *others).where("key IS NOT NULL")
 
 
-def _faults(sound: DataFrame, requests: DataFrame) -> DataFrame:
+def _faults(sound: _Records, requests: DataFrame) -> DataFrame:
     def keys(spec: TableSpec) -> list[tuple[str, str]]:
-        return [(_claim(spec, rule.columns), f"'{rule.name}'") for rule in with_business_rules(spec).key_rules]
+        unique = [(_claim(spec, rule.columns), f"'{rule.name}'") for rule in with_business_rules(spec).unique]
+        return _own_slot(spec, "'primary_key'") + unique
 
     request_fault = f"""CASE WHEN key = '' THEN 'unknown_op'
                              WHEN key IS NULL THEN 'no_match'
                              WHEN op = 'update_review' THEN 'immutable'
                              WHEN op = 'rekey_book' AND new_book_id IS NULL THEN 'not_null'
-                             WHEN {_DEPARTURES} AND book_id = {DEFAULT_BOOK} THEN 'default_book' END"""
-    repeated = repeated_values(_per_record(sound, keys, "reason"), ["seq", "key", "reason"]).select("seq", "reason")
+                             WHEN op = 'delete_book' AND book_id = {DEFAULT_BOOK} THEN 'default_book' END"""
+    repeated = repeated_values(sound.each("reason", keys), ["seq", "key", "reason"]).select("seq", "reason")
     return repeated.distinct().union(requests.selectExpr("seq", f"{request_fault} AS reason").dropna())
 
 
-def _lookups(sound: DataFrame, requests: DataFrame) -> DataFrame:
+def _lookups(sound: _Records, requests: DataFrame) -> DataFrame:
     def slots(spec: TableSpec) -> list[tuple[str, str]]:
-        own = [(slot(spec.name, *spec.primary_key), "'primary_key'")] if spec.primary_key else []
-        return own + [(slot(key.parent, key.column), "'foreign_key'") for key in spec.foreign_keys]
+        parents = [(slot(key.parent, key.column), "'foreign_key'") for key in spec.foreign_keys]
+        return _own_slot(spec, "'primary_key'") + parents
 
     of_requests = requests.where("key <> ''").selectExpr(
         "seq",
         f"""stack(3, key, role,
                      IF(op = 'rekey_book', {slot("books", "new_book_id")}, NULL), 'primary_key',
-                     IF(op = 'delete_book', {slot("books", DEFAULT_BOOK)}, NULL), 'foreign_key') AS (key, role)""",
+                     IF(op = 'delete_book', {DEFAULT_SLOT}, NULL), 'heir') AS (key, role)""",
     )
-    return _per_record(sound, slots, "role").union(of_requests.dropna()).distinct()
+    return sound.each("role", slots).union(of_requests.dropna()).distinct()
 
 
-def _placements(sound: DataFrame, requests: DataFrame, tables: Tables, lookups: DataFrame) -> DataFrame:
-    def own_slot(spec: TableSpec) -> list[tuple[str, str]]:
-        return [(slot(spec.name, *spec.primary_key), ROW_TOKEN)] if spec.primary_key else []
-
-    stored = union_all(
-        tables[spec.name].selectExpr(f"{key} AS key") for spec in STORED_TABLES for key, _ in own_slot(spec)
-    )
+def _placements(sound: _Records, requests: DataFrame, db: Database, lookups: DataFrame) -> DataFrame:
+    keyed = [spec for spec in sound.specs if spec.primary_key]
+    stored = union_all(db[spec.name].selectExpr(f"{slot(spec.name, *spec.primary_key)} AS key") for spec in keyed)
     moves = requests.where("op = 'rekey_book' AND book_id <> new_book_id")
     return union_all(
         [
-            _asked_for(stored, lookups).selectExpr("0L AS seq", "key", "key AS token"),
-            _per_record(sound, own_slot, "token"),
+            narrowed(stored, lookups, ["key"]).selectExpr("0L AS seq", "key", "key AS token"),
+            sound.each("token", lambda spec: _own_slot(spec, ROW_TOKEN)),
             requests.where("key <> '' AND role <> 'updated'").select("seq", "key"),
             moves.selectExpr("seq", f"{slot('books', 'new_book_id')} AS key", f"{MOVE_TOKEN} AS token"),
         ]
     )
 
 
-def _wants(sound: DataFrame, requests: DataFrame) -> DataFrame:
+def _wants(sound: _Records, requests: DataFrame) -> DataFrame:
     def unique_values(spec: TableSpec) -> list[tuple[str, str]]:
         return [(_claim(spec, rule.columns), "'unique'") for rule in spec.unique]
 
     unheld = requests.where(_DEPARTURES).selectExpr("seq", f"{_hold('book_id')} AS key", "'blocked' AS reason").dropna()
-    return _per_record(sound, unique_values, "reason").distinct().union(unheld)
+    return sound.each("reason", unique_values).distinct().union(unheld)
 
 
-def _claims(sound: DataFrame, tables: Tables, wants: DataFrame) -> DataFrame:
+def _claims(sound: _Records, db: Database, wants: DataFrame) -> DataFrame:
     def held(spec: TableSpec) -> list[tuple[str, str]]:
         holds = [key.column for key in spec.foreign_keys if key.parent == BOOKS.name and key.restricts]
         return [(_claim(spec, rule.columns), ROW_TOKEN) for rule in spec.unique] + [(_hold(c), "NULL") for c in holds]
 
+    home = slot("books", "id")
     stored = [
-        tables["books"].selectExpr(f"{_claim(BOOKS, rule.columns)} AS key", f"{slot('books', 'id')} AS token")
-        for rule in BOOKS.unique
+        db["books"].selectExpr(f"{_claim(BOOKS, rule.columns)} AS key", f"{home} AS token", f"{home} AS home")
+        for rule in db.spec("books").unique
     ]
-    stored.append(blocking_rows(tables, "books").select("id").distinct().selectExpr(f"{_hold('id')} AS key"))
-    incoming = _per_record(sound, held, "token").distinct()
-    return _asked_for(union_all(stored).selectExpr("0L AS seq", "*").unionByName(incoming), wants)
+    stored.append(blocking_rows(db, "books").selectExpr(f"{_hold('id')} AS key"))
+    incoming = sound.each("token", held, f"IF(table_name = 'books', {home}, NULL) AS home")
+    return narrowed(union_all(stored).selectExpr("0L AS seq", "*").unionByName(incoming), wants, ["key"]).distinct()
+
+
+def _reviews(sound: _Records, requests: DataFrame, db: Database, default_may_go: bool) -> DataFrame:
+    home = slot("reviews", "id")
+    columns = [f"{home} AS home", f"{slot('books', 'book_id')} AS key", "concat('reviewer:', customer_id) AS topic"]
+    incoming = rows_for(sound.rows, REVIEWS).selectExpr("seq", f"{ROW_TOKEN} AS token", *columns)
+    stored = db["reviews"].selectExpr("0L AS seq", f"{home} AS token", *columns)
+    by_customer = incoming.union(narrowed(stored, incoming, ["topic"]))
+    if not default_may_go:
+        return by_customer
+    at_risk = narrowed(incoming.union(stored), requests.where(_DEPARTURES), ["key"])
+    return by_customer.union(at_risk.withColumn("topic", F.expr(HEIRLESS)))
 
 
-def _reviews(sound: DataFrame, tables: Tables) -> DataFrame:
-    columns = ["customer_id", f"{slot('books', 'book_id')} AS key"]
-    incoming = rows_for(sound, REVIEWS).selectExpr("seq", f"{ROW_TOKEN} AS token", *columns)
-    stored = tables["reviews"].selectExpr("0L AS seq", f"{slot('reviews', 'id')} AS token", *columns)
-    return incoming.union(attach(stored, incoming.select("customer_id").distinct(), ["customer_id"], "left_semi"))
+def _own_slot(spec: TableSpec, value: str) -> list[tuple[str, str]]:
+    return [(slot(spec.name, *spec.primary_key), value)] if spec.primary_key else []
 
 
 def _claim(spec: TableSpec, columns: Sequence[str]) -> str:
@@ -168,14 +226,3 @@ def _claim(spec: TableSpec, columns: Sequence[str]) -> str:
 
 def _hold(column: str) -> str:
     return f"concat('hold:', {column})"
-
-
-def _asked_for(rows: DataFrame, questions: DataFrame) -> DataFrame:
-    return attach(rows, questions.select("key").distinct(), ["key"], "inner")
-
-
-def _per_record(records: DataFrame, pairs: Callable[[TableSpec], list[tuple[str, str]]], name: str) -> DataFrame:
-    """``seq``, ``key`` and ``name`` for each pair of SQL expressions that a record's table gives."""
-    structs = {s: [f"struct({key} AS key, {value} AS {name})" for key, value in pairs(s)] for s in STORED_TABLES}
-    arrays = by_table({spec: f"array({', '.join(members)})" for spec, members in structs.items() if members})
-    return records.selectExpr("seq", f"inline({arrays})").where("key IS NOT NULL")

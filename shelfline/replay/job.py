@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,20 @@ from shelfline.jobs.admission import new_rows, unseen
 from shelfline.operators.changes import updated
 from shelfline.operators.frames import last_per_key, union_all
 from shelfline.operators.joins import attach
-from shelfline.operators.stock import less_ordered
+from shelfline.operators.stock import less_ordered, storable
 from shelfline.replay.facts import ROW_TOKEN, gather_facts, slot
 from shelfline.replay.script import Script, read_script
 from shelfline.replay.verdicts import History, settle
 from shelfline.schema import TableSpec
-from shelfline.shop import BOOKS, DEFAULT_BOOK, DEFAULT_LOYALTY_POINTS, ORDER_LINES, ORDERS, REVIEWS, STORED_TABLES
-from shelfline.sources.database import Append, Database, Replace, Write, open_for_change
+from shelfline.shop import BOOKS, DEFAULT_BOOK, DEFAULT_LOYALTY_POINTS, ORDER_LINES, ORDERS, REVIEWS
+from shelfline.sources.database import Append, Database, Replace, Write, open_for_change, stored_specs
 from shelfline.sources.feeds import rows_for
 from shelfline.sources.scratch import Scratch
 
+# A stop loses at most one part of the script, but each part reads the stored keys and may rewrite three tables.
+MIN_PARTS = 2
+MAX_STATEMENTS_PER_PART = 50_000_000
+
 _LOG_SCHEMA = (
     "seq bigint, feed string, op string, statement_id bigint, issued_at timestamp_ntz, n_rows bigint, "
     "outcome string, reason string"
@@ -26,33 +32,37 @@ _LOG_SCHEMA = (
 
 
 def replay_change_script(
-    spark: SparkSession, source: str, output: str | None = None, statements_per_commit: int = 1_000_000_000
+    spark: SparkSession, source: str, output: str | None = None, statements_per_commit: int | None = None
 ) -> DataFrame:
     """Run all import batches and change requests in time order, each committing or rolling back whole.
 
     Every constraint and business rule applies, against the state that the earlier statements left:
 
     - An insert needs its parents beforehand, and takes the copies of its order lines off the stock.
-    - A book can be deleted or re-keyed while nothing but reviews refers to it, and they follow it. The
-      default book stays where it is, and no book is deleted while it isn't stored.
+    - A book can be deleted or re-keyed while nothing but reviews refers to it. They follow it to its new id, or
+      pass to the default book. So that one isn't deleted, nor is a reviewed book while there is none.
     - A review can be deleted but not updated.
+    - An update leaves alone the price, stock or status that it gives no value for.
 
     Returns ``replay_log``: each statement's place ``seq``, its ``outcome`` (``committed``, ``rolled_back``,
     or ``no_match`` if its target wasn't there) and the ``reason`` for a rollback. The script is committed
-    in parts of ``statements_per_commit``, and a restart goes on after the last of them.
+    in parts of ``statements_per_commit``, by default two or more, and a restart goes on after the last of them.
     """
     db = open_for_change(spark, source, output)
     db.declare("replay_log", _LOG_SCHEMA)
     done = db["replay_log"].count()
     with Scratch(spark) as scratch:
         script = read_script(
-            unseen(db["import_rows"].distinct(), db, "replayed_rows", "row_id"),
-            unseen(db["change_requests"].distinct(), db, "replayed_requests", "change_id"),
+            unseen(db["import_rows"], db, "replayed_rows", "row_id").distinct(),
+            unseen(db["change_requests"], db, "replayed_requests", "change_id").distinct(),
+            stored_specs(db),
             scratch,
             first=done + 1,
         )
-        for first in range(done + 1, done + script.statements.count() + 1, statements_per_commit):
-            _replay(db, script.between(first, first + statements_per_commit - 1))
+        n_statements = script.statements.count()
+        size = statements_per_commit or min(math.ceil(n_statements / MIN_PARTS), MAX_STATEMENTS_PER_PART) or 1
+        for first in range(done + 1, done + n_statements + 1, size):
+            _replay(db, script.between(first, first + size - 1))
     if not db.version:
         db.commit({})
     return db["replay_log"]
@@ -83,10 +93,10 @@ def _table_writes(
 ) -> dict[str, Write]:
     """The net effect of the committed ``records`` and ``requests``."""
     fates = scratch.table(_book_fates(requests, history))
-    grown = [spec for spec in STORED_TABLES if spec not in (BOOKS, ORDERS, REVIEWS)]
+    grown = [spec for spec in stored_specs(db) if spec.name not in (BOOKS.name, ORDERS.name, REVIEWS.name)]
     return {
-        **{spec.name: new_rows(db, spec, rows_for(records, spec), scratch) for spec in grown},
-        "books": Replace(_books(db["books"], records, fates)),
+        **{spec.name: Append(new_rows(db, spec, rows_for(records, spec), scratch)) for spec in grown},
+        "books": Replace(storable(scratch.table(_books(db["books"], records, fates)))),
         "book_orders": Replace(_orders(db["book_orders"], records, requests)),
         "reviews": Replace(_reviews(db["reviews"], records, fates, history)),
     }
@@ -117,14 +127,16 @@ def _books(stored: DataFrame, records: DataFrame, fates: DataFrame) -> DataFrame
 
 
 def _orders(stored: DataFrame, records: DataFrame, requests: DataFrame) -> DataFrame:
-    updates = requests.where("op = 'update_order'")
+    updates = requests.where("op = 'update_order' AND status IS NOT NULL")
     changes = updates.selectExpr("order_id AS id", "seq AS changed", "status AS new_status")
     orders = _ever_stored(ORDERS, stored, records).join(last_per_key(changes, ["id"], ["changed"]), "id", "left")
     return updated(orders, "changed IS NOT NULL", {"status": "new_status"}).select(stored.columns)
 
 
 def _reviews(stored: DataFrame, records: DataFrame, fates: DataFrame, history: History) -> DataFrame:
-    moved = fates.selectExpr("book", f"IF(deleted, {DEFAULT_BOOK}, new_id) AS new_id").dropna()
+    rekeyed = fates.where("NOT deleted").select("book", "new_id").dropna()
+    last_heirs = last_per_key(history.heirs, ["book"], ["since"]).join(rekeyed.toDF("heir", "new_id"), "heir", "left")
+    moved = rekeyed.union(last_heirs.selectExpr("book", f"coalesce(new_id, {DEFAULT_BOOK})"))
     reviews = _ever_stored(REVIEWS, stored, records).join(history.deaths, "token", "left_anti")
     followed = attach(
         reviews.withColumn("key", F.expr(slot("books", "book_id"))), history.hosts.join(moved, "book"), ["seq", "key"]
@@ -137,6 +149,6 @@ def _ever_stored(spec: TableSpec, stored: DataFrame, records: DataFrame) -> Data
     return union_all(
         [
             stored.selectExpr("*", f"{slot(spec.name, 'id')} AS token", "0L AS seq"),
-            rows_for(records, spec).selectExpr(*spec.column_names, f"{ROW_TOKEN} AS token", "seq"),
+            rows_for(records, spec).selectExpr(*stored.columns, f"{ROW_TOKEN} AS token", "seq"),
         ]
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.numbering import number_in_order
+from shelfline.schema import TableSpec
 from shelfline.sources.feeds import read_records
 from shelfline.sources.scratch import Scratch
 
@@ -25,7 +27,9 @@ class Script:
         return Script(self.statements.where(within), self.records.where(within), self.requests.where(within))
 
 
-def read_script(import_rows: DataFrame, requests: DataFrame, scratch: Scratch, first: int = 1) -> Script:
+def read_script(
+    import_rows: DataFrame, requests: DataFrame, specs: Sequence[TableSpec], scratch: Scratch, first: int = 1
+) -> Script:
     """Number the statements of distinct feed rows from ``first``: by time, then inserts before requests, then by id.
 
     A batch of import rows is one insert, issued when its last row was received. A request is a statement.
@@ -42,8 +46,6 @@ def read_script(import_rows: DataFrame, requests: DataFrame, scratch: Scratch, f
         numbers = statements.where(F.col("feed") == feed).selectExpr(f"statement_id AS {id_column}", "seq")
         return rows.join(numbers, id_column)
 
-    return Script(
-        statements,
-        scratch.table(read_records(numbered(import_rows, "import_rows", "batch_id")), "table_name"),
-        scratch.table(numbered(requests, "change_requests", "change_id")),
-    )
+    records = read_records(numbered(import_rows, "import_rows", "batch_id"), specs)
+    requests = numbered(requests, "change_requests", "change_id")
+    return Script(statements, *scratch.tables([records.sortWithinPartitions("table_name", "seq"), requests]))

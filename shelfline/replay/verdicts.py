@@ -5,14 +5,20 @@ every statement can be judged against the state just before it, which gives a be
 verdict depends only on earlier statements, so each pass puts right at least the first wrong one, and
 an assumption that reproduces itself is the serial result.
 
-The number of passes is that of the longest run of verdicts that overturn one another, not that of the
-statements. Chains of re-keyings don't add to it. A statement that only misses its target is left in as
-a harmless move or delete of nothing, and each pass follows whole chains to see what they carry.
+Only the first pass judges the whole script. A later one looks again at just the slots and claims on which
+the assumption has changed, and the objections raised elsewhere stand.
+
+The number of passes is at most that of the longest run of verdicts that overturn one another. Two kinds of
+run are crossed in one pass, by pointer jumping. A statement that only misses its target is left in as a
+harmless move or delete of nothing, so chains of re-keyings can be followed to see what they carry. And where
+each statement clashes with only the one before it, as overlapping resends do, every other one goes through.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +27,11 @@ from shelfline.operators.frames import first_per_key, union_all
 from shelfline.operators.graphs import follow_chains
 from shelfline.operators.joins import attach
 from shelfline.operators.running import highest_before
-from shelfline.replay.facts import MOVE_TOKEN, Facts, slot
-from shelfline.shop import DEFAULT_BOOK
+from shelfline.replay.facts import HEIRLESS, MOVE_TOKEN, Facts
 from shelfline.sources.scratch import Scratch
 
+_log = logging.getLogger(__name__)
+
 # A statement that fails is reported with the first of these that applies.
 REASONS = (
     "malformed",
@@ -44,6 +51,10 @@ REASONS = (
     "duplicate_review",
 )
 _NEVER = 2**63 - 1
+_REVIEW_CLAIM = "concat(topic, ':', book) AS key"
+# If only one statement has had to do with a key so far, it is the sole cause of a clash there.
+_FIRST_AND_LAST = ("-seq AS minus_first", "seq AS last")
+_CAUSE = "IF(last = -minus_first AND last > 0, last, NULL) AS cause"
 
 
 @dataclass(frozen=True)
@@ -54,12 +65,13 @@ class History:
     """Each lookup with the ``token`` of the row that it finds, null if none, and whether it is ``barred``."""
     first_books: DataFrame
     """The ``token`` of the first book in each slot ``key``, and the ``seq`` at which it came."""
+    heirs: DataFrame
+    """For a deleted ``book``, each ``heir`` that its reviews pass to, and ``since`` when."""
 
     @property
     def deaths(self) -> DataFrame:
         """The ``token`` of each deleted row, and the statement at which it ``died``."""
-        deletes = self.found.where("role = 'deleted' AND token IS NOT NULL AND barred IS NOT TRUE")
-        return deletes.selectExpr("token", "seq AS died")
+        return _deaths(self.found)
 
     @property
     def hosts(self) -> DataFrame:
@@ -73,14 +85,53 @@ class History:
 
 
 def settle(facts: Facts, scratch: Scratch) -> tuple[DataFrame, History]:
-    """The ``seq`` and ``reason`` of the statements that change nothing, and the history without them."""
-    assumed = scratch.table(facts.faults.where("reason <> 'no_match'").selectExpr("seq", "true AS barred").distinct())
-    while True:
-        history = _trace(facts, assumed, scratch)
-        failures = scratch.table(_failures(facts, history, assumed.where("barred"), scratch))
-        previous, assumed = assumed, failures.where("barred OR idle_move").select("seq", "barred")
-        if previous.union(assumed).groupBy("seq", "barred").count().where("count = 1").isEmpty():
-            return failures.select("seq", "reason"), history
+    """The ``seq`` and ``reason`` of the statements that change nothing, and the history of books and reviews."""
+    # A stored row's hold on a book never ends, so what it blocks is known to fail from the start.
+    held = facts.wants.join(facts.claims.where("seq = 0 AND token IS NULL"), "key", "left_semi")
+    doomed = facts.faults.where("reason <> 'no_match'").select("seq").union(held.select("seq"))
+    assumed, objections, changed = scratch.table(doomed.distinct().withColumn("barred", F.lit(True))), None, None
+    for number in count(1):
+        with Scratch(assumed.sparkSession) as this_pass:
+            for table in (assumed, objections, changed):
+                if table is not None:
+                    scratch.keep(table, until=this_pass)
+            if changed is None:
+                scope, standing = facts, facts.faults
+            else:
+                keys = facts.affected_by(changed, this_pass)
+                scope, standing = facts.about(keys), objections.join(keys, "key", "left_anti")
+            raised = _objections(scope, _trace(scope, assumed, this_pass), assumed.where("barred"), this_pass)
+            objections = scratch.table(union_all([raised, standing]))
+            before, assumed = assumed, scratch.table(_next_assumption(objections, this_pass))
+            changed = scratch.table(before.union(assumed).groupBy("seq", "barred").count().where("count = 1"))
+        n_changed = changed.count()
+        _log.info("pass %d changed %d verdicts", number, n_changed)
+        if not n_changed:
+            break
+    lives = "key LIKE 'books:%' OR key LIKE 'reviews:%'"
+    lived = replace(facts, lookups=facts.lookups.where(lives), placements=facts.placements.where(lives))
+    rank = F.array_position(F.lit(list(REASONS)), F.col("reason"))
+    failures = objections.groupBy("seq").agg(F.get(F.lit(list(REASONS)), F.min(rank).cast("int") - 1).alias("reason"))
+    return scratch.table(failures), _trace(lived, assumed, scratch)
+
+
+def _next_assumption(objections: DataFrame, scratch: Scratch) -> DataFrame:
+    """The failing statements, each ``barred`` or only an idle move, less those that a chain of clashes reprieves."""
+    failures = scratch.table(
+        objections.groupBy("seq")
+        .agg(
+            F.expr("bool_or(reason <> 'no_match') AS barred"),
+            F.expr("bool_or(idle_move) AS idle_move"),
+            F.expr("IF(count(cause) = count(*) AND min(cause) = max(cause), min(cause), NULL) AS cause"),
+        )
+        .where("barred OR idle_move")
+    )
+    hanging = failures.selectExpr("seq AS node", "cause AS target").dropna()
+    hanging = hanging.join(failures.selectExpr("seq AS target"), "target", "left_semi")
+    if not hanging.isEmpty():
+        reprieved = follow_chains(hanging, scratch).where("hops % 2 = 1").selectExpr("node AS seq")
+        failures = failures.join(reprieved, "seq", "left_anti")
+    return failures.select("seq", "barred")
 
 
 def _trace(facts: Facts, assumed: DataFrame, scratch: Scratch) -> History:
@@ -92,67 +143,84 @@ def _trace(facts: Facts, assumed: DataFrame, scratch: Scratch) -> History:
         "seq",
         "struct(seq, token) AS latest",
         "IF(barred IS NULL OR token IS NULL, struct(seq, token), NULL) AS firm",
+        *_FIRST_AND_LAST,
     )
     occupants = highest_before(marks, facts.lookups).withColumn("token", F.coalesce("firm.token", "latest.token"))
-    seen = scratch.table(occupants.select("seq", "key", "role", "token").join(assumed, "seq", "left"))
+    found = scratch.table(occupants.selectExpr("seq", "key", "role", "token", _CAUSE).join(assumed, "seq", "left"))
+    arrivals = placed.drop("barred").where("key LIKE 'books:%'")
+
+    moves = found.where("role = 'moved'").selectExpr(f"{MOVE_TOKEN} AS node", "coalesce(token, '') AS target")
+    if not moves.isEmpty():
+        origins = follow_chains(moves, scratch).selectExpr("node AS token", "target AS origin")
+        found, arrivals = scratch.table(_resolved(found, origins)), _resolved(arrivals, origins)
+    heirs = _heirs(found, scratch) if facts.default_may_go else _direct_heirs(found)
+    return History(found, first_per_key(arrivals.dropna(), ["key"], ["seq"]), heirs)
+
+
+def _resolved(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    joined = rows.join(origins, "token", "left")
+    return joined.withColumn("token", F.expr("nullif(coalesce(origin, token), '')")).drop("origin")
+
 
-    moves = seen.where("role = 'moved'").selectExpr(f"{MOVE_TOKEN} AS node", "coalesce(token, '') AS target")
-    origins = follow_chains(moves, scratch).selectExpr("node AS token", "target AS origin")
+def _direct_heirs(found: DataFrame) -> DataFrame:
+    heirs = found.where("role = 'heir' AND token IS NOT NULL").selectExpr("token AS heir", "seq AS since")
+    return _deaths(found).toDF("book", "since").join(heirs, "since").select("book", "heir", "since")
 
-    def resolved(rows: DataFrame) -> DataFrame:
-        joined = rows.join(origins, "token", "left")
-        return joined.withColumn("token", F.expr("nullif(coalesce(origin, token), '')")).drop("origin")
 
-    arrivals = resolved(placed.drop("barred").where("key LIKE 'books:%'")).dropna()
-    return History(*scratch.tables([resolved(seen), first_per_key(arrivals, ["key"], ["seq"])]))
+def _heirs(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """A default book that is re-keyed can be deleted in its turn. Each round doubles the length of such lines."""
+    heirs = scratch.table(_direct_heirs(found))
+    while True:
+        onward = heirs.join(heirs.toDF("heir", "next_heir", "later"), "heir").where("later > since")
+        further = onward.select("book", "next_heir", "later").subtract(heirs)
+        if further.isEmpty():
+            return heirs
+        heirs = scratch.table(heirs.union(further))
 
 
-def _failures(facts: Facts, history: History, barred: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each failing statement's first ``reason``, and whether it is ``barred`` by more than a missed target."""
-    wrong_slots = history.found.where("(role = 'primary_key') = (token IS NOT NULL)").selectExpr(
-        "seq", "IF(role IN ('primary_key', 'foreign_key'), role, 'no_match') AS reason", "role = 'moved' AS idle_move"
+def _objections(facts: Facts, history: History, barred: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``reason`` why a statement fails in this history, under the ``key`` of its slot, claim or topic."""
+    wrong_slots = history.found.where("role <> 'heir' AND (role = 'primary_key') = (token IS NOT NULL)").selectExpr(
+        "seq",
+        "key",
+        "IF(role IN ('primary_key', 'foreign_key'), role, 'no_match') AS reason",
+        "role = 'moved' AS idle_move",
+        "IF(role = 'primary_key', cause, NULL) AS cause",
     )
-    reviews = scratch.table(_review_lives(facts, history))
+    reviews = scratch.table(_with_death(attach(facts.reviews, history.hosts, ["seq", "key"], "inner"), history))
     claims = (
         _with_death(facts.claims.join(barred, "seq", "left_anti"), history)
         .select("key", "seq", "died")
-        .union(_review_claims(reviews.join(barred, "seq", "left_anti")))
+        .union(_review_claims(reviews.join(barred, "seq", "left_anti"), history))
         .groupBy("key", "seq")
         .agg(F.max("died").alias("held_until"))
     )
-    wants = highest_before(claims, facts.wants.unionByName(_review_wants(reviews)))
-    rank = F.array_position(F.lit(list(REASONS)), F.col("reason"))
-    return (
-        union_all([facts.faults, wrong_slots, wants.where("held_until > seq").select("seq", "reason")])
-        .groupBy("seq")
-        .agg(
-            F.element_at(F.lit(list(REASONS)), F.min(rank).cast("int")).alias("reason"),
-            F.bool_or(F.col("reason") != "no_match").alias("barred"),
-            F.bool_or("idle_move").alias("idle_move"),
-        )
-    )
+    wants = facts.wants.withColumn("topic", F.col("key")).unionByName(_review_wants(reviews, facts, history))
+    refused = highest_before(claims.selectExpr("*", *_FIRST_AND_LAST), wants).where("held_until > seq")
+    return union_all([wrong_slots, refused.selectExpr("seq", "topic AS key", "reason", _CAUSE)])
 
 
-def _with_death(rows: DataFrame, history: History) -> DataFrame:
-    return rows.join(history.deaths, "token", "left").withColumn("died", F.coalesce("died", F.lit(_NEVER)))
-
+def _deaths(found: DataFrame) -> DataFrame:
+    deletes = found.where("role = 'deleted' AND token IS NOT NULL AND barred IS NOT TRUE")
+    return deletes.selectExpr("token", "seq AS died")
 
-def _review_lives(facts: Facts, history: History) -> DataFrame:
-    hosted = _with_death(attach(facts.reviews, history.hosts, ["seq", "key"], "inner"), history)
-    return hosted.join(history.deaths.toDF("book", "book_died"), "book", "left")
 
-
-def _review_claims(reviews: DataFrame) -> DataFrame:
-    """A review claims its customer and book; once that book is deleted, its customer and the default book."""
-    own = reviews.selectExpr(f"{_pair('book')} AS key", "since AS seq", "died")
-    return own.union(reviews.where("book_died < died").selectExpr(_pair("'default'"), "book_died", "died"))
+def _with_death(rows: DataFrame, history: History) -> DataFrame:
+    return rows.join(history.deaths, "token", "left").withColumn("died", F.coalesce("died", F.lit(_NEVER)))
 
 
-def _review_wants(reviews: DataFrame) -> DataFrame:
-    books = f"IF(key = {slot('books', DEFAULT_BOOK)}, array(book, 'default'), array(book))"
-    wanted = reviews.where("seq > 0").selectExpr("seq", "customer_id", f"explode({books}) AS book")
-    return wanted.selectExpr("seq", f"{_pair('book')} AS key", "'duplicate_review' AS reason").distinct()
+def _review_claims(reviews: DataFrame, history: History) -> DataFrame:
+    """Within its topic a review claims its book, and each heir of that book from the time when it inherits."""
+    inherited = reviews.drop("since").join(history.heirs, "book").withColumn("book", F.col("heir"))
+    return union_all(rows.selectExpr(_REVIEW_CLAIM, "since AS seq", "died") for rows in (reviews, inherited))
 
 
-def _pair(book: str) -> str:
-    return f"concat('reviewed:', customer_id, ':', {book})"
+def _review_wants(reviews: DataFrame, facts: Facts, history: History) -> DataFrame:
+    """A new review wants no other of its customer on its book, and a delete without an heir wants none at all."""
+    wanted = reviews.where(f"seq > 0 AND topic <> {HEIRLESS}")
+    wanted = wanted.selectExpr("seq", "topic", "book", "'duplicate_review' AS reason").distinct()
+    if facts.default_may_go:
+        heirless = history.found.where("role = 'heir' AND token IS NULL")
+        deletes = history.found.where("role = 'deleted' AND token IS NOT NULL").join(heirless, "seq", "left_semi")
+        wanted = wanted.union(deletes.selectExpr("seq", HEIRLESS, "token", "'foreign_key'"))
+    return wanted.selectExpr("seq", "topic", _REVIEW_CLAIM, "reason")

@@ -89,7 +89,7 @@ class SerialShop:
         if op == "delete_review":
             self.tables[table].remove(row)
         elif op == "update_order":
-            row["status"] = request["status"]
+            row["status"] = row["status"] if request["status"] is None else request["status"]
         elif op == "update_book":
             row["price"] = row["price"] if request["price"] is None else request["price"]
             self._add_stock(row, request["stock_delta"] or 0)
@@ -100,16 +100,17 @@ class SerialShop:
     def _depart(self, book: dict, op: str, new_id: int | None) -> str | None:
         if new_id is None:
             return "not_null"
-        if book["id"] == 3:
+        if op == "delete_book" and book["id"] == 3:
             return "default_book"
         if op == "rekey_book" and self._find("books", "id", new_id):
             return "primary_key"
-        if op == "delete_book" and not self._find("books", "id", new_id):
+        reviews = self._find("reviews", "book_id", book["id"])
+        if op == "delete_book" and reviews and not self._find("books", "id", new_id):
             return "foreign_key"
         children = ("book_editions", "book_promotions", "payments", "order_details")
         if any(self._find(child, "book_id", book["id"]) for child in children):
             return "blocked"
-        for review in self._find("reviews", "book_id", book["id"]):
+        for review in reviews:
             review["book_id"] = new_id
         if op == "delete_book":
             self.tables["books"].remove(book)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 from datetime import timedelta
 from decimal import Decimal
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from shelfline import Database
+from shelfline.replay import verdicts
 from shelfline.replay.job import replay_change_script
 from tests.serial_shop import SerialShop
 from tests.support import NOON, Stopped, assert_same_rows, record, rows_of
@@ -109,20 +111,65 @@ def test_statements_see_what_earlier_ones_left(spark, shop, output):
         ([line(1, 1), line(2, 99)], "foreign_key"),
         ([line(1, 1)], None),
         (rekey(1, 9), "blocked"),
-        (rekey(3, 9), "default_book"),
+        ({"op": "delete_book", "book_id": 3}, "default_book"),
         ({"op": "update_review", "review_id": 12, "rating": 5}, "immutable"),
     ]
     folder = tiny_shop(shop, [step for step, _ in steps])
-    log = replay_change_script(spark, folder, output)
+    log = replay_change_script(spark, folder, output, statements_per_commit=len(steps))
     assert [reason for _, reason in rows_of(log, "seq", "reason")] == [reason for _, reason in steps]
     assert rows_of(Database(spark, output)["books"], "id", "stock") == [(1, 18), (2, 10), (3, 10)]
     assert_serial(spark, folder, output, log)
 
 
+def test_the_default_book_is_needed_only_for_reviews_and_may_be_re_keyed(spark, shop, output):
+    steps = [
+        ({"op": "delete_book", "book_id": 2}, None),
+        ({"op": "delete_book", "book_id": 1}, "foreign_key"),
+        ([review(10, 2, 4)], None),
+        ({"op": "delete_book", "book_id": 4}, "foreign_key"),
+        ({"op": "delete_review", "review_id": 10}, None),
+        ({"op": "delete_book", "book_id": 4}, None),
+        (rekey(5, 3), None),
+        ({"op": "delete_book", "book_id": 1}, None),
+        (rekey(3, 9), None),
+        ([review(11, 1, 9)], "duplicate_review"),
+        ([book(3, "New")], None),
+        ({"op": "delete_book", "book_id": 9}, None),
+        (rekey(3, 7), None),
+        ([review(11, 1, 7)], "duplicate_review"),
+        ({"op": "update_order", "order_id": 1, "status": "Shipped"}, None),
+        ({"op": "update_order", "order_id": 1}, None),
+    ]
+    folder = tiny_shop(shop, [step for step, _ in steps], book_ids=(1, 2, 4, 5))
+    log, db = replay_change_script(spark, folder, output, statements_per_commit=len(steps)), Database(spark, output)
+    assert [reason for _, reason in rows_of(log, "seq", "reason")] == [reason for _, reason in steps]
+    assert rows_of(db["reviews"], "id", "book_id") == [(1, 7), (2, 8)]
+    assert rows_of(db["book_orders"], "status") == [("Shipped",)]
+    assert_serial(spark, folder, output, log)
+
+
+def test_overlapping_resends_settle_at_once_and_alone(spark, shop, output, caplog, monkeypatch):
+    def editions(*ids):
+        return [record("book_editions", "edition_id,book_id", f"{edition_id},1") for edition_id in ids]
+
+    def counting(facts, *arguments):
+        looked_up.append(facts.lookups.count())
+        return objections(facts, *arguments)
+
+    looked_up, objections = [], verdicts._objections
+    monkeypatch.setattr(verdicts, "_objections", counting)
+    folder = tiny_shop(shop, [editions(n, n + 1) for n in range(200)] + [editions(n) for n in range(1000, 2000)])
+    with caplog.at_level(logging.INFO, verdicts.__name__):
+        log = replay_change_script(spark, folder, output, statements_per_commit=1200)
+    assert caplog.messages == ["pass 1 changed 100 verdicts", "pass 2 changed 0 verdicts"]
+    assert looked_up == [2600, 399]
+    assert_serial(spark, folder, output, log)
+
+
 def test_tangled_script_resumes_after_a_stop(spark, shop, output, stop_at_commit):
     folder = tiny_shop(shop, random_steps(seed=1, count=300, ranges=10))
     stop_at_commit(1, after=True)
     with pytest.raises(Stopped):
-        replay_change_script(spark, folder, output, statements_per_commit=150)
+        replay_change_script(spark, folder, output)
     assert Database(spark, output)["replay_log"].count() == 150
     assert_serial(spark, folder, output, replay_change_script(spark, folder, output))
