@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.llm.decontamination import drop_leaks
 from shelfline.llm.jaccard import drop_near_copies
 from shelfline.llm.queries import digest_index, packing_plan, read_table, toxicity_model
-from shelfline.sources.scratch import Scratch
+from shelfline.sources.scratch import Scratch, temporary_results
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in STAGES:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            with temporary_results(spark):
+                docs = scratch.table(stage(spark, docs, sf_dir))
         return scratch.keep(docs)
