@@ -2,74 +2,144 @@
 
 A group is cut into tiles of bounded size, and each pair of tiles is a cell that one task compares by a
 matrix product. A cell reports one row per member, never its pairs.
+
+A large group is first compared with its most central member, the hub, and those close to it form its core.
+Jaccard distance obeys the triangle inequality, so sets within half the allowed distance of the hub are all
+linked, and those within the whole distance are at least connected. Members of one core are never compared, so
+a page that was copied a billion times with a few changes takes linear time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import from_lists, owners_of, run_starts
-from shelfline.llm.partenum import PartEnum
+from shelfline.llm.documents import KEY
 from shelfline.llm.tasks import Chunks, Columns, map_groups, whole
 from shelfline.llm.words import spaced_words
 from shelfline.operators.joins import attach
+from shelfline.sources.scratch import Scratch
 
-SETS_PER_TILE = 512
+# Between these sizes, a tile grows with the root of its group: small ones spread work, large ones save shuffling.
+MIN_TILE, MAX_TILE = 64, 1024
 SHINGLES_PER_TILE = 200_000
 
 _ELEMENTS_PER_PRODUCT = 2048
 
 
-def compare_groups(candidates: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
-    """Compare the candidates that have one of their ``leaders`` in common.
+def compare_groups(
+    candidates: DataFrame, threshold: Fraction, width: int, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """Compare the written ``candidates`` that have one of their ``leaders`` in common.
 
-    Returns, for each cell in which a candidate has a link, its ``doc_id``, the lowest id that it is connected
-    to there as ``root``, and ``n_links``, the sum of its partners' ``n_copies``. A pair is counted only under
-    the lowest leader that it shares.
+    Returns rows of a ``doc_id``, a ``root`` that it is connected to, and ``n_links``. With ``count_links``, those of
+    a document add up to the ``n_copies`` of its partners.
     """
-    memberships = candidates.withColumn("leader", F.explode("leaders"))
-    n_tiles = F.ceil(F.greatest(F.count("*") / SETS_PER_TILE, F.sum("n_shingles") / SHINGLES_PER_TILE))
-    groups = memberships.groupBy("leader").agg(F.count("*").alias("size"), n_tiles.alias("n_tiles"))
-    groups = groups.where("size > 1").select("leader", F.least("size", "n_tiles").alias("n_tiles"))
+    cores = scratch.table(_cores(candidates, (1 + threshold) / 2 if count_links else threshold, width, scratch))
+    members = _memberships(candidates.join(cores.select(*KEY, "core"), list(KEY), "left"))
+    # The largest core in a group gets the last tiles, and those are paired only with the first ones.
+    in_core = F.coalesce(F.col("core") == F.col("main_core"), F.lit(False))
     cells = (
-        attach(memberships, groups, ["leader"], "inner")
-        .withColumn("tile", F.pmod(F.xxhash64("doc_id", "text_key"), F.col("n_tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        attach(members, scratch.table(_tilings(members)), ["leader"], "inner")
+        .withColumn("tile", F.when(in_core, F.col("n_outer") + _tile("n_inner")).otherwise(_tile("n_outer")))
+        .withColumn("other", F.expr("explode(sequence(0, n_outer - 1 + IF(tile < n_outer, n_inner, 0)))"))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .select("leader", "low", "high", "tile", "doc_id", "n_copies", "leaders", "text")
+        .select("leader", "low", "high", "tile", "doc_id", "n_copies", "core", "leaders", "text")
+    )
+    compare = partial(_compare_cell, threshold, width)
+    compared = map_groups(cells, ["leader", "low", "high"], compare, "doc_id long, root long, n_links long")
+    totals = cores.groupBy("core").agg(F.sum("n_copies").alias("total"), F.min("doc_id").alias("root"))
+    return compared.union(attach(cores, totals, ["core"]).selectExpr("doc_id", "root", "total - n_copies"))
+
+
+def _cores(candidates: DataFrame, closeness: Fraction, width: int, scratch: Scratch) -> DataFrame:
+    """The candidates that are as similar as ``closeness`` to a hub, with its group's leader as their ``core``."""
+    members = _memberships(candidates)
+    groups = members.groupBy("leader").agg(
+        _n_tiles(F.count("*"), F.sum("n_shingles")).alias("n_tiles"), F.max(F.struct("centrality", *KEY)).alias("hub")
+    )
+    large = scratch.table(groups.where("n_tiles > 1").select("leader", "n_tiles", "hub.*"))
+    tiled = members.join(large.select("leader", "n_tiles"), "leader").withColumn("tile", _tile("n_tiles"))
+    hubs = candidates.join(large, list(KEY)).selectExpr("leader", "explode(sequence(0, n_tiles - 1)) AS tile", "text")
+    rows = tiled.select(*hubs.columns, *KEY, "n_copies").unionByName(hubs, allowMissingColumns=True)
+    schema = "doc_id long, text_key long, n_copies long, leader long"
+    close = map_groups(rows, ["leader", "tile"], partial(_close_to_hub, closeness, width), schema)
+    return close.groupBy(*KEY, "n_copies").agg(F.min("leader").alias("core"))
+
+
+def _tilings(members: DataFrame) -> DataFrame:
+    """For each group with anything to compare: its ``main_core``, and the number of tiles in it and outside."""
+    parts = members.groupBy("leader", "core").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    groups = parts.groupBy("leader").agg(
+        F.expr("max(struct(size, shingles, core)) FILTER (WHERE core IS NOT NULL) AS main"),
+        F.sum("size").alias("size"),
+        F.sum("shingles").alias("shingles"),
     )
-    compare = partial(_compare_cell, scheme, width)
-    return map_groups(cells, ["leader", "low", "high"], compare, "doc_id long, root long, n_links long")
+    size, shingles = F.zeroifnull("main.size"), F.zeroifnull("main.shingles")
+    return groups.where(F.col("size") > F.greatest(size, F.lit(1))).select(
+        "leader",
+        F.col("main.core").alias("main_core"),
+        _n_tiles(size, shingles).alias("n_inner"),
+        _n_tiles(F.col("size") - size, F.col("shingles") - shingles).alias("n_outer"),
+    )
+
+
+def _memberships(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("leader", F.explode("leaders"))
+
+
+def _n_tiles(size: Column, shingles: Column) -> Column:
+    per_tile = F.least(F.greatest(2 * F.sqrt(size), F.lit(MIN_TILE)), F.lit(MAX_TILE))
+    return F.least(size, F.ceil(F.greatest(size / per_tile, shingles / SHINGLES_PER_TILE)))
 
 
-def _compare_cell(scheme: PartEnum, width: int, batches: Chunks) -> Iterator[Columns]:
+def _tile(n_tiles: str) -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.col(n_tiles))
+
+
+def _close_to_hub(closeness: Fraction, width: int, batches: Chunks) -> Iterator[Columns]:
+    tile = whole(batches).sort_by("doc_id", null_placement="at_start")
+    close = tile[1:].filter(_similar(tile["text"], np.arange(1), np.arange(1, len(tile)), closeness, width)[0])
+    yield {name: close[name] for name in (*KEY, "n_copies", "leader")}
+
+
+def _compare_cell(threshold: Fraction, width: int, batches: Chunks) -> Iterator[Columns]:
     cell = whole(batches).sort_by("doc_id")
     ids, tiles, copies = (cell[name].to_numpy() for name in ("doc_id", "tile", "n_copies"))
     leader, low, high = (cell[name][0].as_py() for name in ("leader", "low", "high"))
     left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
-
-    shingles, offsets = spaced_words(cell["text"]).shingle_sets(width)
-    sizes = np.diff(offsets)
-    common = _intersections(shingles, owners_of(sizes), left, right, len(cell))
-    linked = scheme.similar(common, sizes[left, None] + sizes[right]) & (ids[left, None] != ids[right])
-    rows, columns = np.nonzero(np.triu(linked) if low == high else linked)
+    linked = _similar(cell["text"], left, right, threshold, width)
+    rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     one, other = left[rows], right[columns]
 
+    # A pair is counted in its core if it has one, and otherwise under the lowest leader that it shares.
     leaders, holders = from_lists(cell["leaders"])
-    earlier = leaders < leader
-    first_met = _intersections(leaders[earlier], holders[earlier], left, right, len(cell))[rows, columns] == 0
-    n_links = np.bincount(one, copies[other] * first_met, len(cell)) + np.bincount(other, copies[one] * first_met, len(cell))
+    earlier, in_cores = leaders < leader, np.flatnonzero(cell["core"].is_valid().to_numpy(zero_copy_only=False))
+    met = _intersections(leaders[earlier], holders[earlier], left, right, len(cell))
+    met += _intersections(cell["core"].drop_null().to_numpy(), in_cores, left, right, len(cell))
+    first_met = np.tile(met[rows, columns] == 0, 2)
+    n_links = np.bincount(np.append(one, other), copies[np.append(other, one)] * first_met, len(cell))
 
     roots = _lowest_connected(one, other, len(cell))
     reported = (n_links > 0) | (roots != np.arange(len(cell)))
     yield {"doc_id": ids[reported], "root": ids[roots[reported]], "n_links": n_links[reported].astype(np.int64)}
 
 
+def _similar(texts: pa.Array, left: np.ndarray, right: np.ndarray, threshold: Fraction, width: int) -> np.ndarray:
+    """Whether each left text and each other, right one reach the threshold."""
+    shingles, offsets = spaced_words(texts).shingle_sets(width)
+    sizes = np.diff(offsets)
+    common = _intersections(shingles, owners_of(sizes), left, right, len(texts))
+    return common * threshold.denominator >= (sizes[left, None] + sizes[right] - common) * threshold.numerator
+
+
 def _intersections(
     elements: np.ndarray, owners: np.ndarray, left: np.ndarray, right: np.ndarray, n_sets: int
 ) -> np.ndarray:

@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets are represented by the one with the lowest id.
 2. Every set is signed (``partenum``), and signatures with a single holder are dropped (``sieve``).
 3. A set ignores as many of its commonest signatures as the scheme's guarantee allows.
-4. The other signatures make up candidate groups, whose members are compared exactly (``comparison``).
-5. The links that this finds are closed into connected components.
+4. The other signatures make up candidate groups. Sets with too many shingles of their own leave them again.
+5. The members of each group are compared exactly (``comparison``).
+6. The links that this finds are closed into connected components.
 
 No step lists pairs, and no group is cut short. Shingles are compared by 64-bit hashes.
 """
@@ -35,26 +36,29 @@ _SKETCH_SCHEMA = """
 """
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = True) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``, the lowest id that its links
-    lead to, and ``n_links``, the number of other documents that it is linked to directly.
+    lead to, and ``n_links``, the number of other documents that it is linked to directly. Without
+    ``count_links`` that column is left out, which spares comparing documents already known to be connected.
 
     Words lie between ASCII white space, with A-Z lowered. A text of fewer than ``width`` words is one
     shingle. A null or blank text links to nothing, and neither does a row without an id, whose component is
     null. Repeated rows are one document. Different texts under one id get a row each, but are one node, whose
     links are those of all its texts.
     """
-    return _join(docs, threshold, width).select("doc_id", "n_shingles", "component_id", "n_links")
+    joined = _join(docs, threshold, width, count_links).select("doc_id", "n_shingles", "component_id", "n_links")
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep, once and with all its columns, the lowest document of each component of ``jaccard_join``."""
-    return keep_once(docs, _join(docs, threshold, width).withColumn("kept", F.expr("doc_id <=> component_id")))
+    joined = _join(docs, threshold, width, count_links=False)
+    return keep_once(docs, joined.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
-def _join(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+def _join(docs: DataFrame, threshold: float, width: int, count_links: bool) -> DataFrame:
     scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
@@ -63,15 +67,15 @@ def _join(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         originals = members.where("doc_id = set_id")
         others = members.where("set_id IS NULL OR doc_id <> set_id")
 
-        n_signatures = originals.agg(F.sum("n_signatures")).first()[0] or 0
-        n_buckets = n_signatures // sieve.SIGNATURES_PER_BUCKET + 1
-        sign = partial(_sign, scheme, width, n_buckets)
+        sign = partial(_sign, scheme, width, sieve.buckets_for(originals, "n_signatures"))
         blocks = map_chunks(without_keys(texts, others), sign, sieve.BLOCK_SCHEMA, chunk_bytes=2 * CHUNK_BYTES)
         shared = scratch.table(sieve.shared_signatures(blocks))
 
         candidates = scratch.table(_candidates(shared, originals))
-        candidates = scratch.table(with_keys(texts, candidates).dropDuplicates(KEY).join(candidates, list(KEY)))
-        found = scratch.table(compare_groups(candidates, scheme, width))
+        their_texts = with_keys(texts, candidates).dropDuplicates(KEY)
+        candidates = scratch.table(their_texts.join(_merge_groups(candidates), list(KEY)))
+        candidates = without_keys(candidates, scratch.table(_outsiders(candidates, scheme.threshold, width)))
+        found = scratch.table(compare_groups(candidates, scheme.threshold, width, count_links, scratch))
 
         edges = found.select("doc_id", "root").union(members.select("doc_id", "set_id"))
         roots = connected_groups(edges, until=scratch).withColumnRenamed("node", "doc_id")
@@ -108,8 +112,13 @@ def _sign(scheme: PartEnum, width: int, n_buckets: int, chunks: Chunks) -> Itera
     """Blocks of signatures, each with the parity of its band as its lowest bit."""
     for chunk in chunks:
         values, owners, parities, _ = scheme.sign(*spaced_words(chunk["text"]).shingle_sets(width))
-        buckets = ((values >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-        yield sieve.deal(buckets, values.astype(np.uint32) << 1 | parities, chunk["doc_id"].to_numpy()[owners], n_buckets)
+        yield sieve.deal(values >> 1 << 1 | parities, chunk["doc_id"].to_numpy()[owners], n_buckets)
+
+
+def _deal_shingles(width: int, n_buckets: int, chunks: Chunks) -> Iterator[Columns]:
+    for chunk in chunks:
+        shingles, offsets = spaced_words(chunk["text"]).shingle_sets(width)
+        yield sieve.deal(shingles, np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets)), n_buckets)
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -130,7 +139,8 @@ def _candidates(shared: DataFrame, originals: DataFrame) -> DataFrame:
 
     Similar sets share at least ``overlap`` signatures, so the rarest of those survives when both drop their
     ``overlap - 1`` commonest. Signatures with the same lowest holder, their leader, form one group. Near
-    copies thus meet in a few groups, rather than once for each of their hundreds of signatures.
+    copies thus meet in a few groups, rather than once for each of their hundreds of signatures. The more holders
+    a set's signatures have on average, the higher its ``centrality`` among them.
     """
     holders = shared.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("leader"))
     tallies = (
@@ -143,7 +153,31 @@ def _candidates(shared: DataFrame, originals: DataFrame) -> DataFrame:
         tallies.repartition("doc_id")
         .join(originals, "doc_id")
         .withColumn("so_far", F.sum("n_shared").over(commonest_first))
-        .where("so_far >= IF(parity = 0, even, odd)")
         .groupBy(*KEY, "n_shingles", "n_copies")
-        .agg(F.collect_set("leader").alias("leaders"))
+        .agg(
+            F.expr("sum(n_shared * n_holders) / max(n_signatures) AS centrality"),
+            F.expr("collect_set(leader) FILTER (WHERE so_far >= IF(parity = 0, even, odd)) AS leaders"),
+        )
+        .where("size(leaders) > 0")
+    )
+
+
+def _outsiders(candidates: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """The candidates that share too little with all the others together to be similar to one.
+
+    Texts that are half boilerplate can't help sharing signatures, and would otherwise all be compared.
+    """
+    deal = partial(_deal_shingles, width, sieve.buckets_for(candidates, "n_shingles"))
+    shared = sieve.shared_signatures(map_chunks(candidates.select("doc_id", "text"), deal, sieve.BLOCK_SCHEMA))
+    counted = candidates.select(*KEY, "n_shingles").join(shared.groupBy("doc_id").count(), "doc_id", "left")
+    return counted.where(F.zeroifnull("count") * threshold.denominator < F.col("n_shingles") * threshold.numerator)
+
+
+def _merge_groups(candidates: DataFrame) -> DataFrame:
+    """Merge each group into the first one of its leader, so that a family of near copies mostly has just one."""
+    firsts = candidates.groupBy(F.col("doc_id").alias("leader")).agg(F.min(F.array_min("leaders")).alias("first"))
+    return (
+        attach(candidates.withColumn("leader", F.explode("leaders")), firsts, ["leader"])
+        .groupBy(*candidates.drop("leaders").columns)
+        .agg(F.collect_set(F.coalesce("first", "leader")).alias("leaders"))
     )

@@ -51,10 +51,6 @@ class PartEnum:
         if not 0 < self.threshold <= 1 or self.parts < 2 or self.slack < 1:
             raise ValueError("need a threshold in (0, 1], at least two parts and a slack of at least 1")
 
-    def similar(self, common: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Whether two sets with ``common`` elements in both, whose sizes add up to ``total``, are similar."""
-        return common * self.threshold.denominator >= (total - common) * self.threshold.numerator
-
     def sign(self, elements: np.ndarray, offsets: np.ndarray) -> Signatures:
         """Sign sets of well-mixed 64-bit elements. Sets that can only be similar to their equals get nothing."""
         sizes = np.diff(offsets)

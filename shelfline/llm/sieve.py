@@ -13,23 +13,30 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import distinct, from_binary, mix, run_starts, to_binary
 from shelfline.llm.tasks import Chunks, Columns, map_groups, piles
 
 SIGNATURES_PER_BUCKET = 500_000
 BLOCK_SCHEMA = "bucket long, keys binary, doc_ids binary, homes binary"
+# A task takes in this much of a bucket at a time.
+PILE_BYTES = 2**24
 
-_PILE_BYTES = 2**24
 
+def buckets_for(rows: DataFrame, count_column: str) -> int:
+    """The number of buckets for as many signatures as a column adds up to."""
+    return (rows.agg(F.sum(count_column)).first()[0] or 0) // SIGNATURES_PER_BUCKET + 1
 
-def deal(buckets: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, n_buckets: int) -> Columns:
-    """Pack signatures, each a bucket and a 32-bit key, into one block per bucket.
+
+def deal(hashes: np.ndarray, doc_ids: np.ndarray, n_buckets: int) -> Columns:
+    """Pack 64-bit hashes into one block per bucket. The upper half picks the bucket, and the lower is the key.
 
     A signature that repeats among these is known to be shared. Only its first holder takes that news to its
     bucket, and the others are spread by their ids, so a hot signature loads no bucket more than another.
     All of them note their own bucket, plus one, in ``homes``.
     """
+    buckets, keys = ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64), hashes.astype(np.uint32)
     signatures = buckets << 32 | keys
     known = np.flatnonzero(_repeated(signatures))
     homes = np.zeros(len(keys), np.uint32)
@@ -41,19 +48,19 @@ def deal(buckets: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, n_buckets:
     order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(run_starts(targets[order]))
     offsets = np.append(starts, len(order))
-    packed = {"keys": keys, "doc_ids": doc_ids, "homes": homes}
-    return {"bucket": targets[order[starts]], **{name: to_binary(part[order], offsets) for name, part in packed.items()}}
+    parts = {"keys": keys, "doc_ids": doc_ids, "homes": homes}
+    return {"bucket": targets[order[starts]], **{name: to_binary(part[order], offsets) for name, part in parts.items()}}
 
 
 def shared_signatures(blocks: DataFrame) -> DataFrame:
     """A row of ``doc_id`` and ``signature`` for every holder of a signature that occurs more than once."""
-    return map_groups(blocks, ["bucket"], _sift, "doc_id long, signature long")
+    return map_groups(blocks, ["bucket"], sift, "doc_id long, signature long")
 
 
-def _sift(batches: Chunks) -> Iterator[Columns]:
+def sift(batches: Chunks) -> Iterator[Columns]:
     """Stream through a bucket, remembering one holder of each signature and whether it has been reported."""
     signatures, doc_ids, reported = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
-    for pile in map(pa.concat_batches, piles(batches, _PILE_BYTES)):
+    for pile in map(pa.concat_batches, piles(batches, PILE_BYTES)):
         _, first = np.unique(signatures, return_index=True)
         signatures, doc_ids, reported = signatures[first], doc_ids[first], reported[first]
 
