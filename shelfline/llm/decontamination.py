@@ -126,8 +126,8 @@ def _hash_items(chunks: Chunks) -> Iterator[Columns]:
 def _postings(items: DataFrame, n_segments: int, mean_length: float) -> DataFrame:
     """The BM25 weight of each term in each segment, as a share of the segment's total."""
     counts = (
-        items.selectExpr("item_key", "n_segments", "size(words) AS n_words", "posexplode(words) AS (position, term)")
-        .selectExpr("item_key", "position * n_segments div n_words AS segment", "n_words / n_segments AS length", "term")
+        items.selectExpr("item_key", "n_segments", "size(words) AS size", "posexplode(words) AS (position, term)")
+        .selectExpr("item_key", "position * n_segments div size AS segment", "size / n_segments AS length", "term")
         .groupBy("item_key", "segment", "length", "term")
         .agg(F.count("*").alias("tf"))
     )

@@ -56,7 +56,7 @@ def place_pieces(pieces: DataFrame, window: int = 1024, pieces_per_shard: int =
     n_shards = pieces.count() // pieces_per_shard + 1
     # Its position in its file keeps a row apart from its repeats.
     draw = F.xxhash64("doc_id", "start", "_metadata.row_index")
-    dealt = pieces.select(F.struct("*").alias("piece"), draw.alias("draw"), F.pmod(draw, F.lit(n_shards)).alias("shard"))
+    dealt = pieces.select(F.struct("*").alias("piece"), draw.alias("draw"), F.pmod(draw, n_shards).alias("shard"))
     schema = f"piece struct<{pieces.schema.toDDL()}>, sequence_id long, offset long"
     return map_groups(dealt, ["shard"], partial(_place, window), schema).select("piece.*", "sequence_id", "offset")
 

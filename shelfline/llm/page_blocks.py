@@ -17,7 +17,9 @@ BLOCK_TAGS = frozenset(
     td tfoot th thead tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, if it follows them directly.

@@ -51,7 +51,8 @@ def test_leaks_are_found_wherever_they_lie(spark, monkeypatch, words_per_shard):
     rows = [*enumerate(text for _, text in leaks), *enumerate(clean, start=100)]
     rows += [rows[0], (None, items[5]), (None, "harmless"), (101, items[6])]
     docs = documents(spark, rows)
-    benchmark = documents(spark, [*enumerate(items), (1, items[1]), (90, None), (91, "Yes")], "item_id long, text string")
+    odd_items = [(1, items[1]), (90, None), (91, "Yes")]
+    benchmark = documents(spark, [*enumerate(items), *odd_items], "item_id long, text string")
 
     expected = [(None, 5), (0, 2), *((doc_id, item) for doc_id, (item, _) in enumerate(leaks)), (101, 6)]
     if words_per_shard > 400:

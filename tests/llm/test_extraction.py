@@ -23,6 +23,7 @@ BODY = f"<h1>Ferry news</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "Local news", "Weather")) + "</ul>"
 OPINION = "<p>I have taken this boat for twenty years, and I must say that it was never once on time. Not once!</p>"
 NOTICE = "This site uses cookies to give you the best experience. By staying you agree to that."
+TEASER = f"<article><h2><a href=/x>More</a></h2>{OPINION}</article>"
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><head><title>Ferry</title><style>p {{}}</style><script>x = "</p>"</script></head>
         <header><h1>The Coast Paper</h1><nav>{LINKS}</nav></header><!-- ad --><main><article>{BODY}
@@ -38,7 +39,7 @@ LAYOUTS = {
     "cluttered article": f"""<article><header><h1>Ferry news</h1><p>By Ann, 3 May</p></header><p>{FIRST}</p>
         <div class="ad-slot">Buy a boat of your own today.</div><p>Good</p><p hidden>Unseen.</p><p>{SECOND}</p>{LINKS}
         <form><label>Your mail</label><input><button>Send</button></form><article>{OPINION}</article></article>""",
-    "teasers": f"<main><article>{BODY}</article>{f'<article><h2><a href=/x>More</a></h2>{OPINION}</article>' * 4}</main>",
+    "teasers": f"<main><article>{BODY}</article>{TEASER * 4}</main>",
     "bare": BODY,
 }
 

@@ -58,7 +58,8 @@ def test_each_piece_goes_to_the_tightest_window(case):
 def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
     rng = random.Random(1)
     rows = [(n, prose(rng, rng.randint(1, 40))) for n in range(600)]
-    rows += [(600, None), (601, ""), (602, prose(rng, 20_000)), (603, " a" * 63), (None, "no id"), *[(604, "again")] * 300]
+    rows += [(600, None), (601, ""), (602, prose(rng, 20_000)), (603, " a" * 63), (None, "no id")]
+    rows += [(604, "again")] * 300
     placed = place_pieces(cut_documents(documents(spark, rows), window=64), window=64, pieces_per_shard=1000)
 
     found, n_slots = Counter(), 0

@@ -15,7 +15,7 @@ PLAIN = ChatTemplate(start="<", after_role=":", end=">", after_turn="", trained_
 
 
 def turns(spark, conversations):
-    rows = [(conv_id, n, *turn) for conv_id, conversation in conversations.items() for n, turn in enumerate(conversation)]
+    rows = [(conv_id, n, *turn) for conv_id, chat in conversations.items() for n, turn in enumerate(chat)]
     return documents(spark, rows + rows[::3], DDL)
 
 
@@ -53,7 +53,8 @@ def test_round_trip_however_the_turns_are_spread_over_rows(spark, turns_per_row)
     rng = random.Random(1)
 
     def chat(count):
-        return [(rng.choice(["user", "assistant"]), rng.choice(["", "é", "so\nso", "long " * 9000])) for _ in range(count)]
+        texts = ["", "é", "so\nso", "long " * 9000]
+        return [(rng.choice(["user", "assistant"]), rng.choice(texts)) for _ in range(count)]
 
     openings = {conv_id: chat(rng.randint(1, 10)) for conv_id in range(60)}
     sides = [{conv_id: opening + chat(rng.randint(0, 7)) for conv_id, opening in openings.items()} for _ in range(2)]

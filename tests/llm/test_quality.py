@@ -19,8 +19,8 @@ DDL = "doc_id long, text string, url string"
 
 
 def score(spark, rows, labels, **options):
-    labels = documents(spark, labels, "doc_id long, quality int")
-    return score_quality(documents(spark, rows, DDL), labels, url_host(F.col("url")), url_section(F.col("url")), **options)
+    labels, url = documents(spark, labels, "doc_id long, quality int"), F.col("url")
+    return score_quality(documents(spark, rows, DDL), labels, url_host(url), url_section(url), **options)
 
 
 def test_held_out_junk_is_found_and_the_site_tips_the_balance(spark):

@@ -37,7 +37,7 @@ def test_the_root_scores_by_add_one_counts(spark, training, model):
     counts = Counter(token for text in training for token in [*words_of(text), None])
     total = counts.total() + len(counts) + 1
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
-    rows = [(1, None), (2, ""), (3, "RARE once\tnever p"), (3, "RARE once\tnever p"), (None, "never"), (4, "p q " * 100_000)]
+    rows = [(1, None), (2, ""), *[(3, "RARE once\tnever p")] * 2, (None, "never"), (4, "p q " * 100_000)]
     expected = []
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words_of(text), None]]
@@ -59,7 +59,8 @@ def test_next_token_probabilities_add_up_to_one(training, model, context):
 def test_held_out_text_scores_near_its_entropy_with_few_states(spark, model):
     rows = [(1, sample(random.Random(2), 3000)), (2, "a x y one"), (3, "a x y two")]
     held_out, right, wrong = model.score(documents(spark, rows)).sort("doc_id").collect()
-    assert held_out.base_score < 1.5 * held_out.score and held_out.score == pytest.approx(3000 * math.log10(1 / 8), rel=0.03)
+    assert held_out.base_score < 1.5 * held_out.score
+    assert held_out.score == pytest.approx(3000 * math.log10(1 / 8), rel=0.03)
     assert right.score > wrong.score + 2
     # Only "a x y" and "b x y" predict much better than their suffixes.
     assert [level.n_states for level in model.tree.levels[1:]] == [0, 2]
