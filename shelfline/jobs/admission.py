@@ -131,7 +131,8 @@ class Admission:
         rows = rows.select("row_id", *rule.columns)
         if self._refused_keys not in self._db or not set(rule.columns) <= set(self._db[self._refused_keys].columns):
             return rows
-        return rows.union(narrowed(rows_for(self._db[self._refused_keys], spec).select(rows.columns), rows, rule.columns))
+        refused = rows_for(self._db[self._refused_keys], spec).select(rows.columns)
+        return rows.union(narrowed(refused, rows, rule.columns))
 
     def _reasons(self, rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
         stored = self._db[spec.name]

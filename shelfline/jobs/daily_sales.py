@@ -71,9 +71,10 @@ def _rebuild(db: Database) -> None:
 
 
 def _add(db: Database, records: DataFrame, scratch: Scratch) -> None:
-    offered = first_per_key(records.where(is_sound()).select("row_id", "id", "order_id", "subtotal"), ["id"], ["row_id"])
+    sound = records.where(is_sound()).select("row_id", "id", "order_id", "subtotal")
+    offered = first_per_key(sound, ["id"], ["row_id"]).drop("row_id")
     held = db["order_details"].select("id").union(db[_TAKEN].select("id"))
-    taken = scratch.table(_not_among(offered.drop("row_id"), held, records))
+    taken = scratch.table(_not_among(offered, held, records))
     appended = _appended_lines(db)
     lines = scratch.table(union_all([taken, _not_among(appended, db[_TAKEN], appended), db[_WAITING]]).drop("id"))
 

@@ -91,11 +91,10 @@ def import_after_upgrade(
             promotions = with_generated_key(db, db.spec("book_promotions"), judged.where(promoted), scratch)
             judged = without(judged, promoted).unionByName(promotions)
             run.publish(judged.withColumns({"outcome": outcome, "key": key}), ["table_name", "key"])
+    added = {"book_promotions": (PROMOTION_KEY, PROMOTION_KEY), "reviews": ("id", "review_date")}
     stored = union_all(
-        [
-            db["book_promotions"].selectExpr("'book_promotions' AS table_name", f"{PROMOTION_KEY} AS key", PROMOTION_KEY),
-            db["reviews"].selectExpr("'reviews' AS table_name", "id AS key", "review_date"),
-        ]
+        db[table].selectExpr(f"'{table}' AS table_name", f"{key} AS key", shown)
+        for table, (key, shown) in added.items()
     )
     read_back = db[run.log].join(narrowed(stored, db[run.log], ["table_name", "key"]), ["table_name", "key"], "left")
     return read_back.select("row_id", "table_name", "outcome", PROMOTION_KEY, "review_date")

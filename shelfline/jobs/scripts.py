@@ -74,15 +74,18 @@ def run_guarded_statements(
 
 def _table_of(statement: Statement) -> str:
     table = statement.get("delete") or statement.get("insert")
-    if statement.keys() not in ({"delete", "where"}, {"insert", "rows"}) or table not in [s.name for s in STORED_TABLES]:
+    well_formed = statement.keys() in ({"delete", "where"}, {"insert", "rows"})
+    if not well_formed or table not in [spec.name for spec in STORED_TABLES]:
         raise ValueError(f"not an insert into or a delete from a stored table: {statement}")
     return table
 
 
 def _judge(db: Database, initial: Database, table: str, statement: Statement, scratch: Scratch) -> Judged:
+    def named(name: str) -> DataFrame:
+        return initial[name.removeprefix("initial_")] if name.startswith("initial_") else db[name]
+
     def query(sql: str) -> DataFrame:
-        names = {name for _, name, _, _ in Formatter().parse(sql) if name}
-        frames = {name: (initial if name.startswith("initial_") else db)[name.removeprefix("initial_")] for name in names}
+        frames = {name: named(name) for _, name, _, _ in Formatter().parse(sql) if name}
         return db.spark.sql(sql, **frames) if frames else db.spark.sql(sql.format())
 
     def where(condition: str) -> DataFrame:

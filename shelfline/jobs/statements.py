@@ -56,7 +56,8 @@ def judge_insert(db: Database, table: str, rows: DataFrame, scratch: Scratch, po
     typed = _numbered(conform(rows, spec, positional), scratch)
     omitted_key = None if spec.generated_key in rows.columns and not positional else spec.generated_key
     rules = [rule for rule in spec.rules if omitted_key not in rule.columns]
-    mistyped = typed.dropna(subset="bad_column").selectExpr("*", "'mistyped' AS rule_name", "bad_column AS column_names")
+    mistyped = typed.where("bad_column IS NOT NULL")
+    mistyped = mistyped.selectExpr("*", "'mistyped' AS rule_name", "bad_column AS column_names")
     offenders = union_all([mistyped, violations(typed.where("bad_column IS NULL"), rules, db[table], db)])
 
     def writes(added: DataFrame) -> dict[str, Write]:

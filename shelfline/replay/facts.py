@@ -106,7 +106,8 @@ def gather_facts(script: Script, db: Database, scratch: Scratch) -> Facts:
     own_fault = f"coalesce(fault, IF({method.broken}, '{method.name}', NULL))"
     spoilt = script.records.selectExpr("seq", f"{own_fault} AS reason").dropna().distinct()
     ends = f"explode(array({slot('books', 'book_id')}, {slot('books', 'new_book_id')})) AS key"
-    spoilt, moved = scratch.tables([spoilt, script.requests.where("op = 'rekey_book'").selectExpr(ends).dropna().distinct()])
+    moved = script.requests.where("op = 'rekey_book'").selectExpr(ends).dropna().distinct()
+    spoilt, moved = scratch.tables([spoilt, moved])
     default = db["books"].where(F.col("id") == DEFAULT_BOOK).selectExpr(f"{DEFAULT_SLOT} AS key")
     default_may_go = default.join(moved, "key", "left_anti").isEmpty()
 

@@ -42,7 +42,9 @@ def write_definition(spark: SparkSession, path: str, spec: TableSpec) -> None:
 def read_definition(spark: SparkSession, path: str) -> TableSpec | None:
     """The definition that came with the files at ``path``, if any."""
     folder = Folder(spark, path)
-    return TableSpec.from_dict(json.loads(folder.read_text(DEFINITION_FILE))) if folder.exists(DEFINITION_FILE) else None
+    if not folder.exists(DEFINITION_FILE):
+        return None
+    return TableSpec.from_dict(json.loads(folder.read_text(DEFINITION_FILE)))
 
 
 def read_delimited(spark: SparkSession, path: str, spec: TableSpec, **options: object) -> DataFrame:

@@ -87,8 +87,8 @@ def run_stream(
             # Always computed, and only once: that is what moves a stateful query's state forward.
             written = scratch.table(batch)
             if number > db.progress.get(name, -1):
-                writes = apply(written, scratch)
-                db.commit({table: _sorted(write, layouts.get(table)) for table, write in writes.items()}, {name: number})
+                writes = apply(written, scratch).items()
+                db.commit({table: _sorted(write, layouts.get(table)) for table, write in writes}, {name: number})
                 for table, layout in layouts.items():
                     _merge_newest(db, table, layout)
 

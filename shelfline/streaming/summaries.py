@@ -72,12 +72,13 @@ def stream_stock_levels(
     def apply(changed: DataFrame, _: Scratch) -> dict[str, Write]:
         return {"stock_totals": Append(changed.withColumn("version", F.lit(db.version).cast("bigint")))}
 
-    run_stream(db, "stock_levels", landing, totals, apply, interval, {"stock_totals": Layout("book_id", _latest_totals)})
+    layouts = {"stock_totals": Layout("book_id", _latest_totals)}
+    run_stream(db, "stock_levels", landing, totals, apply, interval, layouts)
     return stock_levels(db, low_stock)
 
 
 def stock_levels(db: Database, low_stock: int = LOW_STOCK) -> DataFrame:
-    """Each book's ``units_ordered``, ``stock`` and ``low_stock`` warning, as far as ``stream_stock_levels`` has come."""
+    """Each book's ``units_ordered``, ``stock`` and ``low_stock`` warning, as far as the stream has come."""
     books = db["opening_stock"].join(_latest_totals(db["stock_totals"]), "book_id", "left").fillna(0, ["units_ordered"])
     levels = books.selectExpr("book_id", "units_ordered", "stock - units_ordered AS stock")
     return levels.withColumn("low_stock", F.coalesce(F.col("stock") < low_stock, F.lit(False)))

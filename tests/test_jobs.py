@@ -147,11 +147,11 @@ def test_stock_is_widened_only_while_it_overflows(spark, shop, output):
 
 
 def test_daily_sales_count_lines_whose_order_comes_later(spark, shop, output):
-    folder = shop(
-        books=[{}], shop_customers=[{}], order_details=[{"order_id": 5, "subtotal": 100}], import_rows=[order_line(2, 5, 1)]
-    )
+    early = {"order_details": [{"order_id": 5, "subtotal": 100}], "import_rows": [order_line(2, 5, 1)]}
+    folder = shop(books=[{}], shop_customers=[{}], **early)
     assert daily_sales.refresh_daily_sales(spark, folder, output).isEmpty()
-    deliver(folder, "import_rows", [record("book_orders", None, "5,1,2025-8-1,10,", row_id=2), order_line(3, 5, 1, row_id=3)])
+    order = record("book_orders", None, "5,1,2025-8-1,10,", row_id=2)
+    deliver(folder, "import_rows", [order, order_line(3, 5, 1, row_id=3)])
     intake.apply_orders_to_stock(spark, folder, output)
     assert rows_of(daily_sales.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 1), 1, 120, True)]
     assert rows_of(sales.daily_sales_summary(spark, output)) == [(date(2025, 8, 1), 1, 120)]
@@ -347,5 +347,6 @@ def test_the_short_catalogue_rounds_prices_and_keeps_the_first_of_each_key(spark
 
 def test_account_dates_are_read_year_first_or_day_first(spark, shop):
     texts = ["2023-2-1", " 01/02/2023 ", "30/02/2023", "last spring"]
-    migrated = migrations.migrate_account_dates(spark, shop(shop_customers=[{"account_creation_date": t} for t in texts]))
+    folder = shop(shop_customers=[{"account_creation_date": text} for text in texts])
+    migrated = migrations.migrate_account_dates(spark, folder)
     assert [day for _, _, day in rows_of(migrated)] == [date(2023, 2, 1), date(2023, 2, 1), None, None]

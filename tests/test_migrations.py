@@ -66,9 +66,10 @@ def test_imports_after_an_upgrade_obey_it(spark, shop):
     folder = shop(books=[{}], reviews=[{}], book_promotions=[{}], import_rows=feed)
     db = Database(spark, folder)
     db.commit({"reviews": Replace(db["reviews"].drop("review_date"))})
+    refusals = ["length", "primary_key", "unreadable", "primary_key", "not_null", "foreign_key"]
     assert [row[2:] for row in rows_of(intake.import_after_upgrade(spark, folder, folder))] == [
         ("inserted", None, date(2023, 12, 2)),
-        *((outcome, None, None) for outcome in "length primary_key unreadable primary_key not_null foreign_key".split()),
+        *((outcome, None, None) for outcome in refusals),
         ("inserted", 6, None),
         ("inserted", 7, None),
     ]

@@ -154,7 +154,8 @@ def test_debts_age_by_whole_days_and_overpaying_settles_nothing_else(spark, shop
     ages = [timedelta(30) - SECOND, timedelta(30), timedelta(90), timedelta(200), timedelta(300), -SECOND]
     orders = [{"order_date": REPORTING_TIME - age} for age in ages]
     orders[4]["status"] = "Cancelled"
-    folder = shop(book_orders=orders, payments=[{"order_id": 2, "payment_amount": 4}, {"order_id": 4, "payment_amount": 99}])
+    paid = [{"order_id": 2, "payment_amount": 4}, {"order_id": 4, "payment_amount": 99}]
+    folder = shop(book_orders=orders, payments=paid)
     assert rows_of(payments.receivables_aging(spark, folder)) == [(1, 3, REPORTING_TIME - ages[2], 10, 6, 10)]
 
 
