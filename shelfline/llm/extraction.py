@@ -85,7 +85,7 @@ def _markup_odds(element: Element) -> float:
     if element.in_header and not (element.in_article and element.in_content and element.tag in HEADING_TAGS):
         return IN_HEADER
     odds = IN_ARTICLE if element.in_article else OUTSIDE_ARTICLE
-    return odds + IN_CONTENT * element.in_content + HEADLINE * (element.tag == "h1")
+    return odds + IN_CONTENT * element.in_content + HEADLINE * element.is_headline
 
 
 def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,13 +22,14 @@ UNSEEN_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE_TAGS = frozenset(["html", "body"])
 # The open elements that a start tag ends, if it follows them directly.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
 # Words in class, id, role and itemprop that authors use for what surrounds an article, for comments, and for it.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary
+    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline complementary
     consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login masthead menu modal nav
     navbar navigation newsletter notice pager pagination popup promo recommended related search share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
@@ -36,6 +37,8 @@ FURNITURE_WORDS = frozenset(
 COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+LABEL_CHARS = 60
+
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -44,13 +47,20 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that holds blocks. Its ``role`` is furniture, comments, suspect, header, content or empty."""
+    """An element that holds blocks. Its ``role`` is furniture, comments, suspect, header, content or empty.
+
+    ``start`` is the number of the first block in it, and ``n_blocks`` and ``n_chars`` include its descendants'.
+    """
 
     tag: str
-    parent: Element | None
-    depth: int
-    role: str
+    names: str = ""
+    parent: Element | None = None
+    depth: int = 0
+    role: str = ""
+    start: int = 0
+    n_blocks: int = 0
     n_chars: int = 0
+    is_headline: bool = False
     holds_headline: bool = False
     in_furniture: bool = False
     in_header: bool = False
@@ -83,7 +93,9 @@ def read_blocks(html: str) -> list[Block]:
     if not _UNFINISHED_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    _mark_furniture(reader.elements)
+    titled = _mark_headline(reader.elements, reader.blocks, " ".join(reader.title.split()))
+    _mark_threads(reader.elements, reader.blocks)
+    _mark_furniture(reader.elements, titled)
     _mark_article(reader.elements, reader.blocks)
     return reader.blocks
 
@@ -92,18 +104,23 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.elements = [Element("html", None, 0, "")]
+        self.elements = [Element("html")]
+        self.title = ""
         # Each open tag, with the element that holds its text and whether that text is unseen.
         self._open: list[tuple[str, Element, bool]] = [("", self.elements[0], False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.handle_endtag("a")
         elif tag == "br":
+            if self._after_break:
+                self.end_block()
             self.handle_data(" ")
+            self._after_break = True
         elif tag in BLOCK_TAGS and not self._open[-1][2]:
             self.end_block()
             while (innermost := self._open[-1][1].tag) == "p" or innermost in IMPLIED_ENDS.get(tag, ()):
@@ -119,7 +136,7 @@ class _Reader(HTMLParser):
                 unseen = True
         unseen = unseen or tag in UNSEEN_TAGS
         if tag in BLOCK_TAGS and not unseen:
-            element = Element(tag, element, element.depth + 1, _role(tag, names))
+            element = Element(tag, names, element, element.depth + 1, _role(tag, names), len(self.blocks))
             self.elements.append(element)
         self._open.append((tag, element, unseen))
         self._n_open[tag] += 1
@@ -137,13 +154,17 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._parts.append(data)
+            self._after_break = self._after_break and data.isspace()
             if self._n_open.get("a"):
                 self._link_chars += len(data.strip())
+        elif self._open[-1][0] == "title" and not self.blocks:
+            self.title += data
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 element = self._open[-1][1]
+                element.n_blocks += 1
                 element.n_chars += len(text)
                 self.blocks.append(Block(text, min(self._link_chars / len(text), 1), element))
             self._parts, self._link_chars = [], 0
@@ -152,7 +173,7 @@ class _Reader(HTMLParser):
 @lru_cache(maxsize=4096)
 def _role(tag: str, names: str) -> str:
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag in ("html", "body"):
+    if tag in PAGE_TAGS:
         return ""
     if tag in FURNITURE_TAGS:
         return "furniture"
@@ -167,41 +188,90 @@ def _role(tag: str, names: str) -> str:
     return "content" if words & CONTENT_WORDS else ""
 
 
-def _mark_furniture(elements: list[Element]) -> None:
-    """Pass roles down to the children, except from wrappers such as a form or ``with-sidebar`` around it all."""
+def _mark_headline(elements: list[Element], blocks: list[Block], title: str) -> bool:
+    """The headline is the heading that most of the page's title consists of, or failing that any ``h1``.
+
+    Sums up each element's descendants on the way, and tells whether the title settled it.
+    """
+    headings = [block for block in blocks if block.element.tag in HEADING_TAGS]
+    titled = [block for block in headings if 2 * len(block.text) > len(title) and block.text in title]
+    for block in titled[-1:] or [block for block in headings if block.element.tag == "h1"]:
+        block.element.is_headline = True
     for element in reversed(elements[1:]):
-        element.holds_headline |= element.tag in ("h1", "main")
+        element.holds_headline |= element.is_headline or element.tag == "main"
         element.parent.holds_headline |= element.holds_headline
+        element.parent.n_blocks += element.n_blocks
         element.parent.n_chars += element.n_chars
+    return bool(titled)
+
+
+def _mark_threads(elements: list[Element], blocks: list[Block]) -> None:
+    """Like siblings that each open with a short label, such as a name and a date, are comments under any name."""
+    siblings = defaultdict(list)
+    for element in elements:
+        if element.n_blocks > 1 and element.tag in ("div", "li", "section"):
+            siblings[element.parent, _kind(element)].append(element)
+    for entries in siblings.values():
+        if len(entries) > 1 and all(_opens_with_label(entry, blocks) for entry in entries):
+            for entry in entries:
+                entry.role = "comments"
+
+
+def _opens_with_label(entry: Element, blocks: list[Block]) -> bool:
+    label, text = blocks[entry.start : entry.start + 2]
+    is_label = len(label.text) <= LABEL_CHARS and label.text[-1] not in ".!?" and label.element.tag not in HEADING_TAGS
+    return is_label and text.element.tag != "li" and not entry.holds_headline
+
+
+def _kind(element: Element) -> tuple[str, ...]:
+    return element.tag, *_NAME_WORD.findall(element.names)
+
+
+def _mark_furniture(elements: list[Element], titled: bool) -> None:
+    """Pass roles down to the children, except from wrappers such as a form or ``with-sidebar`` around the article."""
     for element in elements[1:]:
         parent, role, share = element.parent, element.role, element.n_chars / max(elements[0].n_chars, 1)
-        if role != "content" and (share > 0.5 and element.holds_headline or share > 0.9 and role == "suspect"):
+        wraps_headline = element.holds_headline and (share > 0.5 or titled and role in ("comments", "suspect"))
+        if role != "content" and (wraps_headline or share > 0.9 and role == "suspect"):
             role = ""
         element.in_content = parent.in_content or role == "content"
         element.in_header = parent.in_header or role == "header"
         element.in_furniture = parent.in_furniture or role in ("furniture", "comments", "suspect")
 
 
+def _credited(element: Element) -> Iterator[tuple[Element, float]]:
+    """Who gets how much of a block's prose: above all its parent, and nothing beyond an article."""
+    yield element, 0.9
+    if (parent := element.parent) and element.tag != "article":
+        yield parent, 1.0
+        if parent.parent and parent.tag != "article" and parent.parent.tag not in PAGE_TAGS:
+            yield parent.parent, 0.5
+
+
 def _mark_article(elements: list[Element], blocks: list[Block]) -> None:
-    """Find the element with the most prose close below it, and widen it to its article or its headline."""
+    """Find the element with the most prose close below it, and widen it to its article or its headline.
+
+    Where there is neither, siblings of its kind with a fair share of prose are further parts of the article.
+    """
     for block in blocks:
         if not (block.element.in_furniture or block.element.in_header):
-            for element, weight in zip(block.element.lineage(), (0.9, 1, 0.5)):
+            for element, weight in _credited(block.element):
                 element.prose += weight * len(block.text) * (1 - block.link_share)
-                if element.tag == "article":
-                    break
-    inner = [element for element in elements if element.tag not in ("html", "body")]
+    inner = [element for element in elements if element.tag not in PAGE_TAGS]
     for element in inner:
         element.prose *= (1 + 2 * element.in_content) * (1 + 2 * element.holds_headline)
     core = max(elements, key=lambda element: element.prose)
-    around = [element for element in core.lineage() if element.tag not in ("html", "body")]
+    around = [element for element in core.lineage() if element.tag not in PAGE_TAGS]
     wider = [
         *(element for element in around if element.tag == "article"),
         *(element for element in islice(around, 3) if element.holds_headline),
     ]
     article = wider[0] if wider else core
-    article.in_article = True
+    elements[0].in_article = article is elements[0]
     for element in elements[1:]:
-        if element is not article:
+        if element.parent is article.parent:
+            alike = not wider and element.n_blocks > 1 and element.prose > core.prose / 4
+            element.in_article = element is article or alike and _kind(element) == _kind(core)
+        else:
             # An article inside another is, by the HTML standard, a comment on it or the like.
             element.in_article = element.parent.in_article and not element.tag == article.tag == "article"

@@ -24,6 +24,7 @@ LINKS = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home"
 OPINION = "<p>I have taken this boat for twenty years, and I must say that it was never once on time. Not once!</p>"
 NOTICE = "This site uses cookies to give you the best experience. By staying you agree to that."
 TEASER = f"<article><h2><a href=/x>More</a></h2>{OPINION}</article>"
+COMMENT = f"<div class=e><span>Ann, 3 May</span>{OPINION}</div>"
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><head><title>Ferry</title><style>p {{}}</style><script>x = "</p>"</script></head>
         <header><h1>The Coast Paper</h1><nav>{LINKS}</nav></header><!-- ad --><main><article>{BODY}
@@ -40,6 +41,14 @@ LAYOUTS = {
         <div class="ad-slot">Buy a boat of your own today.</div><p>Good</p><p hidden>Unseen.</p><p>{SECOND}</p>{LINKS}
         <form><label>Your mail</label><input><button>Send</button></form><article>{OPINION}</article></article>""",
     "teasers": f"<main><article>{BODY}</article>{TEASER * 4}</main>",
+    "nameless comments": f"""<title>Ferry news | Coast</title><div class=a><h1>Coast</h1>{LINKS}</div>
+        <div class=b><h2>Ferry news</h2><div class=c>{PARAGRAPHS}</div><div class=d>{COMMENT * 6}</div></div>""",
+    "misleading name": f"""<title>Ferry news</title><div class="story ad-free">{BODY}</div>
+        <div class=sidebar>{OPINION * 9}</div>""",
+    "in two parts": f"""<div class=a>{LINKS}</div><h1>Ferry news</h1><div class=b><p>{FIRST}<p>Good</div>
+        <div class=c><a href=/buy>Buy a boat</a></div><div class=b><p>{SECOND}{LINKS}</div>
+        <div class=d>{NOTICE}</div>""",
+    "line breaks": f"<nav>{LINKS}</nav><div><h1>Ferry news</h1>{FIRST}<br><br>Good<br> <br/>{SECOND}</div>",
     "bare": BODY,
 }
 
