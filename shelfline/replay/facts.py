@@ -205,7 +205,7 @@ def _claims(sound: _Records, db: Database, wants: DataFrame) -> DataFrame:
 
 def _reviews(sound: _Records, requests: DataFrame, db: Database, default_may_go: bool) -> DataFrame:
     home = slot("reviews", "id")
-    columns = [f"{home} AS home", f"{slot('books', 'book_id')} AS key", "concat('reviewer:', customer_id) AS topic"]
+    columns = [f"{home} AS home", f"{slot('books', 'book_id')} AS key", "concat('customer:', customer_id) AS topic"]
     incoming = rows_for(sound.rows, REVIEWS).selectExpr("seq", f"{ROW_TOKEN} AS token", *columns)
     stored = db["reviews"].selectExpr("0L AS seq", f"{home} AS token", *columns)
     by_customer = incoming.union(narrowed(stored, incoming, ["topic"]))

@@ -168,7 +168,7 @@ def _direct_heirs(found: DataFrame) -> DataFrame:
 
 
 def _heirs(found: DataFrame, scratch: Scratch) -> DataFrame:
-    """A default book that is re-keyed can be deleted in its turn. Each round doubles the length of such lines."""
+    """A default book that is re-keyed can be deleted in its turn. Each step doubles the length of such lines."""
     heirs = scratch.table(_direct_heirs(found))
     while True:
         onward = heirs.join(heirs.toDF("heir", "next_heir", "later"), "heir").where("later > since")

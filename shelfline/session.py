@@ -6,6 +6,7 @@ import atexit
 import re
 import tempfile
 import threading
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -17,14 +18,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Joins that keep every row of a hot key count on these to spread it over tasks.
+HOT_KEY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a bestseller's partition is worth it even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions, tasks report only an average block size, which would hide that partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+SETTINGS = {
+    **HOT_KEY_SETTINGS,
+    "spark.ui.enabled": "false",
     # Join by hashing instead of sorting once the smaller side's partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A sketch per month and genre fits in memory. By default Spark sorts its input after 128 groups.
@@ -39,6 +44,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ON_BY_DEFAULT = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 _choosing_folder = threading.Lock()
@@ -53,6 +60,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def warn_of_missing_settings(spark: SparkSession) -> None:
+    """Warn if a session on a cluster was built without ``HOT_KEY_SETTINGS``."""
+    if _is_local(spark):
+        return
+    if missing := [key for key in HOT_KEY_SETTINGS if spark.conf.get(key, _ON_BY_DEFAULT.get(key, "false")) == "false"]:
+        warnings.warn(f"a hot key may end up in one task without {', '.join(missing)}", stacklevel=2)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach.
 
@@ -62,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
             return configured.rstrip("/")
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.TemporaryDirectory(prefix="shelfline-", ignore_cleanup_errors=True)
         atexit.register(folder.cleanup)
@@ -84,3 +99,7 @@ def run_concurrently(
         # Wrapped once per item: threads must not share one copy of the local properties.
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

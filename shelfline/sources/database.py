@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.schema import TableSpec
-from shelfline.session import run_concurrently
+from shelfline.session import run_concurrently, warn_of_missing_settings
 from shelfline.shop import STORED_TABLES, TABLES
 from shelfline.sources.files import Folder
 from shelfline.sources.scratch import new_folder
@@ -102,6 +102,7 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None, version: int | None = None) -> None:
+        warn_of_missing_settings(spark)
         self.spark, self.folder = spark, Folder(spark, folder)
         self.version = self._latest_version() if version is None else version
         saved = json.loads(self.folder.read_text(_version_file(self.version))) if self.version else {}
@@ -130,6 +131,8 @@ class Database:
 
     def as_left_by(self, job: str) -> Database:
         """The version that ``job`` last committed with ``signed_by`` as its progress."""
+        if job not in self.progress and self._base:
+            return self._base.as_left_by(job)
         return self if self.progress[job] == self.version else self.at(self.progress[job])
 
     def signed_by(self, job: str) -> dict[str, int]:

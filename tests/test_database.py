@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from shelfline import Database, temporary_results
 from shelfline.jobs.migrations import add_column, compact
 from shelfline.plans.sales import books_bought_together
-from shelfline.session import shared_folder
+from shelfline.session import SETTINGS, shared_folder, warn_of_missing_settings
 from shelfline.shop import STORED_TABLES
 from shelfline.sources.database import ID_RANGE_BITS, Append, Replace, open_for_change
 from shelfline.sources.scratch import Scratch
@@ -133,3 +133,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.filterwarnings("error")
+def test_a_cluster_session_without_the_settings_for_hot_keys_is_warned():
+    context = SimpleNamespace(master="yarn")
+    warn_of_missing_settings(SimpleNamespace(conf=SETTINGS, sparkContext=context))
+    with pytest.warns(UserWarning, match="without spark.sql.adaptive.forceOptimizeSkewedJoin, spark.shuffle"):
+        warn_of_missing_settings(SimpleNamespace(conf={}, sparkContext=context))

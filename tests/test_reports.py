@@ -159,7 +159,7 @@ def test_debts_age_by_whole_days_and_overpaying_settles_nothing_else(spark, shop
     assert rows_of(payments.receivables_aging(spark, folder)) == [(1, 3, REPORTING_TIME - ages[2], 10, 6, 10)]
 
 
-def test_ratings_are_split_by_whether_the_reviewer_ordered_the_book(spark, shop):
+def test_ratings_are_split_by_whether_the_customer_ordered_the_book(spark, shop):
     rated = [(1, 1, 8), (1, 1, 5), (1, 1, 99), (2, 1, 10), (1, 2, 3)]
     reviews = [dict(zip(("customer_id", "book_id", "rating"), review)) for review in rated]
     folder = shop(book_orders=[{}], order_details=[{}, {}], reviews=reviews)
