@@ -18,6 +18,7 @@ from shelfline.plans.sales import new_sales, sales_per_order, with_new_sales
 from shelfline.shop import ORDER_LINES
 from shelfline.sources.database import Append, Database, Replace, open_for_change
 from shelfline.sources.feeds import is_sound, read_records, rows_for
+from shelfline.sources.files import fingerprint
 from shelfline.sources.scratch import Scratch
 
 _SUMMARY, _SEEN, _TAKEN, _WAITING = "daily_sales", "daily_sales_log", "daily_sales_lines", "daily_sales_waiting"
@@ -28,7 +29,7 @@ _LINE = "id bigint, order_id bigint, subtotal int"
 def refresh_daily_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the table ``daily_sales`` current as order lines and their orders arrive.
 
-    The first run builds it from the stored lines, as does any run after lines or orders have been rewritten.
+    The first run builds it from the stored lines, as does any run after their files have changed.
     Every run then adds the lines that it doesn't count yet, sound import rows and appended lines alike, as soon
     as their order is stored. Each goes to its order's day, which is marked as ``refreshed``.
     """
@@ -38,16 +39,18 @@ def refresh_daily_sales(spark: SparkSession, source: str, output: str | None = N
     with Scratch(spark) as scratch:
         rows = unseen(rows_for(db["import_rows"], ORDER_LINES), db, _SEEN, "row_id").distinct()
         records = scratch.table(read_records(rows, [db.spec(ORDER_LINES.name)]))
-        if db.progress[_SUMMARY] != _folders(db) or not records.isEmpty():
+        if any(db.progress[_SUMMARY][table] != db.paths(table) for table in _SOURCES) or not records.isEmpty():
             _add(db, records, scratch)
     return db[_SUMMARY]
 
 
 def _can_continue(db: Database) -> bool:
-    """Whether the tables have only grown, and no stored line contradicts the import row that was taken for it."""
+    """Whether the tables have only been appended to, and no such line contradicts the import row taken for it."""
     read = db.progress.get(_SUMMARY)
     if not read or any(not set(read[table]) <= set(db.paths(table)) for table in _SOURCES):
         return False
+    if read["files"] != fingerprint(db.spark, [folder for table in _SOURCES for folder in read[table]]):
+        return False
     appended = _appended_lines(db)
     taken = narrowed(in_ranges_of(db[_TAKEN], "id", appended.select("id")), appended, ["id"])
     return taken.subtract(appended).isEmpty()
@@ -66,7 +69,7 @@ def _rebuild(db: Database) -> None:
                 _SEEN: Replace(nothing.selectExpr("id AS row_id")),
                 _TAKEN: Replace(nothing),
             },
-            {_SUMMARY: _folders(db)},
+            {_SUMMARY: _read_so_far(db)},
         )
 
 
@@ -89,7 +92,7 @@ def _add(db: Database, records: DataFrame, scratch: Scratch) -> None:
             _SEEN: Append(records.select("row_id").sortWithinPartitions("row_id")),
             _TAKEN: Append(taken.sortWithinPartitions("id")),
         },
-        {_SUMMARY: _folders(db)},
+        {_SUMMARY: _read_so_far(db)},
     )
 
 
@@ -108,5 +111,6 @@ def _lines(db: Database, folders: Sequence[str]) -> DataFrame:
     return db.spark.read.schema(_LINE).parquet(*folders)
 
 
-def _folders(db: Database) -> dict[str, list[str]]:
-    return {table: db.paths(table) for table in _SOURCES}
+def _read_so_far(db: Database) -> dict[str, object]:
+    files = fingerprint(db.spark, [folder for table in _SOURCES for folder in db.paths(table)])
+    return {"files": files, **{table: db.paths(table) for table in _SOURCES}}

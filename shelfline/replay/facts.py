@@ -85,16 +85,17 @@ class Facts:
         needs = self.claims.dropna(subset="home").select("key", "home")
         needs = needs.union(self.reviews.selectExpr("topic", f"explode(array(home, key, {DEFAULT_SLOT}))").dropna())
         effects = self.placements.select("seq", "key").union(self.claims.select("seq", "key"))
-        touched = self._with_moved(scratch.table(narrowed(effects, statements, ["seq"]).select("key").distinct()))
-        shaken = narrowed(needs, touched.toDF("home"), ["home"]).select("key").union(touched)
+        touched = self._with_moved(scratch.table(effects.join(statements, "seq", "left_semi").select("key").distinct()))
+        shaken = needs.join(touched.toDF("home"), "home", "left_semi").select("key").union(touched)
         shaken = scratch.table(shaken.distinct())
-        return self._with_moved(scratch.table(shaken.union(narrowed(needs, shaken, ["key"]).select("home")).distinct()))
+        needed = needs.join(shaken, "key", "left_semi").select("home")
+        return self._with_moved(scratch.table(shaken.union(needed).distinct()))
 
     def about(self, keys: DataFrame) -> Facts:
         """The facts on these slots, claims and topics alone."""
-        parts = {name: getattr(self, name) for name in ("lookups", "placements", "wants", "claims")}
-        reviews = narrowed(self.reviews, keys.toDF("topic"), ["topic"])
-        return replace(self, reviews=reviews, **{name: narrowed(rows, keys, ["key"]) for name, rows in parts.items()})
+        keyed = {"lookups": "key", "placements": "key", "wants": "key", "claims": "key", "reviews": "topic"}
+        parts = {name: getattr(self, name).join(keys.toDF(key), key, "left_semi") for name, key in keyed.items()}
+        return replace(self, **parts)
 
     def _with_moved(self, keys: DataFrame) -> DataFrame:
         return keys if keys.join(self.moved, "key", "left_semi").isEmpty() else keys.union(self.moved)

@@ -155,6 +155,8 @@ def test_daily_sales_count_lines_whose_order_comes_later(spark, shop, output):
     intake.apply_orders_to_stock(spark, folder, output)
     assert rows_of(daily_sales.refresh_daily_sales(spark, folder, output)) == [(date(2025, 8, 1), 1, 120, True)]
     assert rows_of(sales.daily_sales_summary(spark, output)) == [(date(2025, 8, 1), 1, 120)]
+    deliver(folder, "order_details", [{"id": 9, "order_id": 5, "subtotal": 3}])
+    assert rows_of(daily_sales.refresh_daily_sales(spark, folder, output), "total_sales") == [(123,)]
 
 
 @pytest.mark.parametrize(
