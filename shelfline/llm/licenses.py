@@ -20,8 +20,9 @@ from shelfline.llm.documents import KEY, keyed_texts
 from shelfline.llm.license_texts import NAMES, NOTICES
 from shelfline.operators.frames import literal_table
 from shelfline.operators.joins import attach
+from shelfline.sources.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # Diagonals are neighbours if they differ by at most one for every so many words of the template.
 WORDS_PER_SHIFT = 8
 # About 100 MB. With more, the documents' runs are shuffled to meet them.
@@ -37,8 +38,8 @@ def license_spans(docs: DataFrame, templates: DataFrame, k: int = 3, min_score:
     words that lie in a matching run, over the length of the template or the span, whichever is longer. A template
     of up to ``k`` words must match whole. Null texts are empty, and repeated rows of either table count once.
     """
-    spans = _spans(keyed_texts(docs), templates.select("label", "text", F.lit(False).alias("is_name")), k, min_score)
-    return spans.select("doc_id", "label", "first_word", "last_word", "score")
+    votes = _votes(docs, _template_runs(templates.select("label", "text", F.lit(False).alias("is_name")), k))
+    return _spans(votes, min_score).select("doc_id", "label", "first_word", "last_word", "score")
 
 
 def scan_licenses(
@@ -52,9 +53,9 @@ def scan_licenses(
     """
     rows = [(*template, True) for template in names] + [(*template, False) for template in notices]
     templates = literal_table(docs.sparkSession, rows, "label string, text string, is_name boolean")
-    texts = keyed_texts(docs)
+    votes = materialize(_votes(docs, _template_runs(templates, k)))
     found = (
-        _spans(texts, templates, k, min_score)
+        _spans(votes, min_score)
         .groupBy(*KEY)
         .agg(
             F.expr("count_if(is_name) AS n_names"),
@@ -65,7 +66,7 @@ def scan_licenses(
             F.expr("max(score) AS score"),
         )
     )
-    sizes = texts.select(*KEY, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = votes.where("template IS NULL").select(*KEY, "n_words")
     return attach(sizes, found, KEY).selectExpr(
         "doc_id",
         "n_words",
@@ -78,10 +79,10 @@ def scan_licenses(
     )
 
 
-def _spans(texts: DataFrame, templates: DataFrame, k: int, min_score: float) -> DataFrame:
+def _spans(votes: DataFrame, min_score: float) -> DataFrame:
     template = ["template", "label", "is_name", "length"]
     diagonals = (
-        _votes(texts, _template_runs(templates, k))
+        votes.where("template IS NOT NULL")
         .groupBy(*KEY, *template, (F.col("position") - F.col("place")).alias("diagonal"))
         .agg(
             F.min("position").alias("first_word"),
@@ -116,22 +117,33 @@ def _template_runs(templates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _votes(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Slide over each text, join on the hash of the words under the window, and then compare the words themselves."""
+def _votes(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Slide over each text, join on the hash of the words under the window, and then compare the words themselves.
+
+    Each text also gets one row without a template, so that the same scan tells its ``n_words``.
+    """
     n_runs, widths = runs.agg(F.count("*"), F.collect_set("width")).first()
     widths = sorted(widths) or [1]
     shifted = [F.slice("words", step + 1, F.size("words")).alias(f"word_{step}") for step in range(widths[-1])]
     window = [F.col(f"window.word_{step}") for step in range(widths[-1])]
+    hashes = [F.xxhash64(*window[:width]) for width in widths]
+    hashes_here = F.when(F.col("position") > 0, F.array(*hashes)).otherwise(F.array(*hashes, F.lit(None)))
+    slide = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "window")
     hashed = (
-        texts.select(*KEY, _words(F.col("text")).alias("words"))
-        .select(*KEY, F.posexplode(F.arrays_zip(*shifted)).alias("position", "window"))
-        .withColumn("hash", F.explode(F.array(*[F.xxhash64(*window[:width]) for width in widths])))
+        keyed_texts(docs)
+        .select(*KEY, _words(F.col("text")).alias("words"))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .select(*KEY, "n_words", slide)
+        .withColumn("hash", F.explode(hashes_here))
     )
     # Hashing an array chains its elements just as hashing several columns does.
     same_hash = F.col("hash") == F.xxhash64("run")
     same_words = F.slice(F.array(*window), 1, F.col("width")) == F.col("run")
-    return hashed.join(F.broadcast(runs) if n_runs <= MAX_BROADCAST_RUNS else runs, same_hash & same_words)
+    joined = hashed.join(F.broadcast(runs) if n_runs <= MAX_BROADCAST_RUNS else runs, same_hash & same_words, "left")
+    return joined.where("template IS NOT NULL OR hash IS NULL").drop("window", "hash", "run")
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    """Splitting at one character is several times as fast as matching a class of them."""
+    spaced = F.translate(text, ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
