@@ -54,7 +54,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, passing each result on as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
-        for _, stage in STAGES:
+        for number, (_, stage) in enumerate(STAGES):
             with temporary_results(spark):
+                # The previous stage's result goes with this stage's own intermediate tables.
+                docs = scratch.keep(docs) if number else docs
                 docs = scratch.table(stage(spark, docs, sf_dir))
         return scratch.keep(docs)
