@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.arrays import run_starts
 from shelfline.llm.tasks import Chunks, Columns, map_chunks, piles
 
 _PILE_BYTES = 2**25
@@ -26,5 +27,13 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
 
 def _tally(keys_of: Callable[[pa.Array], np.ndarray], chunks: Chunks) -> Iterator[Columns]:
     for pile in piles((keys_of(chunk["text"]).view(np.int64) for chunk in chunks), _PILE_BYTES):
-        keys, counts = np.unique(np.concatenate(pile), return_counts=True)
-        yield {"key": keys, "n": counts}
+        yield _counted(pile)
+
+
+def _counted(pile: list[np.ndarray]) -> Columns:
+    """Count a pile's keys and empty it, so that they are in memory only once."""
+    keys = np.concatenate(pile)
+    pile.clear()
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys))
+    return {"key": keys[starts], "n": np.diff(starts, append=len(keys))}

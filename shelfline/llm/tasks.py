@@ -29,6 +29,8 @@ Step = Callable[[Chunks], Iterable[Columns]]
 
 # The arrays derived from this much text stay in the processor's cache.
 CHUNK_BYTES = 2**20
+# By default Spark hands Python 10,000 texts at a time, and both sides hold a few copies of them outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: weakref.WeakSet = weakref.WeakSet()
@@ -43,7 +45,7 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (batch[part] for batch in batches for part in chunk_slices(batch[column], chunk_bytes))
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in step(chunks))
+        return _as_batches(step(chunks), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -53,7 +55,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) ->
     arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in step(batches))
+        return _as_batches(step(batches), arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -83,7 +85,14 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for these steps. Unless it has set its own size for Arrow batches, it gets small ones."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
     with _shipping:
@@ -99,6 +108,12 @@ def ship_library(spark: SparkSession) -> None:
         _shipped.add(context)
 
 
+def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in results)
+    # The worker goes on to other tasks, and Arrow would keep what this one has freed.
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

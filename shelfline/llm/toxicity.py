@@ -28,7 +28,7 @@ from shelfline.llm.arrays import distinct_per_list, from_lists, offsets_of, owne
 from shelfline.llm.counting import count_keys
 from shelfline.llm.documents import KEY, keyed_texts
 from shelfline.llm.learning import bernoulli_divergence, sigmoid
-from shelfline.llm.tasks import Chunks, Columns, chunk_slices, map_chunks, map_groups, ship_library, whole
+from shelfline.llm.tasks import Chunks, Columns, chunk_slices, map_chunks, map_groups, prepare_session, whole
 from shelfline.llm.words import Words, folded_words
 from shelfline.sources.scratch import Scratch
 
@@ -80,7 +80,7 @@ class ToxicityModel:
             sums = [_describe(self.cues, texts[part]).worst(self.weights)[0] for part in chunk_slices(texts)]
             return pa.array(sigmoid(np.concatenate([[], *sums]) + self.bias))
 
-        ship_library(spark)
+        prepare_session(spark)
         return F.arrow_udf(score, "double")(text.cast("string"))
 
 
