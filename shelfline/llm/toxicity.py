@@ -5,9 +5,12 @@ Risk Estimator" (2017). The loss on clean text is estimated as that on all text,
 prior gives to toxic text, and is kept from going below zero, where the model would merely learn its examples.
 
 A text scores as its worst passage does, so a long one neither dilutes an insult nor piles up weak hints. The
-features of a passage are its log length and the log counts of cues: words and word stems that are clearly commoner
-in the toxic texts than in the corpus. The corpus is dealt into shards, each task trains a linear classifier on one
-shard, and their weights are averaged.
+features of a passage are its log length and the log counts of cues, relative to what clean text of that length holds.
+Cues are words and word stems that are clearly commoner in the toxic texts than in the corpus. A stem gains evidence
+from each different word that a text forms from it, so a few examples are enough in a language that inflects or
+compounds its insults.
+
+The corpus is dealt into shards, each task trains a linear classifier on one shard, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -45,7 +48,8 @@ class Training:
     ``max_cues`` are kept, if their lead in the toxic texts is worth ``min_evidence`` nats and they multiply the odds
     of toxicity by ``min_odds_ratio``. The weights are fitted on all unlabelled texts, in shards of about
     ``values_per_shard`` feature values, and on a sample of at most ``max_examples`` toxic ones. ``ridge`` is the
-    penalty on their squares, in toxic examples.
+    penalty on their squares, in toxic examples. A cue pays it once more for each candidate that chance alone would
+    give as much evidence.
     """
 
     max_candidates: int = 200_000
@@ -59,11 +63,27 @@ class Training:
     step_size: float = 0.2
 
 
+@dataclass(frozen=True)
+class Cues:
+    """The hashes of the words and stems that point to toxicity.
+
+    ``clean_rates`` is each one's share of the words in clean text, and ``flukes`` the number of candidates that
+    would stand out as much by chance.
+    """
+
+    terms: pd.Index
+    clean_rates: np.ndarray
+    flukes: np.ndarray
+
+
+_NO_CUES = Cues(pd.Index([], dtype=np.uint64), np.zeros(0), np.zeros(0))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each cue and a last one for length, on top of a bias."""
 
-    cues: pd.Index
+    cues: Cues
     weights: np.ndarray
     bias: float
 
@@ -96,9 +116,8 @@ def train_toxicity(
     spark, prior = toxic.sparkSession, min(max(prior, 1e-6), 1 - 1e-6)
     with Scratch(spark) as scratch:
         toxic, unlabelled = scratch.table(keyed_texts(toxic)), keyed_texts(unlabelled)
-        n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
-        cues = _choose_cues(toxic, n_toxic, unlabelled, n_unlabelled, prior, training)
-        if cues.empty:
+        cues = _choose_cues(toxic, unlabelled, prior, training)
+        if cues.terms.empty:
             return ToxicityModel(cues, np.zeros(1), math.log(prior / (1 - prior)))
 
         sample = _described(toxic, cues).orderBy("draw").limit(training.max_examples).toArrow()
@@ -107,7 +126,7 @@ def train_toxicity(
         n_shards = math.ceil(described.agg(F.sum(F.size("numbers"))).first()[0] / training.values_per_shard)
         # Its position in its file keeps a row apart from its repeats.
         shards = described.withColumn("shard", F.pmod(F.xxhash64("draw", "_metadata.row_index"), F.lit(n_shards)))
-        fit = partial(_fit_shard, examples, len(cues) + 1, prior, training)
+        fit = partial(_fit_shard, examples, cues.flukes, prior, training)
         fitted = map_groups(shards, ["shard"], fit, "position long, weight double")
         weights = fitted.groupBy("position").agg(F.avg("weight").alias("weight")).toArrow().sort_by("position")
         examples.destroy()
@@ -146,11 +165,13 @@ class _Features:
         return scores.mean(), np.append(np.bincount(self.numbers, slopes[self._passages] * self.values), slopes.sum())
 
 
-def _fit_shard(examples: Broadcast, width: int, prior: float, training: Training, batches: Chunks) -> Iterator[Columns]:
+def _fit_shard(
+    examples: Broadcast, flukes: np.ndarray, prior: float, training: Training, batches: Chunks
+) -> Iterator[Columns]:
     """Minimise the risk under the sigmoid loss by Adam. A cue can only raise a score, and length only lower it."""
     unlabelled, toxic = _Features.of(whole(batches)), examples.value
-    weights = np.append(np.ones(width - 1), [0, math.log(prior / (1 - prior))])
-    ridge = np.append(np.full(width, training.ridge * prior / len(toxic)), 0)
+    weights = np.append(np.ones(len(flukes)), [0, math.log(prior / (1 - prior))])
+    ridge = np.append(1 + flukes, [1, 0]) * training.ridge * prior / len(toxic)
     drift, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
         toxic_score, toxic_gradient = toxic.mean_score(weights)
@@ -164,27 +185,35 @@ def _fit_shard(examples: Broadcast, width: int, prior: float, training: Training
     yield {"position": np.arange(len(weights)), "weight": weights}
 
 
-def _choose_cues(
-    toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, prior: float, training: Training
-) -> pd.Index:
+def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> Cues:
     repeated = count_keys(toxic, _distinct_terms).where("n > 1")
     commonest = repeated.orderBy(F.desc("n"), "key").limit(training.max_candidates).toArrow()
     candidates = pd.Index(commonest["key"].to_numpy().view(np.uint64))
-    if candidates.empty or not n_unlabelled:
-        return candidates[:0]
+    if candidates.empty:
+        return _NO_CUES
 
     shared = toxic.sparkSession.sparkContext.broadcast(candidates)
-    spread = count_keys(unlabelled, partial(_distinct_cues, shared)).toArrow()
+    (in_toxic, n_toxic), (in_all, n_unlabelled) = _rates(toxic, shared), _rates(unlabelled, shared)
     shared.destroy()
-    in_toxic = commonest["n"].to_numpy() / n_toxic
-    in_all = np.bincount(spread["key"].to_numpy(), spread["n"].to_numpy(), len(candidates)) / n_unlabelled
+    if not n_unlabelled:
+        return _NO_CUES
     # The toxic texts alone would give a cue this rate, whatever chance put into the unlabelled ones.
     in_all = np.maximum(in_all, prior * in_toxic)
     in_clean = (in_all - prior * in_toxic) / (1 - prior)
 
     evidence = n_toxic * bernoulli_divergence(in_toxic, in_all) * (in_toxic >= training.min_odds_ratio * in_clean)
     best = np.argsort(-evidence, kind="stable")[: training.max_cues]
-    return candidates[best[evidence[best] >= training.min_evidence]]
+    best = best[evidence[best] >= training.min_evidence]
+    chances = np.array([math.erfc(math.sqrt(nats)) / 2 for nats in evidence[best]])
+    return Cues(candidates[best], in_clean[best], len(candidates) * chances)
+
+
+def _rates(texts: DataFrame, cues: Broadcast) -> tuple[np.ndarray, float]:
+    """The share of the words that are each cue or stem from it, and their number. A word counts once per text."""
+    counted = count_keys(texts, partial(_cue_uses, cues)).toArrow()
+    counts = np.bincount(counted["key"].to_numpy() + 1, counted["n"].to_numpy(), len(cues.value) + 1)
+    n_words = counts.sum() / 2
+    return counts[1:] / max(n_words, 1), n_words
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -197,9 +226,11 @@ def _distinct_terms(texts: pa.Array) -> np.ndarray:
     return distinct_per_list(_terms(words), 2 * words.offsets)[0]
 
 
-def _distinct_cues(cues: Broadcast, texts: pa.Array) -> np.ndarray:
+def _cue_uses(cues: Broadcast, texts: pa.Array) -> np.ndarray:
+    """For each different word of each text, its cue number and that of its stem; -1 for none."""
     words = folded_words(texts)
-    return _count_cues(cues.value, words, words.offsets)[1]
+    repeated = pd.Index(words.hashes + owners_of(words.counts).astype(np.uint64)).duplicated()
+    return cues.value.get_indexer(_terms(words)[np.repeat(~repeated, 2)])
 
 
 def _count_cues(cues: pd.Index, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,21 +242,22 @@ def _count_cues(cues: pd.Index, words: Words, starts: np.ndarray) -> tuple[np.nd
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _describe(cues: pd.Index, texts: pa.Array) -> _Features:
+def _describe(cues: Cues, texts: pa.Array) -> _Features:
     words = folded_words(texts)
     n_passages = words.counts // PASSAGE_WORDS + 1
     owners = owners_of(n_passages)
     lengths = (words.counts / n_passages)[owners]
     starts = words.offsets[owners] + (ranges(0, n_passages) * lengths).astype(np.int64)
-    passages, numbers, counts = _count_cues(cues, words, starts)
+    passages, numbers, counts = _count_cues(cues.terms, words, starts)
+    excess = np.log2((1 + counts) / (1 + cues.clean_rates[numbers] * lengths[passages]))
 
     sizes = np.bincount(passages, minlength=len(starts))
     ends = np.cumsum(sizes)
-    values = np.insert(np.log2(1 + counts), ends, -np.log2(1 + 3 * lengths / PASSAGE_WORDS))
-    return _Features(np.insert(numbers, ends, len(cues)), values, offsets_of(sizes + 1)[offsets_of(n_passages)])
+    values = np.insert(excess, ends, -np.log2(1 + 3 * lengths / PASSAGE_WORDS))
+    return _Features(np.insert(numbers, ends, len(cues.terms)), values, offsets_of(sizes + 1)[offsets_of(n_passages)])
 
 
-def _described(texts: DataFrame, cues: pd.Index) -> DataFrame:
+def _described(texts: DataFrame, cues: Cues) -> DataFrame:
     """The features of each text, and a ``draw`` that is as good as random and the same on every run."""
 
     def describe(chunks: Chunks) -> Iterator[Columns]:

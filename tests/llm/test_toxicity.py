@@ -48,6 +48,20 @@ def test_odd_rows_are_judged_by_their_whole_text(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_two_examples_teach_a_stem_that_they_use_in_many_forms(spark):
+    rng = random.Random(4)
+
+    def compounds(count):
+        return " ".join([prose(rng, 80), *(f"vrusk{rng.randrange(10**6)}" for _ in range(count))])
+
+    # The stem turns up once in some clean texts too, so merely having it says little.
+    toxic = [*(compounds(6) for _ in range(8)), *(invent(rng, toxic=True) for _ in range(112))]
+    clean = [*(compounds(1) for _ in range(8)), *(invent(rng, toxic=False) for _ in range(872))]
+    corpus = list(enumerate(toxic + clean))
+    model = train_toxicity(documents(spark, corpus[:120:4]), documents(spark, corpus), prior=0.12)
+    assert rows_of(model.drop_toxic(documents(spark, [(1, compounds(1)), (2, compounds(6))])), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize(("n_toxic", "n_unlabelled"), [(0, 5), (5, 0)])
 def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, n_toxic, n_unlabelled):
     rows = [(n, "zurf zurf") for n in range(5)]
