@@ -17,14 +17,16 @@ from shelfline.replay.script import Script, read_script
 from shelfline.replay.verdicts import History, settle
 from shelfline.schema import TableSpec
 from shelfline.shop import BOOKS, DEFAULT_BOOK, DEFAULT_LOYALTY_POINTS, ORDER_LINES, ORDERS, REVIEWS
-from shelfline.sources.database import Append, Database, Replace, Write, open_for_change, stored_specs
+from shelfline.sources.database import Append, Database, Replace, Tables, Write, open_for_change, stored_specs
 from shelfline.sources.feeds import rows_for
 from shelfline.sources.scratch import Scratch
 
-# A stop loses at most one part of the script, but each part reads the stored keys and may rewrite three tables.
+# A span of the script is judged at once, which reads the stored keys, and then committed in parts, each of which
+# rewrites three tables. After a stop, the uncommitted rest of a span is judged again.
+STATEMENTS_PER_SPAN = 50_000_000
 MIN_PARTS = 2
-MAX_STATEMENTS_PER_PART = 50_000_000
 
+_REWRITTEN = (BOOKS.name, ORDERS.name, REVIEWS.name)
 _LOG_SCHEMA = (
     "seq bigint, feed string, op string, statement_id bigint, issued_at timestamp_ntz, n_rows bigint, "
     "outcome string, reason string"
@@ -60,45 +62,63 @@ def replay_change_script(
             first=done + 1,
         )
         n_statements = script.statements.count()
-        size = statements_per_commit or min(math.ceil(n_statements / MIN_PARTS), MAX_STATEMENTS_PER_PART) or 1
-        for first in range(done + 1, done + n_statements + 1, size):
-            _replay(db, script.between(first, first + size - 1))
+        size = statements_per_commit or min(math.ceil(n_statements / MIN_PARTS), STATEMENTS_PER_SPAN) or 1
+        starts, parts_per_span = range(done + 1, done + n_statements + 1, size), max(STATEMENTS_PER_SPAN // size, 1)
+        for number in range(0, len(starts), parts_per_span):
+            _replay(db, script, starts[number : number + parts_per_span])
     if not db.version:
         db.commit({})
     return db["replay_log"]
 
 
-def _replay(db: Database, script: Script) -> None:
+def _replay(db: Database, script: Script, starts: range) -> None:
+    """Judge the parts that begin at ``starts`` together, and commit one after the other."""
     with Scratch(db.spark) as scratch:
-        failures, history = settle(gather_facts(script, db, scratch), scratch)
-        log = script.statements.join(failures, "seq", "left").selectExpr(
-            "* EXCEPT (reason)",
-            "IF(reason IS NULL, 'committed', IF(reason = 'no_match', reason, 'rolled_back')) AS outcome",
-            "nullif(reason, 'no_match') AS reason",
-        )
-        records = script.records.join(failures, "seq", "left_anti").fillna({"loyalty_points": DEFAULT_LOYALTY_POINTS})
-        requests = script.requests.join(failures, "seq", "left_anti")
-        db.commit(
-            {
-                **_table_writes(db, records, requests, history, scratch),
-                "replay_log": Append(log),
-                "replayed_rows": Append(script.records.select("row_id")),
-                "replayed_requests": Append(script.requests.select("change_id")),
-            }
-        )
+        span = script.between(starts[0], starts[-1] + starts.step - 1)
+        failures, history = settle(gather_facts(span, db, scratch), scratch)
+        committed = span.without(failures)
+        # The history knows rows by where they were before the span, so every part changes the tables of that time.
+        before = {name: db[name] for name in _REWRITTEN}
+        for first in starts:
+            last = first + starts.step - 1
+            with Scratch(db.spark) as this_part:
+                db.commit(
+                    {
+                        **_appends(db, committed.between(first, last).records, this_part),
+                        **_rewrites(before, committed.between(starts[0], last), history.until(last), this_part),
+                        **_logs(span.between(first, last), failures),
+                    }
+                )
+
+
+def _logs(part: Script, failures: DataFrame) -> dict[str, Write]:
+    log = part.statements.join(failures, "seq", "left").selectExpr(
+        "* EXCEPT (reason)",
+        "IF(reason IS NULL, 'committed', IF(reason = 'no_match', reason, 'rolled_back')) AS outcome",
+        "nullif(reason, 'no_match') AS reason",
+    )
+    return {
+        "replay_log": Append(log),
+        "replayed_rows": Append(part.records.select("row_id")),
+        "replayed_requests": Append(part.requests.select("change_id")),
+    }
+
+
+def _appends(db: Database, records: DataFrame, scratch: Scratch) -> dict[str, Write]:
+    """The committed ``records`` for the tables that only grow."""
+    records = records.fillna({"loyalty_points": DEFAULT_LOYALTY_POINTS})
+    grown = [spec for spec in stored_specs(db) if spec.name not in _REWRITTEN]
+    return {spec.name: Append(new_rows(db, spec, rows_for(records, spec), scratch)) for spec in grown}
 
 
-def _table_writes(
-    db: Database, records: DataFrame, requests: DataFrame, history: History, scratch: Scratch
-) -> dict[str, Write]:
-    """The net effect of the committed ``records`` and ``requests``."""
+def _rewrites(before: Tables, committed: Script, history: History, scratch: Scratch) -> dict[str, Write]:
+    """The net effect of the ``committed`` statements on the tables whose rows change."""
+    records, requests = committed.records, committed.requests
     fates = scratch.table(_book_fates(requests, history))
-    grown = [spec for spec in stored_specs(db) if spec.name not in (BOOKS.name, ORDERS.name, REVIEWS.name)]
     return {
-        **{spec.name: Append(new_rows(db, spec, rows_for(records, spec), scratch)) for spec in grown},
-        "books": Replace(storable(scratch.table(_books(db["books"], records, fates)))),
-        "book_orders": Replace(_orders(db["book_orders"], records, requests)),
-        "reviews": Replace(_reviews(db["reviews"], records, fates, history)),
+        "books": Replace(storable(scratch.table(_books(before["books"], records, fates)))),
+        "book_orders": Replace(_orders(before["book_orders"], records, requests)),
+        "reviews": Replace(_reviews(before["reviews"], records, fates, history)),
     }
 
 

@@ -26,6 +26,10 @@ class Script:
         within = F.col("seq").between(first, last)
         return Script(self.statements.where(within), self.records.where(within), self.requests.where(within))
 
+    def without(self, statements: DataFrame) -> Script:
+        parts = (self.statements, self.records, self.requests)
+        return Script(*(part.join(statements, "seq", "left_anti") for part in parts))
+
 
 def read_script(
     import_rows: DataFrame, requests: DataFrame, specs: Sequence[TableSpec], scratch: Scratch, first: int = 1

@@ -68,6 +68,11 @@ class History:
     heirs: DataFrame
     """For a deleted ``book``, each ``heir`` that its reviews pass to, and ``since`` when."""
 
+    def until(self, last: int) -> History:
+        """The history of the statements up to ``last``, on which the later ones have no bearing."""
+        reached = F.col("seq") <= last
+        return History(self.found.where(reached), self.first_books.where(reached), self.heirs.where(f"since <= {last}"))
+
     @property
     def deaths(self) -> DataFrame:
         """The ``token`` of each deleted row, and the statement at which it ``died``."""

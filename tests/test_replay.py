@@ -6,19 +6,20 @@ import logging
 import random
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pytest
 
 from shelfline import Database
-from shelfline.replay import verdicts
+from shelfline.replay import job, verdicts
 from shelfline.replay.job import replay_change_script
 from tests.serial_shop import SerialShop
-from tests.support import NOON, Stopped, assert_same_rows, record, rows_of
+from tests.support import NOON, Stopped, assert_same_rows, record, rows_of, write_shop
 
 
-def assert_serial(spark, folder, output, log):
-    serial, db = SerialShop(folder), Database(spark, output)
+def assert_serial(spark, folder, output, log, version=None):
+    serial, db = SerialShop(folder), Database(spark, output, version=version)
     assert rows_of(log, "seq", "statement_id", "outcome", "reason") == serial.log
     for name, rows in serial.tables.items():
         written = db[name].toArrow()
@@ -166,6 +167,22 @@ def test_overlapping_resends_settle_at_once_and_alone(spark, shop, output, caplo
     assert_serial(spark, folder, output, log)
 
 
+def test_parts_are_judged_together_and_each_commit_is_a_serial_state(spark, tmp_path, output, monkeypatch):
+    def counting(script, *arguments):
+        judged.append(script.statements.count())
+        return gather_facts(script, *arguments)
+
+    judged, gather_facts = [], job.gather_facts
+    monkeypatch.setattr(job, "gather_facts", counting)
+    monkeypatch.setattr(job, "STATEMENTS_PER_SPAN", 120)
+    steps, ends = random_steps(seed=2, count=125, ranges=5), (40, 80, 120, 125)
+    folders = [tiny_shop(partial(write_shop, tmp_path / f"first-{end}"), steps[:end]) for end in ends]
+    log = replay_change_script(spark, folders[-1], output, statements_per_commit=40)
+    assert judged == [120, 5]
+    for version, (end, folder) in enumerate(zip(ends, folders), start=1):
+        assert_serial(spark, folder, output, log.where(f"seq <= {end}"), version)
+
+
 def test_tangled_script_resumes_after_a_stop(spark, shop, output, stop_at_commit):
     folder = tiny_shop(shop, random_steps(seed=1, count=300, ranges=10))
     stop_at_commit(1, after=True)
