@@ -25,6 +25,7 @@ from shelfline.sources.scratch import Scratch, materialize
 _LOOSE_SPACE = r"[ \t-\r]{2,}|[\t-\r]"
 _LAYOUT = "layout.json"
 _DELIVERIES = "deliveries"
+_ENTRY_SCHEMA = "digest binary, keep_id bigint, delivery string"
 
 
 def text_digest(text: Column) -> Column:
@@ -43,6 +44,8 @@ class DigestIndex:
         self._spark = spark
         self._folder = Folder(spark, path)
         if not self._folder.exists(_LAYOUT):
+            if self._folder.matching(f"{_DELIVERIES}/*"):
+                raise ValueError(f"{self._folder.uri} is an unfinished copy of an index")
             self._folder.create_folder(_DELIVERIES)
             n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             self._folder.create_text(_LAYOUT, json.dumps({"n_buckets": n_buckets}))
@@ -53,7 +56,7 @@ class DigestIndex:
         with self._table_name() as table:
             self._spark.sql(
                 f"""
-                CREATE TABLE {table} (digest binary, keep_id bigint, delivery string) USING parquet
+                CREATE TABLE {table} ({_ENTRY_SCHEMA}) USING parquet
                 OPTIONS (path {json.dumps(self._folder / _DELIVERIES)}, recursiveFileLookup true)
                 CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS
                 """
@@ -83,6 +86,26 @@ class DigestIndex:
         verdicts = self._verdicts(docs, delivery).groupBy(*KEY, "kept").agg(F.count("*").alias("n_rows"))
         return keep_once(docs, materialize(verdicts))
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> DigestIndex:
+        """A copy in the new folder ``path`` with one sorted file per bucket, where this one has a file per delivery.
+
+        An index that has outgrown its buckets can get more. It gives the same verdicts, also on a delivery that is
+        added again. This index stays as it is, and the copy is an index only once it is whole.
+        """
+        folder, n_buckets = Folder(self._spark, path), n_buckets or self.n_buckets
+        if folder.exists(_LAYOUT) or folder.exists(_DELIVERIES):
+            raise FileExistsError(folder.uri)
+        folder.create_folder(_DELIVERIES)
+        # The names of the deliveries stay taken, as empty folders.
+        for delivery in self._folder.matching(f"{_DELIVERIES}/*"):
+            folder.create_folder(delivery)
+        # Read as plain files, so that the shuffle into buckets can't be optimised away.
+        reader = self._spark.read.schema(_ENTRY_SCHEMA).option("recursiveFileLookup", True)
+        draft = self._write_draft(reader.parquet(self._folder / _DELIVERIES), folder, n_buckets)
+        folder.rename(draft, f"{_DELIVERIES}/compacted-{uuid.uuid4().hex}")
+        folder.create_text(_LAYOUT, json.dumps({"n_buckets": n_buckets}))
+        return DigestIndex(self._spark, path)
+
     def _verdicts(self, docs: DataFrame, delivery: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery):
             raise ValueError(f"a delivery needs a plain name, not {delivery!r}")
@@ -104,12 +127,15 @@ class DigestIndex:
             if not entries.isEmpty():
                 raise ValueError(f"delivery {delivery} was added before, with other texts")
             return
+        draft = self._write_draft(entries.withColumn("delivery", F.lit(delivery)), self._folder, self.n_buckets)
+        self._folder.rename(draft, published)
+
+    def _write_draft(self, entries: DataFrame, folder: Folder, n_buckets: int) -> str:
         draft = f"draft-{uuid.uuid4().hex}"
-        rows = self._in_buckets(entries.withColumn("delivery", F.lit(delivery)))
         with self._table_name() as table:
-            writer = rows.write.format("parquet").option("path", self._folder / draft)
-            writer.bucketBy(self.n_buckets, "digest").sortBy("digest").saveAsTable(table)
-        self._folder.rename(draft, published)
+            writer = entries.repartition(n_buckets, "digest").write.format("parquet").option("path", folder / draft)
+            writer.bucketBy(n_buckets, "digest").sortBy("digest").saveAsTable(table)
+        return draft
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.n_buckets, "digest")

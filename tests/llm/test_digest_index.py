@@ -72,6 +72,31 @@ def test_a_later_delivery_meets_the_index_once_despite_a_stop(spark, output, mon
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_a_compacted_index_has_a_file_per_bucket_and_gives_the_same_verdicts(spark, tmp_path):
+    index, tuesday = DigestIndex(spark, str(tmp_path / "old"), 2), documents(spark, [(1, "text 50"), (2, "new")])
+    index.add(documents(spark, [(n, f"text {n}") for n in range(50, 90)]), "monday")
+    verdicts = rows_of(index.add(tuesday, "tuesday"))
+
+    compact = index.compacted(str(tmp_path / "new"), n_buckets=3)
+    assert compact.n_buckets == len(list(tmp_path.glob("new/deliveries/*/*.parquet"))) == 3
+    assert rows_of(compact.entries()) == rows_of(index.entries())
+    assert rows_of(compact.add(tuesday, "tuesday")) == verdicts
+    with pytest.raises(ValueError, match="other texts"):
+        compact.add(documents(spark, [(4, "newer")]), "monday")
+    with pytest.raises(FileExistsError):
+        compact.compacted(str(tmp_path / "old"))
+
+
+def test_a_stopped_compaction_is_not_taken_for_an_index(spark, tmp_path, stop_at_commit):
+    index = DigestIndex(spark, str(tmp_path / "old"), 2)
+    index.add(documents(spark, [(1, "text")]), "monday")
+    stop_at_commit()
+    with pytest.raises(Stopped):
+        index.compacted(str(tmp_path / "new"))
+    with pytest.raises(ValueError, match="unfinished"):
+        DigestIndex(spark, str(tmp_path / "new"))
+
+
 def test_an_empty_delivery_adds_nothing(spark, output):
     index = DigestIndex(spark, output, 2)
     assert index.add(documents(spark, []), "nothing").isEmpty() and index.entries().isEmpty()
