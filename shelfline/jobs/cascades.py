@@ -50,7 +50,8 @@ def on_delete_set_default(spark: SparkSession, source: str, output: str | None =
         requests = requests_for(db["change_requests"], ["delete_book"], "changed_at", "book_id")
         requests = scratch.table(unseen(requests, db, "book_deletes_log", "change_id"))
         if not nothing_new(requests, db, "book_deletes_log"):
-            verdicts = scratch.table(judge_book_deletes(db, requests.selectExpr("book_id AS id").distinct()))
+            targets = scratch.table(requests.selectExpr("book_id AS id").distinct())
+            verdicts = scratch.table(judge_book_deletes(db, targets))
             refused = requests.join(verdicts.where("refusal IS NOT NULL"), F.expr("book_id <=> id"))
             after = db.stage(
                 {

@@ -68,18 +68,21 @@ def missing_parents(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> Data
 
 
 def latecomers(rows: DataFrame, rule: KeyRule, stored: DataFrame, arrival: str) -> DataFrame:
-    """The rows whose key is stored, or is held by a row with a lower value of the unique ``arrival``."""
+    """The rows whose key is stored, or is held by a row with a lower ``arrival``, which is unique and not null."""
     rows = _with_key(rows, rule)
-    firsts = rows.groupBy(*rule.columns).agg(F.min(arrival).alias("_first"))
-    winners = _not_stored(firsts, rows, rule, stored).selectExpr(f"_first AS {arrival}")
-    return rows.join(winners, arrival, "left_anti")
+    rivals = union_all([rows.select(*rule.columns, arrival), _stored_keys(rows, rule, stored)])
+    firsts = rivals.groupBy(*rule.columns).agg(
+        F.min(arrival).alias("_first"), F.every(F.isnotnull(arrival)).alias("_new")
+    )
+    return rows.join(firsts.where("_new").selectExpr(f"_first AS {arrival}"), arrival, "left_anti")
 
 
 def clashes(rows: DataFrame, rule: KeyRule, stored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The rows whose key is stored, or is held by another row that is equal in the ``within`` columns."""
     rows, scope = _with_key(rows, rule), [*within, *rule.columns]
     alone = rows.groupBy(*scope).agg(F.count("*").alias("_n")).where("_n = 1")
-    return attach(rows, _not_stored(alone, rows, rule, stored), scope, "left_anti")
+    free = attach(alone, _stored_keys(rows, rule, stored).distinct(), rule.columns, "left_anti")
+    return attach(rows, free, scope, "left_anti")
 
 
 def violations(
@@ -118,7 +121,6 @@ def _with_key(rows: DataFrame, rule: KeyRule) -> DataFrame:
     return rows.dropna(subset=list(rule.columns)) if rule.name == "primary_key" else rows
 
 
-def _not_stored(values: DataFrame, rows: DataFrame, rule: KeyRule, stored: DataFrame) -> DataFrame:
-    """Those of the key ``values`` of ``rows`` that no stored row has. Stored rows may repeat a key."""
-    held = narrowed(stored.select(*rule.columns), rows, rule.columns)
-    return attach(values, held.distinct(), rule.columns, "left_anti")
+def _stored_keys(rows: DataFrame, rule: KeyRule, stored: DataFrame) -> DataFrame:
+    """The key of each stored row that shares it with one of ``rows``. Stored rows may repeat a key."""
+    return narrowed(stored.select(*rule.columns), rows, rule.columns)

@@ -38,9 +38,16 @@ def judge_book_deletes(tables: Tables, ids: DataFrame) -> DataFrame:
     """For distinct book ``id`` values, the ``refusal`` to delete each, or null, and its ``n_reviews``.
 
     The reviews of a deleted book move to the default book. So that book is never deleted, and while
-    it isn't stored, no book with reviews is.
+    it isn't stored, no book with reviews is. ``ids`` should come from a written table, so that Spark can
+    broadcast a few of them, or else split a bestseller's rows.
     """
-    reviews = narrowed(tables["reviews"].selectExpr("book_id AS id"), ids, ["id"])
+    mentions = union_all(
+        [
+            tables["books"].selectExpr("id", "true AS stored"),
+            tables["reviews"].selectExpr("book_id AS id", "true AS review"),
+            blocking_rows(tables, "books").selectExpr("id", "true AS blocked"),
+        ]
+    )
     default_stored = tables["books"].where(F.col("id") == DEFAULT_BOOK).agg(F.count("*") > 0).scalar()
     refusal = (
         F.when(F.isnull("stored"), "no_match")
@@ -49,10 +56,10 @@ def judge_book_deletes(tables: Tables, ids: DataFrame) -> DataFrame:
         .when((F.col("n_reviews") > 0) & ~default_stored, "no_default_book")
     )
     return (
-        ids.join(narrowed(tables["books"], ids, ["id"]).selectExpr("id", "true AS stored"), "id", "left")
-        .join(_blocked_books(tables, ids), "id", "left")
-        .join(reviews.groupBy("id").agg(F.count("*").alias("n_reviews")), "id", "left")
-        .select("id", refusal.alias("refusal"), F.zeroifnull("n_reviews").alias("n_reviews"))
+        union_all([ids, mentions.join(ids, "id", "left_semi")])
+        .groupBy("id")
+        .agg(F.max("stored").alias("stored"), F.max("blocked").alias("blocked"), F.count("review").alias("n_reviews"))
+        .select("id", refusal.alias("refusal"), "n_reviews")
     )
 
 
