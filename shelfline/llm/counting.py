@@ -7,13 +7,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import run_starts
-from shelfline.llm.tasks import Chunks, Columns, map_chunks, piles
+from shelfline.llm.arrays import GOLDEN, from_binary, mix, run_starts, to_binary
+from shelfline.llm.tasks import Chunks, Columns, map_chunks, map_groups, piles
 
 _PILE_BYTES = 2**25
+_ROWS_PER_BUCKET = 500_000
+_TALLY = np.dtype([("first", "<u8"), ("second", "<u8"), ("n", "<u4")])
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -25,6 +27,27 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
     return tallies.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def count_pairs(texts: DataFrame, pairs_of: Callable[[pa.Array], np.ndarray], n_pairs: int, at_least: int) -> DataFrame:
+    """Each pair of hashes that ``pairs_of`` gives ``at_least`` times: its ``key``, ``first``, ``second`` and ``n``.
+
+    Most pairs occur once, so they are shuffled in packed buckets, and only those that are returned become rows.
+    ``n_pairs`` is about how many to expect, and only sets the number of buckets.
+    """
+    tally = partial(_tally_pairs, pairs_of, bucket_count(texts.sparkSession, n_pairs))
+    packed = map_chunks(texts.select("text"), tally, "bucket long, tallies binary")
+    return map_groups(packed, ["bucket"], partial(_sum_pairs, at_least), "key long, first long, second long, n long")
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for each ordered pair of hashes."""
+    return mix(first * GOLDEN + second + np.uint64(1))
+
+
+def bucket_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough buckets for each to fit in a worker's memory, and for every shuffle partition to get a few."""
+    return max(n_rows // _ROWS_PER_BUCKET + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _tally(keys_of: Callable[[pa.Array], np.ndarray], chunks: Chunks) -> Iterator[Columns]:
     for pile in piles((keys_of(chunk["text"]).view(np.int64) for chunk in chunks), _PILE_BYTES):
         yield _counted(pile)
@@ -37,3 +60,31 @@ def _counted(pile: list[np.ndarray]) -> Columns:
     keys.sort()
     starts = np.flatnonzero(run_starts(keys))
     return {"key": keys[starts], "n": np.diff(starts, append=len(keys))}
+
+
+def _tally_pairs(pairs_of: Callable[[pa.Array], np.ndarray], n_buckets: int, chunks: Chunks) -> Iterator[Columns]:
+    for pile in piles((pairs_of(chunk["text"]) for chunk in chunks), _PILE_BYTES // 2):
+        first, second = np.concatenate(pile).T
+        pile.clear()
+        keys, rows, counts = _summed(pair_keys(first, second), np.ones(len(first), np.uint8))
+        tallies = np.empty(len(keys), _TALLY)
+        tallies["first"], tallies["second"], tallies["n"] = first[rows], second[rows], counts
+        # A bucket is a range of keys, and so a slice of the sorted tallies.
+        buckets = ((keys >> 32) * n_buckets >> 32).view(np.int64)
+        starts = np.flatnonzero(run_starts(buckets))
+        yield {"bucket": buckets[starts], "tallies": to_binary(tallies, np.append(starts, len(keys)))}
+
+
+def _sum_pairs(at_least: int, batches: Chunks) -> Iterator[Columns]:
+    tallies = np.concatenate([from_binary(batch["tallies"], _TALLY)[0] for batch in batches])
+    keys, rows, counts = _summed(pair_keys(tallies["first"], tallies["second"]), tallies["n"])
+    enough = counts >= at_least
+    first, second = (tallies[name][rows[enough]].view(np.int64) for name in ("first", "second"))
+    yield {"key": keys[enough].view(np.int64), "first": first, "second": second, "n": counts[enough]}
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, a row at which each stands, and the sum of its counts."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)

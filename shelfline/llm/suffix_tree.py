@@ -1,19 +1,19 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The root predicts by word frequency, smoothed by adding one. Any context that is frequent enough is a candidate
-state, and is retained if what follows it diverges from what its suffix predicts. A state's distribution is
-smoothed toward its suffix's, and a token is scored by the longest retained suffix of the tokens before it.
+The root predicts by word frequency, smoothed by adding one. Any context that some token follows ``MIN_COUNT`` times
+is a candidate state, and is retained if what follows it diverges from what its suffix predicts. A state's distribution
+is smoothed toward its suffix's, and a token is scored by the longest retained suffix of the tokens before it.
 
-Every count is exact and over all training texts. The vocabulary grows with them, so it stays a table and is
-joined. At most ``1 / share`` sequences of one length can each make up ``share`` of the tokens, which bounds
-whatever is broadcast. Words are told apart by 64-bit hashes.
+Every count is exact and over all training texts. The vocabulary and the states grow with them, so they stay tables
+and are joined. Only the common ones are broadcast: at most ``1 / share`` sequences of one length can each make up
+``share`` of the tokens. Words and sequences are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
@@ -23,34 +23,40 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import list_sums, offsets_of, to_lists
-from shelfline.llm.counting import count_keys
+from shelfline.llm.arrays import list_sums, offsets_of, ranges, run_starts, to_lists
+from shelfline.llm.counting import bucket_count, count_keys, count_pairs, pair_keys
 from shelfline.llm.documents import keyed_texts
+from shelfline.llm.key_filter import KeyFilter
 from shelfline.llm.learning import bernoulli_divergence, relative_entropy
-from shelfline.llm.tasks import Chunks, Columns, map_chunks
+from shelfline.llm.tasks import Chunks, Columns, map_chunks, map_groups, whole
 from shelfline.llm.words import spaced_words
-from shelfline.sources.scratch import materialize
+from shelfline.operators.frames import literal_table, union_all
+from shelfline.sources.scratch import Scratch, materialize
 
-# Words with this share of the tokens are looked up in memory, which also takes every hot key out of the join.
-COMMON_WORD_SHARE = 1e-6
-# However small the corpus, a sequence must occur this often to be a candidate.
+# Words and sequences with this share of the tokens are looked up in memory, which also takes every hot key out of
+# the join. The scores don't depend on it.
+COMMON_SHARE = 1e-6
+# Whatever the size of the corpus, a sequence that occurs this often is a candidate.
 MIN_COUNT = 3
 
+# As a context, the end stands for the start of a text: each text has one of both.
 _END = np.uint64(0)
+_UNSEEN = np.uint64(1)
+
+_LEVEL_SCHEMA = "key long, n long, probability double, gain double, context long, total long, back_off double"
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length, each a context and a next token.
+    """The common sequences of one length, each a context and a next token.
 
-    A sequence's key holds the numbers, in the level below, of its context and of its own suffix. ``gains`` are
-    log10 ratios to what the shorter context predicts, and ``back_offs`` is that ratio for any other token after
-    each context. Both are 0 where the context isn't a state.
+    A sequence's key is a hash of those of its context and of its own suffix. For each common sequence of the level
+    below, ``back_offs`` has the log10 ratio of what it predicts to what its suffix does. ``gains`` is what a token
+    with a probability of its own adds to that. Both are 0 where the context isn't a state, and end in a 0 for
+    whatever isn't common. ``n_states`` counts the rare states too.
     """
 
     keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
     gains: np.ndarray
     back_offs: np.ndarray
     n_states: int
@@ -58,45 +64,52 @@ class Level:
 
 @dataclass(frozen=True)
 class Tree:
-    """The part of the model that tasks hold: the common words, commonest first, and the levels above them."""
+    """The part of the model that tasks hold: the common words, the levels above them, and a filter for the rest."""
 
     words: np.ndarray
     counts: np.ndarray
-    n_frequent: int
-    levels: tuple[Level, ...] = ()
+    levels: tuple[Level, ...]
+    rare_keys: KeyFilter
 
     @cached_property
     def lookup(self) -> pd.Index:
         return pd.Index(self.words)
 
-    def walk(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's gain over the root, and the keys of the sequences that one more level would count.
+    def walk(
+        self, words: np.ndarray, offsets: np.ndarray, rare_words: np.ndarray | np.uint64 = _UNSEEN
+    ) -> tuple[np.ndarray, pa.Array]:
+        """Each token's gain over the root from common sequences, and each text's keys to look up in the tables.
 
-        The gains along a token's ever longer contexts add up to that of the longest one that is a state.
+        ``words`` are numbers in ``lookup``, and ``rare_words`` the hashes of those that are -1. The gains along a
+        token's ever longer contexts add up to that of the longest one that is a state.
         """
-        gains = np.zeros(len(words))
-        sequences = np.where(words < self.n_frequent, words, -1)
-        # The start of a text is a context too, numbered after the frequent words.
-        contexts = _previous(sequences, offsets, at_start=self.n_frequent)
-        for level in self.levels:
-            places, keys = _sequence_keys(contexts, sequences)
-            sequences = np.full(len(words), -1)
-            sequences[places] = level.keys.get_indexer(keys)
-            listed, backed_off = sequences >= 0, (sequences < 0) & (contexts >= 0)
-            gains[listed] += level.gains[sequences[listed]]
-            gains[backed_off] += level.back_offs[contexts[backed_off]]
-            contexts = _previous(sequences, offsets, at_start=-1)
-        return gains, _sequence_keys(contexts, sequences)[1]
+        tokens = np.append(self.words, _UNSEEN)[words]
+        tokens[words < 0] = rare_words
+        gains, numbers, keys, wanted = np.zeros(len(words)), words, [tokens], [words < 0]
+        positions = ranges(0, np.diff(offsets))
+        for height, level in enumerate(self.levels):
+            fits, contexts = positions >= height, np.roll(numbers, 1)
+            keys.append(_longer(keys[-1]))
+            numbers = np.where(fits, level.keys.get_indexer(keys[-1]), -1)
+            gains += level.back_offs[contexts] * fits + level.gains[numbers]
+            wanted.append(fits & (numbers < 0) & self.rare_keys.may_hold(keys[-1]))
+        wanted = np.column_stack(wanted)
+        return gains, to_lists(np.column_stack(keys)[wanted].view(np.int64), offsets_of(wanted.sum(axis=1))[offsets])
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model: the count ``n`` of each word ``key`` as a table, their totals, and the tree."""
+    """A trained model: the count ``n`` of each word ``key`` as a table, their totals, and the tree.
+
+    ``rare_gains`` is the part of the tree that isn't common. Each occurrence of a ``key`` adds ``gain`` to a text's
+    score: a state has a row for its back-off, and so has each token with a probability of its own after a state.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
     tree: Tree
+    rare_gains: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row, also with a null or repeated id. A null text is empty: its only token is the end.
@@ -105,14 +118,18 @@ class SuffixTreeModel:
         probability at the root; and ``score``, its log10 probability under the tree.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        schema = "doc_id long, n_tokens long, log_counts double, gain double, rare array<long>"
+        schema = "doc_id long, n_tokens long, n_rare long, log_counts double, gain double, rare array<long>"
         walked = map_chunks(keyed_texts(docs).drop("text_key"), partial(_walk_texts, tree), schema)
-        walked = materialize(walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+        walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             walked.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key")
+            .join(union_all([self.vocabulary, self.rare_gains]), "key")
             .groupBy("row")
-            .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
+            .agg(
+                F.count("n").alias("n_found"),
+                F.sum(F.log10(F.col("n") + 1)).alias("log_found"),
+                F.sum("gain").alias("rare_gain"),
+            )
         )
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         base_score = F.col("log_counts") + F.zeroifnull("log_found") - F.col("n_tokens") * log_total
@@ -121,40 +138,41 @@ class SuffixTreeModel:
             "n_tokens",
             (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
 
-def train_suffix_tree(
-    docs: DataFrame, depth: int = 3, min_share: float = 1e-5, smoothing: float = 8.0
-) -> SuffixTreeModel:
+def train_suffix_tree(docs: DataFrame, depth: int = 3, *, smoothing: float = 8.0) -> SuffixTreeModel:
     """Learn a tree with contexts of up to ``depth`` tokens, in one scan of ``docs`` for each length.
 
     Tokens are the words between ASCII white space, with A-Z lowered, and one end per text. A context and a
-    next token are considered if they make up ``min_share`` of the tokens. ``smoothing`` is the number of
+    next token are considered if they occur ``MIN_COUNT`` times. ``smoothing`` is the number of
     occurrences that a suffix's prediction is worth. Without any training text, every text scores 0.
     """
-    texts = keyed_texts(docs)
+    spark, texts = docs.sparkSession, keyed_texts(docs)
     vocabulary = materialize(count_keys(texts, lambda column: tokens_of(column)[0]))
-    n_texts = F.sum(F.when(F.col("key") == int(_END), F.col("n")))
-    n_tokens, n_distinct, n_texts = (n or 0 for n in vocabulary.agg(F.sum("n"), F.count("*"), n_texts).first())
-
-    common = vocabulary.where(F.col("n") >= max(min(min_share, COMMON_WORD_SHARE) * n_tokens, MIN_COUNT))
-    words, counts = _commonest_first(common)
-    min_count = max(min_share * n_tokens, MIN_COUNT)
-    tree = Tree(words.view(np.uint64), counts, int(np.count_nonzero(counts >= min_count)))
-
-    counts = np.append(counts[: tree.n_frequent], n_texts)
-    probabilities = (counts + 1) / (n_tokens + n_distinct + 1)
-    for _ in range(depth):
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
-        keys, found = _commonest_first(count_keys(texts, partial(_next_keys, shared)).where(F.col("n") >= min_count))
-        shared.destroy()
-        if not len(keys):
-            break
-        level = _grow(keys, found, counts, probabilities, math.log(n_tokens), smoothing)
-        tree, counts, probabilities = replace(tree, levels=(*tree.levels, level)), level.counts, level.probabilities
-    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, tree)
+    n_tokens, n_distinct = (n or 0 for n in vocabulary.agg(F.sum("n"), F.count("*")).first())
+    common = max(COMMON_SHARE * n_tokens, MIN_COUNT)
+    words, counts = _collected(vocabulary.where(F.col("n") >= common), "n")
+
+    at_root = (F.col("n") + 1) / (n_tokens + n_distinct + 1)
+    sequences = vocabulary.where(F.col("n") >= MIN_COUNT).withColumn("probability", at_root)
+    levels, rare = [], [literal_table(spark, [], "key long, gain double")]
+    with Scratch(spark) as scratch:
+        for height in range(depth):
+            shorter = spark.sparkContext.broadcast(KeyFilter(sequences))
+            counted = scratch.table(count_pairs(texts, partial(_candidates, shorter, height), n_tokens, MIN_COUNT))
+            shorter.destroy()
+            if not (n_candidates := counted.count()):
+                break
+            sequences = scratch.table(_tested(counted, n_candidates, sequences, math.log(n_tokens), smoothing))
+            states = sequences.dropna(subset="back_off").selectExpr("context AS key", "total AS n", "back_off AS gain")
+            levels.append(_common_part(sequences, states, levels[-1].keys if levels else pd.Index(words), common))
+            gains = sequences.where("gain != 0").select(*states.columns).union(states)
+            rare.append(gains.where(F.col("n") < common).drop("n"))
+        rare_gains = materialize(union_all(rare))
+    tree = Tree(words, counts, tuple(levels), KeyFilter(rare_gains))
+    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, tree, rare_gains)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,15 +181,28 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], _END), offsets_of(words.counts + 1)
 
 
-def _grow(
-    keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray, penalty: float, smoothing: float
-) -> Level:
-    """Test the contexts of one level, which occur ``totals`` times, against the probabilities of the level below.
+def _tested(counted: DataFrame, n_rows: int, shorter: DataFrame, penalty: float, smoothing: float) -> DataFrame:
+    """The ``counted`` pairs of a context and a suffix, both among the ``shorter`` sequences, as a level's table."""
+    candidates = (
+        counted.withColumnsRenamed({"first": "context", "second": "suffix"})
+        .join(shorter.selectExpr("key AS suffix", "probability AS expected"), "suffix")
+        .join(shorter.selectExpr("key AS context", "n AS total"), "context")
+        .withColumn("bucket", F.pmod("context", F.lit(bucket_count(counted.sparkSession, n_rows))))
+    )
+    return map_groups(candidates.drop("suffix"), ["bucket"], partial(_grow, penalty, smoothing), _LEVEL_SCHEMA)
+
+
+def _grow(penalty: float, smoothing: float, batches: Chunks) -> Iterator[Columns]:
+    """Test some contexts, which occur ``total`` times, against the probabilities ``expected`` by the level below.
 
     A next token gets a probability of its own if that gains more than ``penalty`` nats on the training texts. A
     context becomes a state if its whole divergence pays that much for each such token, and once for itself.
+    Only the first row of each state has a ``back_off``.
     """
-    contexts, expected = keys >> 32, shorter[keys & 0xFFFFFFFF]
+    rows = whole(batches).sort_by([("context", "ascending"), ("key", "ascending")])
+    firsts = run_starts(rows["context"].to_numpy())
+    contexts, totals = np.cumsum(firsts) - 1, rows["total"].to_numpy()[firsts]
+    counts, expected = rows["n"].to_numpy(), rows["expected"].to_numpy()
     observed = counts / totals[contexts]
 
     def per_context(values: np.ndarray) -> np.ndarray:
@@ -181,7 +212,7 @@ def _grow(
         return np.maximum(1 - per_context(given * own), 1e-12)
 
     # Each token that is singled out changes what is left for the rest, so they are tested again.
-    own = np.zeros(len(keys), bool)
+    own = np.zeros(len(rows), bool)
     while True:
         predicted = (left_by(observed) / left_by(expected))[contexts] * expected
         surprising = ~own & (totals[contexts] * bernoulli_divergence(observed, predicted) > penalty)
@@ -196,30 +227,44 @@ def _grow(
     smoothed = (counts + smoothing * expected) / (totals[contexts] + smoothing)
     back_offs = left_by(smoothed) / left_by(expected)
     probabilities = np.where(own, smoothed, back_offs[contexts] * expected)
-    gains = np.log10(probabilities / expected)
-    return Level(pd.Index(keys), counts, probabilities, gains, np.log10(back_offs), int(retained.sum()))
+    yield {
+        "key": rows["key"],
+        "n": counts,
+        "probability": probabilities,
+        "gain": np.log10(probabilities / (back_offs[contexts] * expected)),
+        "context": rows["context"],
+        "total": rows["total"],
+        "back_off": pa.array(np.log10(back_offs)[contexts], mask=~(firsts & retained[contexts])),
+    }
 
 
-def _previous(sequences: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
-    contexts = np.roll(sequences, 1)
-    contexts[offsets[:-1]] = at_start
-    return contexts
+def _common_part(sequences: DataFrame, states: DataFrame, contexts: pd.Index, common: float) -> Level:
+    """What occurs ``common`` times in a level. ``contexts`` are the keys that do in the level below."""
+    keys, gains = _collected(sequences.where(F.col("n") >= common), "gain")
+    state_keys, ratios = _collected(states.where(F.col("n") >= common), "gain")
+    back_offs = np.zeros(len(contexts) + 1)
+    back_offs[contexts.get_indexer(state_keys)] = ratios
+    return Level(pd.Index(keys), np.append(gains, 0), back_offs, states.count())
 
 
-def _sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A sequence can be frequent only where both its context and its suffix are."""
-    places = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
-    return places, contexts[places] << 32 | suffixes[places]
+def _collected(rows: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.select("key", column).toArrow()
+    return table["key"].to_numpy().view(np.uint64), table[column].to_numpy()
 
 
-def _commonest_first(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counted.toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-    return table["key"].to_numpy(), table["n"].to_numpy()
+def _longer(keys: np.ndarray) -> np.ndarray:
+    """From the keys of the sequences that end at each token, those of the sequences that start a token earlier."""
+    return pair_keys(np.roll(keys, 1), keys)
 
 
-def _next_keys(tree: Broadcast, texts: pa.Array) -> np.ndarray:
-    tokens, offsets = tokens_of(texts)
-    return tree.value.walk(tree.value.lookup.get_indexer(tokens), offsets)[1]
+def _candidates(shorter: Broadcast, height: int, texts: pa.Array) -> np.ndarray:
+    """The context and suffix of a level's sequences. One can be frequent only where both of them are."""
+    keys, offsets = tokens_of(texts)
+    for _ in range(height):
+        keys = _longer(keys)
+    frequent = shorter.value.may_hold(keys)
+    places = np.flatnonzero(frequent & np.roll(frequent, 1) & (ranges(0, np.diff(offsets)) >= height))
+    return np.column_stack([keys[places - 1], keys[places]])
 
 
 def _walk_texts(shared: Broadcast, chunks: Chunks) -> Iterator[Columns]:
@@ -228,10 +273,12 @@ def _walk_texts(shared: Broadcast, chunks: Chunks) -> Iterator[Columns]:
     for chunk in chunks:
         tokens, offsets = tokens_of(chunk["text"])
         words = tree.lookup.get_indexer(tokens)
+        gains, rare = tree.walk(words, offsets, tokens[words < 0])
         yield {
             "doc_id": chunk["doc_id"],
             "n_tokens": np.diff(offsets),
+            "n_rare": list_sums(words < 0, offsets),
             "log_counts": list_sums(log_counts[words], offsets),
-            "gain": list_sums(tree.walk(words, offsets)[0], offsets),
-            "rare": to_lists(tokens[words < 0].view(np.int64), offsets_of(list_sums(words < 0, offsets))),
+            "gain": list_sums(gains, offsets),
+            "rare": rare,
         }

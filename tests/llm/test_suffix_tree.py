@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfline.llm import key_filter, suffix_tree
 from shelfline.llm.suffix_tree import tokens_of, train_suffix_tree
 from tests.llm.support import documents, in_order, words_of
 from tests.support import rows_of
@@ -66,6 +67,24 @@ def test_held_out_text_scores_near_its_entropy_with_few_states(spark, model):
     assert [level.n_states for level in model.tree.levels[1:]] == [0, 2]
 
 
+def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
+    texts = [*["p q " * 10_000] * 100, *["a x y one", "b x y two"] * 8]
+    model = train_suffix_tree(documents(spark, list(enumerate(texts))))
+    phrase, reordered = model.score(documents(spark, [(1, "a x y one"), (2, "one y x a")])).sort("doc_id").collect()
+    assert phrase.base_score == pytest.approx(reordered.base_score)
+    assert phrase.score > reordered.score + 10
+
+
+@pytest.mark.parametrize(("share", "max_bits"), [(0.1, key_filter.MAX_BITS), (1.0, 64)])
+def test_joined_states_score_as_broadcast_ones_do(spark, monkeypatch, training, model, share, max_bits):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)
+    monkeypatch.setattr(key_filter, "MAX_BITS", max_bits)
+    joined = train_suffix_tree(documents(spark, list(enumerate(training))))
+    assert model.rare_gains.isEmpty() and not joined.rare_gains.isEmpty()
+    docs = documents(spark, list(enumerate([*training[-20:], "a x y two", "x y one", "a x", "never x y one"])))
+    assert rows_of(joined.score(docs)) == [pytest.approx(row) for row in rows_of(model.score(docs))]
+
+
 def test_without_training_text_everything_scores_zero(spark):
     model = train_suffix_tree(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0, 0)]
