@@ -54,20 +54,27 @@ class BlockMaxIndex:
         """The term number of each word, or -1 if no entry has it."""
         return self._lookup.get_indexer(hashes)
 
-    def search(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For pairs of a query number and one of its terms, the query, entry and score of every match."""
+    def search(
+        self, queries: np.ndarray, terms: np.ndarray, required: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs of a query number and one of its terms, the query, entry and score of every match.
+
+        The pairs of a query and an entry in ``required`` match whatever they score.
+        """
         n_terms = len(self._vocabulary)
         asked = distinct(queries * n_terms + terms)
         batch = asked // (n_terms * max(_BOUNDS_AT_ONCE // len(self._needed), 1))
         parts = np.split(asked, np.flatnonzero(run_starts(batch))[1:])
         pivots = np.concatenate([self._pivots(*self._live_blocks(*np.divmod(part, n_terms))) for part in parts])
 
+        forced = distinct(required[0] * self._n_entries + required[1]) if required else pivots[:0]
+        pivots = distinct(np.concatenate([pivots, forced]))
         queries, entries = np.divmod(pivots, self._n_entries)
         sizes = np.diff(self._entry_offsets)[entries]
         postings = ranges(self._entry_offsets[entries], sizes)
         present = contained(np.repeat(queries, sizes) * n_terms + self._terms[postings], asked)
         scores = list_sums(self._weights[postings] * present, offsets_of(sizes))
-        matched = scores >= self._threshold
+        matched = (scores >= self._threshold) | contained(pivots, forced)
         return queries[matched], entries[matched], scores[matched]
 
     @cached_property

@@ -4,6 +4,9 @@ The items are indexed, in segments if they are long, and every passage of every
 overlap so that any run as long as a segment lies wholly in one. A segment is retrieved if it scores at least a
 given share of what its own words would. The item's question and answer are then looked for nearby.
 
+A long verbatim run is a leak however small a part of its item it is. It may score too little in any one segment, so
+all such runs are indexed too, and retrieve their items directly.
+
 The index goes to the documents, which are never shuffled. A large one goes in shards, one scan for each.
 """
 
@@ -11,16 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import contained, offsets_of, owners_of, run_starts, to_lists
+from shelfline.llm.arrays import contained, offsets_of, owners_of, ranges, run_starts, to_lists
 from shelfline.llm.bm25 import BlockMaxIndex
 from shelfline.llm.documents import keyed_texts, without_keys
 from shelfline.llm.tasks import Chunks, Columns, map_chunks
@@ -47,6 +51,7 @@ class LeakRule:
 
     An overlap is the share of words that lie in a run of ``run_words`` which the document has too. An item has
     leaked if question and answer both reach ``min_overlap``, or the question reaches ``min_question_alone``.
+    Whatever its length, it has also leaked if the document has ``min_verbatim_words`` of its words in a row.
     An item of fewer than ``min_words`` can't be told from chance and never counts.
     """
 
@@ -55,6 +60,7 @@ class LeakRule:
     min_overlap: float = 0.5
     min_question_alone: float = 0.7
     min_words: int = 5
+    min_verbatim_words: int = 13
 
 
 def find_leaks(
@@ -138,8 +144,36 @@ def _postings(items: DataFrame, n_segments: int, mean_length: float) -> DataFram
     return attach(counts, spread, ["term"], "inner").select("item_key", "segment", "term", share.alias("weight"))
 
 
+class _RunIndex:
+    """Every run of ``width`` words in some items, with the segments in which it starts."""
+
+    def __init__(self, items: pa.Table, width: int) -> None:
+        self._width = width
+        words, n_segments = items["words"].combine_chunks(), items["n_segments"].to_numpy()
+        sizes = words.value_lengths().to_numpy()
+        n_runs = np.maximum(sizes - width + 1, 0)
+        runs = gram_hashes(words.flatten().to_numpy().view(np.uint64), width)[ranges(offsets_of(sizes)[:-1], n_runs)]
+        item = owners_of(n_runs)
+        segments = offsets_of(n_segments)[item] + ranges(0, n_runs) * n_segments[item] // sizes[item]
+        self._runs, counts = np.unique(runs, return_counts=True)
+        self._segments, self._offsets = segments[np.argsort(runs)], offsets_of(counts)
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text number, position in that text and segment of each run that these texts share with an item."""
+        runs = self._lookup.get_indexer(gram_hashes(words.hashes, self._width))
+        places = np.flatnonzero(runs >= 0)
+        runs, texts = runs[places], np.searchsorted(words.offsets, places, side="right") - 1
+        sizes = (self._offsets[runs + 1] - self._offsets[runs]) * (places + self._width <= words.offsets[texts + 1])
+        segments = self._segments[ranges(self._offsets[runs], sizes)]
+        return np.repeat(texts, sizes), np.repeat(places - words.offsets[texts], sizes), segments
+
+    @cached_property
+    def _lookup(self) -> pd.Index:
+        return pd.Index(self._runs)
+
+
 class _Shard:
-    """Some of the items, with the index of their segments."""
+    """Some of the items, with the indexes of their segments and of their long runs."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule) -> None:
         self._rule = rule
@@ -149,20 +183,26 @@ class _Shard:
         starts = run_starts(keys) | run_starts(segments)
         self._item_of = np.searchsorted(self._items["item_key"].to_numpy(), keys[starts])
         self._index = BlockMaxIndex(np.cumsum(starts) - 1, terms.view(np.uint64), weights, rule.min_bm25_share)
+        self._runs = _RunIndex(self._items, rule.min_verbatim_words)
 
     def leaks(self, words: Words) -> Iterator[tuple]:
         """The text number, item id, passage start, score and two overlaps of each leak into these texts."""
-        for (text, item), matches in groupby(self._retrieve(words), key=lambda match: match[:2]):
+        runs = self._runs.find(words)
+        quoted = set(zip(runs[0].tolist(), self._item_of[runs[2]].tolist()))
+        for (text, item), matches in groupby(self._retrieve(words, *runs), key=lambda match: match[:2]):
             _, _, starts, scores = zip(*matches)
             hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
             nearby = [hashes[max(start - SEGMENT_WORDS, 0) : start + 3 * SEGMENT_WORDS] for start in set(starts)]
             item_words = self._items["words"][item].values.to_numpy().view(np.uint64)
             parts = np.split(item_words, [self._items["n_question"][item].as_py()])
             question, answer = (self._overlap(part if len(part) else item_words, nearby) for part in parts)
-            if min(question, answer) >= self._rule.min_overlap or question >= self._rule.min_question_alone:
+            overlaps = min(question, answer) >= self._rule.min_overlap or question >= self._rule.min_question_alone
+            if overlaps or (text, item) in quoted:
                 yield text, self._items["item_id"][item].as_py(), starts[0], scores[0], question, answer
 
-    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+    def _retrieve(
+        self, words: Words, run_texts: np.ndarray, run_positions: np.ndarray, run_segments: np.ndarray
+    ) -> Iterator[tuple[int, int, int, float]]:
         """The text, item, passage start and score of each match, with a text's best passage for an item first."""
         n_passages = np.maximum((words.counts - 1) // SEGMENT_WORDS, 1)
         first_passage = offsets_of(n_passages)
@@ -172,7 +212,9 @@ class _Shard:
         stretch = (known - words.offsets[texts]) // SEGMENT_WORDS
         passages = first_passage[texts] + np.clip([stretch - 1, stretch], 0, n_passages[texts] - 1)
 
-        passages, segments, scores = self._index.search(passages.ravel(), np.tile(terms[known], 2))
+        quoting = first_passage[run_texts] + np.minimum(run_positions // SEGMENT_WORDS, n_passages[run_texts] - 1)
+        required = quoting, run_segments
+        passages, segments, scores = self._index.search(passages.ravel(), np.tile(terms[known], 2), required)
         texts, items, scores = owners_of(n_passages)[passages], self._item_of[segments], scores.round(6)
         columns = texts, items, (passages - first_passage[texts]) * SEGMENT_WORDS, scores
         order = np.lexsort((passages, -scores, items, texts))

@@ -45,9 +45,10 @@ def test_leaks_are_found_wherever_they_lie(spark, monkeypatch, words_per_shard):
         (0, items[0].upper().replace(" ", "!! ")),
         (1, f"{prose(rng, 50)} {edited(rng, items[1], 2)}"),
         (3, f"{prose(rng, 50)} {items[3]} {prose(rng, 50)}"),
+        (3, " ".join(items[3].split()[:70])),
         (4, f"{prose(rng, 200_000)} {items[4]}"),
     ]
-    clean = [None, "", "Yes", scrambled, " ".join(items[3].split()[:70]), *(prose(rng, 300) for _ in range(50))]
+    clean = [None, "", "Yes", scrambled, *(prose(rng, 300) for _ in range(50))]
     rows = [*enumerate(text for _, text in leaks), *enumerate(clean, start=100)]
     rows += [rows[0], (None, items[5]), (None, "harmless"), (101, items[6])]
     docs = documents(spark, rows)
@@ -71,6 +72,20 @@ def test_question_and_answer_are_verified_apart(spark):
     assert rows_of(found, "doc_id", "question_overlap", "answer_overlap") == [(0, 1, 1), (1, 1, 0), (2, 0.6, 1)]
 
 
+def test_a_long_verbatim_run_is_a_leak_wherever_it_lies_in_its_item(spark):
+    rng = random.Random(2)
+    short, long = [f"s{n}" for n in range(40)], [f"w{n}" for n in range(300)]
+    items = documents(spark, [(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    quotes = [(1, short[20:]), (2, long[:150]), *((2, long[start : start + 13]) for start in range(288))]
+    texts = [[prose(rng, lead), *words] for lead, (_, words) in enumerate(quotes)]
+    # Neither two neighbouring texts nor the two sides of a gap make one run.
+    texts += [long[:12], long[12:24], [*long[:12], "gap", *long[12:24]]]
+    found = find_leaks(documents(spark, list(enumerate(map(" ".join, texts)))).sort("doc_id"), items)
+    assert rows_of(found, "doc_id", "item_id") == [(doc_id, item) for doc_id, (item, _) in enumerate(quotes)]
+    half = rows_of(found.where("doc_id = 0"), "passage_start", "bm25_share", "question_overlap", "answer_overlap")
+    assert half == [pytest.approx((0, 0.5, 1 / 3, 1))]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, "some text of five words")])
     assert drop_leaks(docs, documents(spark, [], "item_id long, text string")).count() == 1
