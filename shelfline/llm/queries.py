@@ -120,6 +120,6 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of ``docs``, each with the CRC-32 of its token ids instead of the ids."""
-    pieces = cut_documents(docs)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """The placed pieces of ``docs``, each with the CRC-32 of the token ids that were placed."""
+    placed = place_pieces(cut_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

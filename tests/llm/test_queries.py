@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 from shelfline.expected import expected_sql
 from shelfline.llm import queries
 from shelfline.llm.__main__ import main
+from shelfline.llm.packing import place_pieces
 from shelfline.llm.queries import read_table
 from shelfline.llm.tokenizing import default_tokenizer
-from tests.llm.support import run_corpus_sql
+from tests.llm.support import documents, run_corpus_sql
 from tests.support import assert_same_rows, data_folder, rows_of
 
 
@@ -61,6 +62,19 @@ def test_pieces_carry_the_checksums_of_their_tokens(spark, small):
     assert sum(piece[2] for piece in pieces) > 0.97 * 1024 * len({piece[5] for piece in pieces})
 
 
+def test_checksums_are_those_of_the_placed_token_ids(spark, monkeypatch):
+    placed = []
+
+    def recorded(pieces):
+        placed.append(place_pieces(pieces))
+        return placed[-1]
+
+    monkeypatch.setattr(queries, "place_pieces", recorded)
+    plan = queries.packing_plan(documents(spark, [(1, "a few words"), (2, None), (3, " a" * 1500)]))
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in rows_of(placed[0], "sequence_id", "offset", "ids")]
+    assert len(expected) == 4 and rows_of(plan, "sequence_id", "offset", "ids_crc32") == expected
+
+
 def test_the_command_saves_the_article_as_the_main_text(spark, medium, output):
     expected = []
     for page_id, page in rows_of(read_table(spark, medium, "pages"), "page_id", "html"):
