@@ -44,16 +44,14 @@ PASSAGE_WORDS = 1000
 class Training:
     """The size of the model and how it is fitted.
 
-    The ``max_candidates`` commonest words and stems of the toxic texts are counted in the whole corpus. Up to
-    ``max_cues`` are kept, if their lead in the toxic texts is worth ``min_evidence`` nats and they multiply the odds
-    of toxicity by ``min_odds_ratio``. The weights are fitted on all unlabelled texts, in shards of about
+    All words and stems that two toxic texts have are counted in the whole corpus. Each becomes a cue if its lead in
+    the toxic texts is worth ``min_evidence`` nats and it multiplies the odds of toxicity by ``min_odds_ratio``.
+    The weights are fitted on all unlabelled texts, in shards of about
     ``values_per_shard`` feature values, and on a sample of at most ``max_examples`` toxic ones. ``ridge`` is the
     penalty on their squares, in toxic examples. A cue pays it once more for each candidate that chance alone would
     give as much evidence.
     """
 
-    max_candidates: int = 200_000
-    max_cues: int = 4096
     min_evidence: float = 4.0
     min_odds_ratio: float = 3.0
     max_examples: int = 20_000
@@ -116,7 +114,7 @@ def train_toxicity(
     spark, prior = toxic.sparkSession, min(max(prior, 1e-6), 1 - 1e-6)
     with Scratch(spark) as scratch:
         toxic, unlabelled = scratch.table(keyed_texts(toxic)), keyed_texts(unlabelled)
-        cues = _choose_cues(toxic, unlabelled, prior, training)
+        cues = _choose_cues(toxic, unlabelled, prior, training, scratch)
         if cues.terms.empty:
             return ToxicityModel(cues, np.zeros(1), math.log(prior / (1 - prior)))
 
@@ -185,35 +183,40 @@ def _fit_shard(
     yield {"position": np.arange(len(weights)), "weight": weights}
 
 
-def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> Cues:
-    repeated = count_keys(toxic, _distinct_terms).where("n > 1")
-    commonest = repeated.orderBy(F.desc("n"), "key").limit(training.max_candidates).toArrow()
-    candidates = pd.Index(commonest["key"].to_numpy().view(np.uint64))
-    if candidates.empty:
+def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training, scratch: Scratch) -> Cues:
+    """Test all candidates as a table, and collect those that pass, strongest first."""
+    candidates = scratch.table(count_keys(toxic, _distinct_terms).where("n > 1").select("key"))
+    if not (n_candidates := candidates.count()):
         return _NO_CUES
 
-    shared = toxic.sparkSession.sparkContext.broadcast(candidates)
-    (in_toxic, n_toxic), (in_all, n_unlabelled) = _rates(toxic, shared), _rates(unlabelled, shared)
-    shared.destroy()
+    (in_toxic, n_toxic), (in_all, n_unlabelled) = _rates(toxic, scratch), _rates(unlabelled, scratch)
     if not n_unlabelled:
         return _NO_CUES
-    # The toxic texts alone would give a cue this rate, whatever chance put into the unlabelled ones.
-    in_all = np.maximum(in_all, prior * in_toxic)
-    in_clean = (in_all - prior * in_toxic) / (1 - prior)
 
-    evidence = n_toxic * bernoulli_divergence(in_toxic, in_all) * (in_toxic >= training.min_odds_ratio * in_clean)
-    best = np.argsort(-evidence, kind="stable")[: training.max_cues]
-    best = best[evidence[best] >= training.min_evidence]
-    chances = np.array([math.erfc(math.sqrt(nats)) / 2 for nats in evidence[best]])
-    return Cues(candidates[best], in_clean[best], len(candidates) * chances)
+    def evidence(observed: pa.Array, expected: pa.Array) -> pa.Array:
+        return pa.array(n_toxic * bernoulli_divergence(observed.to_numpy(), expected.to_numpy()))
 
+    cues = (
+        candidates.join(in_toxic.toDF("key", "in_toxic"), "key")
+        .join(in_all.toDF("key", "in_all"), "key", "left")
+        # The toxic texts alone would give a cue this rate, whatever chance put into the unlabelled ones.
+        .withColumn("in_all", F.greatest("in_all", prior * F.col("in_toxic")))
+        .withColumn("in_clean", (F.col("in_all") - prior * F.col("in_toxic")) / (1 - prior))
+        .where(F.col("in_toxic") >= training.min_odds_ratio * F.col("in_clean"))
+        .select("key", "in_clean", F.arrow_udf(evidence, "double")("in_toxic", "in_all").alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("key", "ascending")])
+    )
+    chances = np.array([math.erfc(math.sqrt(nats)) / 2 for nats in cues["evidence"].to_pylist()])
+    return Cues(pd.Index(cues["key"].to_numpy().view(np.uint64)), cues["in_clean"].to_numpy(), n_candidates * chances)
 
-def _rates(texts: DataFrame, cues: Broadcast) -> tuple[np.ndarray, float]:
-    """The share of the words that are each cue or stem from it, and their number. A word counts once per text."""
-    counted = count_keys(texts, partial(_cue_uses, cues)).toArrow()
-    counts = np.bincount(counted["key"].to_numpy() + 1, counted["n"].to_numpy(), len(cues.value) + 1)
-    n_words = counts.sum() / 2
-    return counts[1:] / max(n_words, 1), n_words
+
+def _rates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    """The share of the words that are each ``key`` or stem from it, and their number. A word counts once per text."""
+    counted = scratch.table(count_keys(texts, _term_uses))
+    n_words = (counted.agg(F.sum("n")).first()[0] or 0) / 2
+    return counted.select("key", F.col("n") / max(n_words, 1)), n_words
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -226,11 +229,11 @@ def _distinct_terms(texts: pa.Array) -> np.ndarray:
     return distinct_per_list(_terms(words), 2 * words.offsets)[0]
 
 
-def _cue_uses(cues: Broadcast, texts: pa.Array) -> np.ndarray:
-    """For each different word of each text, its cue number and that of its stem; -1 for none."""
+def _term_uses(texts: pa.Array) -> np.ndarray:
+    """For each different word of each text, its hash and that of its stem."""
     words = folded_words(texts)
     repeated = pd.Index(words.hashes + owners_of(words.counts).astype(np.uint64)).duplicated()
-    return cues.value.get_indexer(_terms(words)[np.repeat(~repeated, 2)])
+    return _terms(words)[np.repeat(~repeated, 2)]
 
 
 def _count_cues(cues: pd.Index, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

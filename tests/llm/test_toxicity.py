@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from shelfline.llm.toxicity import Training, train_toxicity
+from shelfline.llm.words import folded_words
 from tests.llm.support import documents, in_order, prose
 from tests.support import rows_of
 
@@ -62,6 +64,16 @@ def test_two_examples_teach_a_stem_that_they_use_in_many_forms(spark):
     assert rows_of(model.drop_toxic(documents(spark, [(1, compounds(1)), (2, compounds(6))])), "doc_id") == [(1,)]
 
 
+def test_every_rare_insult_is_a_cue_however_many_commoner_words_there_are(spark):
+    ordinary, insults = " ".join(f"{n:05x}" for n in range(101_000)), " ".join(f"z{n:04}" for n in range(2500))
+    toxic = [*[f"{ordinary} {insults}"] * 3, ordinary]
+    corpus = list(enumerate([*toxic, *[ordinary] * 46]))
+    model = train_toxicity(documents(spark, corpus[:4]), documents(spark, corpus), prior=4 / 50)
+    assert set(folded_words(pa.array([insults])).hashes) <= set(model.cues.terms)
+    # Each insult and its stem, and nothing else.
+    assert len(model.cues.terms) == 5000
+
+
 @pytest.mark.parametrize(("n_toxic", "n_unlabelled"), [(0, 5), (5, 0)])
 def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, n_toxic, n_unlabelled):
     rows = [(n, "zurf zurf") for n in range(5)]
