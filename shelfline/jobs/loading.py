@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.migrations import add_primary_key
 from shelfline.operators.frames import union_all
+from shelfline.operators.sizing import bounded_tasks
 from shelfline.plans.views import publish_views
 from shelfline.quality.stored import write_audit
 from shelfline.schema import TableSpec
@@ -18,6 +19,7 @@ from shelfline.shop import PROMOTION_KEY, PROMOTIONS, STORED_TABLES, parents_fir
 from shelfline.sources.database import Append, Database, Replace, Source, Tables, open_tables, stored_specs
 from shelfline.sources.delimited import read_definition, read_delimited, write_definition, write_delimited
 from shelfline.sources.files import fingerprint
+from shelfline.sources.scratch import materialize
 
 
 def export_tables(spark: SparkSession, source: Source, files: str) -> None:
@@ -78,7 +80,8 @@ def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """For each stored table: its rows, columns, null cells, and rows with a missing parent."""
     opened = open_tables(spark, source)
     tables = {spec.name: opened[spec.name] for spec in STORED_TABLES}
-    return union_all(_profile(tables, spec) for spec in stored_specs(opened))
+    with bounded_tasks(tables.values()):
+        return materialize(union_all(_profile(tables, spec) for spec in stored_specs(opened)))
 
 
 def _finish_build(staging: Database, folders: dict[str, str]) -> None:
