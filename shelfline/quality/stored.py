@@ -11,6 +11,7 @@ from shelfline.operators.constraints import changed_rows, flagged, missing_paren
 from shelfline.operators.frames import literal_table, union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.referential import blocking_rows
+from shelfline.operators.sizing import bounded_tasks
 from shelfline.schema import ForeignKey, KeyRule, TableSpec
 from shelfline.shop import PAYMENT_METHODS, STORED_TABLES, payment_method_rule, with_business_rules
 from shelfline.sources.database import Database, Replace, Source, Tables, open_for_change, open_tables, stored_specs
@@ -96,7 +97,7 @@ def find_offenders(db: Database, specs: Sequence[TableSpec], scratch: Scratch) -
 
 def write_audit(db: Database, specs: Sequence[TableSpec]) -> None:
     """Commit ``audit_report`` and ``audit_offenders`` for the given tables."""
-    with Scratch(db.spark) as scratch:
+    with bounded_tasks(db[spec.name] for spec in STORED_TABLES), Scratch(db.spark) as scratch:
         staged = db.stage({"audit_offenders": Replace(find_offenders(db, specs, scratch).hint("rebalance"))})
     rules = literal_table(
         db.spark,

@@ -8,6 +8,7 @@ import pytest
 
 from shelfline.jobs.loading import table_profile
 from shelfline.operators import sizing
+from shelfline.quality import stored
 from tests.support import Stopped, rows_of, settings
 
 PARTITIONS, SPLIT = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
@@ -59,3 +60,9 @@ def test_the_profile_is_spread_by_its_rows(spread):
     profile, tasks = spread(table_profile)
     assert rows_of(profile.where("n_orphans > 0")) == [("order_details", 202, 5, 0, 2)]
     assert tasks >= 31
+
+
+def test_the_audit_is_spread_by_its_rows(spread):
+    report, tasks = spread(stored.integrity_audit)
+    assert rows_of(report.where("n_rows > 0")) == [("order_details", "foreign_key", "order_id", 2)]
+    assert tasks >= 31
