@@ -12,6 +12,7 @@ from shelfline.functions.numbers import truncated_mean
 from shelfline.operators.baskets import repeated_pairs
 from shelfline.operators.joins import in_ranges_of
 from shelfline.operators.running import running
+from shelfline.operators.sizing import bounded_tasks
 from shelfline.plans.catalogue import books_by_id
 from shelfline.plans.payments import orders_by_id
 from shelfline.shop import RATING_CHECK, REPORTING_TIME
@@ -145,24 +146,30 @@ def publisher_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, copies and revenue per publisher and month, with yearly, publisher and grand totals.
 
     An order lies in one month, so order counts add up over time. They don't over publishers, so each
-    order is also totalled once with no publisher. No level then needs a distinct count.
+    order is also totalled once with no publisher. No level then needs a distinct count, and one
+    shuffle by order serves both totals and the join to the orders.
     """
     tables = open_tables(spark, source)
     periods = tables["book_orders"].selectExpr(
         "id AS order_id", "year(order_date) AS sale_year", "month(order_date) AS sale_month"
     )
     sums = [F.sum(name).alias(name) for name in ("orders_count", "units", "revenue")]
+    first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("publisher")) == 1
+    with_and_without = "stack(2, publisher, orders_count, NULL, n_first) AS (publisher, orders_count)"
     monthly = (
         tables["order_details"]
         .join(books_by_id(tables, "publisher"), "book_id")
-        .groupingSets([["order_id", "publisher"], ["order_id"]], "order_id", "publisher")
+        .repartition("order_id")
+        .groupBy("order_id", "publisher")
         .agg(F.lit(1).alias("orders_count"), F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"))
+        .withColumn("first_of_order", first_of_order)
         .join(periods, "order_id")
         .groupBy("publisher", "sale_year", "sale_month")
-        .agg(*sums)
+        .agg(*sums, F.count_if("first_of_order").alias("n_first"))
+        .selectExpr(with_and_without, "sale_year", "sale_month", "units", "revenue")
     )
     levels = ["publisher", "sale_year", "sale_month"]
-    return (
+    totals = (
         monthly.groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(*sums)
         .where("publisher IS NOT NULL OR sale_year IS NULL")
@@ -172,6 +179,8 @@ def publisher_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
             "*",
         )
     )
+    with bounded_tasks(tables[name] for name in ("order_details", "book_orders", "books")):
+        return materialize(totals)
 
 
 def books_bought_together(spark: SparkSession, source: Source) -> DataFrame:

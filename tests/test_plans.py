@@ -44,7 +44,10 @@ REPORTS = [
 
 
 @pytest.fixture
-def plan_of(spark, small, capsys):
+def plan_of(spark, small, capsys, monkeypatch):
+    # A written result would hide the plan that made it.
+    monkeypatch.setattr(sales, "materialize", lambda rows: rows)
+
     def explain(report):
         with settings(spark, NO_BROADCAST):
             report(spark, small).explain("formatted")

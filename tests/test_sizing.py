@@ -8,6 +8,7 @@ import pytest
 
 from shelfline.jobs.loading import table_profile
 from shelfline.operators import sizing
+from shelfline.plans.sales import publisher_sales_rollup
 from shelfline.quality import stored
 from tests.support import Stopped, rows_of, settings
 
@@ -66,3 +67,10 @@ def test_the_audit_is_spread_by_its_rows(spread):
     report, tasks = spread(stored.integrity_audit)
     assert rows_of(report.where("n_rows > 0")) == [("order_details", "foreign_key", "order_id", 2)]
     assert tasks >= 31
+
+
+def test_the_rollup_is_spread_by_its_rows_and_counts_a_shared_order_once(spread):
+    totals, tasks = spread(publisher_sales_rollup)
+    overall = rows_of(totals.where("sale_year IS NULL"), "publisher", "orders_count", "units")
+    assert overall == [(None, 100, 200), ("A", 100, 100), ("B", 100, 100)]
+    assert tasks >= 31
