@@ -16,7 +16,7 @@ from shelfline.schema import ForeignKey, KeyRule, TableSpec
 from shelfline.shop import PAYMENT_METHODS, STORED_TABLES, payment_method_rule, with_business_rules
 from shelfline.sources.database import Database, Replace, Source, Tables, open_for_change, open_tables, stored_specs
 from shelfline.sources.feeds import requests_for
-from shelfline.sources.scratch import Scratch
+from shelfline.sources.scratch import Scratch, materialize
 
 _RULE_COLUMNS = ["table_name", "rule_name", "column_names"]
 
@@ -24,7 +24,7 @@ _RULE_COLUMNS = ["table_name", "rule_name", "column_names"]
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """For every foreign key, the values that match no parent and how many rows hold each."""
     tables = open_tables(spark, source)
-    return union_all(
+    missing = union_all(
         missing_parents(tables[spec.name], key, tables[key.parent]).selectExpr(
             f"'{spec.name}' AS table_name",
             f"'{key.column}' AS column_name",
@@ -35,6 +35,8 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
         for spec in stored_specs(tables)
         for key in spec.foreign_keys
     )
+    with bounded_tasks(tables[spec.name] for spec in STORED_TABLES):
+        return materialize(missing)
 
 
 def validate_payment_method(spark: SparkSession, source: Source, allowed: Sequence[str] = PAYMENT_METHODS) -> DataFrame:

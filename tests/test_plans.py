@@ -47,6 +47,7 @@ REPORTS = [
 def plan_of(spark, small, capsys, monkeypatch):
     # A written result would hide the plan that made it.
     monkeypatch.setattr(sales, "materialize", lambda rows: rows)
+    monkeypatch.setattr(stored, "materialize", lambda rows: rows)
 
     def explain(report):
         with settings(spark, NO_BROADCAST):

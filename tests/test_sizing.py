@@ -74,3 +74,9 @@ def test_the_rollup_is_spread_by_its_rows_and_counts_a_shared_order_once(spread)
     overall = rows_of(totals.where("sale_year IS NULL"), "publisher", "orders_count", "units")
     assert overall == [(None, 100, 200), ("A", 100, 100), ("B", 100, 100)]
     assert tasks >= 31
+
+
+def test_the_search_for_missing_parents_is_spread_by_its_rows(spread):
+    missing, tasks = spread(stored.check_foreign_key)
+    assert rows_of(missing) == [("order_details", "order_id", "book_orders", "101", 2)]
+    assert tasks >= 31
