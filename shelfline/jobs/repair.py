@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.constraints import missing_parents, refuse_any
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach, narrowed
+from shelfline.operators.sizing import bounded_tasks
 from shelfline.quality.stored import find_offenders
 from shelfline.schema import ForeignKey, TableSpec
 from shelfline.session import run_concurrently
@@ -33,7 +34,7 @@ def repair_database(spark: SparkSession, source: str, output: str | None = None)
     for spec in specs:
         db.declare(_quarantine(spec), f"{spec.ddl}, outcome string")
     repaired = db
-    with Scratch(spark) as scratch:
+    with bounded_tasks(db[spec.name] for spec in specs), Scratch(spark) as scratch:
         for generation in parents_first(specs):
             judged = run_concurrently(spark, partial(_judge, db, repaired, scratch), generation)
             writes = {}

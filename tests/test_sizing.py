@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from shelfline.jobs.loading import table_profile
+from shelfline.jobs.repair import repair_database
 from shelfline.operators import sizing
 from shelfline.plans.sales import publisher_sales_rollup
 from shelfline.quality import stored
@@ -69,6 +70,12 @@ def test_the_audit_is_spread_by_its_rows(spread):
     assert tasks >= 31
 
 
+def test_the_repair_is_spread_by_its_rows(spread):
+    outcomes, tasks = spread(repair_database)
+    assert rows_of(outcomes.where("outcome <> 'kept'"), "row_key") == [("201",), ("202",)]
+    assert tasks >= 31
+
+
 def test_the_rollup_is_spread_by_its_rows_and_counts_a_shared_order_once(spread):
     totals, tasks = spread(publisher_sales_rollup)
     overall = rows_of(totals.where("sale_year IS NULL"), "publisher", "orders_count", "units")
