@@ -21,8 +21,8 @@ from shelfline.models.results import publish
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.numbering import number_in_order
+from shelfline.operators.sizing import bounded_tasks
 from shelfline.plans.catalogue import books_by_id
-from shelfline.plans.sales import sold_lines
 from shelfline.sources.database import Tables, open_for_change
 from shelfline.sources.scratch import Scratch
 
@@ -30,6 +30,8 @@ from shelfline.sources.scratch import Scratch
 _SHELF = ["whole_shop", "genre"]
 # Candidates are generated in runs of this length, so that a huge customer's are spread over tasks.
 _RUN = 1000
+# The first run of every shelf is broadcast while those hold no more books than this.
+_MAX_BROADCAST_BOOKS = 500_000
 # The shop's mix counts as this many purchases at least and at most.
 _PRIOR_RANGE = (0.1, 100.0)
 
@@ -42,7 +44,8 @@ def recommend_books(
     The scores count the listed customers, and those who went on to buy a book from their list.
     """
     db = open_for_change(spark, source, output)
-    with Scratch(spark) as scratch:
+    read = [db[name] for name in ("order_details", "book_orders", "shop_customers", "books")]
+    with bounded_tasks(read), Scratch(spark) as scratch:
         purchases = scratch.table(_purchases(db, cutoff))
         owned = purchases.where("earlier")
         popularity = _per_shelf(owned, "book_id", "buyers")
@@ -56,7 +59,7 @@ def recommend_books(
             )
         )
         tastes = scratch.table(_tastes(owned))
-        lists = _best_unowned(_candidates(_stretches(tastes, extents, top), shelves), owned, top)
+        lists = _best_unowned(_candidates(_stretches(tastes, extents, top), shelves, extents, scratch), owned, top)
 
         def score(written: DataFrame) -> DataFrame:
             outcomes = written.join(purchases.where("NOT earlier"), ["customer_id", "book_id"], "left")
@@ -68,10 +71,13 @@ def recommend_books(
 
 def _purchases(tables: Tables, cutoff: date) -> DataFrame:
     """Each stored customer and stored book they bought, with its genre and whether it was ``earlier``."""
+    earlier = F.col("order_date") < moment(cutoff)
+    orders = tables["book_orders"].select(F.col("id").alias("order_id"), "customer_id", earlier.alias("earlier"))
     return (
-        sold_lines(tables)
+        tables["order_details"]
+        .join(orders, "order_id")
         .groupBy("customer_id", "book_id")
-        .agg((F.min("order_date") < moment(cutoff)).alias("earlier"))
+        .agg(F.bool_or("earlier").alias("earlier"))
         .join(tables["shop_customers"].selectExpr("id AS customer_id"), "customer_id")
         .join(books_by_id(tables, "genre"), "book_id")
     )
@@ -118,24 +124,34 @@ def _stretches(tastes: DataFrame, extents: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _candidates(stretches: DataFrame, shelves: DataFrame) -> DataFrame:
+def _candidates(stretches: DataFrame, shelves: DataFrame, extents: DataFrame, scratch: Scratch) -> DataFrame:
     """The books on those stretches, scored, less those that can't make the list.
 
     A stretch that fills the list by itself sets a floor: nothing below its last book's score is needed.
+    Most stretches end within the head of their shelf, its first run, which is looked up without a shuffle.
     """
-    ends = stretches.join(shelves.selectExpr("place AS last", "buyers AS fewest_buyers"), "last")
-    floor = F.max(F.expr("IF(fills_list, weight * fewest_buyers, 0)")).over(Window.partitionBy("customer_id"))
+    books = shelves.select("place", "book_id", "buyers")
+    heads = attach(shelves, extents, _SHELF, "inner").where(f"place - first < {_RUN}")
+    heads = scratch.table(heads.select(books.columns))
+    heads = F.broadcast(heads) if heads.count() <= _MAX_BROADCAST_BOOKS else heads
+
+    def with_books(places: DataFrame) -> DataFrame:
+        return places.where("in_head").join(heads, "place").union(places.where("NOT in_head").join(books, "place"))
+
+    ends = with_books(stretches.selectExpr("*", "last AS place", f"last - first < {_RUN} AS in_head"))
+    floor = F.max(F.expr("IF(fills_list, weight * buyers, 0)")).over(Window.partitionBy("customer_id"))
     carried = ["customer_id", "weight", "floor"]
-    return (
+    runs = scratch.table(
         ends.withColumn("floor", floor)
         .where("weight * most_buyers >= floor")
-        .selectExpr(*carried, "last", f"explode(sequence(first, last, {_RUN})) AS start")
-        .repartition("customer_id", "start")
-        .selectExpr(*carried, f"explode(sequence(start, least(start + {_RUN - 1}, last))) AS place")
-        .join(shelves.select("place", "book_id", "buyers"), "place")
-        .withColumn("score", F.expr("weight * buyers"))
-        .where("score >= floor")
+        .selectExpr(*carried, "last", f"posexplode(sequence(first, last, {_RUN})) AS (run, start)")
+    )
+    # A run is small to shuffle and large once expanded, so the number of tasks is fixed here.
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = runs.repartition(tasks, "customer_id", "run").selectExpr(
+        *carried, "run = 0 AS in_head", f"explode(sequence(start, least(start + {_RUN - 1}, last))) AS place"
     )
+    return with_books(places).withColumn("score", F.expr("weight * buyers")).where("score >= floor")
 
 
 def _best_unowned(candidates: DataFrame, owned: DataFrame, top: int) -> DataFrame:

@@ -152,3 +152,19 @@ def test_models_with_next_to_no_history(spark, shop):
     assert rows_of(recommend_books(spark, folder), "customer_id", "list_rank", "book_id") == [(2, 1, 2)]
     assert rows_of(predict_inactive_customers(spark, folder), "risk") == [(0.5,), (0.5,)]
     assert rows_of(forecast_genre_demand(spark, folder), "forecast_units") == [(0.0,)] * 28
+
+
+def test_lists_are_the_same_wherever_the_broadcast_head_of_a_shelf_ends(spark, shop, monkeypatch):
+    rng = random.Random(1)
+    folder = shop(
+        books=[{"genre": (None, "Crime", "Travel")[n % 3]} for n in range(60)],
+        shop_customers=[{}] * 20,
+        book_orders=[{"customer_id": n, "order_date": datetime(2025, 1, 1)} for n in range(1, 21)],
+        order_details=[{"order_id": n, "book_id": book} for n in range(1, 21) for book in rng.sample(range(1, 61), n)],
+    )
+    expected = rows_of(recommend_books(spark, folder, top=3))
+    broadcast, sizes = recommendations.F.broadcast, []
+    monkeypatch.setattr(recommendations.F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    monkeypatch.setattr(recommendations, "_RUN", 5)
+    assert len(expected) == 60 and rows_of(recommend_books(spark, folder, top=3)) == expected
+    assert sizes == [4 * 5]
