@@ -32,7 +32,7 @@ def running(
     else:
         segmented = rows.withColumn("_segment", segment)
     segmented = segmented.withColumns({name: F.col(column) for name, (_, column) in aggregates.items()})
-    cell = ["_segment", *keys]
+    cell = ["_segment", *keys] if segment is None else [*keys, "_segment"]
     totals = {name: _AGGREGATES[kind](name) for name, (kind, _) in aggregates.items()}
 
     before = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
@@ -65,5 +65,7 @@ def highest_before(marks: DataFrame, probes: DataFrame, segment_bits: int = 16)
         marks.withColumnsRenamed(values).selectExpr("*", "true AS _is_mark"), allowMissingColumns=True
     )
     highest = {name: ("max", marked) for name, marked in values.items()}
-    scanned = running(timeline, ["key"], F.shiftright("seq", segment_bits), ["seq", "_is_mark"], highest)
+    # A sort is quick only if the first eight bytes of its first column tell rows apart, as those of a text may not.
+    timeline = timeline.withColumn("_hash", F.hash("key"))
+    scanned = running(timeline, ["_hash", "key"], F.shiftright("seq", segment_bits), ["seq", "_is_mark"], highest)
     return scanned.where("NOT _is_mark").select(*probes.columns, *values)

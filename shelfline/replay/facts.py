@@ -173,7 +173,7 @@ def _placements(sound: _Records, requests: DataFrame, db: Database, lookups: Dat
     moves = requests.where("op = 'rekey_book' AND book_id <> new_book_id")
     return union_all(
         [
-            narrowed(stored, lookups, ["key"]).selectExpr("0L AS seq", "key", "key AS token"),
+            _asked_for(stored, lookups).selectExpr("0L AS seq", "key", "key AS token"),
             sound.each("token", lambda spec: _own_slot(spec, ROW_TOKEN)),
             requests.where("key <> '' AND role <> 'updated'").select("seq", "key"),
             moves.selectExpr("seq", f"{slot('books', 'new_book_id')} AS key", f"{MOVE_TOKEN} AS token"),
@@ -199,9 +199,9 @@ def _claims(sound: _Records, db: Database, wants: DataFrame) -> DataFrame:
         db["books"].selectExpr(f"{_claim(BOOKS, rule.columns)} AS key", f"{home} AS token", f"{home} AS home")
         for rule in db.spec("books").unique
     ]
-    stored.append(blocking_rows(db, "books").selectExpr(f"{_hold('id')} AS key"))
+    stored.append(blocking_rows(db, "books").select("id").distinct().selectExpr(f"{_hold('id')} AS key"))
     incoming = sound.each("token", held, f"IF(table_name = 'books', {home}, NULL) AS home")
-    return narrowed(union_all(stored).selectExpr("0L AS seq", "*").unionByName(incoming), wants, ["key"]).distinct()
+    return _asked_for(union_all(stored).selectExpr("0L AS seq", "*").unionByName(incoming), wants).distinct()
 
 
 def _reviews(sound: _Records, requests: DataFrame, db: Database, default_may_go: bool) -> DataFrame:
@@ -216,6 +216,12 @@ def _reviews(sound: _Records, requests: DataFrame, db: Database, default_may_go:
     return by_customer.union(at_risk.withColumn("topic", F.expr(HEIRLESS)))
 
 
+def _asked_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is wanted. Keys start alike, which makes them slow to sort, so a hash leads the join."""
+    rows, wanted = (frame.withColumn("_hash", F.hash("key")) for frame in (rows, wanted))
+    return narrowed(rows, wanted, ["_hash", "key"]).drop("_hash")
+
+
 def _own_slot(spec: TableSpec, value: str) -> list[tuple[str, str]]:
     return [(slot(spec.name, *spec.primary_key), value)] if spec.primary_key else []
 

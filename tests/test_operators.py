@@ -138,3 +138,15 @@ def test_changed_rows_ignore_inserts_and_deletes(spark):
     before = literal_table(spark, [(1, None), (2, None), (3, 5), (4, 5)], "id int, rating int")
     after = literal_table(spark, [(1, None), (2, 9), (3, None), (5, 1)], "id int, rating int")
     assert rows_of(changed_rows(before, after, ["id"])) == [(2, 9), (3, None)]
+
+
+def test_the_as_of_lookup_sorts_by_a_hash_and_keeps_colliding_keys_apart(spark, capsys):
+    keys = spark.range(500_000).selectExpr("concat('order_details:', md5(string(id))) AS key")
+    pairs = keys.groupBy(F.hash("key")).agg(F.min("key").alias("one"), F.max("key").alias("other"))
+    _, one, other = pairs.where("one <> other").first()
+    marks = literal_table(spark, [(one, 1, 10)], "key string, seq bigint, value bigint")
+    found = highest_before(marks, literal_table(spark, [(one, 2), (other, 3)], "key string, seq bigint"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == plan.count("Sort [_hash") > 0
+    assert rows_of(found, "seq", "value") == [(2, 10), (3, None)]
