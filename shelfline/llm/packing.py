@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, window: int = 1
     """
     cut = partial(_cut, tokenizer or default_tokenizer(), window, end_id)
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_chunks(keyed_texts(docs).drop("text_key"), cut, schema, chunk_bytes=4 * CHUNK_BYTES)
+    return map_chunks(keyed_texts(docs).drop("text_key"), cut, schema, chunk_bytes=2 * CHUNK_BYTES)
 
 
 def place_pieces(pieces: DataFrame, window: int = 1024, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:

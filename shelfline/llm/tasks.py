@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import weakref
 import zipfile
@@ -92,6 +94,13 @@ def prepare_session(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
+def release_memory() -> None:
+    """Hand back to the system what this worker has freed. Arrow and the C library would keep it for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
@@ -110,8 +119,7 @@ def _ship_library(spark: SparkSession) -> None:
 
 def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in results)
-    # The worker goes on to other tasks, and Arrow would keep what this one has freed.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:

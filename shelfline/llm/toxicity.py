@@ -196,6 +196,8 @@ def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, training
     def evidence(observed: pa.Array, expected: pa.Array) -> pa.Array:
         return pa.array(n_toxic * bernoulli_divergence(observed.to_numpy(), expected.to_numpy()))
 
+    # Otherwise Spark copies the call into the filter, and each task starts a second Python worker, which stays.
+    weigh_once = F.arrow_udf(evidence, "double").asNondeterministic()
     cues = (
         candidates.join(in_toxic.toDF("key", "in_toxic"), "key")
         .join(in_all.toDF("key", "in_all"), "key", "left")
@@ -203,7 +205,7 @@ def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, training
         .withColumn("in_all", F.greatest("in_all", prior * F.col("in_toxic")))
         .withColumn("in_clean", (F.col("in_all") - prior * F.col("in_toxic")) / (1 - prior))
         .where(F.col("in_toxic") >= training.min_odds_ratio * F.col("in_clean"))
-        .select("key", "in_clean", F.arrow_udf(evidence, "double")("in_toxic", "in_all").alias("evidence"))
+        .select("key", "in_clean", weigh_once("in_toxic", "in_all").alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
         .toArrow()
         .sort_by([("evidence", "descending"), ("key", "ascending")])

@@ -79,3 +79,16 @@ def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, n_toxic, n_unl
     rows = [(n, "zurf zurf") for n in range(5)]
     model = train_toxicity(documents(spark, rows[:n_toxic]), documents(spark, rows[:n_unlabelled]), prior=0.2)
     assert rows_of(model.score(documents(spark, rows[:1]))) == [(0, pytest.approx(0.2))]
+
+
+def test_training_needs_one_python_worker_per_task(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return to_arrow(rows)
+
+    rng = random.Random(1)
+    corpus = documents(spark, [(n, invent(rng, toxic=n < 5)) for n in range(40)])
+    to_arrow = type(corpus).toArrow
+    monkeypatch.setattr(type(corpus), "toArrow", explained)
+    train_toxicity(corpus.where("doc_id < 5"), corpus, prior=1 / 8)
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
