@@ -52,7 +52,8 @@ def place_pieces(pieces: DataFrame, window: int = 1024, pieces_per_shard: int =
     Sequence ids are unique, not consecutive. The pieces are written first, and their shards follow from
     what was written, so a task that is run again places its pieces as before.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    # The ids lie on disk twice, written and shuffled. The default codec gains little from how uneven their bytes are.
+    pieces = materialize(pieces.drop("sequence_id", "offset"), compression="zstd")
     n_shards = pieces.count() // pieces_per_shard + 1
     # Its position in its file keeps a row apart from its repeats.
     draw = F.xxhash64("doc_id", "start", "_metadata.row_index")

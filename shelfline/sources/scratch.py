@@ -24,9 +24,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, cluster_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table, which stays until ``temporary_results`` ends or for good."""
-    return (_result_owner.get() or Scratch(rows.sparkSession)).table(rows, cluster_by)
+    return (_result_owner.get() or Scratch(rows.sparkSession)).table(rows, cluster_by, compression)
 
 
 @contextmanager
@@ -58,11 +58,12 @@ class Scratch:
         for name in self._tables:
             self._folder.remove(name)
 
-    def table(self, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    def table(self, rows: DataFrame, cluster_by: str | None = None, compression: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back. Filters on ``cluster_by`` then skip most pages."""
         name = f"scratch-{uuid.uuid4().hex}"
         self._tables[name] = None
-        (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).write.parquet(self._folder / name)
+        ordered = rows.sortWithinPartitions(cluster_by) if cluster_by else rows
+        ordered.write.parquet(self._folder / name, compression=compression)
         self._tables[name] = self._spark.read.schema(rows.schema).parquet(self._folder / name)
         return self._tables[name]
 

@@ -6,7 +6,9 @@ import os
 import random
 from collections import Counter
 from itertools import pairwise
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,6 +19,7 @@ from shelfline.llm import tokenizing
 from shelfline.llm.packing import assemble, best_fit, cut_documents, pack_documents, place_pieces
 from shelfline.llm.tokenizing import Encoder, default_tokenizer
 from tests.llm.support import documents, prose
+from tests.support import rows_of
 
 PIECES = [*" \n\t\r\x1c\x85\xa0   　", "  ", "a", "the", "é", "à", "'s", "'", "7", "!", "😀", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=5)
@@ -81,3 +84,12 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
 
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_written_pieces_take_under_half_the_bytes_of_their_ids(spark):
+    # Made-up ids, of which the low ones are the commonest, as in a vocabulary.
+    ids = (50_000 ** np.random.default_rng(1).random((400, 1024))).astype("<u4")
+    columns = {"doc_id": range(400), "start": [0] * 400, "length": [1024] * 400, "ids": [row.tobytes() for row in ids]}
+    placed = place_pieces(spark.createDataFrame(pa.table(columns)).coalesce(1))
+    assert sum(os.path.getsize(urlparse(file).path) for file in placed.inputFiles()) < ids.nbytes / 2
+    assert rows_of(placed, "doc_id", "ids") == list(enumerate(columns["ids"]))
