@@ -65,10 +65,15 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32}{inspect.getdoc(task).splitlines()[0].replace('``', '')}")
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("shelfline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master, _pairs(arguments.conf))
-    with temporary_results(spark):
-        return arguments.action(spark, arguments) or 0
+    log = logging.getLogger("shelfline")
+    level = log.level
+    log.setLevel(logging.INFO)
+    try:
+        with temporary_results(spark):
+            return arguments.action(spark, arguments) or 0
+    finally:
+        log.setLevel(level)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 import pytest
@@ -49,3 +50,9 @@ def test_export_setup_load_and_audit(spark, shop, tmp_path, output):
     assert main(["compact", "shop_customers", "--input", output]) == 0
     assert Database(spark, output)["shop_customers"].count() == 2
     assert main(["audit", "--input", output]) == 1
+
+
+def test_a_command_leaves_the_log_level_as_it_was(shop, output, caplog):
+    with caplog.at_level(logging.WARNING, "shelfline"):
+        main(["run", "book_inventory", "--input", shop(), "--save", output])
+        assert logging.getLogger("shelfline").level == logging.WARNING
