@@ -6,16 +6,19 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import GOLDEN, from_binary, mix, run_starts, to_binary
-from shelfline.llm.tasks import Chunks, Columns, map_chunks, map_groups, piles
+from shelfline.llm.arrays import GOLDEN, mix, offsets_of, run_starts, to_lists
+from shelfline.llm.tasks import Chunks, Columns, map_chunks, map_groups, piles, whole
 
 _PILE_BYTES = 2**25
 _ROWS_PER_BUCKET = 500_000
-_TALLY = np.dtype([("first", "<u8"), ("second", "<u8"), ("n", "<u4")])
+# A first hash is listed once, and its size says how many of the seconds and counts go with it.
+_TALLY_SCHEMA = "bucket long, firsts array<long>, sizes array<int>, seconds array<long>, counts array<int>"
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -27,15 +30,18 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
     return tallies.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, pairs_of: Callable[[pa.Array], np.ndarray], n_pairs: int, at_least: int) -> DataFrame:
-    """Each pair of hashes that ``pairs_of`` gives ``at_least`` times: its ``key``, ``first``, ``second`` and ``n``.
+def count_pairs(
+    texts: DataFrame, pairs_of: Callable[[pa.Array], np.ndarray], n_pairs: int, at_least: int, common: Broadcast
+) -> DataFrame:
+    """Each pair of hashes that ``pairs_of`` gives ``at_least`` times: its ``first``, ``second`` and ``n``.
 
-    Most pairs occur once, so they are shuffled in packed buckets, and only those that are returned become rows.
-    ``n_pairs`` is about how many to expect, and only sets the number of buckets.
+    Most pairs occur once, so they are shuffled as lists in buckets, and only those that are returned become rows.
+    Pairs that start alike travel together and name their first hash once. ``n_pairs`` is about how many to expect,
+    and ``common`` holds a Series of how often the commonest first hashes occur. Both only shape the buckets.
     """
-    tally = partial(_tally_pairs, pairs_of, bucket_count(texts.sparkSession, n_pairs))
-    packed = map_chunks(texts.select("text"), tally, "bucket long, tallies binary")
-    return map_groups(packed, ["bucket"], partial(_sum_pairs, at_least), "key long, first long, second long, n long")
+    tally = partial(_tally_pairs, pairs_of, common, bucket_count(texts.sparkSession, n_pairs))
+    tallies = map_chunks(texts.select("text"), tally, _TALLY_SCHEMA)
+    return map_groups(tallies, ["bucket"], partial(_sum_pairs, at_least), "first long, second long, n long")
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -62,29 +68,63 @@ def _counted(pile: list[np.ndarray]) -> Columns:
     return {"key": keys[starts], "n": np.diff(starts, append=len(keys))}
 
 
-def _tally_pairs(pairs_of: Callable[[pa.Array], np.ndarray], n_buckets: int, chunks: Chunks) -> Iterator[Columns]:
+def _tally_pairs(
+    pairs_of: Callable[[pa.Array], np.ndarray], common: Broadcast, n_buckets: int, chunks: Chunks
+) -> Iterator[Columns]:
     for pile in piles((pairs_of(chunk["text"]) for chunk in chunks), _PILE_BYTES // 2):
-        first, second = np.concatenate(pile).T
-        pile.clear()
-        keys, rows, counts = _summed(pair_keys(first, second), np.ones(len(first), np.uint8))
-        tallies = np.empty(len(keys), _TALLY)
-        tallies["first"], tallies["second"], tallies["n"] = first[rows], second[rows], counts
-        # A bucket is a range of keys, and so a slice of the sorted tallies.
-        buckets = ((keys >> 32) * n_buckets >> 32).view(np.int64)
-        starts = np.flatnonzero(run_starts(buckets))
-        yield {"bucket": buckets[starts], "tallies": to_binary(tallies, np.append(starts, len(keys)))}
+        yield _in_buckets(pile, common.value, n_buckets)
+
+
+def _in_buckets(pile: list[np.ndarray], common: pd.Series, n_buckets: int) -> Columns:
+    """Count a pile's pairs into one row per bucket, and empty it."""
+    first, second = np.concatenate(pile).T
+    pile.clear()
+    rows, counts = _summed(pair_keys(first, second), np.ones(len(first), np.uint8))
+    first, second = first[rows], second[rows]
+    buckets = _buckets_of(first, second, common, n_buckets)
+    rows = np.argsort(first)
+    rows = rows[np.argsort(buckets[rows], kind="stable")]
+    for column in (buckets, first, second, counts):
+        column[:] = column[rows]
+    runs = np.append(np.flatnonzero(run_starts(buckets) | run_starts(first)), len(first))
+    bounds = np.append(np.flatnonzero(run_starts(buckets)), len(first))
+    run_bounds = np.searchsorted(runs, bounds)
+    return {
+        "bucket": buckets[bounds[:-1]],
+        "firsts": to_lists(first[runs[:-1]].view(np.int64), run_bounds),
+        "sizes": to_lists(np.diff(runs).astype(np.int32), run_bounds),
+        "seconds": to_lists(second.view(np.int64), bounds),
+        "counts": to_lists(counts.astype(np.int32), bounds),
+    }
+
+
+def _buckets_of(first: np.ndarray, second: np.ndarray, common: pd.Series, n_buckets: int) -> np.ndarray:
+    """Each pair's bucket. Pairs that start alike share one, unless there are too many of them.
+
+    Every ``common`` first hash has a stretch of the buckets, in proportion to its count, and the second hash picks
+    a place in that stretch. So a hot one is spread, but over no more buckets than it needs.
+    """
+    buckets = (first % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    numbers = common.index.get_indexer(first)
+    spread = numbers >= 0
+    numbers = numbers[spread]
+    widths, starts = common.to_numpy(), offsets_of(common.to_numpy())
+    places = second[spread].view(np.int64) % widths[numbers] + starts[numbers]
+    buckets[spread] = places // (starts[-1] // n_buckets + 1)
+    return buckets
 
 
 def _sum_pairs(at_least: int, batches: Chunks) -> Iterator[Columns]:
-    tallies = np.concatenate([from_binary(batch["tallies"], _TALLY)[0] for batch in batches])
-    keys, rows, counts = _summed(pair_keys(tallies["first"], tallies["second"]), tallies["n"])
+    tallies = whole(batches).select(["firsts", "sizes", "seconds", "counts"])
+    firsts, sizes, second, counts = (lists.flatten().to_numpy() for lists in tallies.columns)
+    first = np.repeat(firsts, sizes)
+    rows, counts = _summed(pair_keys(first.view(np.uint64), second.view(np.uint64)), counts)
     enough = counts >= at_least
-    first, second = (tallies[name][rows[enough]].view(np.int64) for name in ("first", "second"))
-    yield {"key": keys[enough].view(np.int64), "first": first, "second": second, "n": counts[enough]}
+    yield {"first": first[rows[enough]], "second": second[rows[enough]], "n": counts[enough]}
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, a row at which each stands, and the sum of its counts."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, a row at which it stands and the sum of its counts."""
     order = np.argsort(keys)
     starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)

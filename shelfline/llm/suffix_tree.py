@@ -19,6 +19,7 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,17 +158,21 @@ def train_suffix_tree(docs: DataFrame, depth: int = 3, *, smoothing: float = 8.0
 
     at_root = (F.col("n") + 1) / (n_tokens + n_distinct + 1)
     sequences = vocabulary.where(F.col("n") >= MIN_COUNT).withColumn("probability", at_root)
+    n_sequences, contexts = n_distinct, pd.Series(counts, words)
     levels, rare = [], [literal_table(spark, [], "key long, gain double")]
     with Scratch(spark) as scratch:
         for height in range(depth):
-            shorter = spark.sparkContext.broadcast(KeyFilter(sequences))
-            counted = scratch.table(count_pairs(texts, partial(_candidates, shorter, height), n_tokens, MIN_COUNT))
+            shorter, hot = map(spark.sparkContext.broadcast, (KeyFilter(sequences), contexts))
+            counted = scratch.table(count_pairs(texts, partial(_candidates, shorter, height), n_tokens, MIN_COUNT, hot))
             shorter.destroy()
+            hot.destroy()
             if not (n_candidates := counted.count()):
                 break
-            sequences = scratch.table(_tested(counted, n_candidates, sequences, math.log(n_tokens), smoothing))
+            tested = _tested(counted, n_candidates + n_sequences, sequences, math.log(n_tokens), smoothing)
+            sequences, n_sequences = scratch.table(tested), n_candidates
             states = sequences.dropna(subset="back_off").selectExpr("context AS key", "total AS n", "back_off AS gain")
-            levels.append(_common_part(sequences, states, levels[-1].keys if levels else pd.Index(words), common))
+            level, contexts = _common_part(sequences, states, contexts.index, common)
+            levels.append(level)
             gains = sequences.where("gain != 0").select(*states.columns).union(states)
             rare.append(gains.where(F.col("n") < common).drop("n"))
         rare_gains = materialize(union_all(rare))
@@ -182,14 +187,29 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tested(counted: DataFrame, n_rows: int, shorter: DataFrame, penalty: float, smoothing: float) -> DataFrame:
-    """The ``counted`` pairs of a context and a suffix, both among the ``shorter`` sequences, as a level's table."""
-    candidates = (
-        counted.withColumnsRenamed({"first": "context", "second": "suffix"})
-        .join(shorter.selectExpr("key AS suffix", "probability AS expected"), "suffix")
-        .join(shorter.selectExpr("key AS context", "n AS total"), "context")
-        .withColumn("bucket", F.pmod("context", F.lit(bucket_count(counted.sparkSession, n_rows))))
-    )
-    return map_groups(candidates.drop("suffix"), ["bucket"], partial(_grow, penalty, smoothing), _LEVEL_SCHEMA)
+    """The ``counted`` pairs of a context and a suffix, both among the ``shorter`` sequences, as a level's table.
+
+    Each context's total goes to the bucket of its pairs as a row of its own, so that one shuffle serves both to
+    match and to test them. ``n_rows`` is the size of the two tables together.
+    """
+    pairs = counted.withColumnsRenamed({"first": "context", "second": "suffix"})
+    candidates = pairs.join(shorter.selectExpr("key AS suffix", "probability AS expected"), "suffix")
+    totals = shorter.selectExpr("key AS context", "n")
+    bucket = F.pmod("context", F.lit(bucket_count(counted.sparkSession, n_rows)))
+    rows = union_all([candidates, totals]).withColumn("bucket", bucket)
+    return map_groups(rows, ["bucket"], partial(_grow, penalty, smoothing), _LEVEL_SCHEMA)
+
+
+def _with_totals(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """A bucket's pairs with their ``key`` and their context's ``total``, which is the row without a suffix.
+
+    A context that has no such row only slipped through the filter, and its pairs are left out.
+    """
+    totals = rows.filter(rows["suffix"].is_null())
+    places = pc.index_in(rows["context"], totals["context"])
+    pairs = rows.append_column("total", totals["n"].take(places)).drop_null()
+    keys = pair_keys(*(pairs[name].to_numpy().view(np.uint64) for name in ("context", "suffix")))
+    return pairs.append_column("key", pa.array(keys.view(np.int64))).drop_columns(["suffix", "bucket"])
 
 
 def _grow(penalty: float, smoothing: float, batches: Chunks) -> Iterator[Columns]:
@@ -199,7 +219,7 @@ def _grow(penalty: float, smoothing: float, batches: Chunks) -> Iterator[Columns
     context becomes a state if its whole divergence pays that much for each such token, and once for itself.
     Only the first row of each state has a ``back_off``.
     """
-    rows = whole(batches).sort_by([("context", "ascending"), ("key", "ascending")])
+    rows = _with_totals(whole(batches)).sort_by([("context", "ascending"), ("key", "ascending")])
     firsts = run_starts(rows["context"].to_numpy())
     contexts, totals = np.cumsum(firsts) - 1, rows["total"].to_numpy()[firsts]
     counts, expected = rows["n"].to_numpy(), rows["expected"].to_numpy()
@@ -238,18 +258,18 @@ def _grow(penalty: float, smoothing: float, batches: Chunks) -> Iterator[Columns
     }
 
 
-def _common_part(sequences: DataFrame, states: DataFrame, contexts: pd.Index, common: float) -> Level:
-    """What occurs ``common`` times in a level. ``contexts`` are the keys that do in the level below."""
-    keys, gains = _collected(sequences.where(F.col("n") >= common), "gain")
+def _common_part(sequences: DataFrame, states: DataFrame, contexts: pd.Index, common: float) -> tuple[Level, pd.Series]:
+    """What occurs ``common`` times in a level, and how often. ``contexts`` are the keys that do in the level below."""
+    keys, gains, counts = _collected(sequences.where(F.col("n") >= common), "gain", "n")
     state_keys, ratios = _collected(states.where(F.col("n") >= common), "gain")
     back_offs = np.zeros(len(contexts) + 1)
     back_offs[contexts.get_indexer(state_keys)] = ratios
-    return Level(pd.Index(keys), np.append(gains, 0), back_offs, states.count())
+    return Level(pd.Index(keys), np.append(gains, 0), back_offs, states.count()), pd.Series(counts, keys)
 
 
-def _collected(rows: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.select("key", column).toArrow()
-    return table["key"].to_numpy().view(np.uint64), table[column].to_numpy()
+def _collected(rows: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
+    table = rows.select("key", *columns).toArrow()
+    return table["key"].to_numpy().view(np.uint64), *(table[column].to_numpy() for column in columns)
 
 
 def _longer(keys: np.ndarray) -> np.ndarray:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from shelfline.llm import key_filter, suffix_tree
+from shelfline.llm import counting, key_filter, suffix_tree
+from shelfline.llm.arrays import mix
 from shelfline.llm.suffix_tree import tokens_of, train_suffix_tree
 from tests.llm.support import documents, in_order, words_of
 from tests.support import rows_of
@@ -89,3 +92,35 @@ def test_without_training_text_everything_scores_zero(spark):
     model = train_suffix_tree(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0, 0)]
     assert model.score(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("n_common", [0, 3])
+def test_pairs_are_counted_exactly_with_null_texts_and_repeated_ids(spark, training, n_common):
+    def pairs_of(texts):
+        tokens = tokens_of(texts)[0]
+        return np.column_stack([np.roll(tokens, 1), tokens])
+
+    texts = [*training, None, *["only twice"] * 2, *["just three times"] * 3]
+    tokens = tokens_of(pa.array(texts))[0]
+    common = spark.sparkContext.broadcast(pd.Series(tokens).value_counts().head(n_common))
+    docs = documents(spark, [(number % 2 or None, text) for number, text in enumerate(texts)])
+    expected = Counter(pairwise([0, *tokens.view(np.int64).tolist()]))
+    counted = counting.count_pairs(docs, pairs_of, len(tokens), 3, common)
+    assert rows_of(counted) == sorted((*pair, n) for pair, n in expected.items() if n >= 3)
+
+
+def test_a_context_is_shuffled_once_per_bucket_and_a_hot_one_is_spread():
+    contexts = mix(np.arange(201, dtype=np.uint64))
+    first = np.repeat(contexts, [20_000, *[100] * 200])
+    pairs = np.column_stack([first, mix(np.arange(len(first), dtype=np.uint64))])
+    tallies = counting._in_buckets([pairs], pd.Series([20_000], contexts[:1]), 10)
+    assert len(tallies["firsts"].flatten()) == 200 + 10
+    assert max(map(len, tallies["seconds"])) < 1.5 * len(pairs) / 10
+
+
+def test_candidates_get_their_totals_in_the_shuffle_that_groups_them(spark):
+    shorter = spark.createDataFrame([(1, 30, 0.75), (2, 10, 0.25)], "key long, n long, probability double")
+    counted = spark.createDataFrame([(1, 2, 7), (2, 1, 8), (9, 1, 3), (1, 9, 3)], "first long, second long, n long")
+    level = suffix_tree._tested(counted, 6, shorter, 5.0, 8.0)
+    assert level._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert rows_of(level, "context", "n", "total") == [(1, 7, 30), (2, 8, 10)]
