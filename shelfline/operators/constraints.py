@@ -6,7 +6,9 @@ balanced when one value, null for instance, fills a third of a column.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,12 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import sql_string
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import attach, narrowed
-from shelfline.schema import ForeignKey, KeyRule, RowRule, Rule
+from shelfline.schema import ForeignKey, KeyRule, RowRule, Rule, TableSpec
 from shelfline.sources.database import Tables
 
+# A foreign key with the table that holds it.
+Reference = tuple[TableSpec, ForeignKey]
+
 
 class ConstraintViolation(Exception):
     """A change was refused as a whole. Nothing was published."""
@@ -62,9 +67,39 @@ def orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
     return rows.where(f"{key.column} IS NOT NULL").join(parent_keys, F.expr(f"{key.column} = _parent_key"), "left_anti")
 
 
-def missing_parents(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Each foreign key value that matches no row of ``parent``, with the ``n_rows`` that hold it."""
-    return orphans(rows.groupBy(key.column).agg(F.count("*").alias("n_rows")), key, parent)
+def missing_parents(rows: DataFrame, key: ForeignKey, parent: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each foreign key value that matches no row of ``parent``, with the ``n_rows`` that hold it.
+
+    Any further ``aggregates`` are taken over the same rows.
+    """
+    return orphans(rows.groupBy(key.column).agg(F.count("*").alias("n_rows"), *aggregates), key, parent)
+
+
+def references_by_parent(specs: Sequence[TableSpec]) -> dict[tuple[str, str], list[Reference]]:
+    """The foreign keys of ``specs``, by the table and column that they point at."""
+    references = defaultdict(list)
+    for spec in specs:
+        for key in spec.foreign_keys:
+            references[key.parent, key.parent_column].append((spec, key))
+    return references
+
+
+def missing_parents_of_all(children: Tables, references: Sequence[Reference], parent: DataFrame) -> DataFrame:
+    """``missing_parents`` for several references to one column of ``parent``, in one aggregation and one join.
+
+    Gives each missing ``value`` once for every ``reference`` that holds it, which is named by its place in the list.
+    """
+    values = union_all(
+        children[spec.name].selectExpr(f"{key.column} AS value", f"{1 << number}L AS flag")
+        for number, (spec, key) in enumerate(references)
+    )
+    _, key = references[0]
+    return (
+        missing_parents(values, replace(key, column="value"), parent, F.bit_or("flag").alias("flags"))
+        .withColumn("reference", F.explode(F.lit(list(range(len(references))))))
+        .where("getbit(flags, reference) = 1")
+        .select("value", "reference")
+    )
 
 
 def latecomers(rows: DataFrame, rule: KeyRule, stored: DataFrame, arrival: str) -> DataFrame:

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.constraints import changed_rows, flagged, missing_parents, repeated_values
+from shelfline.operators.constraints import (
+    Reference,
+    changed_rows,
+    flagged,
+    missing_parents,
+    missing_parents_of_all,
+    references_by_parent,
+    repeated_values,
+)
 from shelfline.operators.frames import literal_table, union_all
 from shelfline.operators.joins import attach
 from shelfline.operators.referential import blocking_rows
@@ -90,9 +98,9 @@ def find_offenders(db: Database, specs: Sequence[TableSpec], scratch: Scratch) -
     while those values are few Spark broadcasts them, so that whole rows aren't shuffled.
     """
     tables = {spec.name: db[spec.name] for spec in STORED_TABLES}
-    bad_values = scratch.table(
-        union_all(_bad_values(tables, spec, rule) for spec in specs for rule in _value_rules(spec)), "rule"
-    )
+    repeated = [_repeated(tables, spec, rule) for spec in specs for rule in spec.key_rules]
+    missing = [_missing(tables, references, parent) for (parent, _), references in references_by_parent(specs).items()]
+    bad_values = scratch.table(union_all([*repeated, *missing]), "rule")
     broken = {rule for (rule,) in bad_values.select("rule").distinct().collect()}
     return union_all(_offenders(tables[spec.name], spec, bad_values, broken) for spec in specs)
 
@@ -118,14 +126,19 @@ def _rule_id(spec: TableSpec, rule: KeyRule | ForeignKey) -> str:
     return "_".join([spec.name, rule.name, *rule.columns])
 
 
-def _bad_values(tables: Tables, spec: TableSpec, rule: KeyRule | ForeignKey) -> DataFrame:
-    if isinstance(rule, ForeignKey):
-        values = missing_parents(tables[spec.name], rule, tables[rule.parent])
-    else:
-        values = repeated_values(tables[spec.name], rule.columns)
+def _repeated(tables: Tables, spec: TableSpec, rule: KeyRule) -> DataFrame:
+    values = repeated_values(tables[spec.name], rule.columns)
     return values.selectExpr(*rule.columns, f"'{_rule_id(spec, rule)}' AS rule")
 
 
+def _missing(tables: Tables, references: Sequence[Reference], parent: str) -> DataFrame:
+    rules = F.lit([_rule_id(spec, key) for spec, key in references])
+    columns = sorted({key.column for _, key in references})
+    return missing_parents_of_all(tables, references, tables[parent]).select(
+        *[F.col("value").alias(column) for column in columns], F.get(rules, "reference").alias("rule")
+    )
+
+
 def _offenders(table: DataFrame, spec: TableSpec, bad_values: DataFrame, broken: set[str]) -> DataFrame:
     rows, flags = table, [(rule, rule.broken) for rule in spec.row_rules]
     for rule in _value_rules(spec):

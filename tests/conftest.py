@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfline import build_session
 from shelfline.sources.files import Folder
@@ -66,3 +67,21 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Folder, "create_text", interrupted)
 
     return arm
+
+
+@pytest.fixture
+def passes_over(spark, monkeypatch):
+    """Gives the plans of the actions so far that read a file whose path holds the given text."""
+    frame, actions = type(spark.range(0)), []
+
+    def noting(action):
+        def noted(caller, *args, **options):
+            rows = caller if isinstance(caller, frame) else caller._df
+            actions.append((" ".join(rows.inputFiles()), rows._jdf.queryExecution().optimizedPlan().toString()))
+            return action(caller, *args, **options)
+
+        return noted
+
+    for owner, name in [(frame, "count"), (frame, "collect"), (frame, "isEmpty"), (DataFrameWriter, "parquet")]:
+        monkeypatch.setattr(owner, name, noting(getattr(owner, name)))
+    return lambda path: [plan for files, plan in actions if path in files]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shelfline.jobs.loading import table_profile
 from shelfline.quality import incoming, stored
-from tests.support import record, rows_of
+from tests.support import record, rows_of, settings
 
 
 def reviews(*texts):
@@ -69,6 +69,21 @@ def test_missing_parents_and_the_profile_that_counts_their_rows(spark, shop):
     ]
 
 
+def test_the_audit_joins_each_parent_once_and_blames_the_right_children(spark, shop, passes_over):
+    folder = shop(
+        book_editions=[{"book_id": 9}],
+        book_promotions=[{}, {"book_id": 8}, {"book_id": 9}, *[{"publisher_name": ""}] * 2],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = stored.integrity_audit(spark, folder)
+    assert rows_of(report.where("n_rows > 0")) == [
+        ("book_editions", "foreign_key", "book_id", 1),
+        ("book_promotions", "foreign_key", "book_id", 2),
+        ("book_promotions", "foreign_key", "publisher_name", 2),
+    ]
+    assert sum(plan.count("LeftAnti") for plan in passes_over("/books.parquet/")) == 4
+
+
 def test_payment_methods_must_be_spelt_exactly(spark, shop):
     folder = shop(payments=[{"payment_method": method} for method in ("Cash", "cash", "Gift Card", "Cash ", "")])
     assert rows_of(stored.validate_payment_method(spark, folder), "id") == [(2,), (4,), (5,)]

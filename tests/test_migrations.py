@@ -13,7 +13,7 @@ from shelfline.jobs.statements import delete, insert, update
 from shelfline.operators.constraints import ConstraintViolation
 from shelfline.quality import incoming, stored
 from shelfline.sources.database import Append, Replace
-from tests.support import Stopped, record, rows_of
+from tests.support import Stopped, record, rows_of, settings
 
 
 def test_a_backfilled_key_is_enforced_continued_and_audited(spark, shop):
@@ -110,3 +110,39 @@ def test_a_repair_removes_offenders_with_their_dependants_or_nothing(spark, shop
     db = Database(spark, folder)
     assert rows_of(db["books"], "id") == [(2,), (5,)] and db.paths("publishers") == db.at(0).paths("publishers")
     assert rows_of(db["quarantined_shop_customers"], "name") == [("x" * 256,)]
+
+
+def test_a_repair_reads_a_parent_once_for_all_of_its_children(spark, shop, passes_over):
+    children = ("book_editions", "order_details", "payments", "reviews", "book_promotions")
+    folder = shop(
+        publishers=[{"name": "P"}],
+        books=[{"isbn": "1", "publisher": "P"}, {"isbn": "2", "publisher": "Gone"}],
+        **dict.fromkeys(children, [{"book_id": 2}]),
+    )
+    assert ("books", "kept", "", 1) in rows_of(repair_database(spark, folder))
+    # Their size, three keys, the removed and the kept rows, and one lookup for all five children.
+    assert len(passes_over("/books.parquet/")) == 7
+    # One search for all five children, and the two steps of the verification.
+    assert len(passes_over("/tables/books/")) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_repair_counts_null_keys_repeated_ids_and_emptied_tables(spark, shop, broadcast_bytes):
+    folder = shop(
+        shop_customers=[{}, *[{"id": 2, "name": None}] * 2, {"id": None}],
+        book_orders=[{"customer_id": None}, {"customer_id": 9}],
+        book_promotions=[{}, {}, {"customer_id": 1}, {"customer_id": 2}, *[{"customer_id": 9, "book_id": 9}] * 2],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        outcomes = rows_of(repair_database(spark, folder))
+    assert outcomes == [
+        ("book_orders", "foreign_key", "2", 1),
+        ("book_orders", "not_null", "1", 1),
+        ("book_promotions", "foreign_key", "", 2),
+        ("book_promotions", "kept", "", 3),
+        # Once for each copy of its parent.
+        ("book_promotions", "parent_removed", "", 2),
+        ("shop_customers", "kept", "", 1),
+        ("shop_customers", "not_null", "", 1),
+        ("shop_customers", "not_null", "2", 2),
+    ]
