database_setup: reuse the load's and the audit's counts in the profile

Symptom: Building a database from 0.10 GB of tables with 8,075,267 rows read 75,647,983 rows in 110 stages.
Evidence: The profile joined every child row to its parents again right after the audit had found the orphans, and all ten tables were counted twice only to size tasks.
Fix: Count the rows while they load and take the orphans from the audit's offenders; a table whose parent repeats a key is joined as before, and rows and nulls are still read back from the new database.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 1063 s, shuffle 2.34 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 8.86 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4986 -> 3770 s, shuffle 15.02 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 54.79 -> 54.41 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1181 -> 984 s, shuffle 2.20 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 8.77 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.jobs.migrations import add_primary_key
 from shelfline.operators.frames import union_all
 from shelfline.operators.sizing import bounded_tasks
 from shelfline.plans.views import publish_views
-from shelfline.quality.stored import write_audit
+from shelfline.quality.stored import audited_orphans, write_audit
 from shelfline.schema import TableSpec
 from shelfline.session import run_concurrently
 from shelfline.shop import PROMOTION_KEY, PROMOTIONS, STORED_TABLES, parents_first
@@ -66,47 +67,65 @@ def database_setup(spark: SparkSession, files: str, output: str, as_of: datetime
     """
     db = Database(spark, output)
     folders = {spec.name: f"{files}/{spec.name}" for spec in STORED_TABLES}
-    delivery = fingerprint(spark, list(folders.values()))
+    delivery, n_rows = fingerprint(spark, list(folders.values())), None
     if db.progress.get("build") != f"{db.version}-{delivery}":
         build = f"{db.version + 1}-{delivery}"
         staging = Database(spark, db.folder / f"builds/{build}")
-        _finish_build(staging, folders)
+        n_rows = _finish_build(staging, folders)
         db.adopt(staging, {"build": build})
     publish_views(spark, db, as_of)
-    return table_profile(spark, db)
+    return table_profile(spark, db, orphans=audited_orphans(db), n_rows=n_rows)
 
 
-def table_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """For each stored table: its rows, columns, null cells, and rows with a missing parent."""
-    opened = open_tables(spark, source)
+def table_profile(
+    spark: SparkSession, source: Source, *, orphans: Mapping[str, int] | None = None, n_rows: int | None = None
+) -> DataFrame:
+    """For each stored table: its rows, columns, null cells, and rows with a missing parent.
+
+    A table whose ``orphans`` are already counted isn't joined to its parents. ``n_rows`` goes to ``bounded_tasks``.
+    """
+    opened, orphans = open_tables(spark, source), orphans or {}
     tables = {spec.name: opened[spec.name] for spec in STORED_TABLES}
-    with bounded_tasks(tables.values()):
-        return materialize(union_all(_profile(tables, spec) for spec in stored_specs(opened)))
+    with bounded_tasks(tables.values(), n_rows):
+        return materialize(union_all(_profile(tables, spec, orphans.get(spec.name)) for spec in stored_specs(opened)))
+
+
+def _finish_build(staging: Database, folders: dict[str, str]) -> int | None:
+    """Do the steps that ``staging`` lacks. Returns the rows of all tables together, if it loaded them all."""
+    spark, sizes = staging.spark, []
 
+    def load(spec: TableSpec) -> Replace:
+        sizes.append(size := Observation())
+        rows = read_delimited(spark, folders[spec.name], spec)
+        return Replace(rows.observe(size, F.count("*").alias("n_rows")), spec=spec)
 
-def _finish_build(staging: Database, folders: dict[str, str]) -> None:
-    spark = staging.spark
     for generation in parents_first([read_definition(spark, folders[spec.name]) or spec for spec in STORED_TABLES]):
         if missing := [spec for spec in generation if spec.name not in staging]:
-            staging.commit({s.name: Replace(read_delimited(spark, folders[s.name], s), spec=s) for s in missing})
+            staging.commit({spec.name: load(spec) for spec in missing})
+    n_rows = sum(size.get["n_rows"] for size in sizes) if len(sizes) == len(STORED_TABLES) else None
     add_primary_key(staging, PROMOTIONS.name, PROMOTION_KEY)
     if "audit_report" not in staging:
-        write_audit(staging, stored_specs(staging))
+        write_audit(staging, stored_specs(staging), n_rows)
+    return n_rows
 
 
-def _profile(tables: Tables, spec: TableSpec) -> DataFrame:
+def _profile(tables: Tables, spec: TableSpec, n_orphans: int | None) -> DataFrame:
     rows, columns, orphaned = tables[spec.name], tables[spec.name].columns, ["false"]
     # Counted before the joins, so that they carry the foreign keys and one number instead of the row.
     null_cells = " + ".join(f"int({column} IS NULL)" for column in columns)
     rows = rows.selectExpr(*[key.column for key in spec.foreign_keys], f"{null_cells} AS null_cells")
-    for key in spec.foreign_keys:
-        parents = tables[key.parent].selectExpr(f"{key.parent_column} AS {key.column}", f"true AS has_{key.column}")
-        rows = rows.join(parents, key.column, "left")
-        orphaned.append(f"{key.column} IS NOT NULL AND has_{key.column} IS NULL")
+    if n_orphans is None:
+        for key in spec.foreign_keys:
+            parents = tables[key.parent].selectExpr(f"{key.parent_column} AS {key.column}", f"true AS has_{key.column}")
+            rows = rows.join(parents, key.column, "left")
+            orphaned.append(f"{key.column} IS NOT NULL AND has_{key.column} IS NULL")
+        orphans = F.count_if(F.expr(" OR ".join(orphaned)))
+    else:
+        orphans = F.lit(n_orphans).cast("bigint")
     return rows.agg(
         F.lit(spec.name).alias("table_name"),
         F.count("*").alias("n_rows"),
         F.lit(len(columns)).alias("n_columns"),
         F.zeroifnull(F.sum("null_cells")).alias("n_nulls"),
-        F.count_if(F.expr(" OR ".join(orphaned))).alias("n_orphans"),
+        orphans.alias("n_orphans"),
     )

@@ -51,7 +51,8 @@ def repair_database(spark: SparkSession, source: str, output: str | None = None)
             references = [group for (parent, _), group in references_by_parent(specs).items() if parent in final]
             for found in run_concurrently(spark, partial(_lost_parents, db, repaired, scratch), references):
                 lost |= found
-        refuse_any(find_offenders(repaired, specs, scratch), "the repaired tables would still break rules")
+        offenders = find_offenders(repaired, specs, scratch).drop("first_broken_reference")
+        refuse_any(offenders, "the repaired tables would still break rules")
     if repaired is not db or not db.version:
         db.publish(repaired)
     quarantined = union_all(_summary(db, spec) for spec in specs).groupBy("table_name", "outcome", "row_key")

@@ -38,14 +38,15 @@ _own_settings: dict[SparkSession, dict[str, str | None]] = {}
 
 
 @contextmanager
-def bounded_tasks(tables: Iterable[DataFrame]) -> Iterator[None]:
+def bounded_tasks(tables: Iterable[DataFrame], n_rows: int | None = None) -> Iterator[None]:
     """Let the actions in the block use more tasks, instead of larger ones, the more rows ``tables`` have.
 
     Settings that already ask for smaller tasks are kept. Whatever else the session runs meanwhile is sized
-    the same way, and it gets its own settings back when its last block ends.
+    the same way, and it gets its own settings back when its last block ends. The rows are counted, unless the
+    caller knows their total ``n_rows``.
     """
     rows = union_all(table.select() for table in tables)
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
     with _changing:
         settings = _settings_for(spark, n_rows)
         _own_settings[spark] = {key: spark.conf.get(key, None) for key in settings} | _own_settings.get(spark, {})

@@ -96,6 +96,8 @@ def find_offenders(db: Database, specs: Sequence[TableSpec], scratch: Scratch) -
 
     Bad key values are found first, from the key columns alone. Each table is then read once, and
     while those values are few Spark broadcasts them, so that whole rows aren't shuffled.
+
+    ``first_broken_reference`` is the column of the first foreign key that the row breaks, if any.
     """
     tables = {spec.name: db[spec.name] for spec in STORED_TABLES}
     repeated = [_repeated(tables, spec, rule) for spec in specs for rule in spec.key_rules]
@@ -105,10 +107,11 @@ def find_offenders(db: Database, specs: Sequence[TableSpec], scratch: Scratch) -
     return union_all(_offenders(tables[spec.name], spec, bad_values, broken) for spec in specs)
 
 
-def write_audit(db: Database, specs: Sequence[TableSpec]) -> None:
-    """Commit ``audit_report`` and ``audit_offenders`` for the given tables."""
-    with bounded_tasks(db[spec.name] for spec in STORED_TABLES), Scratch(db.spark) as scratch:
-        staged = db.stage({"audit_offenders": Replace(find_offenders(db, specs, scratch).hint("rebalance"))})
+def write_audit(db: Database, specs: Sequence[TableSpec], n_rows: int | None = None) -> None:
+    """Commit ``audit_report`` and ``audit_offenders`` for the given tables. ``n_rows`` goes to ``bounded_tasks``."""
+    with bounded_tasks([db[spec.name] for spec in STORED_TABLES], n_rows), Scratch(db.spark) as scratch:
+        offenders = find_offenders(db, specs, scratch).hint("rebalance")
+        staged = db.stage({"audit_offenders": Replace(offenders, notes=["first_broken_reference"])})
     rules = literal_table(
         db.spark,
         [(spec.name, rule.name, ",".join(rule.columns)) for spec in specs for rule in spec.rules],
@@ -118,6 +121,25 @@ def write_audit(db: Database, specs: Sequence[TableSpec]) -> None:
     db.publish(staged.stage({"audit_report": Replace(rules.join(counts, _RULE_COLUMNS, "left").fillna(0))}))
 
 
+def audited_orphans(db: Database) -> dict[str, int]:
+    """By table, the rows in which the last audit missed a parent. Each counts once, however many it misses.
+
+    A table is left out unless the audit found that none of its parents repeats the key that it refers to.
+    """
+    offenders = db.with_notes("audit_offenders")
+    if "first_broken_reference" not in offenders.columns:
+        return {}
+    orphaned = offenders.where("rule_name = 'foreign_key' AND column_names = first_broken_reference")
+    counts = dict(orphaned.groupBy("table_name").count().collect())
+    kept_keys = db["audit_report"].where("rule_name = 'primary_key' AND n_rows = 0")
+    unique = set(map(tuple, kept_keys.select("table_name", "column_names").collect()))
+    return {
+        spec.name: counts.get(spec.name, 0)
+        for spec in stored_specs(db)
+        if all((key.parent, key.parent_column) in unique for key in spec.foreign_keys)
+    }
+
+
 def _value_rules(spec: TableSpec) -> list[KeyRule | ForeignKey]:
     return [*spec.key_rules, *spec.foreign_keys]
 
@@ -147,4 +169,6 @@ def _offenders(table: DataFrame, spec: TableSpec, bad_values: DataFrame, broken:
             rows = attach(rows, values, rule.columns)
             flags.append((rule, f"{flag} IS TRUE"))
     as_json = f"to_json(struct({', '.join(table.columns)}), map('ignoreNullFields', 'false')) AS row"
-    return flagged(rows, flags).selectExpr(f"'{spec.name}' AS table_name", "rule_name", "column_names", as_json)
+    references = [f"IF({flag}, '{rule.column}', NULL)" for rule, flag in flags if isinstance(rule, ForeignKey)]
+    first = f"coalesce({', '.join([*references, 'string(NULL)'])}) AS first_broken_reference"
+    return flagged(rows, flags).selectExpr(f"'{spec.name}' AS table_name", "rule_name", "column_names", as_json, first)

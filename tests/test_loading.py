@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from shelfline import Database
-from shelfline.jobs.loading import bulk_load, database_setup, export_tables
+from shelfline.jobs.loading import bulk_load, database_setup, export_tables, table_profile
 from shelfline.shop import PROMOTIONS, PUBLISHERS, STORED_TABLES
 from shelfline.sources.database import Replace
 from shelfline.sources.delimited import read_delimited, write_delimited
@@ -77,3 +77,26 @@ def test_setup_resumes_after_a_stop_and_replaces_the_old_database(spark, shop, t
     assert rows_of(built["book_promotions"], "promotion_id") == [(number,) for number in numbers]
     assert not built["audit_offenders"].isEmpty()
     assert spark.table("book_inventory").count() == source["books"].count()
+
+
+def test_setup_neither_counts_the_loaded_tables_nor_joins_them_for_the_profile(spark, shop, tmp_path, passes_over):
+    files, output = str(tmp_path / "files"), str(tmp_path / "built")
+    export_tables(spark, shop(order_details=[{}, {}]), files)
+    assert rows_of(database_setup(spark, files, output).where("n_rows > 0")) == [("order_details", 2, 5, 0, 2)]
+    # The audit's search for bad keys and for their rows, and the profile.
+    plans = passes_over("/tables/order_details/")
+    assert len(plans) == 3 and "Join" not in plans[-1]
+
+
+def test_setup_profiles_null_keys_repeated_rows_and_repeated_parents_as_the_joins_do(spark, shop, tmp_path, output):
+    folder = shop(
+        shop_customers=[{}],
+        book_orders=[{"id": 1}, {"id": 1}, {"id": None, "customer_id": None}],
+        order_details=[{}, {"order_id": 9}],
+        book_promotions=[{}, {"customer_id": 1}, {"publisher_name": ""}, *[{"book_id": 9, "customer_id": 9}] * 2],
+    )
+    export_tables(spark, folder, str(tmp_path / "files"))
+    profile = database_setup(spark, str(tmp_path / "files"), output)
+    assert ("book_promotions", 5, 5, 14, 3) in rows_of(profile)
+    assert_same_rows(profile.toArrow(), table_profile(spark, output).toArrow())
+    assert Database(spark, output)["audit_offenders"].columns == ["table_name", "rule_name", "column_names", "row"]
